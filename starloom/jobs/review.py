@@ -1,0 +1,28 @@
+"""Trying a model change away from production, before it is merged."""
+
+from __future__ import annotations
+
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+
+from starloom.jobs.publish import Audit, run_audit
+from starloom.operators.staging import Staging, stage
+from starloom.plans.facts import change_by_year, fact_orders
+from starloom.plans.quality import FACT_CHECKS
+from starloom.plans.star import FACT_TABLE
+from starloom.sources.warehouse import Warehouse
+
+
+class Trial(NamedTuple):
+    """How a candidate fact fares in the audit, and how it differs from production by year."""
+
+    audit: Audit
+    changes: DataFrame
+
+
+def try_staging_change(production: DataFrame, raw_orders: DataFrame, staging: Staging) -> Trial:
+    """Build the fact with another staging in a scratch warehouse. Production is only read."""
+    scratch = Warehouse.scratch(raw_orders.sparkSession)
+    candidate = scratch.replace(FACT_TABLE, fact_orders(stage(raw_orders, staging)))
+    return Trial(run_audit(candidate, FACT_CHECKS), change_by_year(production, candidate))

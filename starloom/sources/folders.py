@@ -1,0 +1,57 @@
+"""The few file operations that DataFrames lack, on any Hadoop-compatible file system."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder, which need not exist yet."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path.rstrip("/")
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._root = self._hadoop_path(self.path)
+        self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def _child(self, name: str):
+        return self._hadoop_path(f"{self.path}/{name}")
+
+    def create(self) -> None:
+        self._files.mkdirs(self._root)
+
+    def create_temporary(self) -> None:
+        """Make this folder, which must be new, and have it removed when the application ends."""
+        if self._files.exists(self._root):
+            raise FileExistsError(self.path)
+        self.create()
+        self._files.deleteOnExit(self._root)
+
+    def names(self) -> list[str]:
+        """The sorted names of the folder's direct children."""
+        if not self._files.exists(self._root):
+            return []
+        return sorted(status.getPath().getName() for status in self._files.listStatus(self._root))
+
+    def read_text(self, name: str) -> str:
+        stream = self._files.open(self._child(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Write a new file. An existing one is never overwritten."""
+        stream = self._files.create(self._child(name), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Move a child to a name that is still free."""
+        target = self._child(new_name)
+        if self._files.exists(target):
+            raise FileExistsError(f"{self.path}/{new_name}")
+        if not self._files.rename(self._child(name), target):
+            raise OSError(f"Cannot rename {name} to {new_name} in {self.path}")

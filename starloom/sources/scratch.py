@@ -1,0 +1,45 @@
+"""Working space that every executor can reach and that outlives the loss of any of them."""
+
+from __future__ import annotations
+
+import tempfile
+from collections.abc import Mapping
+from functools import partial
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from starloom.session import concurrently
+from starloom.sources.folders import Folder
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder under `spark.checkpoint.dir` that is removed when the application ends."""
+    folder = Folder(spark, f"{_shared_root(spark)}/starloom-{uuid4().hex}")
+    folder.create_temporary()
+    return folder.path
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute `df` once into a scratch table: its lineage is cut and its size becomes known."""
+    spark = df.sparkSession
+    path = f"{scratch_folder(spark)}/rows"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def materialize_all(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """`materialize` one or more independent tables side by side."""
+    spark = next(iter(tables.values())).sparkSession
+    stored = concurrently(spark, *[partial(materialize, df) for df in tables.values()])
+    return dict(zip(tables, stored))
+
+
+def _shared_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if root:
+        return root.rstrip("/")
+    if context.master.startswith("local"):
+        return tempfile.gettempdir()
+    raise ValueError("Set spark.checkpoint.dir to a folder that the whole cluster shares")

@@ -1,0 +1,42 @@
+"""Writing a stream into a warehouse exactly once."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
+
+from starloom.sources.warehouse import TableVersion, Warehouse
+
+# Prepares the next versions of the tables that one batch changes.
+BatchStep = Callable[[DataFrame], Mapping[str, TableVersion]]
+
+
+def into_warehouse(
+    stream: DataFrame, warehouse: Warehouse, name: str, step: BatchStep
+) -> DataStreamWriter:
+    """A writer that applies `step` to each batch. Its checkpoint lies in the warehouse."""
+    return (
+        stream.writeStream.foreachBatch(committing(warehouse, name, step))
+        .queryName(f"{warehouse.name}_{name}")
+        .option("checkpointLocation", f"{warehouse.root}/_checkpoints/{name}")
+    )
+
+
+def committing(warehouse: Warehouse, name: str, step: BatchStep) -> Callable[[DataFrame, int], None]:
+    """Commit each batch's tables together with its number, so that a replay changes nothing."""
+
+    def apply(batch: DataFrame, number: int) -> None:
+        if warehouse.has_reached(f"stream_{name}", number):
+            # The stateful operators upstream only save their state if the batch is computed.
+            batch.write.format("noop").mode("append").save()
+        else:
+            warehouse.commit(step(batch), {f"stream_{name}": number})
+
+    return apply
+
+
+def drain(writer: DataStreamWriter) -> None:
+    """Process everything that has arrived since the checkpoint, then stop."""
+    writer.trigger(availableNow=True).start().awaitTermination()
