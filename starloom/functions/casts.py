@@ -11,6 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from starloom.schema import quoted, text_sql
+
 
 @dataclass(frozen=True)
 class TextType:
@@ -20,23 +22,22 @@ class TextType:
     spelling: str
     date_format: str | None = None
 
-    @property
-    def regex(self) -> str:
-        return rf"\A(?:{self.spelling})\z"
-
-    def convert(self, text: Column) -> Column:
-        """The value of text that is already known to be well spelled."""
+    def read_sql(self, text: str) -> str:
+        """SQL for the value of the SQL expression `text`, which is null where it is unreadable."""
         if self.date_format:
-            return F.try_to_date(F.trim(text), self.date_format)
-        return text.try_cast(self.data_type)
+            value = f"try_to_date(trim({text}), {text_sql(self.date_format)})"
+        else:
+            value = f"try_cast({text} AS {self.data_type})"
+        return rf"CASE WHEN {text} RLIKE r'\A(?:{self.spelling})\z' THEN {value} END"
 
-    def is_readable(self, text: Column) -> Column:
-        """Whether the text is null, or is well spelled and fits the type."""
-        return text.isNull() | (text.rlike(self.regex) & self.convert(text).isNotNull())
+    def read(self, column: str) -> Column:
+        """The value of a text column, or null where it is unreadable."""
+        return F.expr(self.read_sql(quoted(column)))
 
-    def read(self, text: Column) -> Column:
-        """The value, or null where the text is unreadable."""
-        return F.when(text.rlike(self.regex), self.convert(text))
+    def is_unreadable(self, column: str) -> Column:
+        """Whether the text is misspelled or does not fit the type. Null is never unreadable."""
+        text = quoted(column)
+        return F.expr(f"{text} IS NOT NULL AND {self.read_sql(text)} IS NULL")
 
 
 _DAY = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -58,13 +59,6 @@ def formatted_date(date_format: str) -> TextType:
 
 def strict_cast(column: str, text_type: TextType) -> Column:
     """The column's typed value. An unreadable value fails the job and is named in the error."""
-    text = F.col(column)
-    complaint = F.concat(F.lit(f"Cannot read {column} as {text_type.data_type}: "), text)
-    return F.when(text_type.is_readable(text), text_type.convert(text)).otherwise(
-        F.raise_error(complaint)
-    )
-
-
-def whole_number_sql(text: str) -> str:
-    """`WHOLE_NUMBER.read` as SQL, for use in the definition of a view."""
-    return f"CASE WHEN {text} RLIKE r'{WHOLE_NUMBER.regex}' THEN try_cast({text} AS bigint) END"
+    complaint = F.concat(F.lit(f"Cannot read {column} as {text_type.data_type}: "), column)
+    refusal = F.when(text_type.is_unreadable(column), F.raise_error(complaint))
+    return refusal.otherwise(text_type.read(column))

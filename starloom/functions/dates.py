@@ -8,23 +8,24 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starloom.functions.predicates import any_of, flag
+from starloom.functions.predicates import flag
+from starloom.schema import quoted
 
 SUNDAY, MONDAY, TUESDAY, WEDNESDAY, THURSDAY, FRIDAY, SATURDAY = range(7)
 LAST = -1
 
 
-def day_of_week(day: Column) -> Column:
+def day_of_week(day: str) -> Column:
     """0 for Sunday up to 6 for Saturday."""
     return F.dayofweek(day) - 1
 
 
-def day_name(day: Column) -> Column:
+def day_name(day: str) -> Column:
     """The full English name of the weekday, in lower case."""
     return F.lower(F.date_format(day, "EEEE"))
 
 
-def weekend_flag(day: Column) -> Column:
+def weekend_flag(day: str) -> Column:
     """1 on Saturday and Sunday, else 0."""
     return flag(day_of_week(day).isin(SATURDAY, SUNDAY))
 
@@ -36,8 +37,8 @@ class FixedDay:
     month: int
     day: int
 
-    def matches(self, day: Column) -> Column:
-        return (F.month(day) == self.month) & (F.dayofmonth(day) == self.day)
+    def condition(self, day: str) -> str:
+        return f"month({day}) = {self.month} AND day({day}) = {self.day}"
 
 
 @dataclass(frozen=True)
@@ -48,9 +49,8 @@ class WeekdayOfWeek:
     weekday: int
     week: int
 
-    def matches(self, day: Column) -> Column:
-        in_week = F.weekofyear(day) == self.week
-        return (F.month(day) == self.month) & (day_of_week(day) == self.weekday) & in_week
+    def condition(self, day: str) -> str:
+        return f"{_falls_on(day, self.month, self.weekday)} AND weekofyear({day}) = {self.week}"
 
 
 @dataclass(frozen=True)
@@ -61,17 +61,21 @@ class NthWeekday:
     weekday: int
     nth: int
 
-    def matches(self, day: Column) -> Column:
+    def condition(self, day: str) -> str:
         if self.nth == LAST:
-            in_week = F.date_add(day, 7) > F.last_day(day)
+            in_week = f"date_add({day}, 7) > last_day({day})"
         else:
-            in_week = F.dayofmonth(day).between(7 * self.nth - 6, 7 * self.nth)
-        return (F.month(day) == self.month) & (day_of_week(day) == self.weekday) & in_week
+            in_week = f"ceil(day({day}) / 7) = {self.nth}"
+        return f"{_falls_on(day, self.month, self.weekday)} AND {in_week}"
 
 
 HolidayRule = FixedDay | WeekdayOfWeek | NthWeekday
 
 
-def holiday_flag(day: Column, rules: Iterable[HolidayRule]) -> Column:
+def holiday_flag(day: str, rules: Iterable[HolidayRule]) -> Column:
     """1 on the days that any rule matches, else 0."""
-    return flag(any_of(rule.matches(day) for rule in rules))
+    return flag(F.expr(" OR ".join(rule.condition(quoted(day)) for rule in rules) or "false"))
+
+
+def _falls_on(day: str, month: int, weekday: int) -> str:
+    return f"month({day}) = {month} AND dayofweek({day}) - 1 = {weekday}"

@@ -8,6 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from starloom.schema import quoted
+
 
 def surrogate_key(*columns: Column | str, sep: str = "-", null_token: str = "_null_") -> Column:
     """The hex MD5 of the values joined by `sep`. Never null.
@@ -15,25 +17,29 @@ def surrogate_key(*columns: Column | str, sep: str = "-", null_token: str = "_nu
     Values that hold the separator can collide, as ('a-b', 'c') and ('a', 'b-c') do.
     """
     token = F.lit(null_token)
-    values = [F.col(column) if isinstance(column, str) else column for column in columns]
-    return F.md5(F.concat_ws(sep, *[F.coalesce(value.cast("string"), token) for value in values]))
+    return F.md5(F.concat_ws(sep, *[F.coalesce(_text(column), token) for column in columns]))
 
 
-def date_key(day: Column | str) -> Column:
+def date_key(column: str) -> Column:
     """A date as the number yyyymmdd."""
-    return F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)
+    day = quoted(column)
+    return F.expr(f"(year({day}) * 100 + month({day})) * 100 + day({day})")
 
 
 def year_of_key(key: str) -> Column:
     """The year of a yyyymmdd key."""
-    return (F.col(key) / 10000).cast("int")
+    return F.expr(f"int({quoted(key)} DIV 10000)")
 
 
 def month_of_key(key: str) -> Column:
     """The month of a yyyymmdd key."""
-    return (F.col(key) / 100).cast("int") % 100
+    return F.expr(f"int({quoted(key)} DIV 100 % 100)")
 
 
 def date_of_key(key: str) -> Column:
     """The date that a yyyymmdd key stands for."""
     return F.make_date(year_of_key(key), month_of_key(key), F.col(key) % 100)
+
+
+def _text(column: Column | str) -> Column:
+    return F.expr(f"string({quoted(column)})") if isinstance(column, str) else column.cast("string")

@@ -8,15 +8,22 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from starloom.schema import quoted
+
+
+def time_sql(moment: datetime | None) -> str:
+    """A timestamp_ntz literal as SQL."""
+    return "CAST(NULL AS timestamp_ntz)" if moment is None else f"TIMESTAMP_NTZ '{moment}'"
+
 
 def time_literal(moment: datetime | None) -> Column:
     """A timestamp_ntz literal. `F.lit` would pass the value through the local time zone."""
-    return F.lit(moment and moment.isoformat(" ")).cast("timestamp_ntz")
+    return F.expr(time_sql(moment))
 
 
 def time_array(moments: Iterable[datetime]) -> Column:
     """A literal array of a few times, such as those of a schedule."""
-    return F.lit([moment.isoformat(" ") for moment in moments]).cast("array<timestamp_ntz>")
+    return F.expr(f"CAST(array({', '.join(map(time_sql, moments))}) AS array<timestamp_ntz>)")
 
 
 def times_from(start: str, moments: Iterable[datetime]) -> Column:
@@ -29,8 +36,8 @@ def time_text(column: str) -> Column:
 
     `date_format` would shift times that fall in a daylight-saving gap of the session's zone.
     """
-    text = F.col(column).cast("string")
-    return F.rpad(F.when(text.contains("."), text).otherwise(F.concat(text, F.lit("."))), 26, "0")
+    text = f"string({quoted(column)})"
+    return F.expr(f"rpad({text} || if(contains({text}, '.'), '', '.'), 26, '0')")
 
 
 def seconds_between(start: Column, end: Column) -> Column:

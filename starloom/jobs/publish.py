@@ -42,6 +42,15 @@ class Audit:
         return table_of(spark, self.results, _AUDIT)
 
 
+@dataclass(frozen=True)
+class Candidate:
+    """A stored and audited version of a table that readers do not see yet."""
+
+    table: str
+    version: TableVersion
+    audit: Audit
+
+
 def run_audit(df: DataFrame, checks: Sequence[Check]) -> Audit:
     return Audit(audit(df, checks).collect())
 
@@ -53,17 +62,22 @@ def store_under_contract(
     return warehouse.replace(table, enforce_contract(df, contract))
 
 
-def publish_if_clean(
+def write_candidate(
     warehouse: Warehouse, table: str, df: DataFrame, contract: Schema, checks: Sequence[Check]
-) -> Audit:
-    """Store `df`, audit what was stored, and make it the table only if every check passes.
+) -> Candidate:
+    """Store `df` apart from the table that it may become, and audit what was stored."""
+    version = warehouse.write(table, enforce_contract(df, contract))
+    return Candidate(table, version, run_audit(warehouse.scan(version), checks))
+
+
+def publish_if_clean(warehouse: Warehouse, candidate: Candidate) -> bool:
+    """Make the candidate its table if every check passed, and say whether it did.
 
     Otherwise the table stays as it was, and the candidate is kept as `<table>_refused`.
     """
-    candidate = warehouse.write(table, enforce_contract(df, contract))
-    outcome = run_audit(warehouse.scan(candidate), checks)
-    warehouse.commit({table if outcome.passed else f"{table}_refused": candidate})
-    return outcome
+    passed = candidate.audit.passed
+    warehouse.commit({candidate.table if passed else f"{candidate.table}_refused": candidate.version})
+    return passed
 
 
 def prepare_calendar(

@@ -15,7 +15,7 @@ from starloom.plans.quality import FACT_CHECKS
 from starloom.plans.staging import FEED_STAGING
 from starloom.plans.star import FACT_TABLE
 from starloom.sources.changes import prepare_append
-from starloom.sources.warehouse import TableVersion, Warehouse
+from starloom.sources.warehouse import Warehouse
 
 FACT_QUARANTINE = "fact_quarantine"
 
@@ -51,6 +51,6 @@ def publish_sound_facts(warehouse: Warehouse, fact: DataFrame) -> DataFrame:
     judged = with_failed_checks(warehouse.scan(candidate), FACT_CHECKS)
     verdict = F.when(F.col("failed_checks") == "", "sound").otherwise("held")
     written = warehouse.write(FACT_TABLE, judged, partition_by=verdict)
-    sound = TableVersion(candidate.schema, written.partition("sound").folders)
+    sound = written.partition("sound").without_column("failed_checks")
     warehouse.commit({FACT_TABLE: sound, FACT_QUARANTINE: written.partition("held")})
     return warehouse.read(FACT_QUARANTINE)

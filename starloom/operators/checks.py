@@ -17,6 +17,7 @@ from starloom.functions.predicates import any_of, labels_of
 from starloom.operators.joins import lookup
 from starloom.operators.sets import union_all
 from starloom.operators.star import Role, orphan_keys
+from starloom.schema import quoted, text_sql
 
 
 @dataclass(frozen=True)
@@ -77,11 +78,11 @@ Check = RowCheck | Unique | AcceptedValues | Relationship
 
 
 def not_null(column: str) -> RowCheck:
-    return RowCheck("not_null", column, f"`{column}` IS NULL")
+    return RowCheck("not_null", column, f"{quoted(column)} IS NULL")
 
 
 def positive_value(column: str) -> RowCheck:
-    return RowCheck("positive_value", column, f"`{column}` <= 0")
+    return RowCheck("positive_value", column, f"{quoted(column)} <= 0")
 
 
 def audit(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
@@ -89,19 +90,16 @@ def audit(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
 
     All row checks share one scan. Each other check reads just its own column.
     """
-    row_checks = [check for check in checks if isinstance(check, RowCheck)]
     counts = [
-        check.violations(df).agg(F.array(_result(check, F.count("*"))).alias("results"))
+        check.violations(df).selectExpr(_results([(check, "count(*)")]))
         for check in checks
         if not isinstance(check, RowCheck)
     ]
-    if row_checks:
-        results = [_result(check, F.count_if(check.is_broken())) for check in row_checks]
-        counts.append(df.agg(F.array(*results).alias("results")))
-    rows = union_all(counts).select(F.inline("results"))
-    return rows.toDF("check_name", "column_name", "failures").selectExpr(
-        "*", "failures = 0 AS passed"
-    )
+    per_row = [(c, f"count_if({c.broken_when})") for c in checks if isinstance(c, RowCheck)]
+    if per_row:
+        counts.append(df.selectExpr(_results(per_row)))
+    rows = union_all(counts).selectExpr("inline(results) AS (check_name, column_name, failures)")
+    return rows.selectExpr("*", "failures = 0 AS passed")
 
 
 def broken_rules(df: DataFrame, rules: Sequence[RowCheck]) -> DataFrame:
@@ -141,8 +139,10 @@ def repeated_keys(df: DataFrame, key: Sequence[str], compared: Sequence[str]) ->
 
 
 def _value_counts(df: DataFrame, column: str) -> DataFrame:
-    return df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias("row_count"))
+    return df.where(F.isnotnull(column)).groupBy(column).agg(F.expr("count(*) AS row_count"))
 
 
-def _result(check: Check, failures: Column) -> Column:
-    return F.struct(F.lit(check.name), F.lit(check.column), failures)
+def _results(counts: Sequence[tuple[Check, str]]) -> str:
+    """SQL for an array with the name, the column and the count of failures of each check."""
+    structs = [f"struct({text_sql(c.name)}, {text_sql(c.column)}, {count})" for c, count in counts]
+    return f"array({', '.join(structs)}) AS results"

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.schema import listed, quoted
+
 
 def dedupe(df: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """One whole row per key: the greatest by `order_by`, then by the other columns in order.
@@ -15,9 +17,23 @@ def dedupe(df: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> DataFr
     never depends on row order. It is an aggregate, not a window: each task reduces its own copies
     before the shuffle, so a key with a third of all rows costs no more than any other.
     """
-    rest = [name for name in df.columns if name not in key and name not in order_by]
-    winners = df.groupBy(*key).agg(F.max(F.struct(*order_by, *rest)).alias("_winner"))
-    return winners.select(*[name if name in key else f"_winner.{name}" for name in df.columns])
+    compared = [*order_by, *[name for name in df.columns if name not in (*key, *order_by)]]
+    if len(compared) == 1:
+        return greatest_stamps(df, compared[0])
+    winners = df.groupBy(*key).agg(F.expr(f"max(struct({listed(compared)})) AS _winner"))
+    return winners.selectExpr(
+        *[quoted(name) if name in key else f"_winner.{quoted(name)}" for name in df.columns]
+    )
+
+
+def greatest_stamps(df: DataFrame, stamp: str) -> DataFrame:
+    """Of the rows that differ only in `stamp`, the one with the greatest.
+
+    Unlike a comparison of whole rows this needs no sort, so it is a cheap first step wherever a
+    few values are sent again and again.
+    """
+    others = [name for name in df.columns if name != stamp]
+    return df.groupBy(*others).agg(F.max(stamp).alias(stamp)).select(*df.columns)
 
 
 def extract_dimension(df: DataFrame, columns: Sequence[str]) -> DataFrame:

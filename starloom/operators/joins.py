@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.predicates import all_of
+from starloom.schema import quoted
 
 
 def lookup(df: DataFrame, table: DataFrame, on: list[str] | Column, how: str = "left") -> DataFrame:
@@ -33,5 +33,7 @@ def without_key_in(df: DataFrame, other: DataFrame, key: Sequence[str]) -> DataF
 
 def _filter_by_keys(df: DataFrame, other: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     # A null-safe join hashes other expressions than `distinct` does, so it has its own shuffle.
-    keys = other.select(*key).distinct().toDF(*[f"_other_{name}" for name in key])
-    return df.join(keys, all_of(F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in key), how)
+    names = {quoted(name): quoted(f"_other_{name}") for name in key}
+    keys = other.selectExpr(*[f"{own} AS {others}" for own, others in names.items()]).distinct()
+    same_key = " AND ".join(f"{own} <=> {others}" for own, others in names.items())
+    return df.join(keys, F.expr(same_key), how)

@@ -22,9 +22,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.predicates import any_of
-from starloom.functions.times import time_array, time_literal
+from starloom.functions.times import time_array, time_literal, time_sql
 from starloom.operators.sets import union_all
+from starloom.schema import listed, quoted
 
 
 @dataclass(frozen=True)
@@ -36,10 +36,11 @@ class ByColumns:
     def prepare(self, extract: DataFrame, run_at: Column) -> DataFrame:
         return extract
 
-    def changed(self, old: Column, new: Column) -> Column:
-        return any_of(~old[name].eqNullSafe(new[name]) for name in self.columns)
+    def changed(self, old: str, new: str) -> str:
+        names = map(quoted, self.columns)
+        return " OR ".join(f"{old}.{name} IS DISTINCT FROM {new}.{name}" for name in names)
 
-    def effective_at(self, row: Column, run_at: Column) -> Column:
+    def effective_at(self, row: str, run_at: str) -> str:
         return run_at
 
 
@@ -52,11 +53,11 @@ class ByTimestamp:
     def prepare(self, extract: DataFrame, run_at: Column) -> DataFrame:
         return extract.withColumn(self.column, F.coalesce(self.column, run_at))
 
-    def changed(self, old: Column, new: Column) -> Column:
-        return new[self.column] > old[self.column]
+    def changed(self, old: str, new: str) -> str:
+        return f"{new}.{quoted(self.column)} > {old}.{quoted(self.column)}"
 
-    def effective_at(self, row: Column, run_at: Column) -> Column:
-        return row[self.column]
+    def effective_at(self, row: str, run_at: str) -> str:
+        return f"{row}.{quoted(self.column)}"
 
 
 @dataclass(frozen=True)
@@ -81,63 +82,61 @@ def merge_extract(
     snapshot: DataFrame, extract: DataFrame, tracking: Tracking, run_at: datetime
 ) -> DataFrame:
     """The snapshot after one more run. Merging the same extract again changes nothing."""
-    closed_before = snapshot.where(F.col("valid_to").isNotNull())
-    changes = classify_changes(snapshot, extract, tracking, run_at)
-    return closed_before.unionByName(apply_changes(changes, tracking))
+    still_open, closed = snapshot.where("valid_to IS NULL"), snapshot.where("valid_to IS NOT NULL")
+    changes = classify_changes(still_open, closed, extract, tracking, run_at)
+    return closed.unionByName(apply_changes(changes, tracking))
 
 
 def classify_changes(
-    snapshot: DataFrame, extract: DataFrame, tracking: Tracking, run_at: datetime
+    still_open: DataFrame, closed: DataFrame, extract: DataFrame, tracking: Tracking, run_at: datetime
 ) -> DataFrame:
     """One row per key: its `old` and `new` values, the `change`, and when that takes effect.
 
-    Both sides meet in one aggregation, which also counts the extract's rows per key. A null or
-    repeated key fails the job.
+    The stored versions and the extract meet in one aggregation, which also counts the extract's
+    rows per key. A null or repeated key fails the job.
     """
-    key, strategy, now = tracking.key, tracking.strategy, time_literal(run_at)
-    values = F.struct(*[name for name in extract.columns if name not in key])
-    is_open = F.col("valid_to").isNull()
+    key, strategy, now = list(map(quoted, tracking.key)), tracking.strategy, time_sql(run_at)
+    values = f"struct({listed(name for name in extract.columns if name not in tracking.key)})"
     sides = [
-        snapshot.where(is_open).select(*key, values.alias("old"), "valid_from"),
-        snapshot.where(~is_open).select(*key, "valid_to"),
-        strategy.prepare(extract, now).select(*key, values.alias("new")),
+        still_open.selectExpr(*key, f"{values} AS old", "valid_from"),
+        closed.selectExpr(*key, "valid_to"),
+        strategy.prepare(extract, time_literal(run_at)).selectExpr(*key, f"{values} AS new"),
     ]
-    paired = union_all(sides).groupBy(*key).agg(
-        F.first("old", ignorenulls=True).alias("old"),
-        F.first("new", ignorenulls=True).alias("new"),
-        F.max("valid_from").alias("opened_at"),
-        F.max("valid_to").alias("last_closed_at"),
-        F.count("new").alias("extract_rows"),
-        (F.count("old") + F.count("valid_to")).alias("stored_versions"),
-    )
-    old, new = F.col("old"), F.col("new")
-    unfit = (F.col("extract_rows") > 1) | any_of(F.col(name).isNull() for name in key)
-    complaint = F.concat(F.lit("Null or repeated key in extract: "), F.struct(*key).cast("string"))
-    change = (
-        F.when(unfit, F.raise_error(complaint))
-        .when(new.isNull(), F.when(old.isNotNull() & F.lit(tracking.hard_deletes), "closed"))
-        .when(old.isNull(), "opened")
-        .when(strategy.changed(old, new), "changed")
-        .otherwise("unchanged")
+    summary = [
+        "first(old) IGNORE NULLS AS old",
+        "first(new) IGNORE NULLS AS new",
+        "max(valid_from) AS opened_at",
+        "max(valid_to) AS last_closed_at",
+        "count(new) AS extract_rows",
+        "count(old) + count(valid_to) AS stored_versions",
+    ]
+    change = f"""CASE
+        WHEN extract_rows > 1 OR {" OR ".join(f"{name} IS NULL" for name in key)} THEN raise_error(
+            'Null or repeated key in the extract: ' || string(struct({", ".join(key)})))
+        WHEN new IS NULL THEN if(old IS NOT NULL AND {tracking.hard_deletes}, 'closed', NULL)
+        WHEN old IS NULL THEN 'opened'
+        WHEN {strategy.changed("old", "new")} THEN 'changed'
+        ELSE 'unchanged'
+    END"""
+    due_at = f"if(new IS NULL, {now}, {strategy.effective_at('new', now)})"
+    paired = union_all(sides).groupBy(*key).agg(*map(F.expr, summary))
+    return paired.selectExpr(
+        "*", f"{change} AS change", f"greatest({due_at}, opened_at, last_closed_at) AS effective_at"
     )
-    due_at = F.when(new.isNull(), now).otherwise(strategy.effective_at(new, now))
-    effective_at = F.greatest(due_at, "opened_at", "last_closed_at")
-    return paired.withColumns({"change": change, "effective_at": effective_at})
 
 
 def apply_changes(changes: DataFrame, tracking: Tracking) -> DataFrame:
     """The versions that are open after the run, and those that it closes."""
-    change, effective_at = F.col("change"), F.col("effective_at")
-    closed_at = F.when(change.isin("changed", "closed"), effective_at)
-    opening = F.when(change.isin("opened", "changed"), F.col("new"))
-    candidates = F.array(
-        _version(F.col("old"), F.col("opened_at"), closed_at),
-        _version(opening, effective_at, time_literal(None)),
-    )
-    versions = changes.select(*tracking.key, F.inline(candidates))
-    return versions.where(F.col("values").isNotNull()).select(
-        *tracking.key, "values.*", "valid_from", "valid_to"
+    versions = changes.selectExpr(
+        *map(quoted, tracking.key),
+        """inline(array(
+            struct(old AS held, opened_at AS valid_from,
+                if(change IN ('changed', 'closed'), effective_at, NULL) AS valid_to),
+            struct(if(change IN ('opened', 'changed'), new, NULL) AS held,
+                effective_at AS valid_from, NULL AS valid_to)
+        ))""",
     )
+    return versions.where("held IS NOT NULL").select(*tracking.key, "held.*", "valid_from", "valid_to")
 
 
 def rebuild_snapshot(
@@ -148,40 +147,40 @@ def rebuild_snapshot(
     `extracts` holds the extracts of all `run_times`, told apart by `run_at`. A key has at most
     one row per run, so its window stays small.
     """
-    key, strategy, run_at = tracking.key, tracking.strategy, F.col("run_at")
-    timeline = Window.partitionBy(*key).orderBy(run_at)
+    key, strategy = tracking.key, tracking.strategy
+    timeline = Window.partitionBy(*key).orderBy("run_at")
+    before = timeline.rowsBetween(Window.unboundedPreceding, -1)
+    onwards = timeline.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+
+    # A key is gone at the next run if that run's extract lacks it.
     schedule = time_array(sorted(run_times))
-    next_run = F.get(schedule, F.array_position(schedule, run_at).cast("int"))
-    leaves = F.lit(tracking.hard_deletes) & ~F.lead(run_at).over(timeline).eqNullSafe(next_run)
-    sightings = strategy.prepare(extracts, run_at).select(
+    next_run = F.get(schedule, F.array_position(schedule, F.col("run_at")).cast("int"))
+    leaves = F.lit(tracking.hard_deletes) & ~F.lead("run_at").over(timeline).eqNullSafe(next_run)
+    sightings = strategy.prepare(extracts, F.col("run_at")).select(
         *key,
-        run_at,
-        F.struct(*extracts.drop(*key, "run_at").columns).alias("values"),
+        "run_at",
+        F.struct(*extracts.drop(*key, "run_at").columns).alias("new"),
         F.when(leaves, next_run).alias("gone_at"),
     )
 
-    # A stay is a key's unbroken presence in the source. The row of the stay with the latest
-    # effective time so far has the tracked values of the open version.
-    before = timeline.rowsBetween(Window.unboundedPreceding, -1)
-    values, gone_at, last_gone_at = F.col("values"), F.col("gone_at"), F.col("last_gone_at")
-    effective_at = strategy.effective_at(values, run_at)
-    held = F.max_by(values, F.struct(last_gone_at, effective_at)).over(before)
-    arrives = F.lag(gone_at.isNotNull(), default=True).over(timeline)
-    events = sightings.withColumn("last_gone_at", F.max(gone_at).over(before)).withColumns(
+    # Since the key last came back, its sighting with the latest effective time has the tracked
+    # values of the open version.
+    effective_at = F.expr(strategy.effective_at("new", "run_at"))
+    compared = sightings.withColumn("last_gone_at", F.max("gone_at").over(before)).withColumns(
         {
-            "opens": arrives | strategy.changed(held, values),
-            "clock": F.greatest(F.max(effective_at).over(timeline), last_gone_at),
+            "arrives": F.lag(F.isnotnull("gone_at"), default=True).over(timeline),
+            "old": F.max_by("new", F.struct("last_gone_at", effective_at)).over(before),
+            "valid_from": F.greatest(F.max(effective_at).over(timeline), "last_gone_at"),
         }
     )
 
-    replaced_at = F.lead(F.when(F.col("opens"), F.col("clock"))).over(timeline)
-    ends_at = F.when(gone_at.isNotNull(), F.greatest(gone_at, "clock")).otherwise(replaced_at)
-    first_end = F.min("ends_at").over(timeline.rowsBetween(0, Window.unboundedFollowing))
-    versions = events.withColumn("ends_at", ends_at).withColumn("valid_to", first_end)
-    return versions.where("opens").select(
-        *key, "values.*", F.col("clock").alias("valid_from"), "valid_to"
+    # A version lasts until the key is gone or the next version opens, whichever comes first.
+    replaced_at = F.lead(F.expr("if(opens, valid_from, NULL)")).over(timeline)
+    ends_at = F.when(F.isnull("gone_at"), replaced_at).otherwise(F.greatest("gone_at", "valid_from"))
+    return (
+        compared.withColumn("opens", F.expr(f"arrives OR {strategy.changed('old', 'new')}"))
+        .withColumn("ends_at", ends_at)
+        .withColumn("valid_to", F.min("ends_at").over(onwards))
+        .where("opens")
+        .select(*key, "new.*", "valid_from", "valid_to")
     )
-
-
-def _version(values: Column, valid_from: Column, valid_to: Column) -> Column:
-    return F.struct(values.alias("values"), valid_from.alias("valid_from"), valid_to.alias("valid_to"))

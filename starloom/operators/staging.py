@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.casts import TextType, strict_cast
-from starloom.functions.predicates import all_of, any_of, labels_of
+from starloom.functions.predicates import any_of, labels_of
+from starloom.schema import quoted
 
 
 @dataclass(frozen=True)
@@ -24,9 +25,9 @@ class Staging:
         return replace(self, types={name: t for name, t in self.types.items() if name != column})
 
 
-def is_readable(staging: Staging) -> Column:
-    """Whether every typed value of a raw row can be read. Never null."""
-    return all_of(text_type.is_readable(F.col(name)) for name, text_type in staging.types.items())
+def is_rejected(staging: Staging) -> Column:
+    """Whether a raw row has an unreadable value. Never null."""
+    return any_of(_unreadable(staging).values())
 
 
 def stage(raw: DataFrame, staging: Staging, strict: bool = False) -> DataFrame:
@@ -37,10 +38,19 @@ def stage(raw: DataFrame, staging: Staging, strict: bool = False) -> DataFrame:
     """
     if strict:
         typed = raw.withColumns({name: strict_cast(name, t) for name, t in staging.types.items()})
-    else:
-        values = {name: t.convert(F.col(name)) for name, t in staging.types.items()}
-        typed = raw.where(is_readable(staging)).withColumns(values)
-    return typed.withColumnsRenamed(dict(staging.renames))
+        return typed.withColumnsRenamed(dict(staging.renames))
+
+    # Through a generator each value is read once, for the filter and the result alike, and only
+    # after any cheaper filter on the other columns, which Spark then moves in front of it.
+    typed = {name: quoted(f"_typed_{name}") for name in staging.types}
+    values = [f"{t.read_sql(quoted(name))} AS {typed[name]}" for name, t in staging.types.items()]
+    readable = [f"({quoted(name)} IS NULL OR {value} IS NOT NULL)" for name, value in typed.items()]
+    columns = [
+        f"{typed.get(name, quoted(name))} AS {quoted(staging.renames.get(name, name))}"
+        for name in raw.columns
+    ]
+    both = raw.selectExpr("*", f"inline(array(struct({', '.join(values)})))")
+    return both.where(" AND ".join(readable) or "true").selectExpr(*columns)
 
 
 def rejected_rows(raw: DataFrame, staging: Staging) -> DataFrame:
@@ -62,4 +72,4 @@ def unreadable_values(raw: DataFrame, staging: Staging) -> DataFrame:
 
 
 def _unreadable(staging: Staging) -> dict[str, Column]:
-    return {name: ~text_type.is_readable(F.col(name)) for name, text_type in staging.types.items()}
+    return {name: text_type.is_unreadable(name) for name, text_type in staging.types.items()}

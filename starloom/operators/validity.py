@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.predicates import all_of
 from starloom.functions.times import time_array, time_literal
-from starloom.operators.dedupe import dedupe
+from starloom.operators.dedupe import dedupe, greatest_stamps
 from starloom.operators.joins import lookup
 
 Span = tuple[str, str]
@@ -45,18 +45,17 @@ def as_of_each(
 def latest_as_of_each(
     df: DataFrame,
     key: Sequence[str],
-    order_by: Sequence[str],
+    stamp: str,
     moments: Sequence[datetime],
     label: str,
     span: Span = VALIDITY,
 ) -> DataFrame:
-    """`dedupe` of the table as it stood at each moment, in one scan.
+    """Each key's row with the greatest `stamp`, as the table stood at each moment, in one scan.
 
-    Rows of one key and span hold at the same moments, so only the best of them is repeated.
+    Rows with the same span hold at the same moments, so they are reduced before being repeated.
     """
-    if len(moments) > 1:
-        df = dedupe(df, [*key, *span], order_by)
-    return dedupe(as_of_each(df, moments, label, span).drop(*span), [*key, label], order_by)
+    held = as_of_each(greatest_stamps(df, stamp), moments, label, span)
+    return dedupe(held.drop(*span), [*key, label], [stamp])
 
 
 def join_as_of(

@@ -82,7 +82,7 @@ def date_spine(spark: SparkSession, first_day: date, last_day: date) -> DataFram
 
 def describe_days(days: DataFrame, holidays: Sequence[HolidayRule] = MART_HOLIDAYS) -> DataFrame:
     """Each `date_day` with its key, its calendar parts, and its weekend and holiday flags."""
-    day = F.col("date_day")
+    day = "date_day"
     return days.select(
         date_key(day).alias("date_id"),
         day,

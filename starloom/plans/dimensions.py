@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starloom.functions.keys import surrogate_key
 from starloom.operators.contracts import enforce_contract
 from starloom.operators.dedupe import dedupe
-from starloom.operators.history import current_view, history_view
+from starloom.operators.history import history_view
 from starloom.operators.scd2 import ByColumns, ByTimestamp, Tracking, rebuild_snapshot
 from starloom.operators.validity import VALIDITY, latest_as_of_each
 from starloom.plans import contracts
@@ -20,7 +20,7 @@ from starloom.plans.feeds import IN_SOURCE, Feeds
 from starloom.plans.staging import ADDRESS, PRODUCT, stg_location
 from starloom.schema import Schema
 
-_LATEST = ["updated_at"]
+STAMP = "updated_at"
 
 
 @dataclass(frozen=True)
@@ -50,7 +50,7 @@ class Dimension:
 
     @property
     def attributes(self) -> list[str]:
-        return [name for name in self.columns if name not in [*self.key, *_LATEST]]
+        return [name for name in self.columns if name not in [*self.key, STAMP]]
 
     @property
     def snapshot_schema(self) -> Schema:
@@ -77,7 +77,7 @@ class Dimension:
 
     def extract(self, rows: DataFrame) -> DataFrame:
         """One row per key: the one with the latest stamp, then with the greatest attributes."""
-        return dedupe(self.candidates(rows), self.key, _LATEST)
+        return dedupe(self.candidates(rows), self.key, [STAMP])
 
     def keyed_extract(self, rows: DataFrame) -> DataFrame:
         """The extract with its surrogate key, which is the current dimension of a first build."""
@@ -103,17 +103,17 @@ def _from_staged_orders(
     dimension: Dimension, feeds: Feeds, run_times: Sequence[datetime]
 ) -> DataFrame:
     rows = dimension.candidates(feeds.staged_orders, *IN_SOURCE)
-    return latest_as_of_each(rows, dimension.key, _LATEST, run_times, "run_at", IN_SOURCE)
+    return latest_as_of_each(rows, dimension.key, STAMP, run_times, "run_at", IN_SOURCE)
 
 
 def _from_raw_orders(dimension: Dimension, feeds: Feeds, run_times: Sequence[datetime]) -> DataFrame:
     rows = dimension.candidates(feeds.source_orders, *IN_SOURCE)
-    return latest_as_of_each(rows, dimension.key, _LATEST, run_times, "run_at", IN_SOURCE)
+    return latest_as_of_each(rows, dimension.key, STAMP, run_times, "run_at", IN_SOURCE)
 
 
 def _from_staff(dimension: Dimension, feeds: Feeds, run_times: Sequence[datetime]) -> DataFrame:
     rows = dimension.candidates(feeds.staff_by_run(run_times), "run_at")
-    return dedupe(rows, [*dimension.key, "run_at"], _LATEST)
+    return dedupe(rows, [*dimension.key, "run_at"], [STAMP])
 
 
 CUSTOMERS = Dimension(
@@ -140,7 +140,7 @@ EMPLOYEES = Dimension(
     contract=contracts.DIM_EMPLOYEES_HISTORY,
     surrogate="emp_surr_id",
     hashed=["emp_id", "first_name", "last_name"],
-    tracking=Tracking(["emp_id"], ByTimestamp("updated_at")),
+    tracking=Tracking(["emp_id"], ByTimestamp(STAMP)),
     source=_from_staff,
 )
 
@@ -154,10 +154,9 @@ EMPLOYEES_BY_CHECK = replace(
 TRACKED = (CUSTOMERS, PRODUCTS, EMPLOYEES)
 
 
-def current_employees(history: DataFrame, active_only: bool = False) -> DataFrame:
-    """The open version of every employee, or with `active_only` of those whose status is A."""
-    current = current_view(history)
-    return current.where(F.col("status") == "A") if active_only else current
+def active_employees(employees: DataFrame) -> DataFrame:
+    """The employees whose status is A. The current dimension itself holds every status."""
+    return employees.where(F.col("status") == "A")
 
 
 def location_key() -> Column:

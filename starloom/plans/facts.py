@@ -160,7 +160,7 @@ def high_water_report(feeds: Feeds, run_times: Sequence[datetime]) -> DataFrame:
     was in an earlier batch, and the mark is the newest stamp that any earlier run saw.
     """
     copies = feeds.staged_orders.select(*ORDER_FORM, "updated_at", *IN_SOURCE)
-    candidates = latest_as_of_each(copies, ORDER_FORM, [], run_times, "run_at", IN_SOURCE)
+    candidates = latest_as_of_each(copies, ORDER_FORM, "updated_at", run_times, "run_at", IN_SOURCE)
     keys = candidates.groupBy(fact_key(), "updated_at", "run_at").agg(
         F.count("*").alias("rows"), F.sum("sales").alias("sales")
     )
@@ -192,10 +192,10 @@ def high_water_report(feeds: Feeds, run_times: Sequence[datetime]) -> DataFrame:
 
 def _marks(feeds: Feeds, run_times: Sequence[datetime]) -> DataFrame:
     """The high-water `mark` that each `run_at` starts from."""
-    stamps = feeds.staged_orders.groupBy(*IN_SOURCE).agg(F.max("updated_at").alias("newest"))
-    newest = latest_as_of_each(stamps, [], [], run_times, "run_at", IN_SOURCE).dropna().collect()
+    stamps = feeds.staged_orders.select("updated_at", *IN_SOURCE).dropna(subset="updated_at")
+    newest = latest_as_of_each(stamps, [], "updated_at", run_times, "run_at", IN_SOURCE).collect()
     marks = [
-        (run_at, max((seen.newest for seen in newest if seen.run_at < run_at), default=None))
+        (run_at, max((seen.updated_at for seen in newest if seen.run_at < run_at), default=None))
         for run_at in run_times
     ]
     return table_of(stamps.sparkSession, marks, {"run_at": "timestamp_ntz", "mark": "timestamp_ntz"})

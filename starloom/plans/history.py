@@ -24,7 +24,7 @@ def orders_with_agent(fact: DataFrame, employees: DataFrame) -> DataFrame:
         "order_id",
         date_of_key("order_date_id").alias("order_date"),
         "sales",
-        WHOLE_NUMBER.read(F.col("emp_id")).alias("emp_id"),
+        WHOLE_NUMBER.read("emp_id").alias("emp_id"),
     )
     columns = ["last_name", "level", "job_title", "status", "valid_from"]
     midnight = F.col("order_date").cast("timestamp_ntz")

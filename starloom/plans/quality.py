@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,11 +22,12 @@ from starloom.operators.checks import (
     positive_value,
     repeated_keys,
 )
+from starloom.operators.monitoring import freshness
 from starloom.operators.sets import stack
 from starloom.operators.staging import unreadable_values
 from starloom.plans import contracts
 from starloom.plans.dimensions import CUSTOMERS, PRODUCTS, Dimension
-from starloom.plans.staging import ADDRESS, FEED_STAGING
+from starloom.plans.staging import ADDRESS, FEED_STAGING, newest_staff, stg_location, stg_orders
 from starloom.plans.star import FOREIGN_KEYS, Star
 
 # The sales regions.
@@ -56,6 +58,8 @@ REQUIRED_ORDER_COLUMNS = [
 ]
 REQUIRED_EMPLOYEE_COLUMNS = ["emp_id", "first_name", "last_name", "age", "hire_date", "status"]
 
+STALE_AFTER = timedelta(hours=24)
+
 ORDER_RULES = [
     RowCheck("positive_sales", "sales", "sales <= 0"),
     RowCheck("positive_quantity", "quantity", "quantity <= 0"),
@@ -108,6 +112,15 @@ def published_fact_checks(star: Star) -> list[Check]:
     return [not_null("fct_primary_key"), Unique("fct_primary_key"), *relationships]
 
 
+def staging_models(raw_orders: DataFrame, raw_employees: DataFrame) -> dict[str, DataFrame]:
+    """The models that `STAGING_CHECKS` test. Of the staff, only the newest extract counts."""
+    return {
+        "stg_orders": stg_orders(raw_orders),
+        "stg_employees": newest_staff(raw_employees),
+        "stg_location": stg_location(raw_orders),
+    }
+
+
 def audit_models(
     models: Mapping[str, DataFrame], checks: Mapping[str, Sequence[Check]]
 ) -> DataFrame:
@@ -115,6 +128,11 @@ def audit_models(
     return stack("model", {name: audit(models[name], declared) for name, declared in checks.items()})
 
 
+def order_freshness(raw_orders: DataFrame, run_times: Sequence[datetime]) -> DataFrame:
+    """For each run, a warning if the newest order stamp is older than `STALE_AFTER`."""
+    return freshness(raw_orders, "updated_at", "loaded_at", run_times, STALE_AFTER)
+
+
 def cast_failures(raw_feeds: Mapping[str, DataFrame]) -> DataFrame:
     """Each raw value that staging cannot read: how often it occurs and since when."""
     values = {

@@ -7,7 +7,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame
 
-from starloom.functions.casts import whole_number_sql
+from starloom.functions.casts import WHOLE_NUMBER
 from starloom.operators.staging import Staging, stage
 from starloom.operators.star import Role
 from starloom.plans.calendar import dim_date
@@ -24,7 +24,7 @@ ACCOUNT = Role("account", "customer_id", "dim_customers_current", "customer_id")
 PRODUCT = Role("product", "prod_surr_id", "dim_products_current", "prod_surr_id")
 LOCATION = Role("location", "location_surr_id", "dim_location", "location_surr_id")
 # The fact keeps the agent's id as the text that was sent; the dimension has it as a number.
-EMPLOYEE = Role("employee", "emp_id", "dim_employees_current", "emp_id", read_as=whole_number_sql)
+EMPLOYEE = Role("employee", "emp_id", "dim_employees_current", "emp_id", WHOLE_NUMBER.read_sql)
 
 FOREIGN_KEYS = (ORDER_DATE, SHIP_DATE, CUSTOMER, ACCOUNT, PRODUCT, LOCATION, EMPLOYEE)
 STAR_TABLES = (FACT_TABLE, *dict.fromkeys(role.table for role in FOREIGN_KEYS))

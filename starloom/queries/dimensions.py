@@ -9,8 +9,13 @@ from pyspark.sql import functions as F
 
 from starloom.jobs.corrections import change_titles
 from starloom.jobs.publish import prepare_calendar
-from starloom.jobs.snapshots import SNAPSHOT_REPORT, merge_snapshot, read_history, take_snapshots
-from starloom.operators.history import current_view
+from starloom.jobs.snapshots import (
+    SNAPSHOT_REPORT,
+    backfill_snapshot,
+    dimension_tables,
+    merge_snapshot,
+    take_snapshots,
+)
 from starloom.plans import calendar, dimensions
 from starloom.plans.dimensions import CUSTOMERS, EMPLOYEES, EMPLOYEES_BY_CHECK, PRODUCTS, Dimension
 from starloom.plans.staging import newest_staff
@@ -61,39 +66,38 @@ def dim_date_true_holidays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_customers_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history of customer names after all scheduled runs."""
-    return _history_table(_after_all_runs(spark, data_dir, CUSTOMERS), CUSTOMERS)
+    return _history_after_all_runs(spark, data_dir, CUSTOMERS)
 
 
 def dim_products_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history of product categories after all scheduled runs."""
-    return _history_table(_after_all_runs(spark, data_dir, PRODUCTS), PRODUCTS)
+    return _history_after_all_runs(spark, data_dir, PRODUCTS)
 
 
 def dim_employees_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history of employees, driven by their stamps, after all scheduled runs."""
-    return _history_table(_after_all_runs(spark, data_dir, EMPLOYEES), EMPLOYEES)
+    return _history_after_all_runs(spark, data_dir, EMPLOYEES)
 
 
 def employee_history_by_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history of employees when values are compared, which catches unstamped edits."""
-    return _history_table(_after_all_runs(spark, data_dir, EMPLOYEES_BY_CHECK), EMPLOYEES_BY_CHECK)
+    return _history_after_all_runs(spark, data_dir, EMPLOYEES_BY_CHECK)
 
 
 def dim_customers_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table of every customer's open version."""
-    return _current_table(_after_all_runs(spark, data_dir, CUSTOMERS), CUSTOMERS)
+    return _current_after_backfill(spark, data_dir, CUSTOMERS)
 
 
 def dim_products_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table of every product's open version."""
-    return _current_table(_after_all_runs(spark, data_dir, PRODUCTS), PRODUCTS)
+    return _current_after_backfill(spark, data_dir, PRODUCTS)
 
 
 def dim_employees_current(spark: SparkSession, data_dir: str, active_only: bool = False) -> DataFrame:
     """The stored table of every employee's open version, or only of those with status A."""
-    warehouse = _after_all_runs(spark, data_dir, EMPLOYEES)
-    current = dimensions.current_employees(read_history(warehouse, EMPLOYEES), active_only)
-    return warehouse.replace(EMPLOYEES.current_table, current)
+    current = _current_after_backfill(spark, data_dir, EMPLOYEES)
+    return dimensions.active_employees(current) if active_only else current
 
 
 def snapshot_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +111,7 @@ def title_change_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employee history after the requested title changes and one more snapshot."""
     warehouse = inputs.warehouse_with_copy(spark, data_dir, "raw_employees")
     run_times = read_run_times(spark, data_dir)
-    take_snapshots(warehouse, inputs.feeds(spark, data_dir), *run_times, dimensions=[EMPLOYEES])
+    backfill_snapshot(warehouse, inputs.feeds(spark, data_dir), EMPLOYEES, run_times)
 
     changes = read_table(spark, data_dir, "title_changes")
     extract = EMPLOYEES.extract(newest_staff(change_titles(warehouse, changes)))
@@ -115,18 +119,19 @@ def title_change_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     run_at = max(filter(None, [*run_times, last_change]), default=None)
     if run_at is not None:
         merge_snapshot(warehouse, EMPLOYEES, extract, run_at)
-    return _history_table(warehouse, EMPLOYEES)
+    warehouse.commit(dimension_tables(warehouse, EMPLOYEES))
+    return warehouse.read(EMPLOYEES.history_table)
 
 
-def _after_all_runs(spark: SparkSession, data_dir: str, dimension: Dimension) -> Warehouse:
+def _history_after_all_runs(spark: SparkSession, data_dir: str, dimension: Dimension) -> DataFrame:
     warehouse, run_times = Warehouse.scratch(spark), read_run_times(spark, data_dir)
     take_snapshots(warehouse, inputs.feeds(spark, data_dir), *run_times, dimensions=[dimension])
-    return warehouse
+    warehouse.commit(dimension_tables(warehouse, dimension))
+    return warehouse.read(dimension.history_table)
 
 
-def _history_table(warehouse: Warehouse, dimension: Dimension) -> DataFrame:
-    return warehouse.replace(dimension.history_table, read_history(warehouse, dimension))
-
-
-def _current_table(warehouse: Warehouse, dimension: Dimension) -> DataFrame:
-    return warehouse.replace(dimension.current_table, current_view(read_history(warehouse, dimension)))
+def _current_after_backfill(spark: SparkSession, data_dir: str, dimension: Dimension) -> DataFrame:
+    warehouse, run_times = Warehouse.scratch(spark), read_run_times(spark, data_dir)
+    backfill_snapshot(warehouse, inputs.feeds(spark, data_dir), dimension, run_times)
+    warehouse.commit(dimension_tables(warehouse, dimension))
+    return warehouse.read(dimension.current_table)

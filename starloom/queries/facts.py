@@ -71,9 +71,13 @@ def rename_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: stg_orders(rename_customers(warehouse, renames)),
     )
     states = {"before": jobs.read_working_fact(warehouse)}
-    jobs.load_fact(warehouse, renamed)
+    _, refreshed = concurrently(
+        spark,
+        lambda: jobs.load_fact(warehouse, renamed),
+        lambda: jobs.prepare_refresh(warehouse, renamed),
+    )
     states["incremental"] = jobs.read_working_fact(warehouse)
-    jobs.refresh_fact(warehouse, renamed)
+    warehouse.commit({jobs.WORKING_FACT: refreshed})
     states["refreshed"] = jobs.read_working_fact(warehouse)
     return facts.customer_totals(states, renames)
 

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.functions.times import time_literal
 from starloom.operators import star
 from starloom.operators.checks import audit
 from starloom.operators.history import current_view
-from starloom.operators.monitoring import freshness, profile_text_columns
+from starloom.operators.monitoring import profile_text_columns
 from starloom.operators.sets import diff_successive, stack
 from starloom.plans import calendar, quality
 from starloom.plans.dimensions import CUSTOMERS, EMPLOYEES, PRODUCTS, TRACKED, dim_location
@@ -23,8 +21,7 @@ from starloom.sources.scratch import materialize_all
 
 def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each build, a warning if the newest order stamp is more than 24 hours old."""
-    raw, run_times = inputs.raw_orders(spark, data_dir), read_run_times(spark, data_dir)
-    return freshness(raw, "updated_at", "loaded_at", run_times, warn_after=timedelta(hours=24))
+    return quality.order_freshness(inputs.raw_orders(spark, data_dir), read_run_times(spark, data_dir))
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,13 +43,8 @@ def employee_extract_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staging_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failures of every declared check of the staging layer."""
-    raw = inputs.raw_orders(spark, data_dir)
-    models = {
-        "stg_orders": stg_orders(raw),
-        "stg_employees": newest_staff(inputs.raw_employees(spark, data_dir)),
-        "stg_location": stg_location(raw),
-    }
-    return quality.audit_models(models, quality.STAGING_CHECKS)
+    orders, employees = inputs.raw_orders(spark, data_dir), inputs.raw_employees(spark, data_dir)
+    return quality.audit_models(quality.staging_models(orders, employees), quality.STAGING_CHECKS)
 
 
 def dimension_checks(spark: SparkSession, data_dir: str) -> DataFrame:

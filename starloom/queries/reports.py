@@ -13,7 +13,7 @@ from starloom.plans.staging import ORDERS_WITH_TEXT_POSTAL_CODE
 from starloom.plans.star import FACT_TABLE
 from starloom.queries.inputs import first_build
 from starloom.session import concurrently
-from starloom.sources.catalog import publish_table, publish_temp_view
+from starloom.sources.catalog import publish_tables, publish_temp_view
 from starloom.sources.warehouse import Warehouse
 
 
@@ -45,8 +45,7 @@ def vw_orders_finance(spark: SparkSession, data_dir: str) -> DataFrame:
     report = reports.finance_report()
     tables = {FACT_TABLE, *[role.table for role in report.roles]}
     concurrently(spark, *[partial(warehouse.replace, table, star[table]) for table in tables])
-    for table in tables:
-        publish_table(warehouse, MARTS, table)
+    publish_tables(warehouse, MARTS, tables)
     return spark.table(publish_report(warehouse, FINANCE, FINANCE_VIEW, report))
 
 

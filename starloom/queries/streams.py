@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.times import time_literal
 from starloom.jobs.load import read_loaded
-from starloom.plans.staging import newest_staff
+from starloom.plans.staging import ORDERS, newest_staff
 from starloom.queries import inputs
 from starloom.sources.landing import write_deliveries
 from starloom.sources.scratch import materialize, scratch_folder
@@ -18,7 +18,6 @@ from starloom.streaming import orders
 from starloom.streaming.employees import keep_employee_history, read_employee_history
 from starloom.streaming.ingest import ingest_files
 from starloom.streaming.replay import replay
-from starloom.streaming.sinks import drain
 
 
 def stream_ingest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,14 +29,15 @@ def stream_ingest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     job = ingest_files(warehouse, "orders", watched)
     for arrived in (is_early, ~is_early):
         write_deliveries(lines.where(arrived), watched)
-        drain(job)
+        job.drain()
     return read_loaded(warehouse, "orders")
 
 
 def stream_dedupe_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order once, from a stream that re-sends rows."""
     warehouse = Warehouse.scratch(spark)
-    replay(inputs.raw_orders(spark, data_dir), partial(orders.pass_orders_once, warehouse))
+    raw = _order_columns(spark, data_dir, "order_id", "ship_mode")
+    replay(raw, partial(orders.pass_orders_once, warehouse))
     return orders.read_result(warehouse, orders.DISTINCT_ORDERS)
 
 
@@ -51,7 +51,8 @@ def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily sales by ship mode, kept from the order stream with re-sent rows counted once."""
     warehouse = Warehouse.scratch(spark)
-    replay(inputs.raw_orders(spark, data_dir), partial(orders.keep_daily_sales, warehouse))
+    raw = _order_columns(spark, data_dir, "order_id", "ship_mode")
+    replay(raw, partial(orders.keep_daily_sales, warehouse))
     return orders.read_result(warehouse, orders.DAILY_SALES)
 
 
@@ -60,7 +61,8 @@ def stream_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     staff = newest_staff(inputs.raw_employees(spark, data_dir))
     known = materialize(staff.select("emp_id").distinct())
-    replay(inputs.raw_orders(spark, data_dir), partial(orders.keep_load_quality, warehouse, known))
+    raw = _order_columns(spark, data_dir, "order_id", "sales_agent_id", "updated_at", "loaded_at")
+    replay(raw, partial(orders.keep_load_quality, warehouse, known))
     return orders.read_result(warehouse, orders.LOAD_QUALITY)
 
 
@@ -69,3 +71,8 @@ def stream_employee_history(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     replay(inputs.raw_employees(spark, data_dir), partial(keep_employee_history, warehouse))
     return read_employee_history(warehouse)
+
+
+def _order_columns(spark: SparkSession, data_dir: str, *untyped: str) -> DataFrame:
+    """The raw orders with only the typed columns and those named, so that a replay copies less."""
+    return inputs.raw_orders(spark, data_dir).select(*ORDERS.types, *untyped)

@@ -10,9 +10,24 @@ from pyspark.sql import DataFrame, SparkSession
 Schema = Mapping[str, str]
 
 
+def quoted(name: str) -> str:
+    """A column name as SQL."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def listed(names: Iterable[str]) -> str:
+    """Column names as a comma-separated SQL list."""
+    return ", ".join(map(quoted, names))
+
+
+def text_sql(text: str) -> str:
+    """Text as a SQL literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def ddl(schema: Schema) -> str:
     """The schema as the text that readers and CREATE TABLE take."""
-    return ", ".join(f"`{name}` {data_type}" for name, data_type in schema.items())
+    return ", ".join(f"{quoted(name)} {data_type}" for name, data_type in schema.items())
 
 
 def table_of(spark: SparkSession, rows: Iterable[Sequence], schema: Schema) -> DataFrame:

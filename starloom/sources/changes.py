@@ -6,14 +6,16 @@ several tables together. A batch whose columns differ from the table's is refuse
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.contracts import enforce_contract
 from starloom.operators.joins import with_key_in, without_key_in
+from starloom.session import concurrently
 from starloom.sources.warehouse import TableVersion, Warehouse
 
 
@@ -32,28 +34,35 @@ def prepare_append(warehouse: Warehouse, table: str, batch: DataFrame) -> TableV
     return stored.plus(warehouse.write(table, enforce_contract(batch, stored.schema)))
 
 
+def prepare_appends(warehouse: Warehouse, batches: Mapping[str, DataFrame]) -> dict[str, TableVersion]:
+    """`prepare_append` for several tables side by side."""
+    appends = [partial(prepare_append, warehouse, table, df) for table, df in batches.items()]
+    return dict(zip(batches, concurrently(warehouse.spark, *appends)))
+
+
 def prepare_upsert(
     warehouse: Warehouse,
     table: str,
     batch: DataFrame,
     key: Sequence[str],
     partition_by: Column | None = None,
-    replaceable: Column | None = None,
+    overlap: Column | str = "true",
 ) -> Upsert:
     """The table without the rows whose key occurs in `batch`, and with all rows of `batch`.
 
     Only the folders that hold a replaced row are rewritten. A caller who knows a condition that
-    all such rows meet passes it as `replaceable`, and the search for them skips everything else.
+    all rows with a shared key meet passes it as `overlap`, and the search skips everything else.
     """
     stored = warehouse.version(table, if_missing=dict(batch.dtypes))
     written = warehouse.write(table, enforce_contract(batch, stored.schema), partition_by)
     added = warehouse.scan(written)
-    touched = _folders_with_keys(warehouse, stored, added, key, replaceable)
+    keys = added.where(overlap)
+    touched = _folders_with_keys(warehouse, stored, keys, key, overlap)
     old_rows = warehouse.scan(touched)
     if touched.folders:
-        kept = without_key_in(old_rows, added, key)
+        kept = without_key_in(old_rows, keys, key)
         written = written.plus(warehouse.write(table, kept, partition_by))
-    return Upsert(stored.minus(touched).plus(written), added, with_key_in(old_rows, added, key))
+    return Upsert(stored.minus(touched).plus(written), added, with_key_in(old_rows, keys, key))
 
 
 def _folders_with_keys(
@@ -61,14 +70,12 @@ def _folders_with_keys(
     stored: TableVersion,
     batch: DataFrame,
     key: Sequence[str],
-    replaceable: Column | None,
+    overlap: Column | str,
 ) -> TableVersion:
     """The stored folders that share a key with `batch`, told apart by their last two levels."""
     if not stored.folders:
         return stored
-    rows = warehouse.scan(stored)
-    if replaceable is not None:
-        rows = rows.where(replaceable)
+    rows = warehouse.scan(stored).where(overlap)
     folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -3), "/", 2)
     matches = with_key_in(rows.select(*key, folder.alias("_folder")), batch, key)
     endings = tuple(f"/{row[0]}" for row in matches.select("_folder").distinct().collect())

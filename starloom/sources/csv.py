@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.casts import ISO_TIME
-from starloom.functions.predicates import all_of
+from starloom.functions.predicates import any_of
 from starloom.schema import Schema, ddl
 from starloom.sources.landing import DELIVERY
 
@@ -35,16 +35,18 @@ def is_blank() -> Column:
 def parse_lines(lines: DataFrame, schema: Schema) -> DataFrame:
     """Add the schema's columns and `reason`, which says why a line is bad and is null otherwise."""
     all_text = ddl(dict.fromkeys([*schema, _MALFORMED], "string"))
+    # A lone quote at the end of a line opens an empty field, but Spark would keep it as text.
+    line = F.expr("""if(endswith(line_text, ',"'), trim(TRAILING '"' FROM line_text), line_text)""")
     # Through a generator the line is parsed once; in a plain projection, again by each filter.
-    fields = lines.select("*", F.inline(F.array(F.from_csv("line_text", all_text, _DIALECT))))
+    fields = lines.select("*", F.inline(F.array(F.from_csv(line, all_text, _DIALECT))))
     times = [name for name, data_type in schema.items() if data_type == ISO_TIME.data_type]
     field_count = F.when(F.col(_MALFORMED).isNotNull(), F.size(_split("line_text")))
     reason = (
         F.when(field_count < len(schema), "too_few_fields")
         .when(field_count.isNotNull(), "too_many_fields")
-        .when(~all_of(ISO_TIME.is_readable(F.col(name)) for name in times), "bad_timestamp")
+        .when(any_of(map(ISO_TIME.is_unreadable, times)), "bad_timestamp")
     )
-    typed = {name: ISO_TIME.convert(F.col(name)) for name in times}
+    typed = {name: ISO_TIME.read(name) for name in times}
     return fields.withColumns({"reason": reason, **typed}).drop(_MALFORMED)
 
 

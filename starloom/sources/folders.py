@@ -6,13 +6,14 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder, which need not exist yet."""
+    """A folder, which need not exist yet. Its `path` is absolute and names the file system."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path.rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._root = self._hadoop_path(self.path)
-        self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
+        given = self._hadoop_path(path)
+        self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._root = self._files.makeQualified(given)
+        self.path: str = self._root.toString()
 
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

@@ -47,6 +47,11 @@ class TableVersion:
     def only(self, folders: Iterable[str]) -> TableVersion:
         return TableVersion(self.schema, tuple(sorted(folders)))
 
+    def without_column(self, column: str) -> TableVersion:
+        """The same files, read without one of their columns."""
+        schema = {name: data_type for name, data_type in self.schema.items() if name != column}
+        return TableVersion(schema, self.folders)
+
     def partition(self, value: object) -> TableVersion:
         """The rows that were written under this partition value."""
         return self.only(path for path in self.folders if path.endswith(f"/{PARTITION}={value}"))
@@ -60,7 +65,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str, name: str = "retail"):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = Folder(spark, root).path
         self.name = name
         self._releases = Folder(spark, f"{self.root}/_releases")
         self._lock = Lock()

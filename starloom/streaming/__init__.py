@@ -1,5 +1 @@
-"""Streaming jobs, whose results depend neither on batch boundaries nor on restarts.
-
-Each returns a `DataStreamWriter` with its checkpoint set. Give it a trigger and start it, or hand
-it to `sinks.drain` to process what has arrived and stop.
-"""
+"""Streaming jobs, whose results depend neither on batch boundaries nor on restarts."""

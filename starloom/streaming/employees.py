@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from starloom.operators.dedupe import dedupe
 from starloom.operators.joins import with_key_in
@@ -13,7 +12,7 @@ from starloom.plans.dimensions import EMPLOYEES
 from starloom.plans.staging import stg_employees
 from starloom.sources.changes import prepare_upsert
 from starloom.sources.warehouse import TableVersion, Warehouse
-from starloom.streaming.sinks import into_warehouse
+from starloom.streaming.job import StreamJob
 
 LIVE_EMPLOYEES = "live_employees"
 
@@ -21,7 +20,7 @@ LIVE_EMPLOYEES = "live_employees"
 _VERSIONS = {**EMPLOYEES.snapshot_schema, "loaded_at": "timestamp_ntz"}
 
 
-def keep_employee_history(warehouse: Warehouse, raw: DataFrame) -> DataStreamWriter:
+def keep_employee_history(warehouse: Warehouse, raw: DataFrame) -> StreamJob:
     """Keep one version per employee and stamp. A stamp that comes late takes its place in between.
 
     Each batch redraws the timelines of the employees that it mentions, and no others.
@@ -37,7 +36,7 @@ def keep_employee_history(warehouse: Warehouse, raw: DataFrame) -> DataStreamWri
         return {LIVE_EMPLOYEES: prepare_upsert(warehouse, LIVE_EMPLOYEES, redrawn, EMPLOYEES.key).version}
 
     stamped = stg_employees(raw).dropna(subset=["emp_id", "updated_at"])
-    return into_warehouse(stamped.select(*EMPLOYEES.columns, "loaded_at"), warehouse, LIVE_EMPLOYEES, merge)
+    return StreamJob(warehouse, LIVE_EMPLOYEES, stamped.select(*EMPLOYEES.columns, "loaded_at"), merge)
 
 
 def read_employee_history(warehouse: Warehouse) -> DataFrame:

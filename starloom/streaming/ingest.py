@@ -2,22 +2,18 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from starloom.session import concurrently
 from starloom.sources import csv, landing
-from starloom.sources.changes import prepare_append
+from starloom.sources.changes import prepare_append, prepare_appends
 from starloom.sources.landing import DELIVERY, LINES
 from starloom.sources.raw import FEED_FIELDS
 from starloom.sources.warehouse import TableVersion, Warehouse
-from starloom.streaming.sinks import into_warehouse
+from starloom.streaming.job import StreamJob
 
 
-def ingest_files(warehouse: Warehouse, feed: str, folder: str) -> DataStreamWriter:
+def ingest_files(warehouse: Warehouse, feed: str, folder: str) -> StreamJob:
     """Append the first delivery of each file name to `raw_<feed>`; later ones are ignored.
 
     Unlike the batch load, a bad line goes to `<feed>_bad_lines` alone and the rest of its file
@@ -32,10 +28,9 @@ def ingest_files(warehouse: Warehouse, feed: str, folder: str) -> DataStreamWrit
         claims = prepare_append(warehouse, claims_table, firsts.join(claimed, "file_name", "left_anti"))
         parsed = csv.parse_data_lines(lines.join(warehouse.scan(claims), DELIVERY, "left_semi"), fields)
         rows = {f"raw_{feed}": csv.good_rows(parsed, fields), f"{feed}_bad_lines": csv.bad_lines(parsed)}
-        appends = [partial(prepare_append, warehouse, table, df) for table, df in rows.items()]
-        return {claims_table: claims, **dict(zip(rows, concurrently(warehouse.spark, *appends)))}
+        return {claims_table: claims} | prepare_appends(warehouse, rows)
 
     # Without a maximum age, a file is loaded however old its modification time is.
     reader = warehouse.spark.readStream.option("maxFileAge", "36500d")
     stream = landing.with_origin(reader.text(folder, recursiveFileLookup=True))
-    return into_warehouse(stream, warehouse, f"ingest_{feed}", load)
+    return StreamJob(warehouse, f"ingest_{feed}", stream, load)

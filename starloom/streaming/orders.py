@@ -10,20 +10,19 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from starloom.functions.casts import WHOLE_NUMBER
 from starloom.functions.measures import money_total, total
 from starloom.operators.dedupe import dedupe
 from starloom.operators.joins import lookup
-from starloom.operators.staging import is_readable, rejected_rows
+from starloom.operators.staging import is_rejected, rejected_rows
 from starloom.plans.contracts import FACT_ORDERS
 from starloom.plans.facts import ORDER_FORM, fact_columns
 from starloom.plans.staging import ORDERS, stg_orders
 from starloom.session import concurrently
 from starloom.sources.changes import prepare_append, prepare_upsert
 from starloom.sources.warehouse import TableVersion, Warehouse
-from starloom.streaming.sinks import into_warehouse
+from starloom.streaming.job import StreamJob
 
 DISTINCT_ORDERS = "distinct_orders"
 LIVE_FACT = "live_fact"
@@ -65,16 +64,16 @@ def read_result(warehouse: Warehouse, table: str) -> DataFrame:
     return warehouse.read(table, if_missing=SCHEMAS[table]).select(*SCHEMAS[table])
 
 
-def pass_orders_once(warehouse: Warehouse, raw: DataFrame) -> DataStreamWriter:
+def pass_orders_once(warehouse: Warehouse, raw: DataFrame) -> StreamJob:
     """Append each form of an order to `DISTINCT_ORDERS` the first time it is seen."""
 
     def append(firsts: DataFrame) -> dict[str, TableVersion]:
         return {DISTINCT_ORDERS: prepare_append(warehouse, DISTINCT_ORDERS, firsts)}
 
-    return into_warehouse(_first_sightings(raw), warehouse, DISTINCT_ORDERS, append)
+    return StreamJob(warehouse, DISTINCT_ORDERS, _first_sightings(raw), append)
 
 
-def keep_daily_sales(warehouse: Warehouse, raw: DataFrame) -> DataStreamWriter:
+def keep_daily_sales(warehouse: Warehouse, raw: DataFrame) -> StreamJob:
     """Keep `DAILY_SALES` per order date and ship mode, counting re-sent rows once."""
 
     def add(orders: DataFrame) -> dict[str, TableVersion]:
@@ -92,10 +91,10 @@ def keep_daily_sales(warehouse: Warehouse, raw: DataFrame) -> DataStreamWriter:
         return {DAILY_SALES: warehouse.write(DAILY_SALES, totals)}
 
     dated = _first_sightings(raw.where(F.col("order_date").isNotNull()))
-    return into_warehouse(dated, warehouse, DAILY_SALES, add)
+    return StreamJob(warehouse, DAILY_SALES, dated, add)
 
 
-def keep_fact(warehouse: Warehouse, raw: DataFrame) -> DataStreamWriter:
+def keep_fact(warehouse: Warehouse, raw: DataFrame) -> StreamJob:
     """Keep `LIVE_FACT` at one row per order, from its latest staged row, however late that comes.
 
     Each stored row also keeps the staged row that it came from, in `source`, because ties between
@@ -120,17 +119,17 @@ def keep_fact(warehouse: Warehouse, raw: DataFrame) -> DataStreamWriter:
         )
         return {LIVE_FACT: fact, f"{LIVE_FACT}_rejected": rejected}
 
-    return into_warehouse(raw, warehouse, LIVE_FACT, apply)
+    return StreamJob(warehouse, LIVE_FACT, raw, apply)
 
 
-def keep_load_quality(warehouse: Warehouse, employees: DataFrame, raw: DataFrame) -> DataStreamWriter:
+def keep_load_quality(warehouse: Warehouse, employees: DataFrame, raw: DataFrame) -> StreamJob:
     """Keep `LOAD_QUALITY`: per load, how many rows are unreadable or otherwise suspect.
 
     `employees` lists each known `emp_id` once. Rows are counted per agent before they are looked
     up in it, so a busy agent is no hot key.
     """
     kept = F.col("kept")
-    sales, quantity = (ORDERS.types[name].convert(F.col(name)) for name in ("sales", "quantity"))
+    sales, quantity = (ORDERS.types[name].read(name) for name in ("sales", "quantity"))
     is_unknown = F.col("sales_agent_id").isNotNull() & F.col("emp_id").isNull()
     counters = list(SCHEMAS[LOAD_QUALITY])[1:-1]
 
@@ -143,7 +142,7 @@ def keep_load_quality(warehouse: Warehouse, employees: DataFrame, raw: DataFrame
             F.count_if(kept).alias("kept_rows"),
             F.max("updated_at").alias("max_updated_at"),
         )
-        names_agent = WHOLE_NUMBER.read(F.col("sales_agent_id")) == F.col("emp_id")
+        names_agent = WHOLE_NUMBER.read("sales_agent_id") == F.col("emp_id")
         counts = (
             lookup(per_agent, employees.select("emp_id"), names_agent)
             .withColumn("unknown_agent_rows", F.when(is_unknown, F.col("kept_rows")))
@@ -158,8 +157,8 @@ def keep_load_quality(warehouse: Warehouse, employees: DataFrame, raw: DataFrame
         return {LOAD_QUALITY: warehouse.write(LOAD_QUALITY, counts)}
 
     watched = ["loaded_at", "updated_at", "order_id", "sales_agent_id", "sales", "quantity"]
-    judged = raw.select(*watched, is_readable(ORDERS).alias("kept"))
-    return into_warehouse(judged, warehouse, LOAD_QUALITY, add)
+    judged = raw.select(*watched, (~is_rejected(ORDERS)).alias("kept"))
+    return StreamJob(warehouse, LOAD_QUALITY, judged, add)
 
 
 def _first_sightings(raw: DataFrame) -> DataFrame:

@@ -6,15 +6,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from starloom.sources.folders import Folder
 from starloom.sources.scratch import scratch_folder
-from starloom.streaming.sinks import drain
+from starloom.streaming.job import StreamJob
 
 
-def replay(table: DataFrame, job: Callable[[DataFrame], DataStreamWriter], batches: int = 3) -> None:
-    """Stream the whole table through `job` in even batches, in no particular order.
+def replay(table: DataFrame, make_job: Callable[[DataFrame], StreamJob], batches: int = 3) -> None:
+    """Stream the whole table through a job in even batches, in no particular order.
 
     The job stops after each batch, and resumes from its checkpoint for the next.
     """
@@ -24,8 +23,8 @@ def replay(table: DataFrame, job: Callable[[DataFrame], DataStreamWriter], batch
     batch = F.pmod(F.xxhash64(*table.columns), batches)
     table.withColumn("batch", batch).write.partitionBy("batch").parquet(waiting.path)
     inbox.create()
-    writer = job(spark.readStream.schema(table.schema).parquet(inbox.path, recursiveFileLookup=True))
+    job = make_job(spark.readStream.schema(table.schema).parquet(inbox.path, recursiveFileLookup=True))
     for name in waiting.names():
         if name.startswith("batch="):
             scratch.rename(f"waiting/{name}", f"inbox/{name}")
-            drain(writer)
+            job.drain()
