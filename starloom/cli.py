@@ -1,4 +1,4 @@
-"""The command line. A command exits with 1 when it finds fault with the data, so it can gate a job."""
+"""The command line. A command exits with 1 when it finds fault with the data."""
 
 from __future__ import annotations
 
@@ -21,11 +21,11 @@ from starloom.plans.feeds import Feeds
 from starloom.plans.quality import order_freshness
 from starloom.queries import inputs
 from starloom.schema import table_of
+from starloom.scratch import materialize
 from starloom.session import build_session
 from starloom.sources import csv
 from starloom.sources.landing import read_lines
 from starloom.sources.raw import FEED_FIELDS
-from starloom.sources.scratch import materialize
 from starloom.sources.warehouse import Warehouse
 
 _ROWS_SHOWN = 100

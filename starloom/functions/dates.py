@@ -14,6 +14,8 @@ from starloom.schema import quoted
 SUNDAY, MONDAY, TUESDAY, WEDNESDAY, THURSDAY, FRIDAY, SATURDAY = range(7)
 LAST = -1
 
+_DAY_NAMES = ["sunday", "monday", "tuesday", "wednesday", "thursday", "friday", "saturday"]
+
 
 def day_of_week(day: str) -> Column:
     """0 for Sunday up to 6 for Saturday."""
@@ -22,7 +24,7 @@ def day_of_week(day: str) -> Column:
 
 def day_name(day: str) -> Column:
     """The full English name of the weekday, in lower case."""
-    return F.lower(F.date_format(day, "EEEE"))
+    return F.element_at(F.lit(_DAY_NAMES), F.dayofweek(day))
 
 
 def weekend_flag(day: str) -> Column:

@@ -31,6 +31,13 @@ def times_from(start: str, moments: Iterable[datetime]) -> Column:
     return F.filter(time_array(sorted(moments)), lambda moment: moment >= F.col(start))
 
 
+def first_time_from(start: str, moments: Iterable[datetime]) -> Column:
+    """The first of the moments that lies at or after a row's `start`, or null."""
+    times = map(time_sql, sorted(moments))
+    reached = [f"if({quoted(start)} <= {time}, {time}, NULL)" for time in times]
+    return F.expr(f"coalesce({', '.join([*reached, time_sql(None)])})")
+
+
 def time_text(column: str) -> Column:
     """A time as yyyy-MM-dd HH:mm:ss.SSSSSS.
 

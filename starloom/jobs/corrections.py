@@ -8,24 +8,24 @@ from starloom.operators.corrections import apply_corrections
 from starloom.sources.warehouse import Warehouse
 
 
-def rename_customers(warehouse: Warehouse, renames: DataFrame, table: str = "raw_orders") -> DataFrame:
+def rename_customers(warehouse: Warehouse, renames: DataFrame) -> DataFrame:
     """Give all orders of each listed customer the latest `new_name`, stamped with its time."""
     corrected = apply_corrections(
-        warehouse.read(table),
+        warehouse.read("raw_orders"),
         renames,
         key=["customer_id"],
         sets={"customer_name": "new_name"},
         order_by=["changed_at", "rename_id"],
     )
-    return warehouse.replace(table, corrected)
+    return warehouse.replace("raw_orders", corrected)
 
 
-def change_titles(warehouse: Warehouse, changes: DataFrame, table: str = "raw_employees") -> DataFrame:
+def change_titles(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
     """Give each listed employee the latest `new_title`, stamped with its time.
 
     Only the newest extract is corrected: the older ones are the record of what was sent.
     """
-    staff = warehouse.read(table)
+    staff = warehouse.read("raw_employees")
     corrected = apply_corrections(
         staff,
         changes.withColumn("loaded_at", staff.agg({"loaded_at": "max"}).scalar()),
@@ -33,4 +33,4 @@ def change_titles(warehouse: Warehouse, changes: DataFrame, table: str = "raw_em
         sets={"job_title": "new_title"},
         order_by=["changed_at", "change_id"],
     )
-    return warehouse.replace(table, corrected)
+    return warehouse.replace("raw_employees", corrected)

@@ -71,7 +71,7 @@ def read_ledger(warehouse: Warehouse) -> DataFrame:
 
 
 def _ledger_entries(lines: DataFrame, fields: Schema, known: DataFrame) -> DataFrame:
-    is_data = (F.col("line_no") > 1) & ~csv.is_blank()
+    is_data = csv.is_data()
     deliveries = (
         csv.parse_lines(lines, fields)
         .groupBy(*DELIVERY)

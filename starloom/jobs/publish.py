@@ -21,7 +21,12 @@ from starloom.sources.warehouse import TableVersion, Warehouse
 MARTS = "marts"
 FINANCE = "finance"
 
-_AUDIT = {"check_name": "string", "column_name": "string", "failures": "bigint", "passed": "boolean"}
+_AUDIT = {
+    "check_name": "string",
+    "column_name": "string",
+    "failures": "bigint",
+    "passed": "boolean",
+}
 
 
 @dataclass(frozen=True)
@@ -76,7 +81,8 @@ def publish_if_clean(warehouse: Warehouse, candidate: Candidate) -> bool:
     Otherwise the table stays as it was, and the candidate is kept as `<table>_refused`.
     """
     passed = candidate.audit.passed
-    warehouse.commit({candidate.table if passed else f"{candidate.table}_refused": candidate.version})
+    table = candidate.table if passed else f"{candidate.table}_refused"
+    warehouse.commit({table: candidate.version})
     return passed
 
 
@@ -99,7 +105,8 @@ def prepare_calendar(
 def publish_report(warehouse: Warehouse, layer: str, view: str, report: Report) -> str:
     """Publish a report as a view over the catalog's mart tables. Returns the view's full name."""
     tables = {table: f"{catalog.namespace_of(warehouse, MARTS)}.{table}" for table in STAR_TABLES}
-    return catalog.publish_view(warehouse, layer, view, report.view_query(tables[FACT_TABLE], tables))
+    query = report.view_query(tables[FACT_TABLE], tables)
+    return catalog.publish_view(warehouse, layer, view, query)
 
 
 def read_star(warehouse: Warehouse) -> Star:

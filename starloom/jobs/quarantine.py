@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.times import time_literal
 from starloom.operators.checks import with_failed_checks
+from starloom.operators.incremental import high_water_mark
 from starloom.operators.staging import rejected_rows
 from starloom.plans.feeds import loaded_by
 from starloom.plans.quality import FACT_CHECKS
@@ -28,18 +29,18 @@ def quarantine_rejects(warehouse: Warehouse, feed: str, raw: DataFrame) -> DataF
 def quarantine_new_rejects(
     warehouse: Warehouse, feed: str, raw: DataFrame, run_at: datetime, full_refresh: bool = False
 ) -> None:
-    """Add to `rejected_<feed>` the unreadable rows that were loaded since the run before."""
-    table = f"rejected_{feed}"
-    if warehouse.has_reached(table, run_at.isoformat()):
-        return
-    rejected = rejected_rows(loaded_by(raw, run_at), FEED_STAGING[feed])
-    last_run = warehouse.progress(table)
-    if last_run is None or full_refresh:
-        version = warehouse.write(table, rejected)
+    """Add to `rejected_<feed>` the unreadable rows of the loads that no earlier run has seen."""
+    table, loaded = f"rejected_{feed}", loaded_by(raw, run_at)
+    seen = None if full_refresh else warehouse.progress(table)
+    newest = high_water_mark(loaded, "loaded_at", hint=seen)
+    if seen is None:
+        version = warehouse.write(table, rejected_rows(loaded, FEED_STAGING[feed]))
+    elif newest is not None and newest > seen:
+        unseen = loaded.where(F.col("loaded_at") > time_literal(seen))
+        version = prepare_append(warehouse, table, rejected_rows(unseen, FEED_STAGING[feed]))
     else:
-        is_new = F.col("loaded_at") > time_literal(datetime.fromisoformat(last_run))
-        version = prepare_append(warehouse, table, rejected.where(is_new))
-    warehouse.commit({table: version}, {table: run_at.isoformat()})
+        return
+    warehouse.commit({table: version}, {table: newest})
 
 
 def publish_sound_facts(warehouse: Warehouse, fact: DataFrame) -> DataFrame:

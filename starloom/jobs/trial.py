@@ -16,7 +16,7 @@ from starloom.sources.warehouse import Warehouse
 def trial_fact(raw_orders: DataFrame, staging: Staging) -> tuple[DataFrame, Audit]:
     """The fact that another staging would give, built in a scratch warehouse, and its audit.
 
-    `plans.facts.change_by_year` tells how it differs from production.
+    `plans.reconciliation.change_by_year` tells how it differs from production.
     """
     scratch = Warehouse.scratch(raw_orders.sparkSession)
     fact = fact_orders(stage(raw_orders, staging))

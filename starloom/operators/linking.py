@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import lookup
-from starloom.sources.scratch import materialize
+from starloom.scratch import materialize
 
 
 def link_groups(pairs: DataFrame, member: str, shared: str) -> DataFrame:
@@ -23,7 +23,8 @@ def link_groups(pairs: DataFrame, member: str, shared: str) -> DataFrame:
     least = pairs.groupBy(shared).agg(F.min(member).alias("parent"))
     links = lookup(pairs, least, [shared], "inner").select(F.col(member).alias("node"), "parent")
     roots = _roots(links.where("node != parent").distinct()).toDF(member, "group_id")
-    grouped = pairs.join(roots, member, "left").withColumn("group_id", F.coalesce("group_id", member))
+    group_id = F.coalesce("group_id", member)
+    grouped = pairs.join(roots, member, "left").withColumn("group_id", group_id)
     sizes = grouped.groupBy("group_id").agg(F.count("*").alias("group_size"))
     return lookup(grouped, sizes, ["group_id"], "inner").select(
         *pairs.columns, "group_id", "group_size"

@@ -1,17 +1,23 @@
-"""Ranks and neighbours within groups that may be too large for one task."""
+"""Ranks, quantiles and neighbours within groups that may be too large for one task."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import lookup
+from starloom.scratch import materialize
 
 # Values are ranked in bands 0.1% wide, of which any decimal type has fewer than 200,000.
 _BANDS_PER_LOG_UNIT = 1000
 
+# A quantile sketch is off by at most one in this many rows.
+_SKETCH_ACCURACY = 2000
+# The sketch holds values as doubles, which keep this many decimal digits.
+_DOUBLE_DIGITS = 15
+
 
 def top_per_group(
     df: DataFrame, group: Sequence[str], order_by: Sequence[Column], count: int, number: str
@@ -31,21 +37,40 @@ def preview(df: DataFrame, group: Sequence[str] = (), count: int = 20) -> DataFr
 
 
 def with_rank(df: DataFrame, group: Sequence[str], value: str, rank: str) -> DataFrame:
-    """Add 1 plus the number of rows in the group with a greater `value`. Keys must not be null.
+    """Add 1 plus the number of rows in the group with a greater `value`, which is not null."""
+    grouped = df.withColumn("_group", F.struct(*group))
+    ranked = lookup(grouped, _standings(grouped, value), ["_group", value], "inner")
+    return ranked.select(*df.columns, (F.col("_above") + 1).alias(rank))
+
+
+def quantiles(
+    df: DataFrame, group: Sequence[str], value: str, shares: Mapping[str, float]
+) -> DataFrame:
+    """Per group, the `row_count` and the named quantiles of a decimal column's non-null values.
 
-    A rank window would sort each group in one task. Here the distinct values are ranked within
-    narrow bands, and only the sizes of the bands are added up across the group.
+    Each is one of the group's own values. They come from a sketch, which needs no shuffle of the
+    rows, unless a value has too many digits for it: then they are worked out exactly.
     """
-    band = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_LOG_UNIT)
-    values = df.groupBy(*group, value).agg(F.count("*").alias("_rows")).withColumn("_band", band)
-    bands = values.groupBy(*group, "_band").agg(F.sum("_rows").alias("_rows"))
-    above_band = bands.select(*group, "_band", _rows_above(group, "_band").alias("_above_band"))
-    ranks = (
-        values.withColumn("_above", _rows_above([*group, "_band"], value))
-        .join(above_band, [*group, "_band"])
-        .select(*group, value, (F.col("_above_band") + F.col("_above") + 1).alias(rank))
+    df = df.where(F.isnotnull(value))
+    sketched = F.percentile_approx(value, list(shares.values()), _SKETCH_ACCURACY)
+    limit = 10.0 ** (_DOUBLE_DIGITS - df.schema[value].dataType.scale)
+    estimates = materialize(
+        df.groupBy(*group).agg(
+            F.count("*").alias("row_count"),
+            *[sketched[place].alias(name) for place, name in enumerate(shares)],
+            (F.max(F.abs(value)) >= limit).alias("_too_long"),
+        )
     )
-    return lookup(df, ranks, [*group, value], "inner").select(*df.columns, rank)
+    if estimates.where("_too_long").isEmpty():
+        return estimates.drop("_too_long")
+
+    standings = _standings(df.withColumn("_group", F.struct(*group)), value)
+    exact = [
+        F.min(F.when(F.expr(f"_total - _above >= {share} * _total"), F.col(value))).alias(name)
+        for name, share in shares.items()
+    ]
+    per_group = standings.groupBy("_group").agg(F.max("_total").alias("row_count"), *exact)
+    return per_group.select("_group.*", "row_count", *shares)
 
 
 def with_next_time(df: DataFrame, key: Sequence[str], time: str, next_time: str) -> DataFrame:
@@ -62,6 +87,31 @@ def with_next_time(df: DataFrame, key: Sequence[str], time: str, next_time: str)
     return joined.select(*df.columns, F.coalesce(same_day, "_next_day").alias(next_time))
 
 
+def _standings(df: DataFrame, value: str) -> DataFrame:
+    """Each distinct value of a `_group`, with the rows `_above` it and the group's `_total`.
+
+    A plain window would sort each group in one task. Here values are counted off within narrow
+    bands, and only the sizes of the bands are added up across the group.
+    """
+    band = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_LOG_UNIT)
+    values = df.groupBy("_group", value).agg(F.count("*").alias("_rows")).withColumn("_band", band)
+    bands = (
+        values.groupBy("_group", "_band")
+        .agg(F.sum("_rows").alias("_rows"))
+        .select(
+            "_group",
+            "_band",
+            _rows_above(["_group"], "_band").alias("_above_band"),
+            F.sum("_rows").over(Window.partitionBy("_group")).alias("_total"),
+        )
+    )
+    return (
+        values.withColumn("_above_in_band", _rows_above(["_group", "_band"], value))
+        .join(bands, ["_group", "_band"])
+        .select("_group", value, F.expr("_above_band + _above_in_band AS _above"), "_total")
+    )
+
+
 def _rows_above(group: Sequence[str], column: str) -> Column:
     descending = Window.partitionBy(*group).orderBy(F.desc(column))
     return F.sum("_rows").over(descending) - F.col("_rows")

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.times import time_array, time_literal, time_sql
 from starloom.operators.sets import union_all
+from starloom.operators.validity import VALIDITY
 from starloom.schema import listed, quoted
 
 
@@ -88,7 +89,11 @@ def merge_extract(
 
 
 def classify_changes(
-    still_open: DataFrame, closed: DataFrame, extract: DataFrame, tracking: Tracking, run_at: datetime
+    still_open: DataFrame,
+    closed: DataFrame,
+    extract: DataFrame,
+    tracking: Tracking,
+    run_at: datetime,
 ) -> DataFrame:
     """One row per key: its `old` and `new` values, the `change`, and when that takes effect.
 
@@ -136,7 +141,7 @@ def apply_changes(changes: DataFrame, tracking: Tracking) -> DataFrame:
                 effective_at AS valid_from, NULL AS valid_to)
         ))""",
     )
-    return versions.where("held IS NOT NULL").select(*tracking.key, "held.*", "valid_from", "valid_to")
+    return versions.where("held IS NOT NULL").select(*tracking.key, "held.*", *VALIDITY)
 
 
 def rebuild_snapshot(
@@ -176,11 +181,12 @@ def rebuild_snapshot(
 
     # A version lasts until the key is gone or the next version opens, whichever comes first.
     replaced_at = F.lead(F.expr("if(opens, valid_from, NULL)")).over(timeline)
-    ends_at = F.when(F.isnull("gone_at"), replaced_at).otherwise(F.greatest("gone_at", "valid_from"))
+    closed_at = F.greatest("gone_at", "valid_from")
+    ends_at = F.when(F.isnull("gone_at"), replaced_at).otherwise(closed_at)
     return (
         compared.withColumn("opens", F.expr(f"arrives OR {strategy.changed('old', 'new')}"))
         .withColumn("ends_at", ends_at)
         .withColumn("valid_to", F.min("ends_at").over(onwards))
         .where("opens")
-        .select(*key, "new.*", "valid_from", "valid_to")
+        .select(*key, "new.*", *VALIDITY)
     )

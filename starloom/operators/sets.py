@@ -8,8 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import lookup
 from starloom.operators.ordering import with_next_time
+from starloom.scratch import materialize
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -38,13 +38,13 @@ def diff_tables(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def diff_successive(df: DataFrame, time: str, columns: Sequence[str]) -> DataFrame:
     """`diff_tables` of each batch against the one before it, under the newer batch's `time`."""
-    following = with_next_time(df.select(time).distinct(), [], time, "_next")
+    batches = materialize(with_next_time(df.select(time).distinct(), [], time, "_next"))
     roles = F.array(
         F.struct(F.lit("new").alias("_side"), F.col(time)),
         F.struct(F.lit("old").alias("_side"), F.col("_next").alias(time)),
     )
-    sides = lookup(df, following, [time], "inner").select(F.inline(roles), *columns)
-    return _differences(_count_sides(sides.where(F.col(time) > df.agg(F.min(time)).scalar())))
+    sides = df.join(batches, time).select(F.inline(roles), *columns)
+    return _differences(_count_sides(sides.where(F.col(time) > batches.agg(F.min(time)).scalar())))
 
 
 def _count_sides(rows: DataFrame) -> DataFrame:

@@ -65,7 +65,8 @@ def star_join(fact: DataFrame, roles: Sequence[Role], tables: Mapping[str, DataF
     """The fact with every combination of its matches. A fact that lacks one drops out."""
     joined = fact.alias(FACT)
     for role in roles:
-        joined = lookup(joined, tables[role.table].alias(role.name), F.expr(role.condition), "inner")
+        dimension = tables[role.table].alias(role.name)
+        joined = lookup(joined, dimension, F.expr(role.condition), "inner")
     return joined
 
 
@@ -81,7 +82,9 @@ def flag_missing(
     return joined.selectExpr(f"{FACT}.*", *flags)
 
 
-def orphan_keys(fact: DataFrame, roles: Sequence[Role], tables: Mapping[str, DataFrame]) -> DataFrame:
+def orphan_keys(
+    fact: DataFrame, roles: Sequence[Role], tables: Mapping[str, DataFrame]
+) -> DataFrame:
     """The non-null foreign keys that match nothing, each with the number of facts holding it.
 
     The fact is read once and reduced to its distinct keys before anything is joined.

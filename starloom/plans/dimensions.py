@@ -93,7 +93,7 @@ class Dimension:
         return enforce_contract(keyed, self.contract)
 
     def rebuilt_history(self, feeds: Feeds, run_times: Sequence[datetime]) -> DataFrame:
-        """The history that these runs leave, worked out from the feeds without a stored snapshot."""
+        """The history that these runs leave, worked out from the feeds alone."""
         return self.history(
             rebuild_snapshot(self.extracts(feeds, run_times), self.tracking, run_times)
         )
@@ -106,7 +106,9 @@ def _from_staged_orders(
     return latest_as_of_each(rows, dimension.key, STAMP, run_times, "run_at", IN_SOURCE)
 
 
-def _from_raw_orders(dimension: Dimension, feeds: Feeds, run_times: Sequence[datetime]) -> DataFrame:
+def _from_raw_orders(
+    dimension: Dimension, feeds: Feeds, run_times: Sequence[datetime]
+) -> DataFrame:
     rows = dimension.candidates(feeds.source_orders, *IN_SOURCE)
     return latest_as_of_each(rows, dimension.key, STAMP, run_times, "run_at", IN_SOURCE)
 

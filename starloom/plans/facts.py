@@ -1,25 +1,16 @@
-"""The order fact, and what incremental loading does to it."""
+"""The order fact."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from datetime import datetime
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.keys import date_key, month_of_key, surrogate_key, year_of_key
-from starloom.functions.measures import money_total, total
-from starloom.functions.predicates import any_of
-from starloom.functions.times import time_literal, time_text
+from starloom.functions.keys import date_key, surrogate_key, year_of_key
+from starloom.functions.times import time_text
 from starloom.operators.contracts import enforce_contract
 from starloom.operators.dedupe import dedupe
-from starloom.operators.sets import count_sides, stack, union_all
-from starloom.operators.validity import latest_as_of_each
 from starloom.plans.contracts import FACT_ORDERS
 from starloom.plans.dimensions import CUSTOMERS, PRODUCTS, location_key
-from starloom.plans.feeds import IN_SOURCE, Feeds
-from starloom.schema import table_of
 
 # Rows that agree in these columns are copies of each other. An amended order is another form.
 ORDER_FORM = [
@@ -32,15 +23,6 @@ ORDER_FORM = [
     "cost_percent",
 ]
 
-MONTHLY_TOTALS = {
-    "order_year": "int",
-    "order_month": "int",
-    "order_count": "bigint",
-    "total_quantity": "bigint",
-    "total_sales": "decimal(30,2)",
-    "changed_at": "timestamp_ntz",
-}
-
 
 def latest_copies(staged: DataFrame) -> DataFrame:
     """The staged orders without re-sent rows: the latest copy of each form of an order."""
@@ -58,6 +40,11 @@ def fact_key() -> Column:
     return surrogate_key("order_id", "order_date", time_text("updated_at")).alias("fct_primary_key")
 
 
+def order_year() -> Column:
+    """A fact row's order year, by which facts are stored."""
+    return year_of_key("order_date_id").alias("order_year")
+
+
 def fact_columns() -> list[Column | str]:
     """The fact's columns, as expressions over a staged order."""
     return [
@@ -86,116 +73,3 @@ def fact_orders(staged: DataFrame) -> DataFrame:
 def fact_by_order(staged: DataFrame) -> DataFrame:
     """One fact row per order id, checked against the contract."""
     return enforce_contract(latest_forms(staged).select(*fact_columns()), FACT_ORDERS)
-
-
-def updated_monthly_totals(
-    totals: DataFrame, added: DataFrame, removed: DataFrame, run_at: datetime
-) -> DataFrame:
-    """`MONTHLY_TOTALS` after the fact gained and lost these rows. No other fact row is read."""
-    sign = F.when(F.col("side") == "added", 1).otherwise(-1)
-    changes = (
-        stack("side", {"added": added, "removed": removed})
-        .where(F.col("order_date_id").isNotNull())
-        .select(
-            year_of_key("order_date_id").alias("order_year"),
-            month_of_key("order_date_id").alias("order_month"),
-            sign.alias("order_count"),
-            (sign * F.col("quantity")).alias("total_quantity"),
-            (sign * F.col("sales")).alias("total_sales"),
-        )
-    )
-    is_change = F.col("changed_at").isNull()
-    figures = ["order_count", "total_quantity", "total_sales"]
-    moved = any_of(F.sum(F.when(is_change, F.col(figure))) != 0 for figure in figures)
-    return (
-        union_all([totals, changes])
-        .groupBy("order_year", "order_month")
-        .agg(
-            total("order_count").alias("order_count"),
-            total("total_quantity").alias("total_quantity"),
-            money_total("total_sales").alias("total_sales"),
-            F.when(moved, time_literal(run_at)).otherwise(F.max("changed_at")).alias("changed_at"),
-        )
-        .where(F.col("order_count") > 0)
-    )
-
-
-def change_by_year(production: DataFrame, candidate: DataFrame) -> DataFrame:
-    """Per order year, the rows that two facts share or hold alone, and the change in sales."""
-    old, new = F.col("old_count"), F.col("new_count")
-    return (
-        count_sides(production, candidate)
-        .groupBy(year_of_key("order_date_id").alias("order_year"))
-        .agg(
-            F.count_if((old > 0) & (new > 0)).alias("same_rows"),
-            F.count_if(new == 0).alias("only_production"),
-            F.count_if(old == 0).alias("only_candidate"),
-            money_total((new - old) * F.col("sales")).alias("sales_change"),
-        )
-    )
-
-
-def customer_totals(states: Mapping[str, DataFrame], customers: DataFrame) -> DataFrame:
-    """For each listed `customer_id`, `rows_<state>` and `sales_<state>` in each state of a fact."""
-    facts = stack("state", {name: df.select("customer_id", "sales") for name, df in states.items()})
-    in_state = {name: F.col("state") == name for name in states}
-    rows = [F.count_if(held).alias(f"rows_{name}") for name, held in in_state.items()]
-    sales = [
-        money_total(F.when(held, F.col("sales"))).alias(f"sales_{name}")
-        for name, held in in_state.items()
-    ]
-    return (
-        union_all([facts, customers.select("customer_id")])
-        .groupBy("customer_id")
-        .agg(*rows, *sales, F.bool_or(F.col("state").isNull()).alias("is_listed"))
-        .where("is_listed")
-        .drop("is_listed")
-    )
-
-
-def high_water_report(feeds: Feeds, run_times: Sequence[datetime]) -> DataFrame:
-    """For each run of the incremental load, what the mark let in and what it left out.
-
-    Nothing has to be loaded to know. A key never leaves the fact, so it is stored exactly if it
-    was in an earlier batch, and the mark is the newest stamp that any earlier run saw.
-    """
-    copies = feeds.staged_orders.select(*ORDER_FORM, "updated_at", *IN_SOURCE)
-    candidates = latest_as_of_each(copies, ORDER_FORM, "updated_at", run_times, "run_at", IN_SOURCE)
-    keys = candidates.groupBy(fact_key(), "updated_at", "run_at").agg(
-        F.count("*").alias("rows"), F.sum("sales").alias("sales")
-    )
-    marks = _marks(feeds, run_times)
-    stamp, mark = F.col("updated_at"), F.col("mark")
-    in_batch = mark.isNull() | (stamp.isNotNull() & (stamp >= mark))
-    first_batch = F.min(F.when(in_batch, F.col("run_at"))).over(Window.partitionBy("fct_primary_key"))
-    stored = F.coalesce(first_batch < F.col("run_at"), F.lit(False))
-    # One mark per run.
-    judged = keys.join(F.broadcast(marks), "run_at").withColumn("stored", stored)
-
-    def rows_where(condition: Column) -> Column:
-        return total(F.when(condition, F.col("rows")))
-
-    missed = ~in_batch & ~F.col("stored")
-    return (
-        union_all([judged, marks])
-        .groupBy("run_at", "mark")
-        .agg(
-            rows_where(in_batch).alias("batch_rows"),
-            rows_where(stamp == mark).alias("boundary_rows"),
-            rows_where(in_batch & F.col("stored")).alias("matched_rows"),
-            rows_where(in_batch & ~F.col("stored")).alias("inserted_rows"),
-            rows_where(missed).alias("missed_rows"),
-            money_total(F.when(missed, F.col("sales"))).alias("missed_sales"),
-        )
-    )
-
-
-def _marks(feeds: Feeds, run_times: Sequence[datetime]) -> DataFrame:
-    """The high-water `mark` that each `run_at` starts from."""
-    stamps = feeds.staged_orders.select("updated_at", *IN_SOURCE).dropna(subset="updated_at")
-    newest = latest_as_of_each(stamps, [], "updated_at", run_times, "run_at", IN_SOURCE).collect()
-    marks = [
-        (run_at, max((seen.updated_at for seen in newest if seen.run_at < run_at), default=None))
-        for run_at in run_times
-    ]
-    return table_of(stamps.sparkSession, marks, {"run_at": "timestamp_ntz", "mark": "timestamp_ntz"})

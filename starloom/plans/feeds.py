@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from starloom.functions.times import time_literal, times_from
 from starloom.operators.validity import Span, as_of
 from starloom.plans.staging import stg_employees, stg_orders
-from starloom.sources.scratch import materialize
+from starloom.schema import table_of
+from starloom.scratch import materialize
 
 # An order row is in the source from its load until its order is withdrawn.
 IN_SOURCE: Span = ("loaded_at", "deleted_at")
@@ -55,13 +56,13 @@ class Feeds:
 
     def staff_by_run(self, run_times: Sequence[datetime]) -> DataFrame:
         """Under each `run_at`, the staged rows of the newest staff extract loaded by then."""
-        newest_loads = (
-            self.employees.select("loaded_at", F.explode(times_from("loaded_at", run_times)))
-            .groupBy(F.col("col").alias("run_at"))
-            .agg(F.max("loaded_at").alias("loaded_at"))
-        )
-        # At most one row per run.
-        return self.staged_employees.join(F.broadcast(newest_loads), "loaded_at")
+        seen_at = F.explode(times_from("loaded_at", run_times)).alias("run_at")
+        seen = self.employees.select(seen_at, "loaded_at")
+        # One row per run. As literals, the loads let the scan skip all other extracts.
+        newest = seen.groupBy("run_at").agg(F.max("loaded_at")).collect()
+        is_wanted = F.col("loaded_at").isin([time_literal(loaded_at) for _, loaded_at in newest])
+        runs = table_of(seen.sparkSession, newest, dict(seen.dtypes))
+        return self.staged_employees.where(is_wanted).join(runs, "loaded_at")
 
 
 def loaded_by(raw: DataFrame, run_at: datetime) -> DataFrame:
@@ -78,5 +79,6 @@ def _with_deleted_at(orders: DataFrame, deletions: DataFrame | None) -> DataFram
     if deletions is None:
         return orders.withColumn("deleted_at", time_literal(None))
     # Every model of every run joins this list, so it is reduced just once.
-    withdrawn = materialize(deletions.groupBy("order_id").agg(F.min("deleted_at").alias("deleted_at")))
+    earliest = deletions.groupBy("order_id").agg(F.min("deleted_at").alias("deleted_at"))
+    withdrawn = materialize(earliest)
     return orders.join(withdrawn, "order_id", "left").select(*orders.columns, "deleted_at")

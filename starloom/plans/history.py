@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starloom.functions.casts import WHOLE_NUMBER
 from starloom.functions.keys import date_of_key
 from starloom.functions.measures import money_total
-from starloom.functions.times import times_from
+from starloom.functions.times import first_time_from
 from starloom.operators.history import current_view, version_trail
 from starloom.operators.validity import as_of_each, join_as_of
 from starloom.plans.dimensions import CUSTOMERS, EMPLOYEES, PRODUCTS
@@ -38,7 +38,7 @@ def sales_then_and_now(
 
     Orders are added up per product and run first, so a best seller is no hot key in the joins.
     """
-    first_run = F.get(times_from("loaded_at", run_times), 0)
+    first_run = first_time_from("loaded_at", run_times)
     totals = orders.groupBy(*PRODUCTS.key, first_run.alias("run_at")).agg(
         F.count("*").alias("orders"), F.sum("sales").alias("sales")
     )

@@ -125,7 +125,7 @@ def audit_models(
     models: Mapping[str, DataFrame], checks: Mapping[str, Sequence[Check]]
 ) -> DataFrame:
     """The `audit` of every model that has checks, as one query."""
-    return stack("model", {name: audit(models[name], declared) for name, declared in checks.items()})
+    return stack("model", {name: audit(models[name], checks[name]) for name in checks})
 
 
 def order_freshness(raw_orders: DataFrame, run_times: Sequence[datetime]) -> DataFrame:
@@ -136,7 +136,7 @@ def order_freshness(raw_orders: DataFrame, run_times: Sequence[datetime]) -> Dat
 def cast_failures(raw_feeds: Mapping[str, DataFrame]) -> DataFrame:
     """Each raw value that staging cannot read: how often it occurs and since when."""
     values = {
-        feed: unreadable_values(raw, FEED_STAGING[feed]).select("column_name", "raw_value", "loaded_at")
+        feed: unreadable_values(raw, FEED_STAGING[feed])["column_name", "raw_value", "loaded_at"]
         for feed, raw in raw_feeds.items()
     }
     return (

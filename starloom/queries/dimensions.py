@@ -94,7 +94,9 @@ def dim_products_current(spark: SparkSession, data_dir: str) -> DataFrame:
     return _current_after_backfill(spark, data_dir, PRODUCTS)
 
 
-def dim_employees_current(spark: SparkSession, data_dir: str, active_only: bool = False) -> DataFrame:
+def dim_employees_current(
+    spark: SparkSession, data_dir: str, active_only: bool = False
+) -> DataFrame:
     """The stored table of every employee's open version, or only of those with status A."""
     current = _current_after_backfill(spark, data_dir, EMPLOYEES)
     return dimensions.active_employees(current) if active_only else current

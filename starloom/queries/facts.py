@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.jobs import facts as jobs
 from starloom.jobs.corrections import rename_customers
 from starloom.jobs.quarantine import publish_sound_facts
-from starloom.plans import facts
+from starloom.plans import facts, monthly, reconciliation
 from starloom.plans.staging import stg_orders
 from starloom.plans.star import FACT_TABLE
 from starloom.queries import inputs
@@ -49,7 +49,8 @@ def fact_backfill_year(spark: SparkSession, data_dir: str, year: int = 2019) ->
 
 def high_water_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each incremental run, what the high-water mark let in and what it left out."""
-    return facts.high_water_report(inputs.feeds(spark, data_dir), read_run_times(spark, data_dir))
+    run_times = read_run_times(spark, data_dir)
+    return reconciliation.high_water_report(inputs.feeds(spark, data_dir), run_times)
 
 
 def monthly_totals_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +58,7 @@ def monthly_totals_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, feeds = Warehouse.scratch(spark), inputs.feeds(spark, data_dir)
     for run_at in read_run_times(spark, data_dir):
         jobs.load_fact_and_totals(warehouse, feeds.orders_at(run_at), run_at)
-    return warehouse.read(jobs.MONTHLY_TABLE, if_missing=facts.MONTHLY_TOTALS)
+    return warehouse.read(jobs.MONTHLY_TABLE, if_missing=monthly.SCHEMA)
 
 
 def rename_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +80,7 @@ def rename_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     states["incremental"] = jobs.read_working_fact(warehouse)
     warehouse.commit({jobs.WORKING_FACT: refreshed})
     states["refreshed"] = jobs.read_working_fact(warehouse)
-    return facts.customer_totals(states, renames)
+    return reconciliation.customer_totals(states, renames)
 
 
 def fact_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

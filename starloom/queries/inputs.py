@@ -11,10 +11,10 @@ from starloom.operators.staging import Staging
 from starloom.plans.feeds import Feeds
 from starloom.plans.staging import ORDERS, stg_orders
 from starloom.plans.star import FirstBuild
+from starloom.scratch import scratch_folder
 from starloom.session import concurrently
 from starloom.sources.landing import write_deliveries
 from starloom.sources.raw import RAW_TABLES, read_table, table_path
-from starloom.sources.scratch import scratch_folder
 from starloom.sources.warehouse import TableVersion, Warehouse
 
 FILE_LINES = {"orders": "order_file_lines", "employees": "employee_file_lines"}

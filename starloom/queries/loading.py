@@ -9,25 +9,24 @@ from pyspark.sql import functions as F
 
 from starloom.jobs.corrections import rename_customers
 from starloom.jobs.load import load_feed, load_landing, read_ledger, read_loaded
-from starloom.operators.joins import lookup
 from starloom.operators.ordering import preview
 from starloom.operators.sets import stack
 from starloom.queries import inputs
+from starloom.scratch import materialize, scratch_folder
 from starloom.session import concurrently
 from starloom.sources import csv
-from starloom.sources.landing import DELIVERY, list_deliveries, with_first_line_no, write_deliveries
+from starloom.sources.landing import DELIVERY, first_line_numbers, list_deliveries, write_deliveries
 from starloom.sources.raw import FEED_FIELDS, read_table
-from starloom.sources.scratch import scratch_folder
 from starloom.sources.warehouse import Warehouse
 
 
 def load_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw order table after loading the delivered CSV files, each once and whole or not at all."""
+    """The raw orders after loading the delivered CSV files, each once and whole or not at all."""
     return _load_twice(spark, data_dir, "orders")
 
 
 def load_employee_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw staff table after loading the delivered CSV files, each once and whole or not at all."""
+    """The raw staff after loading the delivered CSV files, each once and whole or not at all."""
     return _load_twice(spark, data_dir, "employees")
 
 
@@ -44,8 +43,10 @@ def csv_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered line that would make a load reject its file, and why."""
 
     def bad_lines(feed: str) -> DataFrame:
-        lines = with_first_line_no(inputs.file_lines(spark, data_dir, feed))
-        return csv.bad_lines(csv.parse_data_lines(lines, FEED_FIELDS[feed], F.col("first_line_no")))
+        lines = inputs.file_lines(spark, data_dir, feed)
+        bad = csv.bad_lines(csv.parse_lines(lines.where(~csv.is_blank()), FEED_FIELDS[feed]))
+        headers = first_line_numbers(lines).withColumnRenamed("first_line_no", "line_no")
+        return bad.join(headers, headers.columns, "left_anti")
 
     return stack("feed", {feed: bad_lines(feed) for feed in FEED_FIELDS})
 
@@ -66,7 +67,7 @@ def landing_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     def listing(feed: str) -> DataFrame:
         lines = inputs.file_lines(spark, data_dir, feed)
         latest = lines.groupBy("file_name").agg(F.max("arrived_at").alias("arrived_at"))
-        write_deliveries(lookup(lines, latest, DELIVERY, "left_semi"), f"{landing}/{feed}")
+        write_deliveries(lines.join(materialize(latest), DELIVERY), f"{landing}/{feed}")
         return list_deliveries(spark, f"{landing}/{feed}").drop("arrived_at")
 
     listings = concurrently(spark, *[partial(listing, feed) for feed in FEED_FIELDS])

@@ -15,13 +15,14 @@ from starloom.plans.dimensions import CUSTOMERS, EMPLOYEES, PRODUCTS, TRACKED, d
 from starloom.plans.staging import newest_staff, stg_employees, stg_location, stg_orders
 from starloom.plans.star import FACT_TABLE, FOREIGN_KEYS
 from starloom.queries import inputs
+from starloom.scratch import materialize_all
 from starloom.sources.raw import read_run_times
-from starloom.sources.scratch import materialize_all
 
 
 def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each build, a warning if the newest order stamp is more than 24 hours old."""
-    return quality.order_freshness(inputs.raw_orders(spark, data_dir), read_run_times(spark, data_dir))
+    run_times = read_run_times(spark, data_dir)
+    return quality.order_freshness(inputs.raw_orders(spark, data_dir), run_times)
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,5 +115,5 @@ def snapshot_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def surrogate_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hashed keys that stand for several combinations of values, and so multiply joined rows."""
+    """The hashed keys that stand for several combinations of values, and so multiply rows."""
     return quality.key_collisions(inputs.raw_orders(spark, data_dir))

@@ -1,4 +1,4 @@
--- From `extracts` (n, key, tracked, row), one version per unbroken series of runs with equal values.
+-- From `extracts` (n, key, tracked, row), a version per unbroken series of runs with equal values.
 SELECT row, opening.run_at AS valid_from,
     coalesce(closing.run_at, TIMESTAMP '2099-12-31') AS valid_to,
     (closing.run_at IS NULL)::int AS is_current

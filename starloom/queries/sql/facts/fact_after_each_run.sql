@@ -11,7 +11,8 @@ candidates AS MATERIALIZED (FROM {{candidates_by_fact_key}}), stored AS (
             WHERE key IS NULL OR NOT full_refresh
         ), batch AS (
             SELECT candidates.*
-            FROM candidates JOIN (SELECT n, max(row.updated_at) AS mark FROM kept GROUP BY n) USING (n)
+            FROM candidates
+            JOIN (SELECT n, max(row.updated_at) AS mark FROM kept GROUP BY n) USING (n)
             WHERE mark IS NULL OR row.updated_at >= mark
         )
         SELECT * FROM kept ANTI JOIN batch USING (key)

@@ -1,7 +1,8 @@
 SELECT
     md5(concat_ws('-', coalesce(order_id, '_null_'), coalesce(order_date::text, '_null_'),
         coalesce(strftime(updated_at, '%Y-%m-%d %H:%M:%S.%f'), '_null_'))) AS fct_primary_key,
-    md5(coalesce(customer_id, '_null_') || '-' || coalesce(customer_name, '_null_')) AS cust_surr_id,
+    md5(coalesce(customer_id, '_null_') || '-' || coalesce(customer_name, '_null_'))
+        AS cust_surr_id,
     order_id, customer_id,
     strftime(order_date, '%Y%m%d')::int AS order_date_id,
     strftime(ship_date, '%Y%m%d')::int AS ship_date_id,

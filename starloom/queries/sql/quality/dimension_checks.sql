@@ -29,7 +29,8 @@ results AS (
     SELECT 'dim_employees_history', 'accepted_values', 'status', count(DISTINCT status) FROM staff
     WHERE status NOT IN ('A', 'T', 'L/A')
     UNION ALL
-    SELECT 'dim_employees_current', 'accepted_values', 'status', count(DISTINCT status) FROM staff_now
+    SELECT 'dim_employees_current', 'accepted_values', 'status', count(DISTINCT status)
+    FROM staff_now
     WHERE status NOT IN ('A', 'T', 'L/A')
     UNION ALL
     SELECT 'dim_location', 'accepted_values', 'region', count(DISTINCT region) FROM {{dim_location}}

@@ -1,7 +1,9 @@
-WITH sales_rows AS MATERIALIZED (FROM {{stg_orders}}), staff AS MATERIALIZED (FROM {{newest_staff}}),
+WITH sales_rows AS MATERIALIZED (FROM {{stg_orders}}),
+staff AS MATERIALIZED (FROM {{newest_staff}}),
 results AS (
     SELECT 'stg_orders' AS model, 'not_null' AS check_name, * FROM {{null_counts model=sales_rows}}
-    WHERE column_name NOT IN ('row_id', 'sales', 'quantity', 'cost_percent', 'updated_at', 'loaded_at')
+    WHERE column_name
+        NOT IN ('row_id', 'sales', 'quantity', 'cost_percent', 'updated_at', 'loaded_at')
     UNION ALL
     SELECT 'stg_orders', 'unique', * FROM {{repeat_counts model=sales_rows}}
     WHERE column_name = 'order_id'

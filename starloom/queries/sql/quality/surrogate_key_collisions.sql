@@ -1,4 +1,5 @@
-SELECT recipe, md5(array_to_string([coalesce(part, '_null_') FOR part IN parts], '-')) AS surrogate_key,
+SELECT recipe, md5(array_to_string([coalesce(part, '_null_') FOR part IN parts], '-'))
+    AS surrogate_key,
     count(DISTINCT parts) AS combinations, count(*) AS row_count
 FROM (
     SELECT unnest(['customer', 'product', 'location']) AS recipe,

@@ -1,5 +1,6 @@
 WITH agents AS (
-    SELECT year(order_date)::int AS yr, quarter(order_date)::int AS quarter_of_yr, emp_id, last_name,
+    SELECT year(order_date)::int AS yr, quarter(order_date)::int AS quarter_of_yr, emp_id,
+        last_name,
         job_title, count(*) AS order_count, coalesce(sum(sales), 0)::decimal(30, 2) AS total_sales
     FROM {{vw_orders_finance}}
     GROUP BY ALL

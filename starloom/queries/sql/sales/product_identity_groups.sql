@@ -6,4 +6,5 @@ reach AS (
     FROM reach JOIN products near ON near.product_id = other JOIN products far USING (product_name)
 )
 SELECT *, count(*) OVER (PARTITION BY group_id) AS group_size
-FROM products JOIN (SELECT product_id, min(other) AS group_id FROM reach GROUP BY 1) USING (product_id)
+FROM products
+JOIN (SELECT product_id, min(other) AS group_id FROM reach GROUP BY 1) USING (product_id)

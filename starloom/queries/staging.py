@@ -19,7 +19,7 @@ def stg_orders(spark: SparkSession, data_dir: str, strict: bool = False) -> Data
 
 
 def stg_employees(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """The typed staff feed, as the view `stg_employees`. Unreadable rows go to `rejected_employees`."""
+    """The typed staff feed, as the view `stg_employees`. The rest goes to `rejected_employees`."""
     raw = inputs.raw_employees(spark, data_dir)
     return _publish("employees", raw, staging.stg_employees(raw, strict))
 

@@ -11,8 +11,8 @@ from starloom.functions.times import time_literal
 from starloom.jobs.load import read_loaded
 from starloom.plans.staging import ORDERS, newest_staff
 from starloom.queries import inputs
+from starloom.scratch import materialize, scratch_folder
 from starloom.sources.landing import write_deliveries
-from starloom.sources.scratch import materialize, scratch_folder
 from starloom.sources.warehouse import Warehouse
 from starloom.streaming import orders
 from starloom.streaming.employees import keep_employee_history, read_employee_history

@@ -9,8 +9,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.folders import Folder
 from starloom.session import concurrently
-from starloom.sources.folders import Folder
 
 
 def scratch_folder(spark: SparkSession) -> str:

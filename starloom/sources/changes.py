@@ -34,7 +34,9 @@ def prepare_append(warehouse: Warehouse, table: str, batch: DataFrame) -> TableV
     return stored.plus(warehouse.write(table, enforce_contract(batch, stored.schema)))
 
 
-def prepare_appends(warehouse: Warehouse, batches: Mapping[str, DataFrame]) -> dict[str, TableVersion]:
+def prepare_appends(
+    warehouse: Warehouse, batches: Mapping[str, DataFrame]
+) -> dict[str, TableVersion]:
     """`prepare_append` for several tables side by side."""
     appends = [partial(prepare_append, warehouse, table, df) for table, df in batches.items()]
     return dict(zip(batches, concurrently(warehouse.spark, *appends)))

@@ -28,10 +28,15 @@ _FIELD = r',((?:"(?:[^"]++|"")*+"?)?[^,]*)'
 
 
 def is_blank() -> Column:
-    """Whether `line_text` is empty or all spaces. Such lines are skipped, like the header."""
+    """Whether `line_text` is empty or all spaces."""
     return F.trim("line_text") == ""
 
 
+def is_data() -> Column:
+    """Whether a line is to be loaded: a file's first line and its blank lines are skipped."""
+    return (F.col("line_no") > 1) & ~is_blank()
+
+
 def parse_lines(lines: DataFrame, schema: Schema) -> DataFrame:
     """Add the schema's columns and `reason`, which says why a line is bad and is null otherwise."""
     all_text = ddl(dict.fromkeys([*schema, _MALFORMED], "string"))
@@ -50,9 +55,9 @@ def parse_lines(lines: DataFrame, schema: Schema) -> DataFrame:
     return fields.withColumns({"reason": reason, **typed}).drop(_MALFORMED)
 
 
-def parse_data_lines(lines: DataFrame, schema: Schema, header_no: Column | int = 1) -> DataFrame:
+def parse_data_lines(lines: DataFrame, schema: Schema) -> DataFrame:
     """`parse_lines` for every line but the header and the blank ones."""
-    return parse_lines(lines.where((F.col("line_no") != header_no) & ~is_blank()), schema)
+    return parse_lines(lines.where(is_data()), schema)
 
 
 def good_rows(parsed: DataFrame, schema: Schema) -> DataFrame:
@@ -89,6 +94,7 @@ def _split(line: str) -> Column:
 
 
 def _column_name(field: Column) -> Column:
-    inside = F.replace(F.regexp_replace(field, r'\A"((?:[^"]|"")*+)"?', "$1"), F.lit('""'), F.lit('"'))
+    unwrapped = F.regexp_replace(field, r'\A"((?:[^"]++|"")*+)"?', "$1")
+    inside = F.replace(unwrapped, F.lit('""'), F.lit('"'))
     name = F.trim(F.when(field.startswith('"'), inside).otherwise(field))
     return F.nullif(F.translate(name, ascii_uppercase, ascii_lowercase), F.lit(""))

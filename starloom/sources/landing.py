@@ -2,7 +2,7 @@
 
 A delivery is one arrival of one file name. It can lie in the folder in any of three ways:
 
-    orders.csv                                        arrived when the file was last modified
+    orders.csv                                        arrived when it was last modified, in UTC
     arrived_at=<microseconds>/orders.csv              so that a re-sent file can lie beside the old
     arrived_at=<microseconds>/file_name=orders.csv/chunk=<n>/<any name>
 
@@ -16,8 +16,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import lookup
-from starloom.sources.scratch import materialize
+from starloom.scratch import materialize
 
 DELIVERY = ["file_name", "arrived_at"]
 LINES = {
@@ -93,21 +92,20 @@ def number_lines(lines: DataFrame) -> DataFrame:
     chunk = F.coalesce(_path_value("chunk").cast("bigint"), F.lit(0))
     shift = chunk * LINES_PER_CHUNK + lines_before + 1 - F.col("first_position")
     shifts = splits.select("path", "split_start", *_delivery_of_file(), shift.alias("shift"))
-    return lines.join(shifts, ["path", "split_start"]).select(
+    return lines.join(materialize(shifts), ["path", "split_start"]).select(
         *DELIVERY, (F.col("position") + F.col("shift")).alias("line_no"), "line_text"
     )
 
 
-def with_first_line_no(lines: DataFrame) -> DataFrame:
-    """Add the least line number of each delivery, for archives that do not count from 1."""
-    firsts = lines.groupBy(*DELIVERY).agg(F.min("line_no").alias("first_line_no"))
-    return lookup(lines, firsts, DELIVERY, "inner")
+def first_line_numbers(lines: DataFrame) -> DataFrame:
+    """Each delivery's `first_line_no`, for archived lines that need not count from 1."""
+    return lines.groupBy(*DELIVERY).agg(F.min("line_no").alias("first_line_no"))
 
 
 def write_deliveries(lines: DataFrame, folder: str) -> None:
     """Add archived `LINES` to a landing folder as UTF-8 files, one per delivery and chunk."""
     layout = ["arrived_at", "file_name", "chunk"]
-    chunked = with_first_line_no(lines).selectExpr(
+    chunked = lines.join(materialize(first_line_numbers(lines)), DELIVERY).selectExpr(
         f"(arrived_at - {_EPOCH}) DIV INTERVAL 1 MICROSECOND AS arrived_at",
         "file_name",
         f"(line_no - first_line_no) DIV {LINES_PER_CHUNK} AS chunk",
@@ -122,8 +120,9 @@ def _delivery_of_file() -> list[Column]:
     """`file_name` and `arrived_at`, from the columns `path` and `modified_at`."""
     own_name = _unescape(F.substring_index("path", "/", -1))
     file_name = F.coalesce(_unescape(_unescape(_path_value("file_name"))), own_name)
-    since_epoch = _path_value("arrived_at").cast("bigint") * F.expr("INTERVAL 1 MICROSECOND")
-    arrived_at = F.coalesce(F.expr(_EPOCH) + since_epoch, F.col("modified_at").cast("timestamp_ntz"))
+    stated = _path_value("arrived_at").cast("bigint")
+    microseconds = F.coalesce(stated, F.unix_micros("modified_at"))
+    arrived_at = F.expr(_EPOCH) + microseconds * F.expr("INTERVAL 1 MICROSECOND")
     return [file_name.alias("file_name"), arrived_at.alias("arrived_at")]
 
 

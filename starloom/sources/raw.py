@@ -71,7 +71,7 @@ RAW_TABLES = {
 
 
 class Run(NamedTuple):
-    """One build of the schedule. Jobs use `run_at` instead of the clock, so they can be repeated."""
+    """One build of the schedule. Jobs use `run_at`, not the clock, so they can be repeated."""
 
     run_at: datetime
     full_refresh: bool = False

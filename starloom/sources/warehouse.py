@@ -16,19 +16,20 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass
+from datetime import datetime
 from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from starloom.folders import Folder
 from starloom.schema import Schema, ddl, table_of
-from starloom.sources.folders import Folder
-from starloom.sources.scratch import scratch_folder
+from starloom.scratch import scratch_folder
 
 PARTITION = "part"
 
-# How far a recurring step has come: a batch number, or a run time in ISO format.
-Position = int | str
+# How far a recurring step has come: a number, a time, or nowhere yet.
+Position = int | datetime | None
 
 
 @dataclass(frozen=True)
@@ -125,18 +126,20 @@ class Warehouse:
             tables = {**self._tables, **tables}
             progress = {**self._progress, **(progress or {})}
             listed = {table: asdict(version) for table, version in tables.items()}
+            release = {"tables": listed, "progress": progress}
             draft = f"{uuid4().hex}.draft"
-            self._releases.write_text(draft, json.dumps({"tables": listed, "progress": progress}))
+            self._releases.write_text(draft, json.dumps(release, default=datetime.isoformat))
             self._releases.rename(draft, f"{self._number + 1:010d}.json")
             self._number, self._tables, self._progress = self._number + 1, tables, progress
 
-    def progress(self, step: str) -> Position | None:
+    def progress(self, step: str) -> Position:
         """The position last committed for a step."""
         return self._progress.get(step)
 
-    def has_reached(self, step: str, position: Position) -> bool:
+    def has_reached(self, step: str, position: int | datetime) -> bool:
         """Whether the step was committed at or beyond `position`, and so must not run again."""
-        return step in self._progress and self._progress[step] >= position
+        reached = self.progress(step)
+        return reached is not None and reached >= position
 
     def _open_newest_release(self) -> None:
         names = [name for name in self._releases.names() if name.endswith(".json")]
@@ -144,7 +147,10 @@ class Warehouse:
             return
         release = json.loads(self._releases.read_text(names[-1]))
         self._number = int(names[-1].removesuffix(".json"))
-        self._progress = release["progress"]
+        self._progress = {
+            step: datetime.fromisoformat(position) if isinstance(position, str) else position
+            for step, position in release["progress"].items()
+        }
         self._tables = {
             table: TableVersion(version["schema"], tuple(version["folders"]))
             for table, version in release["tables"].items()

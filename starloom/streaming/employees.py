@@ -33,10 +33,12 @@ def keep_employee_history(warehouse: Warehouse, raw: DataFrame) -> StreamJob:
         versions = dedupe(ranked, ["emp_id", "updated_at"], ["earliness"]).drop("earliness")
         timelines = with_next_time(versions, EMPLOYEES.key, "updated_at", "valid_to")
         redrawn = timelines.withColumn("valid_from", F.col("updated_at"))
-        return {LIVE_EMPLOYEES: prepare_upsert(warehouse, LIVE_EMPLOYEES, redrawn, EMPLOYEES.key).version}
+        upsert = prepare_upsert(warehouse, LIVE_EMPLOYEES, redrawn, EMPLOYEES.key)
+        return {LIVE_EMPLOYEES: upsert.version}
 
     stamped = stg_employees(raw).dropna(subset=["emp_id", "updated_at"])
-    return StreamJob(warehouse, LIVE_EMPLOYEES, stamped.select(*EMPLOYEES.columns, "loaded_at"), merge)
+    stream = stamped.select(*EMPLOYEES.columns, "loaded_at")
+    return StreamJob(warehouse, LIVE_EMPLOYEES, stream, merge)
 
 
 def read_employee_history(warehouse: Warehouse) -> DataFrame:

@@ -25,9 +25,15 @@ def ingest_files(warehouse: Warehouse, feed: str, folder: str) -> StreamJob:
         lines = landing.number_lines(landing.in_reading_order(text))
         claimed = warehouse.read(claims_table, if_missing={name: LINES[name] for name in DELIVERY})
         firsts = lines.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at"))
-        claims = prepare_append(warehouse, claims_table, firsts.join(claimed, "file_name", "left_anti"))
-        parsed = csv.parse_data_lines(lines.join(warehouse.scan(claims), DELIVERY, "left_semi"), fields)
-        rows = {f"raw_{feed}": csv.good_rows(parsed, fields), f"{feed}_bad_lines": csv.bad_lines(parsed)}
+        unclaimed = firsts.join(claimed, "file_name", "left_anti")
+        claims = prepare_append(warehouse, claims_table, unclaimed)
+
+        wanted = lines.join(warehouse.scan(claims), DELIVERY, "left_semi")
+        parsed = csv.parse_data_lines(wanted, fields)
+        rows = {
+            f"raw_{feed}": csv.good_rows(parsed, fields),
+            f"{feed}_bad_lines": csv.bad_lines(parsed),
+        }
         return {claims_table: claims} | prepare_appends(warehouse, rows)
 
     # Without a maximum age, a file is loaded however old its modification time is.

@@ -35,8 +35,9 @@ class StreamJob:
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the job, with a trigger such as `processingTime="1 minute"`."""
         writer = self.stream.writeStream.foreachBatch(self.apply).trigger(**trigger)
+        checkpoint = f"{self.warehouse.root}/_checkpoints/{self.name}"
         with _unless_set(self.stream.sparkSession, _STATE_SETTINGS):
-            return writer.start(checkpointLocation=f"{self.warehouse.root}/_checkpoints/{self.name}")
+            return writer.start(checkpointLocation=checkpoint)
 
     def drain(self) -> None:
         """Process everything that has arrived since the checkpoint, then stop."""

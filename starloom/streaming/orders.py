@@ -1,7 +1,6 @@
 """Jobs over a stream of raw order rows.
 
-None sets a watermark: a copy may come at any time, and no order is too late to count. Where Spark
-holds the state, it grows with the orders and belongs in RocksDB, as `build_session` arranges.
+None sets a watermark: a copy may come at any time, and no order is too late to count.
 """
 
 from __future__ import annotations
@@ -14,10 +13,10 @@ from pyspark.sql import functions as F
 from starloom.functions.casts import WHOLE_NUMBER
 from starloom.functions.measures import money_total, total
 from starloom.operators.dedupe import dedupe
-from starloom.operators.joins import lookup
+from starloom.operators.joins import lookup, with_key_in
 from starloom.operators.staging import is_rejected, rejected_rows
 from starloom.plans.contracts import FACT_ORDERS
-from starloom.plans.facts import ORDER_FORM, fact_columns
+from starloom.plans.facts import ORDER_FORM, fact_columns, order_year
 from starloom.plans.staging import ORDERS, stg_orders
 from starloom.session import concurrently
 from starloom.sources.changes import prepare_append, prepare_upsert
@@ -26,6 +25,7 @@ from starloom.streaming.job import StreamJob
 
 DISTINCT_ORDERS = "distinct_orders"
 LIVE_FACT = "live_fact"
+LIVE_REJECTS = "live_fact_rejected"
 DAILY_SALES = "daily_sales"
 LOAD_QUALITY = "load_quality"
 
@@ -102,22 +102,24 @@ def keep_fact(warehouse: Warehouse, raw: DataFrame) -> StreamJob:
     """
 
     def upsert_winners(batch: DataFrame) -> TableVersion:
-        staged = stg_orders(batch).where(F.col("order_id").isNotNull())
+        staged = stg_orders(batch).where(F.isnotnull("order_id"))
         source = F.struct("updated_at", *staged.drop("order_id", "updated_at").columns)
         winners = dedupe(staged, ["order_id"], ["updated_at"]).withColumn("source", source)
         if LIVE_FACT in warehouse:
-            held = warehouse.read(LIVE_FACT).selectExpr("order_id AS held_id", "source AS held")
-            winners = winners.join(held, F.expr("order_id = held_id AND source <= held"), "left_anti")
+            rivals = with_key_in(warehouse.read(LIVE_FACT), batch, ["order_id"])
+            rivals = rivals.selectExpr("order_id AS rival_id", "source AS rival")
+            is_beaten = F.expr("order_id = rival_id AND source <= rival")
+            winners = winners.join(rivals, is_beaten, "left_anti")
         rows = winners.select(*fact_columns(), "source")
-        return prepare_upsert(warehouse, LIVE_FACT, rows, ["order_id"]).version
+        return prepare_upsert(warehouse, LIVE_FACT, rows, ["order_id"], order_year()).version
 
     def apply(batch: DataFrame) -> dict[str, TableVersion]:
         fact, rejected = concurrently(
             warehouse.spark,
             partial(upsert_winners, batch),
-            partial(prepare_append, warehouse, f"{LIVE_FACT}_rejected", rejected_rows(batch, ORDERS)),
+            partial(prepare_append, warehouse, LIVE_REJECTS, rejected_rows(batch, ORDERS)),
         )
-        return {LIVE_FACT: fact, f"{LIVE_FACT}_rejected": rejected}
+        return {LIVE_FACT: fact, LIVE_REJECTS: rejected}
 
     return StreamJob(warehouse, LIVE_FACT, raw, apply)
 

@@ -7,8 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.sources.folders import Folder
-from starloom.sources.scratch import scratch_folder
+from starloom.folders import Folder
+from starloom.scratch import scratch_folder
 from starloom.streaming.job import StreamJob
 
 
@@ -23,7 +23,8 @@ def replay(table: DataFrame, make_job: Callable[[DataFrame], StreamJob], batches
     batch = F.pmod(F.xxhash64(*table.columns), batches)
     table.withColumn("batch", batch).write.partitionBy("batch").parquet(waiting.path)
     inbox.create()
-    job = make_job(spark.readStream.schema(table.schema).parquet(inbox.path, recursiveFileLookup=True))
+    stream = spark.readStream.schema(table.schema).parquet(inbox.path, recursiveFileLookup=True)
+    job = make_job(stream)
     for name in waiting.names():
         if name.startswith("batch="):
             scratch.rename(f"waiting/{name}", f"inbox/{name}")

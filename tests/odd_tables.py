@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 from starloom.sources.raw import RAW_TABLES
 from tests.support import at, csv_header, csv_line, employee, order
 
-# The first run finds nothing loaded, the second only sound rows, and the last load follows them all.
+# The first run finds nothing, the second only sound rows, and the last load follows all runs.
 RUNS = [(at(9), True), (at(1), False), (at(3), False), (at(12), False), (at(6), False)]
 DIRTY_LOADS = [at(5), at(6), at(8), at(11), at(14)]
 STAMPS = [None, *map(at, range(1, 15)), datetime(2019, 1, 5, 0, 0, 0, 250000)]
@@ -128,7 +128,7 @@ def _file_lines(random, make_row):
         ("a b+c%20é,[1]=:.csv", at(9)): [header.upper(), *sound, sound[0]],
         ("_twice.csv", at(1)): [header.replace("state", '" State "'), line()],
         ("_twice.csv", datetime(2019, 1, 1, 0, 0, 0, 1)): [header + ",,É", line(), "short"],
-        ("repaired.csv", at(2)): [header, line(), line() + ",", line() + ",,", "\t", '"open,' + line()],
+        ("repaired.csv", at(2)): [header, line(), line(","), line(",,"), "\t", '"open,' + line()],
         ("repaired.csv", at(7)): [header.replace(",state", ""), line()],
         ("Repaired.csv", at(8)): [header, *map(line, ["", '""', '"', *bad_stamps])],
         ("only_header.csv", at(3)): ['a,"b""c",'],

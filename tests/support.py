@@ -113,7 +113,11 @@ def assert_same_rows(actual, expected):
     """Equal rows, equally often, in any order. Doubles are compared to eleven digits."""
 
     def counted(table):
-        return Counter(tuple(f"{v + 0:.11g}" if type(v) is float else v for v in row) for row in table)
+        return Counter(tuple(map(_comparable, row)) for row in table)
 
     surplus, lacking = counted(actual) - counted(expected), counted(expected) - counted(actual)
     assert not surplus and not lacking, f"surplus {list(surplus)[:3]}, lacking {list(lacking)[:3]}"
+
+
+def _comparable(value):
+    return f"{value + 0:.11g}" if isinstance(value, float) else value
