@@ -79,6 +79,9 @@ def _with_deleted_at(orders: DataFrame, deletions: DataFrame | None) -> DataFram
     if deletions is None:
         return orders.withColumn("deleted_at", time_literal(None))
     # Every model of every run joins this list, so it is reduced just once.
-    earliest = deletions.groupBy("order_id").agg(F.min("deleted_at").alias("deleted_at"))
-    withdrawn = materialize(earliest)
-    return orders.join(withdrawn, "order_id", "left").select(*orders.columns, "deleted_at")
+    earliest = deletions.dropna().groupBy("order_id").agg(F.min("deleted_at"))
+    withdrawn = materialize(earliest.toDF("withdrawn_id", "deleted_at"))
+    # After a plain equality Spark would keep this join's partitions for the deduplication that
+    # follows, and so could not split a hot order id in either.
+    same_order = F.expr("order_id <=> withdrawn_id")
+    return orders.join(withdrawn, same_order, "left").drop("withdrawn_id")

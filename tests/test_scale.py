@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from starloom.functions.times import time_literal
 from starloom.operators.checks import Unique, with_failed_checks
 from starloom.operators.corrections import apply_corrections
 from starloom.operators.incremental import reaches_mark
@@ -16,7 +17,7 @@ from starloom.plans.facts import fact_orders
 from starloom.plans.feeds import Feeds
 from starloom.plans.star import ACCOUNT, FirstBuild
 from starloom.scratch import materialize
-from tests.support import at, employee, order, raw_employees, raw_orders
+from tests.support import at, employee, frame, order, raw_employees, raw_orders
 
 AS_IF_HUGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -65,6 +66,19 @@ def test_a_key_with_a_third_of_all_rows_is_split_over_tasks(spark, configure, pl
     assert "SortMergeJoin(skew=true)" in plan_of(joined)
 
 
+def test_a_much_resent_order_is_split_where_withdrawals_are_looked_up(spark, configure, plan_of):
+    configure(AS_IF_HUGE)
+    numbers = spark.range(15_000, numPartitions=8)
+    varied = {"order_id": "if(id % 3 = 0, 'hot', string(id))", "city": "md5(string(id))"}
+    columns = {name: F.lit(value) for name, value in order().items()}
+    columns |= dict.fromkeys(["updated_at", "loaded_at"], time_literal(at(1)))
+    raw = numbers.withColumns(columns | {name: F.expr(sql) for name, sql in varied.items()})
+    deletions = frame(spark, "order_id string, deleted_at timestamp_ntz", ("1", at(1)))
+    fact = fact_orders(Feeds(raw.drop("id"), raw_employees(spark), deletions).orders_at(at(2)))
+    assert fact.toArrow().num_rows == 10_000
+    assert "SortMergeJoin(skew=true)" in plan_of(fact)
+
+
 def test_a_batch_is_filtered_at_the_scan_and_reduced_before_its_shuffle(stored_feeds, plan_of):
     source = Feeds(*stored_feeds).orders_at(at(9))
     plan = plan_of(fact_orders(source.where(reaches_mark("updated_at", at(5)))), "formatted")
