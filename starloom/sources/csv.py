@@ -19,9 +19,10 @@ from starloom.schema import Schema, ddl
 from starloom.sources.landing import DELIVERY
 
 _MALFORMED = "_malformed"
+_MAX_FIELDS = 20_000
 
 # Quotes inside a quoted field are doubled, and a backslash is an ordinary character.
-_DIALECT = {"escape": '"', "columnNameOfCorruptRecord": _MALFORMED}
+_DIALECT = {"escape": '"', "columnNameOfCorruptRecord": _MALFORMED, "maxColumns": str(_MAX_FIELDS)}
 
 # A comma and the field after it. A quote that is never closed runs to the end of the line.
 _FIELD = r',((?:"(?:[^"]++|"")*+"?)?[^,]*)'
@@ -40,8 +41,7 @@ def is_data() -> Column:
 def parse_lines(lines: DataFrame, schema: Schema) -> DataFrame:
     """Add the schema's columns and `reason`, which says why a line is bad and is null otherwise."""
     all_text = ddl(dict.fromkeys([*schema, _MALFORMED], "string"))
-    # A lone quote at the end of a line opens an empty field, but Spark would keep it as text.
-    line = F.expr("""if(endswith(line_text, ',"'), trim(TRAILING '"' FROM line_text), line_text)""")
+    line = _safe_to_parse(len(schema))
     # Through a generator the line is parsed once; in a plain projection, again by each filter.
     fields = lines.select("*", F.inline(F.array(F.from_csv(line, all_text, _DIALECT))))
     times = [name for name, data_type in schema.items() if data_type == ISO_TIME.data_type]
@@ -88,6 +88,21 @@ def header_drift(lines: DataFrame, schema: Schema) -> DataFrame:
     )
 
 
+def _safe_to_parse(width: int) -> Column:
+    """`line_text`, with a stand-in for the two kinds of line that Spark's parser gets wrong.
+
+    It fails the whole job on a line with more than `_MAX_FIELDS` fields, and it reads a lone quote
+    at the end of a line as text instead of as the start of an empty field.
+    """
+    line = F.col("line_text")
+    overflows = (F.octet_length(line) >= _MAX_FIELDS) & (F.size(_split("line_text")) > width)
+    return (
+        F.when(overflows, "," * width)
+        .when(line.endswith(',"'), F.rtrim(line, F.lit('"')))
+        .otherwise(line)
+    )
+
+
 def _split(line: str) -> Column:
     """A line's fields, however many there are, still in their quotes."""
     return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)

@@ -27,6 +27,9 @@ LINES = {
 }
 LINES_PER_CHUNK = 1_000_000
 
+# A line ends with a line feed, optionally after a carriage return. A lone return is ordinary text.
+TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
+
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
@@ -56,7 +59,7 @@ def list_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_lines(spark: SparkSession, folder: str, paths: Collection[str] | None = None) -> DataFrame:
     """The `LINES` of all files in the folder, or of those `paths` that `list_files` gave."""
-    text = spark.read.text(folder, recursiveFileLookup=True)
+    text = spark.read.text(folder, **TEXT_OPTIONS)
     if paths is not None:
         text = text.where(F.col("_metadata.file_path").isin(list(paths)))
     return number_lines(materialize(in_reading_order(with_origin(text))))
@@ -68,7 +71,7 @@ def with_origin(text: DataFrame) -> DataFrame:
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
         F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").alias("line_text"),
+        F.expr(r"if(endswith(value, '\r'), left(value, len(value) - 1), value) AS line_text"),
     )
 
 

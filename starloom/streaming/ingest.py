@@ -38,5 +38,5 @@ def ingest_files(warehouse: Warehouse, feed: str, folder: str) -> StreamJob:
 
     # Without a maximum age, a file is loaded however old its modification time is.
     reader = warehouse.spark.readStream.option("maxFileAge", "36500d")
-    stream = landing.with_origin(reader.text(folder, recursiveFileLookup=True))
+    stream = landing.with_origin(reader.text(folder, **landing.TEXT_OPTIONS))
     return StreamJob(warehouse, f"ingest_{feed}", stream, load)

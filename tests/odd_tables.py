@@ -124,6 +124,7 @@ def _file_lines(random, make_row):
     bad_stamps += ["2019-01-01T00:00:00", "2019-01-01 00:00:00.1234567", "2019-01-01 00:00:00 "]
     sound = [line(), "", line(state='a,"b"'), "   ", line(state="\\"), line(state=" é ")]
     sound += [line('"2019-01-01 00:00:00.5'), line(state=None), line(), line(state="c,")]
+    sound += [line(state="a\rb"), line(state="#\0"), line(state="long, " * 3000)]
     deliveries = {
         ("a b+c%20é,[1]=:.csv", at(9)): [header.upper(), *sound, sound[0]],
         ("_twice.csv", at(1)): [header.replace("state", '" State "'), line()],
@@ -131,6 +132,7 @@ def _file_lines(random, make_row):
         ("repaired.csv", at(2)): [header, line(), line(","), line(",,"), "\t", '"open,' + line()],
         ("repaired.csv", at(7)): [header.replace(",state", ""), line()],
         ("Repaired.csv", at(8)): [header, *map(line, ["", '""', '"', *bad_stamps])],
+        ("very_wide.csv", at(5)): [header, "," * 30_000],
         ("only_header.csv", at(3)): ['a,"b""c",'],
         ("no_header.csv", at(3)): [line(), line(), line()],
         ("blank_first_line.csv", at(4)): ["", header, line()],

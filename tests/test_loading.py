@@ -47,6 +47,12 @@ def test_a_broken_file_is_rejected_whole_loaded_once_repaired_and_then_skipped(w
     ]
 
 
+def test_a_file_saved_on_windows_reads_the_same(spark, tmp_path):
+    (tmp_path / "orders.csv").write_text("header\n\nlast", encoding="utf-8-sig", newline="\r\n")
+    lines = rows(landing.read_lines(spark, str(tmp_path)), "line_no", "line_text")
+    assert lines == [(1, "header"), (2, ""), (3, "last")]
+
+
 def test_arrival_times_are_utc_in_any_session(spark, tmp_path, configure):
     configure({"spark.sql.session.timeZone": "Asia/Tokyo"})
     deliver(tmp_path / "orders.csv", order())
