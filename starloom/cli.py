@@ -10,7 +10,8 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.functions.times import time_sql
-from starloom.jobs.build import AUDITS_TABLE, LOG_TABLE, Build, loaded_feeds
+from starloom.jobs.build import Build, loaded_feeds
+from starloom.jobs.build_log import AUDITS_TABLE, read_log
 from starloom.jobs.checks import check_warehouse
 from starloom.jobs.facts import backfill_year
 from starloom.jobs.load import load_landing, read_ledger
@@ -49,7 +50,7 @@ def validate(spark: SparkSession, args: Namespace) -> bool:
 def load(spark: SparkSession, args: Namespace) -> None:
     """Load the new files of a landing area into the raw tables."""
     warehouse = _warehouse(spark, args)
-    load_landing(warehouse, args.landing)
+    load_landing(warehouse, args.landing, args.only)
     _show(read_ledger(warehouse).orderBy("arrived_at", ascending=False))
 
 
@@ -65,7 +66,10 @@ def build(spark: SparkSession, args: Namespace) -> bool:
     warehouse = _warehouse(spark, args)
     Build(warehouse, _feeds(warehouse, args), args.run_at, args.full_refresh, args.calendar).run()
     this_run = f"run_at = {time_sql(args.run_at)}"
-    _show(warehouse.read(LOG_TABLE).where(this_run))
+    entry = read_log(warehouse).where(this_run)
+    if entry.isEmpty():
+        raise SystemExit(f"Nothing was built: a run later than {args.run_at} has already finished")
+    _show(entry)
     return _show_faults(warehouse.read(AUDITS_TABLE).where(f"{this_run} AND NOT passed"))
 
 
@@ -117,7 +121,8 @@ def _parser() -> ArgumentParser:
         return added
 
     add(validate, on_landing)
-    add(load, on_warehouse, on_landing)
+    loading = add(load, on_warehouse, on_landing)
+    loading.add_argument("--only", nargs="+", metavar="FILE_NAME", help="leave all other files")
     add(snapshot, as_run)
     building = add(build, as_run)
     building.add_argument("--full-refresh", action="store_true", help="remake the whole fact")

@@ -41,4 +41,4 @@ def distinct_sketch(column: str) -> Column:
 
     Values are hashed first because the sketch would ignore empty text.
     """
-    return F.hll_sketch_agg(F.when(F.col(column).isNotNull(), F.xxhash64(column)), 14)
+    return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), 14)

@@ -9,6 +9,7 @@ Every delivery gets a row in its feed's ledger, with one of three statuses:
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame, Window
@@ -33,21 +34,27 @@ LEDGER = {
 }
 
 
-def load_landing(warehouse: Warehouse, landing: str) -> None:
-    """Load what is new in the folders `orders` and `employees` of a landing area."""
-    loads = [partial(load_feed, warehouse, feed, f"{landing}/{feed}") for feed in FEED_FIELDS]
+def load_landing(warehouse: Warehouse, landing: str, only: Collection[str] | None = None) -> None:
+    """`load_feed` for the folders `orders` and `employees` of a landing area."""
+    folders = {feed: f"{landing}/{feed}" for feed in FEED_FIELDS}
+    loads = [partial(load_feed, warehouse, feed, folder, only) for feed, folder in folders.items()]
     concurrently(warehouse.spark, *loads)
 
 
-def load_feed(warehouse: Warehouse, feed: str, folder: str) -> None:
+def load_feed(
+    warehouse: Warehouse, feed: str, folder: str, only: Collection[str] | None = None
+) -> None:
     """Judge the folder's deliveries that are not in the ledger yet, and load the accepted ones.
 
-    Only their files are opened. The ledger and the raw table are committed together.
+    No other file is opened. With `only`, files of other names wait for a later load. The ledger and
+    the raw table are committed together.
     """
     fields, ledger_table, raw_table = FEED_FIELDS[feed], f"{feed}_ledger", f"raw_{feed}"
     ledger = warehouse.version(ledger_table, if_missing=LEDGER)
     known = warehouse.scan(ledger)
     new_files = list_files(warehouse.spark, folder).join(known, DELIVERY, "left_anti")
+    if only is not None:
+        new_files = new_files.where(F.col("file_name").isin(list(only)))
     paths = [file.path for file in new_files.select("path").collect()]
     if not paths:
         return

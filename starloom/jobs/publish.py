@@ -13,14 +13,22 @@ from starloom.operators.checks import Check, audit
 from starloom.operators.contracts import enforce_contract
 from starloom.operators.star import Report
 from starloom.plans import calendar, contracts
+from starloom.plans.dimensions import TRACKED
+from starloom.plans.reports import detail_report, finance_report
 from starloom.plans.star import FACT_TABLE, STAR_TABLES, Star
 from starloom.schema import Schema, table_of
 from starloom.sources import catalog
 from starloom.sources.warehouse import TableVersion, Warehouse
 
+# The layers of the catalog.
 MARTS = "marts"
 FINANCE = "finance"
 
+SUMMARY_TABLE = "fact_agg_summary"
+DETAIL_VIEW = "fact_orders_row_level_detail"
+FINANCE_VIEW = "vw_orders_finance"
+MART_TABLES = (*STAR_TABLES, *[dimension.history_table for dimension in TRACKED], SUMMARY_TABLE)
+
 _AUDIT = {
     "check_name": "string",
     "column_name": "string",
@@ -109,6 +117,13 @@ def publish_report(warehouse: Warehouse, layer: str, view: str, report: Report)
     return catalog.publish_view(warehouse, layer, view, query)
 
 
+def register_marts(warehouse: Warehouse) -> None:
+    """Point the session's catalog at the published tables, and put the report views over them."""
+    catalog.publish_tables(warehouse, MARTS, MART_TABLES)
+    publish_report(warehouse, MARTS, DETAIL_VIEW, detail_report())
+    publish_report(warehouse, FINANCE, FINANCE_VIEW, finance_report())
+
+
 def read_star(warehouse: Warehouse) -> Star:
     """The published fact and dimensions, all from the same release."""
     return {table: warehouse.read(table) for table in STAR_TABLES}

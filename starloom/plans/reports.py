@@ -96,6 +96,7 @@ def summarize_sales(sales: DataFrame, per_level: bool = False) -> DataFrame:
 
     As published, the running measures take in subtotal rows too, and so count a sale once per
     level. With `per_level` they stay within one level, which is shown as `rollup_level`.
+    Either way their windows hold a year's totals, not its orders.
     """
     totals = rollup_summary(
         sales,

@@ -6,8 +6,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.jobs.build import DETAIL_VIEW, FINANCE_VIEW, SUMMARY_TABLE
-from starloom.jobs.publish import FINANCE, MARTS, publish_report
+from starloom.jobs.publish import (
+    DETAIL_VIEW,
+    FINANCE,
+    FINANCE_VIEW,
+    MARTS,
+    SUMMARY_TABLE,
+    publish_report,
+)
 from starloom.plans import reports
 from starloom.plans.staging import ORDERS_WITH_TEXT_POSTAL_CODE
 from starloom.plans.star import FACT_TABLE

@@ -7,6 +7,7 @@ A delivery is one arrival of one file name. It can lie in the folder in any of t
     arrived_at=<microseconds>/file_name=orders.csv/chunk=<n>/<any name>
 
 The last form is a file cut into chunks of `LINES_PER_CHUNK` lines, which many tasks can write.
+A delivery must appear whole: write it under a name that starts with `_`, then rename it.
 """
 
 from __future__ import annotations
@@ -89,9 +90,8 @@ def number_lines(lines: DataFrame) -> DataFrame:
     splits = lines.groupBy("path", "modified_at", "split_start").agg(
         F.min("position").alias("first_position"), F.count("*").alias("line_count")
     )
-    lines_before = F.sum("line_count").over(
-        Window.partitionBy("path").orderBy("split_start")
-    ) - F.col("line_count")
+    through_split = Window.partitionBy("path").orderBy("split_start")
+    lines_before = F.sum("line_count").over(through_split) - F.col("line_count")
     chunk = F.coalesce(_path_value("chunk").cast("bigint"), F.lit(0))
     shift = chunk * LINES_PER_CHUNK + lines_before + 1 - F.col("first_position")
     shifts = splits.select("path", "split_start", *_delivery_of_file(), shift.alias("shift"))

@@ -1,7 +1,9 @@
 import pytest
 
 from starloom.cli import main
-from starloom.jobs.build import AUDITS_TABLE, LOG_TABLE, MART_TABLES, Build
+from starloom.jobs.build import Build
+from starloom.jobs.build_log import AUDITS_TABLE, read_log
+from starloom.jobs.publish import MART_TABLES
 from starloom.plans.feeds import Feeds
 from starloom.sources.warehouse import Warehouse
 from tests.odd_tables import write_tables
@@ -57,13 +59,15 @@ def test_a_build_that_stops_twice_halfway_still_ends_right(spark, warehouse, mon
             run_with_commits(allowed)
         assert marts_of(warehouse.reopened()) == published
         assert detail_of(warehouse) == [("A", "Ada")]
+    with pytest.raises(ValueError, match="not those of the run"):
+        Build(warehouse.reopened(), feeds, at(4)).publish()
     run_with_commits(20)
     run_with_commits(0)
 
     finished = warehouse.reopened()
     assert detail_of(finished) == [("A", "Ada"), ("B", "Eve")]
     assert column(finished.read("rejected_orders"), "order_id") == ["C"]
-    assert rows(finished.read(LOG_TABLE)) == [
+    assert rows(read_log(finished)) == [
         (at(2), False, 1, 1, 1, 1, 0, True, 1, 10),
         (at(4), False, 2, 1, 2, 2, 0, True, 2, 20),
     ]
@@ -83,6 +87,8 @@ def test_the_command_line_takes_files_to_checked_marts(spark, tmp_path, capsys):
     assert main(["snapshot", root]) == 0
     assert main(["build", root, "--name", "shop", "--calendar", "2024-01-01", "2024-12-31"]) == 0
     assert column(spark.table("shop_finance.vw_orders_finance"), "order_id") == ["A", "B"]
+    with pytest.raises(SystemExit, match="Nothing was built"):
+        main(["build", root, "--name", "shop", "--run-at", "2001-01-01"])
     assert main(["backfill", root, "2024"]) == 0
     assert Warehouse(spark, root).read("working_fact").count() == 2
 

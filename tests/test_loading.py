@@ -47,6 +47,15 @@ def test_a_broken_file_is_rejected_whole_loaded_once_repaired_and_then_skipped(w
     ]
 
 
+def test_named_files_can_be_loaded_ahead_of_the_others(warehouse, tmp_path):
+    for year in ("2017", "2018"):
+        deliver(tmp_path / f"{year}.csv", order(year))
+    load_feed(warehouse, "orders", str(tmp_path), only=["2017.csv"])
+    assert column(read_loaded(warehouse, "orders"), "order_id") == ["2017"]
+    load_feed(warehouse, "orders", str(tmp_path))
+    assert column(read_loaded(warehouse, "orders"), "order_id") == ["2017", "2018"]
+
+
 def test_a_file_saved_on_windows_reads_the_same(spark, tmp_path):
     (tmp_path / "orders.csv").write_text("header\n\nlast", encoding="utf-8-sig", newline="\r\n")
     lines = rows(landing.read_lines(spark, str(tmp_path)), "line_no", "line_text")
