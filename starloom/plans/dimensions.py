@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.keys import surrogate_key
 from starloom.operators.contracts import enforce_contract
-from starloom.operators.dedupe import dedupe
+from starloom.operators.dedupe import dedupe, greatest_stamps
 from starloom.operators.history import history_view
 from starloom.operators.scd2 import ByColumns, ByTimestamp, Tracking, rebuild_snapshot
 from starloom.operators.validity import VALIDITY, latest_as_of_each
@@ -77,7 +77,7 @@ class Dimension:
 
     def extract(self, rows: DataFrame) -> DataFrame:
         """One row per key: the one with the latest stamp, then with the greatest attributes."""
-        return dedupe(self.candidates(rows), self.key, [STAMP])
+        return dedupe(greatest_stamps(self.candidates(rows), STAMP), self.key, [STAMP])
 
     def keyed_extract(self, rows: DataFrame) -> DataFrame:
         """The extract with its surrogate key, which is the current dimension of a first build."""

@@ -6,7 +6,7 @@ several tables together. A batch whose columns differ from the table's is refuse
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -48,37 +48,39 @@ def prepare_upsert(
     batch: DataFrame,
     key: Sequence[str],
     partition_by: Column | None = None,
-    overlap: Column | str = "true",
+    overlap: str | None = None,
 ) -> Upsert:
     """The table without the rows whose key occurs in `batch`, and with all rows of `batch`.
 
-    Only the folders that hold a replaced row are rewritten. A caller who knows a condition that
-    all rows with a shared key meet passes it as `overlap`, and the search skips everything else.
+    Only the folders that hold a replaced row are rewritten, and it takes a join to find them. A
+    caller who knows a SQL condition that all rows with a shared key meet can pass it as `overlap`:
+    then a filter finds the folders, while the batch is still being written.
     """
     stored = warehouse.version(table, if_missing=dict(batch.dtypes))
-    written = warehouse.write(table, enforce_contract(batch, stored.schema), partition_by)
-    added = warehouse.scan(written)
-    keys = added.where(overlap)
-    touched = _folders_with_keys(warehouse, stored, keys, key, overlap)
-    old_rows = warehouse.scan(touched)
+    write = partial(warehouse.write, table, partition_by=partition_by)
+    write_batch = partial(write, enforce_contract(batch, stored.schema))
+    if overlap is None:
+        written = write_batch()
+        keys = warehouse.scan(written)
+        touched = _folders_holding(warehouse, stored, lambda rows: with_key_in(rows, keys, key))
+    else:
+        search = partial(_folders_holding, warehouse, stored, lambda rows: rows.where(overlap))
+        written, touched = concurrently(warehouse.spark, write_batch, search)
+        keys = warehouse.scan(written).where(overlap)
+
+    old_rows, version = warehouse.scan(touched), stored.minus(touched).plus(written)
     if touched.folders:
-        kept = without_key_in(old_rows, keys, key)
-        written = written.plus(warehouse.write(table, kept, partition_by))
-    return Upsert(stored.minus(touched).plus(written), added, with_key_in(old_rows, keys, key))
+        version = version.plus(write(without_key_in(old_rows, keys, key)))
+    return Upsert(version, warehouse.scan(written), with_key_in(old_rows, keys, key))
 
 
-def _folders_with_keys(
-    warehouse: Warehouse,
-    stored: TableVersion,
-    batch: DataFrame,
-    key: Sequence[str],
-    overlap: Column | str,
+def _folders_holding(
+    warehouse: Warehouse, stored: TableVersion, choose: Callable[[DataFrame], DataFrame]
 ) -> TableVersion:
-    """The stored folders that share a key with `batch`, told apart by their last two levels."""
+    """The folders in which the chosen rows lie, told apart by the last two levels of their path."""
     if not stored.folders:
         return stored
-    rows = warehouse.scan(stored).where(overlap)
     folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -3), "/", 2)
-    matches = with_key_in(rows.select(*key, folder.alias("_folder")), batch, key)
-    endings = tuple(f"/{row[0]}" for row in matches.select("_folder").distinct().collect())
+    chosen = choose(warehouse.scan(stored).withColumn("_folder", folder))
+    endings = tuple(f"/{name}" for (name,) in chosen.select("_folder").distinct().collect())
     return stored.only(path for path in stored.folders if path.endswith(endings))

@@ -36,7 +36,7 @@ class StreamJob:
         """Start or resume the job, with a trigger such as `processingTime="1 minute"`."""
         writer = self.stream.writeStream.foreachBatch(self.apply).trigger(**trigger)
         checkpoint = f"{self.warehouse.root}/_checkpoints/{self.name}"
-        with _unless_set(self.stream.sparkSession, _STATE_SETTINGS):
+        with _state_settings(self.stream.sparkSession):
             return writer.start(checkpointLocation=checkpoint)
 
     def drain(self) -> None:
@@ -54,8 +54,12 @@ class StreamJob:
 
 
 @contextmanager
-def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in settings for a moment. A query keeps those that it was started with."""
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Fill in the state settings for a moment. A query keeps those that it was started with."""
+    settings, context = dict(_STATE_SETTINGS), spark.sparkContext
+    if context.master.startswith("local"):
+        # Each shuffle partition gets a state store, and one machine has no use for the usual 200.
+        settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
     missing = [name for name in settings if spark.conf.get(name, None) is None]
     for name in missing:
         spark.conf.set(name, settings[name])
