@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
-from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,7 +19,7 @@ from starloom.operators.sets import stack
 from starloom.plans.calendar import FIRST_DAY, LAST_DAY
 from starloom.plans.feeds import Feeds
 from starloom.plans.quality import order_freshness
-from starloom.queries import inputs
+from starloom.queries import all_queries, inputs
 from starloom.schema import table_of
 from starloom.scratch import materialize
 from starloom.session import build_session
@@ -87,10 +86,15 @@ def check(spark: SparkSession, args: Namespace) -> bool:
     return _show_faults(check_warehouse(warehouse, feeds).where("NOT passed"))
 
 
+def unused(spark: SparkSession, args: Namespace) -> None:
+    """List the folders that no table uses any more. Run it while no job is writing."""
+    for folder in _warehouse(spark, args).unused_folders():
+        print(folder)
+
+
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query over a folder of raw Parquet tables."""
-    module, _, name = args.name.partition(".")
-    result = getattr(import_module(f"starloom.queries.{module}"), name)(spark, args.data_dir)
+    result = all_queries()[args.name](spark, args.data_dir)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -136,8 +140,13 @@ def _parser() -> ArgumentParser:
     )
     add(backfill, as_run).add_argument("year", type=int)
     add(check, as_run)
+    add(unused, on_warehouse)
     querying = add(query)
-    querying.add_argument("name", help="module and function, such as reports.fact_agg_summary")
+    querying.formatter_class = RawDescriptionHelpFormatter
+    querying.epilog = "\n".join(
+        f"{name}\n    {query.__doc__.splitlines()[0]}" for name, query in all_queries().items()
+    )
+    querying.add_argument("name", choices=all_queries(), metavar="name", help="one of those below")
     querying.add_argument("data_dir")
     querying.add_argument("--output", help="a new folder for the result, instead of showing it")
     return parser

@@ -65,6 +65,7 @@ class Candidate:
 
 
 def run_audit(df: DataFrame, checks: Sequence[Check]) -> Audit:
+    """Run the checks now. Only one row of counts per check is fetched."""
     return Audit(audit(df, checks).collect())
 
 

@@ -78,10 +78,12 @@ Check = RowCheck | Unique | AcceptedValues | Relationship
 
 
 def not_null(column: str) -> RowCheck:
+    """Every row must have a value. Empty text is one."""
     return RowCheck("not_null", column, f"{quoted(column)} IS NULL")
 
 
 def positive_value(column: str) -> RowCheck:
+    """Every value must be above zero."""
     return RowCheck("positive_value", column, f"{quoted(column)} <= 0")
 
 

@@ -11,6 +11,9 @@ extract of the source, with one row per key, to the open versions:
 
 A key's clock never runs backwards: an event takes effect no earlier than the event before it. So
 versions never overlap, whatever the source's stamps say.
+
+A strategy answers in SQL, about structs of a row's values: whether `new` is a change from `old`,
+and when a row takes effect.
 """
 
 from __future__ import annotations

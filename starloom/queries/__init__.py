@@ -3,3 +3,24 @@
 Each takes `(spark, data_dir)` and returns a DataFrame. Those that keep state run their jobs from
 nothing in a scratch warehouse, so they leave `data_dir` and every real warehouse alone.
 """
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from importlib import import_module
+from inspect import isfunction
+
+from pyspark.sql import DataFrame, SparkSession
+
+_MODULES = "builds loading staging dimensions facts streams reports history quality sales".split()
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query by name: the public functions that the query modules define."""
+    modules = [import_module(f"{__name__}.{module}") for module in _MODULES]
+    return {
+        name: query
+        for module in modules
+        for name, query in vars(module).items()
+        if isfunction(query) and query.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The rows of one key compress well, so in bytes a hot partition looks smaller than it is.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # A build runs far more than the default hundred pieces of generated code, again and again.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the call site of every Column makes building a wide plan several times slower.

@@ -40,12 +40,10 @@ def is_data() -> Column:
 
 def parse_lines(lines: DataFrame, schema: Schema) -> DataFrame:
     """Add the schema's columns and `reason`, which says why a line is bad and is null otherwise."""
-    all_text = ddl(dict.fromkeys([*schema, _MALFORMED], "string"))
-    line = _safe_to_parse(len(schema))
     # Through a generator the line is parsed once; in a plain projection, again by each filter.
-    fields = lines.select("*", F.inline(F.array(F.from_csv(line, all_text, _DIALECT))))
+    fields = lines.select("*", F.inline(F.array(_text_fields(schema))))
     times = [name for name, data_type in schema.items() if data_type == ISO_TIME.data_type]
-    field_count = F.when(F.col(_MALFORMED).isNotNull(), F.size(_split("line_text")))
+    field_count = F.when(F.col(_MALFORMED).isNotNull(), F.size(_values("line_text")))
     reason = (
         F.when(field_count < len(schema), "too_few_fields")
         .when(field_count.isNotNull(), "too_many_fields")
@@ -79,7 +77,7 @@ def header_drift(lines: DataFrame, schema: Schema) -> DataFrame:
     headers = lines.groupBy(*DELIVERY).agg(F.min_by("line_text", "line_no").alias("header"))
     pairs = F.arrays_zip(
         F.lit(list(schema)).alias("expected_name"),
-        F.transform(_split("header"), _column_name).alias("found_name"),
+        F.transform(_values("header"), _column_name).alias("found_name"),
     )
     return (
         headers.select(*DELIVERY, F.posexplode(pairs).alias("place", "pair"))
@@ -88,28 +86,39 @@ def header_drift(lines: DataFrame, schema: Schema) -> DataFrame:
     )
 
 
-def _safe_to_parse(width: int) -> Column:
-    """`line_text`, with a stand-in for the two kinds of line that Spark's parser gets wrong.
+def _text_fields(schema: Schema) -> Column:
+    """`line_text` as a struct of text fields, with `_MALFORMED` set if their number is wrong.
 
-    It fails the whole job on a line with more than `_MAX_FIELDS` fields, and it reads a lone quote
-    at the end of a line as text instead of as the start of an empty field.
+    Spark's parser is the faster one, but a few kinds of line are kept from it. It fails the job on
+    more than `_MAX_FIELDS` fields, cuts a line at U+FFFF and garbles the next, drops a leading
+    U+FEFF, and reads a lone quote at the end as text instead of as an empty field.
     """
-    line = F.col("line_text")
-    overflows = (F.octet_length(line) >= _MAX_FIELDS) & (F.size(_split("line_text")) > width)
-    return (
-        F.when(overflows, "," * width)
-        .when(line.endswith(',"'), F.rtrim(line, F.lit('"')))
-        .otherwise(line)
+    line, all_text = F.col("line_text"), ddl(dict.fromkeys([*schema, _MALFORMED], "string"))
+    is_tricky = F.expr(
+        rf"""octet_length(line_text) >= {_MAX_FIELDS} OR contains(line_text, '\uFFFF')
+        OR startswith(line_text, '\uFEFF') OR endswith(line_text, ',"')"""
     )
 
+    def as_struct(values: Column) -> Column:
+        fields = [F.get(values, place) for place in range(len(schema))]
+        malformed = F.when(F.size(values) != len(schema), line)
+        return F.struct(*fields, malformed).cast(f"struct<{all_text}>")
+
+    by_pattern = F.transform(F.array(_values("line_text")), as_struct)[0]
+    return F.when(is_tricky, by_pattern).otherwise(F.from_csv(line, all_text, _DIALECT))
+
 
-def _split(line: str) -> Column:
-    """A line's fields, however many there are, still in their quotes."""
-    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
+def _values(line: str) -> Column:
+    """The values of a line's fields, however many there are."""
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
+    return F.transform(fields, _unquoted)
 
 
-def _column_name(field: Column) -> Column:
+def _unquoted(field: Column) -> Column:
     unwrapped = F.regexp_replace(field, r'\A"((?:[^"]++|"")*+)"?', "$1")
     inside = F.replace(unwrapped, F.lit('""'), F.lit('"'))
-    name = F.trim(F.when(field.startswith('"'), inside).otherwise(field))
-    return F.nullif(F.translate(name, ascii_uppercase, ascii_lowercase), F.lit(""))
+    return F.nullif(F.when(field.startswith('"'), inside).otherwise(field), F.lit(""))
+
+
+def _column_name(value: Column) -> Column:
+    return F.nullif(F.translate(F.trim(value), ascii_uppercase, ascii_lowercase), F.lit(""))

@@ -14,6 +14,7 @@ Nothing is ever deleted. A warehouse takes one writing application at a time.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass
 from datetime import datetime
@@ -27,6 +28,7 @@ from starloom.schema import Schema, ddl, table_of
 from starloom.scratch import scratch_folder
 
 PARTITION = "part"
+_WRITTEN = re.compile(r"/[0-9a-f]{32}$")
 
 # How far a recurring step has come: a number, a time, or nowhere yet.
 Position = int | datetime | None
@@ -40,12 +42,15 @@ class TableVersion:
     folders: tuple[str, ...] = ()
 
     def plus(self, other: TableVersion) -> TableVersion:
+        """This version with the folders of `other` added."""
         return TableVersion(self.schema, self.folders + other.folders)
 
     def minus(self, other: TableVersion) -> TableVersion:
+        """This version without the folders of `other`."""
         return self.only(set(self.folders) - set(other.folders))
 
     def only(self, folders: Iterable[str]) -> TableVersion:
+        """The part of this version that lies in these folders."""
         return TableVersion(self.schema, tuple(sorted(folders)))
 
     def without_column(self, column: str) -> TableVersion:
@@ -96,11 +101,13 @@ class Warehouse:
         return TableVersion(dict(if_missing))
 
     def scan(self, version: TableVersion) -> DataFrame:
+        """The rows of any version, committed or not."""
         if not version.folders:
             return table_of(self.spark, [], version.schema)
         return self.spark.read.schema(ddl(version.schema)).parquet(*version.folders)
 
     def read(self, table: str, if_missing: Schema | None = None) -> DataFrame:
+        """The table's rows as they are now. Later commits do not change the result."""
         return self.scan(self.version(table, if_missing))
 
     def write(self, table: str, df: DataFrame, partition_by: Column | None = None) -> TableVersion:
@@ -141,6 +148,15 @@ class Warehouse:
         reached = self.progress(step)
         return reached is not None and reached >= position
 
+    def unused_folders(self) -> list[str]:
+        """The written folders that no table uses. They can go once no job or reader is running."""
+        listed = {path for version in self._tables.values() for path in version.folders}
+        used = listed | {path.rpartition("/")[0] for path in listed}
+        tables = [name for name in Folder(self.spark, self.root).names() if name[0] not in "_."]
+        folders = [Folder(self.spark, f"{self.root}/{table}") for table in tables]
+        written = [f"{folder.path}/{name}" for folder in folders for name in folder.names()]
+        return [path for path in written if _WRITTEN.search(path) and path not in used]
+
     def _open_newest_release(self) -> None:
         names = [name for name in self._releases.names() if name.endswith(".json")]
         if not names:

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from starloom.folders import Folder
 from starloom.sources.warehouse import TableVersion, Warehouse
 
 # State grows with the data, so unless the session says otherwise it is kept on disk.
@@ -34,10 +35,14 @@ class StreamJob:
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the job, with a trigger such as `processingTime="1 minute"`."""
+        spark = self.stream.sparkSession
+        checkpoint = Folder(spark, f"{self.warehouse.root}/_checkpoints/{self.name}")
+        if self.warehouse.has_reached(self._step_name, 0) and not checkpoint.names():
+            # Spark would count batches from 0 again, and new rows would pass for replays.
+            raise FileNotFoundError(f"The stream has run before, but {checkpoint.path} is gone")
         writer = self.stream.writeStream.foreachBatch(self.apply).trigger(**trigger)
-        checkpoint = f"{self.warehouse.root}/_checkpoints/{self.name}"
-        with _state_settings(self.stream.sparkSession):
-            return writer.start(checkpointLocation=checkpoint)
+        with _state_settings(spark):
+            return writer.start(checkpointLocation=checkpoint.path)
 
     def drain(self) -> None:
         """Process everything that has arrived since the checkpoint, then stop."""
@@ -45,12 +50,15 @@ class StreamJob:
 
     def apply(self, batch: DataFrame, number: int) -> None:
         """Commit a batch's tables together with its number, so that a replay changes nothing."""
-        step = f"stream_{self.name}"
-        if self.warehouse.has_reached(step, number):
+        if self.warehouse.has_reached(self._step_name, number):
             # The stateful operators upstream only save their state if the batch is computed.
             batch.write.format("noop").mode("append").save()
         else:
-            self.warehouse.commit(self.step(batch), {step: number})
+            self.warehouse.commit(self.step(batch), {self._step_name: number})
+
+    @property
+    def _step_name(self) -> str:
+        return f"stream_{self.name}"
 
 
 @contextmanager

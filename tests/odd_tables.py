@@ -124,7 +124,8 @@ def _file_lines(random, make_row):
     bad_stamps += ["2019-01-01T00:00:00", "2019-01-01 00:00:00.1234567", "2019-01-01 00:00:00 "]
     sound = [line(), "", line(state='a,"b"'), "   ", line(state="\\"), line(state=" é ")]
     sound += [line('"2019-01-01 00:00:00.5'), line(state=None), line(), line(state="c,")]
-    sound += [line(state="a\rb"), line(state="#\0"), line(state="long, " * 3000)]
+    sound += [line(state="a\rb"), line(state="#\0"), line(state="long, " * 4000)]
+    sound += [line(state="a\uffffb"), line(), "\ufeff" + line(), line(state="a\u2028b"), line()]
     deliveries = {
         ("a b+c%20é,[1]=:.csv", at(9)): [header.upper(), *sound, sound[0]],
         ("_twice.csv", at(1)): [header.replace("state", '" State "'), line()],

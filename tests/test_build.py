@@ -93,6 +93,10 @@ def test_the_command_line_takes_files_to_checked_marts(spark, tmp_path, capsys):
     assert Warehouse(spark, root).read("working_fact").count() == 2
 
     capsys.readouterr()
+    assert main(["unused", root]) == 0
+    superseded = [path.split("/")[-2] for path in capsys.readouterr().out.splitlines()]
+    assert superseded == ["snapshot_customers", "snapshot_employees", "snapshot_products"]
+
     assert main(["check", root]) == 1
     failures = [line for line in capsys.readouterr().out.splitlines() if "false" in line]
     assert len(failures) == 2 and all("accepted_values" in line for line in failures)
@@ -101,5 +105,5 @@ def test_the_command_line_takes_files_to_checked_marts(spark, tmp_path, capsys):
 def test_the_command_line_runs_a_ready_made_query(spark, tmp_path):
     write_tables(tmp_path, {"raw_orders": [order().values()]})
     output = str(tmp_path / "result")
-    assert main(["query", "staging.stg_location", str(tmp_path), "--output", output]) == 0
+    assert main(["query", "stg_location", str(tmp_path), "--output", output]) == 0
     assert column(spark.read.parquet(output), "city") == ["Elm"]

@@ -40,6 +40,13 @@ def test_a_batch_replayed_after_its_commit_counts_once(spark, warehouse, tmp_pat
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_a_stream_that_lost_its_checkpoint_refuses_to_start(spark, warehouse, tmp_path):
+    job = orders.pass_orders_once(warehouse, watch(spark, tmp_path, "raw_orders"))
+    job.apply(orders.read_result(warehouse, orders.DISTINCT_ORDERS), 0)
+    with pytest.raises(FileNotFoundError, match="has run before"):
+        job.drain()
+
+
 def test_a_late_row_adds_an_order_but_never_replaces_a_newer_one(spark, warehouse, tmp_path):
     job = orders.keep_fact(warehouse, watch(spark, tmp_path, "raw_orders"))
     send(raw_orders(spark, order("A", updated_at=at(5)), order("B", updated_at=at(5))), tmp_path)

@@ -3,6 +3,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
+from starloom.folders import Folder
 from starloom.scratch import scratch_folder
 from starloom.session import concurrently
 from starloom.sources import catalog
@@ -49,6 +50,15 @@ def test_concurrent_commits_of_one_application_all_count(spark, warehouse):
     assert all(reopened.has_reached(name, 1) for name in "abcdef")
 
 
+def test_only_folders_that_no_table_needs_are_unused(spark, warehouse):
+    replaced = warehouse.write("numbers", spark.range(1))
+    halves = warehouse.write("numbers", spark.range(2), partition_by=F.col("id"))
+    Folder(spark, f"{warehouse.root}/numbers").write_text("notes.txt", "not the warehouse's own")
+    warehouse.commit({"numbers": replaced, "odd": halves.partition(1)})
+    warehouse.replace("numbers", spark.range(3))
+    assert warehouse.unused_folders() == list(replaced.folders)
+
+
 def test_a_view_follows_its_table_through_versions(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "the team's marts"), name="viewed")
     warehouse.replace("numbers", spark.range(0), partition_by=F.col("id") % 2)
