@@ -31,20 +31,18 @@ class Feeds:
         self.orders = orders
         self.employees = employees
         self.deletions = deletions
-        self._source_orders: DataFrame | None = None
+        self._withdrawn: DataFrame | None = None
         self._lock = Lock()
 
-    @property
+    @cached_property
     def source_orders(self) -> DataFrame:
         """The raw orders with `deleted_at`, which is null unless the order was withdrawn."""
-        with self._lock:
-            if self._source_orders is None:
-                self._source_orders = _with_deleted_at(self.orders, self.deletions)
-            return self._source_orders
+        return self._with_deleted_at(self.orders)
 
     @cached_property
     def staged_orders(self) -> DataFrame:
-        return stg_orders(self.source_orders)
+        """The staged orders with `deleted_at`."""
+        return self._with_deleted_at(stg_orders(self.orders))
 
     @cached_property
     def staged_employees(self) -> DataFrame:
@@ -64,6 +62,19 @@ class Feeds:
         runs = table_of(seen.sparkSession, newest, dict(seen.dtypes))
         return self.staged_employees.where(is_wanted).join(runs, "loaded_at")
 
+    def _with_deleted_at(self, orders: DataFrame) -> DataFrame:
+        if self.deletions is None:
+            return orders.withColumn("deleted_at", time_literal(None))
+        # Every model of every run joins this list, so it is reduced just once.
+        with self._lock:
+            if self._withdrawn is None:
+                earliest = self.deletions.dropna().groupBy("order_id").agg(F.min("deleted_at"))
+                self._withdrawn = materialize(earliest.toDF("withdrawn_id", "deleted_at"))
+        # After a plain equality Spark would keep this join's partitions for the deduplication that
+        # follows, and so could not split a hot order id in either.
+        same_order = F.expr("order_id <=> withdrawn_id")
+        return orders.join(self._withdrawn, same_order, "left").drop("withdrawn_id")
+
 
 def loaded_by(raw: DataFrame, run_at: datetime) -> DataFrame:
     """The rows of a raw table that had been loaded at the time of a run."""
@@ -73,15 +84,3 @@ def loaded_by(raw: DataFrame, run_at: datetime) -> DataFrame:
 def before_newest_load(raw: DataFrame) -> DataFrame:
     """A raw table as it stood before its newest load."""
     return raw.where(F.col("loaded_at") < raw.agg(F.max("loaded_at")).scalar())
-
-
-def _with_deleted_at(orders: DataFrame, deletions: DataFrame | None) -> DataFrame:
-    if deletions is None:
-        return orders.withColumn("deleted_at", time_literal(None))
-    # Every model of every run joins this list, so it is reduced just once.
-    earliest = deletions.dropna().groupBy("order_id").agg(F.min("deleted_at"))
-    withdrawn = materialize(earliest.toDF("withdrawn_id", "deleted_at"))
-    # After a plain equality Spark would keep this join's partitions for the deduplication that
-    # follows, and so could not split a hot order id in either.
-    same_order = F.expr("order_id <=> withdrawn_id")
-    return orders.join(withdrawn, same_order, "left").drop("withdrawn_id")

@@ -77,10 +77,16 @@ def keep_daily_sales(warehouse: Warehouse, raw: DataFrame) -> StreamJob:
     """Keep `DAILY_SALES` per order date and ship mode, counting re-sent rows once."""
 
     def add(orders: DataFrame) -> dict[str, TableVersion]:
-        one_each = orders.selectExpr("order_date", "ship_mode", "1", "quantity", "sales")
+        one_each = orders.selectExpr(
+            "order_date",
+            "ship_mode",
+            "1 AS order_count",
+            "quantity AS total_quantity",
+            "sales AS total_sales",
+        )
         totals = (
             read_result(warehouse, DAILY_SALES)
-            .union(one_each)
+            .unionByName(one_each)
             .groupBy("order_date", "ship_mode")
             .agg(
                 total("order_count").alias("order_count"),
@@ -133,7 +139,7 @@ def keep_load_quality(warehouse: Warehouse, employees: DataFrame, raw: DataFrame
     kept = F.col("kept")
     sales, quantity = (ORDERS.types[name].read(name) for name in ("sales", "quantity"))
     is_unknown = F.col("sales_agent_id").isNotNull() & F.col("emp_id").isNull()
-    counters = list(SCHEMAS[LOAD_QUALITY])[1:-1]
+    counters = [name for name, data_type in SCHEMAS[LOAD_QUALITY].items() if data_type == "bigint"]
 
     def add(batch: DataFrame) -> dict[str, TableVersion]:
         per_agent = batch.groupBy("loaded_at", "sales_agent_id").agg(
@@ -149,7 +155,7 @@ def keep_load_quality(warehouse: Warehouse, employees: DataFrame, raw: DataFrame
             lookup(per_agent, employees.select("emp_id"), names_agent)
             .withColumn("unknown_agent_rows", F.when(is_unknown, F.col("kept_rows")))
             .select(*SCHEMAS[LOAD_QUALITY])
-            .union(read_result(warehouse, LOAD_QUALITY))
+            .unionByName(read_result(warehouse, LOAD_QUALITY))
             .groupBy("loaded_at")
             .agg(
                 *[total(name).alias(name) for name in counters],
