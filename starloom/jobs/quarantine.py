@@ -29,7 +29,10 @@ def quarantine_rejects(warehouse: Warehouse, feed: str, raw: DataFrame) -> DataF
 def quarantine_new_rejects(
     warehouse: Warehouse, feed: str, raw: DataFrame, run_at: datetime, full_refresh: bool = False
 ) -> None:
-    """Add to `rejected_<feed>` the unreadable rows of the loads that no earlier run has seen."""
+    """Add to `rejected_<feed>` the unreadable rows of loads newer than any seen before.
+
+    A file that was loaded out of its order of arrival is covered by the next full refresh.
+    """
     table, loaded = f"rejected_{feed}", loaded_by(raw, run_at)
     seen = None if full_refresh else warehouse.progress(table)
     newest = high_water_mark(loaded, "loaded_at", hint=seen)

@@ -34,8 +34,8 @@ ORDER_VALUES = {
     "category": ["Kitchen", "garden", None],
     "sub_category": ["Pans", None],
     "product_name": ['Pan, 9" wide', "P-1", "L\\R", None],
-    "sales": ["10.004", "-0.005", "0.004", ".5", "5.", "-7.33", "123456789.99", None, "1e3"],
-    "quantity": ["1", "7", "0", "-1", None, "2.5"],
+    "sales": ["10.004", "-0.005", "0.004", ".5", "5.", "-7.33", "9" * 18 + ".99", None, "1e3"],
+    "quantity": ["1", "7", "0", "-1", "1" * 17, None, "2.5"],
     "cost_percent": ["9.994", "0.125", None, "9.995"],
 }
 STAFF_VALUES = {

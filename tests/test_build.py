@@ -1,10 +1,11 @@
 import pytest
 
 from starloom.cli import main
-from starloom.jobs.build import Build
+from starloom.jobs.build import Build, build_from_files
 from starloom.jobs.build_log import AUDITS_TABLE, read_log
-from starloom.jobs.publish import MART_TABLES
+from starloom.jobs.publish import MART_TABLES, read_star
 from starloom.plans.feeds import Feeds
+from starloom.plans.sales import top_products
 from starloom.sources.warehouse import Warehouse
 from tests.odd_tables import write_tables
 from tests.support import at, column, deliver, employee, order, raw_employees, raw_orders, rows
@@ -73,6 +74,17 @@ def test_a_build_that_stops_twice_halfway_still_ends_right(spark, warehouse, mon
     ]
 
 
+def test_building_from_the_same_files_again_changes_nothing(warehouse, tmp_path):
+    deliver(tmp_path / "orders" / "monday.csv", order("A"), order("B"))
+    deliver(tmp_path / "employees" / "staff.csv", employee())
+    build_from_files(warehouse, str(tmp_path))
+
+    again = warehouse.reopened()
+    build_from_files(again, str(tmp_path))
+    assert marts_of(again) == marts_of(warehouse)
+    assert rows(top_products(read_star(again))) == [(2018, "East", "Garden", 1, "Long hose", 20, 4)]
+
+
 def test_the_command_line_takes_files_to_checked_marts(spark, tmp_path, capsys):
     landing, root = tmp_path / "landing", str(tmp_path / "warehouse")
     days = {"order_date": "2024-03-05", "ship_date": "2024-03-06"}
