@@ -22,7 +22,7 @@ def link_groups(pairs: DataFrame, member: str, shared: str) -> DataFrame:
     pairs = materialize(pairs)
     least = pairs.groupBy(shared).agg(F.min(member).alias("parent"))
     links = lookup(pairs, least, [shared], "inner").select(F.col(member).alias("node"), "parent")
-    roots = _roots(links.where("node != parent").distinct()).toDF(member, "group_id")
+    roots = component_roots(links.where("node != parent").distinct()).toDF(member, "group_id")
     group_id = F.coalesce("group_id", member)
     grouped = pairs.join(roots, member, "left").withColumn("group_id", group_id)
     sizes = grouped.groupBy("group_id").agg(F.count("*").alias("group_size"))
@@ -31,7 +31,7 @@ def link_groups(pairs: DataFrame, member: str, shared: str) -> DataFrame:
     )
 
 
-def _roots(links: DataFrame) -> DataFrame:
+def component_roots(links: DataFrame) -> DataFrame:
     """From links of a `node` to a lesser `parent`, one link per node to its component's least."""
     links = materialize(links)
     while not _only_stars(links):

@@ -28,6 +28,20 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def materialize_by(df: DataFrame, key: str, buckets: int) -> DataFrame:
+    """`materialize` in buckets of `key`, so that joins and groupings on it need no shuffle.
+
+    A task writes one file per bucket that it has rows of; repartition first if that is many.
+    """
+    spark, name = df.sparkSession, f"starloom_{uuid4().hex}"
+    writer = df.write.bucketBy(buckets, key).option("path", f"{scratch_folder(spark)}/rows")
+    writer.saveAsTable(name, format="parquet")
+    stored = spark.table(name)
+    # Only the catalog can describe buckets. Once the plan has that, the entry is of no more use.
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
 def materialize_all(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """`materialize` one or more independent tables side by side."""
     spark = next(iter(tables.values())).sparkSession
