@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.functions.times import time_sql
 from starloom.jobs.build import Build, loaded_feeds
-from starloom.jobs.build_log import AUDITS_TABLE, read_log
+from starloom.jobs.build_log import CHECKS_TABLE, FRESHNESS_TABLE, read_log
 from starloom.jobs.checks import check_warehouse
-from starloom.jobs.facts import backfill_year
+from starloom.jobs.facts import BY_FACT_KEY, BY_ORDER, backfill_year
 from starloom.jobs.load import load_landing, read_ledger
+from starloom.jobs.settings import ModelSettings
 from starloom.jobs.snapshots import SNAPSHOT_REPORT, take_snapshots
 from starloom.operators.sets import stack
-from starloom.plans.calendar import FIRST_DAY, LAST_DAY
+from starloom.plans.calendar import FIRST_DAY, LAST_DAY, MART_HOLIDAYS, TRUE_HOLIDAYS
 from starloom.plans.feeds import Feeds
 from starloom.plans.quality import order_freshness
 from starloom.queries import all_queries, inputs
@@ -29,6 +30,13 @@ from starloom.sources.raw import FEED_FIELDS
 from starloom.sources.warehouse import Warehouse
 
 _ROWS_SHOWN = 100
+_BUILD_SWITCHES = {
+    "--full-refresh": "remake the whole fact",
+    "--by-order": "let a corrected order replace its old row",
+    "--true-ship-date": "show the real ship date in the reports",
+    "--per-level": "keep subtotals out of the summary's running measures",
+    "--true-holidays": "put movable holidays on their real days",
+}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -40,7 +48,7 @@ def validate(spark: SparkSession, args: Namespace) -> bool:
     """List the bad lines and the drifted headers of a landing area, without loading it."""
     bad_lines, drift = {}, {}
     for feed, fields in FEED_FIELDS.items():
-        lines = read_lines(spark, f"{args.landing}/{feed}")
+        lines = read_lines(spark, f"{args.landing}/{feed}", args.crlf)
         bad_lines[feed] = csv.bad_lines(csv.parse_data_lines(lines, fields))
         drift[feed] = csv.header_drift(lines, fields)
     return _show_faults(stack("feed", bad_lines)) | _show_faults(stack("feed", drift))
@@ -49,7 +57,7 @@ def validate(spark: SparkSession, args: Namespace) -> bool:
 def load(spark: SparkSession, args: Namespace) -> None:
     """Load the new files of a landing area into the raw tables."""
     warehouse = _warehouse(spark, args)
-    load_landing(warehouse, args.landing, args.only)
+    load_landing(warehouse, args.landing, args.only, args.crlf)
     _show(read_ledger(warehouse).orderBy("arrived_at", ascending=False))
 
 
@@ -61,21 +69,30 @@ def snapshot(spark: SparkSession, args: Namespace) -> None:
 
 
 def build(spark: SparkSession, args: Namespace) -> bool:
-    """Advance the snapshots and the fact, audit the fact, and publish the marts if it passes."""
+    """Advance the snapshots and the fact, run all checks, and publish if the fact is sound."""
     warehouse = _warehouse(spark, args)
-    Build(warehouse, _feeds(warehouse, args), args.run_at, args.full_refresh, args.calendar).run()
+    settings = ModelSettings(
+        grain=BY_ORDER if args.by_order else BY_FACT_KEY,
+        true_ship_date=args.true_ship_date,
+        per_level=args.per_level,
+        holidays=TRUE_HOLIDAYS if args.true_holidays else MART_HOLIDAYS,
+        calendar_span=args.calendar,
+    )
+    Build(warehouse, _feeds(warehouse, args), args.run_at, args.full_refresh, settings).run()
     this_run = f"run_at = {time_sql(args.run_at)}"
     entry = read_log(warehouse).where(this_run)
     if entry.isEmpty():
         raise SystemExit(f"Nothing was built: a run later than {args.run_at} has already finished")
     _show(entry)
-    return _show_faults(warehouse.read(AUDITS_TABLE).where(f"{this_run} AND NOT passed"))
+    _show(warehouse.read(FRESHNESS_TABLE).where(this_run))
+    _show_faults(warehouse.read(CHECKS_TABLE).where(f"{this_run} AND NOT passed"))
+    return not entry.first().published
 
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
-    """Rebuild one order year of the working fact. The next build publishes it."""
+    """Rebuild one order year of a fact that is not built --by-order. The next build publishes it."""
     warehouse = _warehouse(spark, args)
-    backfill_year(warehouse, _feeds(warehouse, args).orders_at(args.run_at), args.year)
+    backfill_year(warehouse, _feeds(warehouse, args), args.run_at, args.year)
 
 
 def check(spark: SparkSession, args: Namespace) -> bool:
@@ -83,7 +100,7 @@ def check(spark: SparkSession, args: Namespace) -> bool:
     warehouse = _warehouse(spark, args)
     feeds = _feeds(warehouse, args)
     _show(order_freshness(feeds.orders, [args.run_at]))
-    return _show_faults(check_warehouse(warehouse, feeds).where("NOT passed"))
+    return _show_faults(check_warehouse(warehouse, feeds, args.run_at).where("NOT passed"))
 
 
 def unused(spark: SparkSession, args: Namespace) -> None:
@@ -107,6 +124,7 @@ def _parser() -> ArgumentParser:
     on_warehouse.add_argument("--name", default="retail", help="prefix of the catalog namespaces")
     on_landing = ArgumentParser(add_help=False)
     on_landing.add_argument("landing", help="a folder with the folders orders and employees")
+    on_landing.add_argument("--crlf", action="store_true", help="lines may end as on Windows")
     as_run = ArgumentParser(add_help=False, parents=[on_warehouse])
     as_run.add_argument("--raw", help="a folder of raw Parquet tables to use, not the loaded ones")
     as_run.add_argument(
@@ -115,6 +133,8 @@ def _parser() -> ArgumentParser:
         default=datetime.now(UTC).replace(tzinfo=None),
         help="the run's time in UTC; give the same again to restart a run (default: now)",
     )
+    as_run.add_argument("--date-format", help="the pattern of the feeds' dates, such as M/d/yyyy")
+    as_run.add_argument("--text-postal-codes", action="store_true", help="keep leading zeros")
 
     parser = ArgumentParser(prog="starloom", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -129,7 +149,8 @@ def _parser() -> ArgumentParser:
     loading.add_argument("--only", nargs="+", metavar="FILE_NAME", help="leave all other files")
     add(snapshot, as_run)
     building = add(build, as_run)
-    building.add_argument("--full-refresh", action="store_true", help="remake the whole fact")
+    for switch, purpose in _BUILD_SWITCHES.items():
+        building.add_argument(switch, action="store_true", help=purpose)
     building.add_argument(
         "--calendar",
         nargs=2,
@@ -157,7 +178,9 @@ def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
 
 
 def _feeds(warehouse: Warehouse, args: Namespace) -> Feeds:
-    return inputs.feeds(warehouse.spark, args.raw) if args.raw else loaded_feeds(warehouse)
+    feeds = inputs.feeds(warehouse.spark, args.raw) if args.raw else loaded_feeds(warehouse)
+    reading = ModelSettings(args.date_format, args.text_postal_codes)
+    return feeds.staged_by(reading.applied_to(feeds.staging))
 
 
 def _show(df: DataFrame) -> None:

@@ -34,6 +34,12 @@ class TextType:
         """The value of a text column, or null where it is unreadable."""
         return F.expr(self.read_sql(quoted(column)))
 
+    def may_be_in_year(self, column: str, year: int) -> Column:
+        """A test on the text that all dates of the year pass, and that a scan can take over."""
+        if self.date_format is None or "yyyy" in self.date_format:
+            return F.col(column).contains(f"{year:04d}")
+        return F.lit(True)
+
     def is_unreadable(self, column: str) -> Column:
         """Whether the text is misspelled or does not fit the type. Null is never unreadable."""
         text = quoted(column)

@@ -9,18 +9,19 @@ Every delivery gets a row in its feed's ledger, with one of three statuses:
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.functions.times import time_literal
 from starloom.operators.sets import stack, union_all
-from starloom.schema import Schema
+from starloom.scratch import materialize
 from starloom.session import concurrently
 from starloom.sources import csv
-from starloom.sources.changes import prepare_append
-from starloom.sources.landing import DELIVERY, list_files, read_lines
+from starloom.sources.changes import compacted, prepare_append
+from starloom.sources.landing import DELIVERY, list_deliveries, number_lines, read_text
 from starloom.sources.raw import FEED_FIELDS
 from starloom.sources.warehouse import Warehouse
 
@@ -32,38 +33,36 @@ LEDGER = {
     "bad_lines": "bigint",
     "rows_loaded": "bigint",
 }
+# This many deliveries are named to the reader, and committed, at a time.
+DELIVERIES_PER_PAGE = 10_000
 
 
-def load_landing(warehouse: Warehouse, landing: str, only: Collection[str] | None = None) -> None:
+def load_landing(
+    warehouse: Warehouse, landing: str, only: Collection[str] | None = None, crlf: bool = False
+) -> None:
     """`load_feed` for the folders `orders` and `employees` of a landing area."""
-    folders = {feed: f"{landing}/{feed}" for feed in FEED_FIELDS}
-    loads = [partial(load_feed, warehouse, feed, folder, only) for feed, folder in folders.items()]
-    concurrently(warehouse.spark, *loads)
+    load = partial(load_feed, warehouse, only=only, crlf=crlf)
+    concurrently(warehouse.spark, *[partial(load, f, f"{landing}/{f}") for f in FEED_FIELDS])
 
 
 def load_feed(
-    warehouse: Warehouse, feed: str, folder: str, only: Collection[str] | None = None
+    warehouse: Warehouse,
+    feed: str,
+    folder: str,
+    only: Collection[str] | None = None,
+    crlf: bool = False,
 ) -> None:
     """Judge the folder's deliveries that are not in the ledger yet, and load the accepted ones.
 
-    No other file is opened. With `only`, files of other names wait for a later load. The ledger and
-    the raw table are committed together.
+    No other file is opened. With `only`, files of other names wait for a later load. With `crlf`,
+    lines may end as on Windows. The ledger and the raw table are committed together.
     """
-    fields, ledger_table, raw_table = FEED_FIELDS[feed], f"{feed}_ledger", f"raw_{feed}"
-    ledger = warehouse.version(ledger_table, if_missing=LEDGER)
-    known = warehouse.scan(ledger)
-    new_files = list_files(warehouse.spark, folder).join(known, DELIVERY, "left_anti")
+    known = warehouse.read(f"{feed}_ledger", if_missing=LEDGER)
+    waiting = list_deliveries(warehouse.spark, folder).join(known, DELIVERY, "left_anti")
     if only is not None:
-        new_files = new_files.where(F.col("file_name").isin(list(only)))
-    paths = [file.path for file in new_files.select("path").collect()]
-    if not paths:
-        return
-    lines = read_lines(warehouse.spark, folder, paths)
-    entries = warehouse.write(ledger_table, _ledger_entries(lines, fields, known))
-    accepted = warehouse.scan(entries).where(F.col("status") == "loaded")
-    parsed = csv.parse_data_lines(lines.join(accepted, DELIVERY, "left_semi"), fields)
-    raw = prepare_append(warehouse, raw_table, csv.good_rows(parsed, fields))
-    warehouse.commit({ledger_table: ledger.plus(entries), raw_table: raw})
+        waiting = waiting.where(F.col("file_name").isin(list(only)))
+    for paths in _pages(waiting):
+        _load_text(warehouse, feed, read_text(warehouse.spark, paths, crlf))
 
 
 def read_loaded(warehouse: Warehouse, feed: str) -> DataFrame:
@@ -77,15 +76,37 @@ def read_ledger(warehouse: Warehouse) -> DataFrame:
     return stack("feed", {feed: warehouse.read(f"{feed}_ledger", LEDGER) for feed in FEED_FIELDS})
 
 
-def _ledger_entries(lines: DataFrame, fields: Schema, known: DataFrame) -> DataFrame:
-    is_data = csv.is_data()
-    deliveries = (
-        csv.parse_lines(lines, fields)
-        .groupBy(*DELIVERY)
-        .agg(
-            F.count_if(is_data).alias("data_lines"),
-            F.count_if(is_data & F.col("reason").isNotNull()).alias("bad_lines"),
-        )
+def _pages(waiting: DataFrame) -> Iterator[list[str]]:
+    """The paths of all deliveries, a bounded number at a time and in order of arrival."""
+    deliveries = rest = waiting.groupBy(*DELIVERY).agg(F.collect_list("path").alias("paths"))
+    order = F.struct("arrived_at", "file_name")
+    while page := rest.orderBy(order).limit(DELIVERIES_PER_PAGE).collect():
+        yield [path for delivery in page for path in delivery.paths]
+        if len(page) < DELIVERIES_PER_PAGE:
+            return
+        last = F.struct(time_literal(page[-1].arrived_at), F.lit(page[-1].file_name))
+        rest = deliveries.where(order > last)
+
+
+def _load_text(warehouse: Warehouse, feed: str, text: DataFrame) -> None:
+    """Parse whole deliveries once, and derive both their ledger entries and their rows from that."""
+    fields, ledger_table, raw_table = FEED_FIELDS[feed], f"{feed}_ledger", f"raw_{feed}"
+    parsed = csv.parse_lines(text, fields).withColumn("is_blank", csv.is_blank())
+    lines = number_lines(materialize(parsed.drop("line_text")))
+    lines = lines.withColumn("is_data", csv.is_data(F.col("is_blank")))
+
+    ledger = warehouse.version(ledger_table, if_missing=LEDGER)
+    entries = warehouse.write(ledger_table, _ledger_entries(lines, warehouse.scan(ledger)))
+    accepted = warehouse.scan(entries).where(F.col("status") == "loaded")
+    rows = csv.good_rows(lines.where("is_data").join(accepted, DELIVERY, "left_semi"), fields)
+    ledger = compacted(warehouse, ledger_table, ledger.plus(entries))
+    warehouse.commit({ledger_table: ledger, raw_table: prepare_append(warehouse, raw_table, rows)})
+
+
+def _ledger_entries(lines: DataFrame, known: DataFrame) -> DataFrame:
+    deliveries = lines.groupBy(*DELIVERY).agg(
+        F.count_if("is_data").alias("data_lines"),
+        F.count_if(F.col("is_data") & F.col("reason").isNotNull()).alias("bad_lines"),
     )
     # Names that are loaded already come first, as sound deliveries without a time of arrival.
     loaded_names = known.where(F.col("status") == "loaded").select("file_name", "bad_lines")

@@ -2,32 +2,39 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from starloom.functions.dates import HolidayRule
 from starloom.functions.times import time_literal
 from starloom.operators.checks import Check, audit
 from starloom.operators.contracts import enforce_contract
+from starloom.operators.staging import Staging, stage_query
 from starloom.operators.star import Report
 from starloom.plans import calendar, contracts
 from starloom.plans.dimensions import TRACKED
+from starloom.plans.facts import ORDER_YEAR
 from starloom.plans.reports import detail_report, finance_report
-from starloom.plans.star import FACT_TABLE, STAR_TABLES, Star
-from starloom.schema import Schema, table_of
+from starloom.plans.staging import ADDRESS, PRODUCT
+from starloom.plans.star import FACT_TABLE, ORDER_DATE, STAR_TABLES, Star
+from starloom.schema import Schema, listed, table_of
 from starloom.sources import catalog
 from starloom.sources.warehouse import TableVersion, Warehouse
 
 # The layers of the catalog.
+STAGING = "staging"
 MARTS = "marts"
 FINANCE = "finance"
 
 SUMMARY_TABLE = "fact_agg_summary"
+DASHBOARD_TABLE = "dashboard_kpis"
 DETAIL_VIEW = "fact_orders_row_level_detail"
 FINANCE_VIEW = "vw_orders_finance"
-MART_TABLES = (*STAR_TABLES, *[dimension.history_table for dimension in TRACKED], SUMMARY_TABLE)
+_HISTORY_TABLES = [dimension.history_table for dimension in TRACKED]
+MART_TABLES = (*STAR_TABLES, *_HISTORY_TABLES, SUMMARY_TABLE, DASHBOARD_TABLE)
 
 _AUDIT = {
     "check_name": "string",
@@ -100,9 +107,10 @@ def prepare_calendar(
     refreshed_at: datetime | None,
     first_day: date = calendar.FIRST_DAY,
     last_day: date = calendar.LAST_DAY,
+    holidays: Sequence[HolidayRule] = calendar.MART_HOLIDAYS,
 ) -> TableVersion:
     """Store a version of `dim_date`, and verify it against the sample days and the ISO weeks."""
-    days = calendar.dim_date(warehouse.spark, first_day, last_day)
+    days = calendar.dim_date(warehouse.spark, first_day, last_day, holidays)
     stamped = days.withColumn("refreshed_at", time_literal(refreshed_at))
     version = warehouse.write("dim_date", enforce_contract(stamped, contracts.DIM_DATE))
     fault = calendar.calendar_faults(warehouse.scan(version)).first()
@@ -111,18 +119,43 @@ def prepare_calendar(
     return version
 
 
-def publish_report(warehouse: Warehouse, layer: str, view: str, report: Report) -> str:
-    """Publish a report as a view over the catalog's mart tables. Returns the view's full name."""
-    tables = {table: f"{catalog.namespace_of(warehouse, MARTS)}.{table}" for table in STAR_TABLES}
-    query = report.view_query(tables[FACT_TABLE], tables)
-    return catalog.publish_view(warehouse, layer, view, query)
-
-
-def register_marts(warehouse: Warehouse) -> None:
-    """Point the session's catalog at the published tables, and put the report views over them."""
-    catalog.publish_tables(warehouse, MARTS, MART_TABLES)
-    publish_report(warehouse, MARTS, DETAIL_VIEW, detail_report())
-    publish_report(warehouse, FINANCE, FINANCE_VIEW, finance_report())
+def register_tables(warehouse: Warehouse, tables: Iterable[str]) -> dict[str, str]:
+    """SQL for these mart tables as they are now. The fact also shows its `order_year`."""
+    return {
+        table: catalog.register_version(
+            warehouse, table, warehouse.version(table), ORDER_YEAR if table == FACT_TABLE else None
+        )
+        for table in tables
+    }
+
+
+def report_query(report: Report, tables: Mapping[str, str]) -> str:
+    """A report over registered tables. A filter on the order's year reaches the fact's folders."""
+    same_year = f"fact.{ORDER_YEAR} = {ORDER_DATE.name}.yr"
+    return f"{report.view_query(tables[FACT_TABLE], tables)}\nWHERE {same_year}"
+
+
+def register_marts(warehouse: Warehouse, true_ship_date: bool = False) -> None:
+    """Switch the catalog's views to the published tables, and to the reports over them."""
+    tables = register_tables(warehouse, MART_TABLES)
+    detail = report_query(detail_report(true_ship_date), tables)
+    finance = report_query(finance_report(true_ship_date), tables)
+    catalog.publish_views(warehouse, MARTS, {DETAIL_VIEW: detail, **tables})
+    catalog.publish_views(warehouse, FINANCE, {FINANCE_VIEW: finance})
+
+
+def register_staging(
+    warehouse: Warehouse, raw: Mapping[str, TableVersion], staging: Mapping[str, Staging]
+) -> None:
+    """Put the views of the staging layer over the stored raw tables, given by feed."""
+    views = {}
+    for feed, version in raw.items():
+        table = catalog.register_version(warehouse, f"raw_{feed}", version)
+        views[f"stg_{feed}"] = stage_query(table, list(version.schema), staging[feed])
+        if feed == "orders":
+            views["stg_products"] = f"SELECT DISTINCT {listed(PRODUCT)}, updated_at FROM {table}"
+            views["stg_location"] = f"SELECT DISTINCT {listed(ADDRESS)} FROM {table}"
+    catalog.publish_views(warehouse, STAGING, views)
 
 
 def read_star(warehouse: Warehouse) -> Star:

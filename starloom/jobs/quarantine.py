@@ -2,20 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.times import time_literal
 from starloom.operators.checks import with_failed_checks
-from starloom.operators.incremental import high_water_mark
 from starloom.operators.staging import rejected_rows
-from starloom.plans.feeds import loaded_by
 from starloom.plans.quality import FACT_CHECKS
 from starloom.plans.staging import FEED_STAGING
 from starloom.plans.star import FACT_TABLE
-from starloom.sources.changes import prepare_append
 from starloom.sources.warehouse import Warehouse
 
 FACT_QUARANTINE = "fact_quarantine"
@@ -26,26 +20,6 @@ def quarantine_rejects(warehouse: Warehouse, feed: str, raw: DataFrame) -> DataF
     return warehouse.replace(f"rejected_{feed}", rejected_rows(raw, FEED_STAGING[feed]))
 
 
-def quarantine_new_rejects(
-    warehouse: Warehouse, feed: str, raw: DataFrame, run_at: datetime, full_refresh: bool = False
-) -> None:
-    """Add to `rejected_<feed>` the unreadable rows of loads newer than any seen before.
-
-    A file that was loaded out of its order of arrival is covered by the next full refresh.
-    """
-    table, loaded = f"rejected_{feed}", loaded_by(raw, run_at)
-    seen = None if full_refresh else warehouse.progress(table)
-    newest = high_water_mark(loaded, "loaded_at", hint=seen)
-    if seen is None:
-        version = warehouse.write(table, rejected_rows(loaded, FEED_STAGING[feed]))
-    elif newest is not None and newest > seen:
-        unseen = loaded.where(F.col("loaded_at") > time_literal(seen))
-        version = prepare_append(warehouse, table, rejected_rows(unseen, FEED_STAGING[feed]))
-    else:
-        return
-    warehouse.commit({table: version}, {table: newest})
-
-
 def publish_sound_facts(warehouse: Warehouse, fact: DataFrame) -> DataFrame:
     """Publish the fact rows that pass every check, and hold back the others with the reasons.
 

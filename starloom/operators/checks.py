@@ -1,12 +1,14 @@
 """Data checks, written as declarations.
 
 Every check can list its `violations`; a table passes when there are none. Null fails only
-`not_null`. `audit` counts the violations of many checks at once.
+`not_null`. `audit` counts the violations of many checks in one scan. For that, a check gives SQL
+for the `suspect` value of a row, if any, and for the `failures` in a `row_count` of such rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -16,8 +18,10 @@ from pyspark.sql import functions as F
 from starloom.functions.predicates import any_of, labels_of
 from starloom.operators.joins import lookup
 from starloom.operators.sets import union_all
-from starloom.operators.star import Role, orphan_keys
-from starloom.schema import quoted, text_sql
+from starloom.operators.star import FACT, Role, orphan_keys
+from starloom.schema import quoted, table_of, text_sql
+
+_LABELS = dict.fromkeys(["model", "check_name", "column_name"], "string")
 
 
 @dataclass(frozen=True)
@@ -27,6 +31,11 @@ class RowCheck:
     name: str
     column: str
     broken_when: str
+    failures: ClassVar[str] = "row_count"
+
+    @property
+    def suspect(self) -> str:
+        return f"if({self.broken_when}, '', NULL)"
 
     def is_broken(self) -> Column:
         return F.expr(self.broken_when)
@@ -41,6 +50,11 @@ class Unique:
 
     column: str
     name: ClassVar[str] = "unique"
+    failures: ClassVar[str] = "int(row_count > 1)"
+
+    @property
+    def suspect(self) -> str:
+        return quoted(self.column)
 
     def violations(self, df: DataFrame) -> DataFrame:
         return _value_counts(df, self.column).where(F.col("row_count") > 1)
@@ -53,6 +67,12 @@ class AcceptedValues:
     column: str
     values: Sequence[str]
     name: ClassVar[str] = "accepted_values"
+    failures: ClassVar[str] = "1"
+
+    @property
+    def suspect(self) -> str:
+        column = quoted(self.column)
+        return f"if({column} IN ({', '.join(map(text_sql, self.values))}), NULL, {column})"
 
     def violations(self, df: DataFrame) -> DataFrame:
         return _value_counts(df.where(~F.col(self.column).isin(*self.values)), self.column)
@@ -65,6 +85,11 @@ class Relationship:
     role: Role
     parent: DataFrame
     name: ClassVar[str] = "relationships"
+    failures: ClassVar[str] = "1"
+
+    @property
+    def suspect(self) -> str:
+        return quoted(self.column)
 
     @property
     def column(self) -> str:
@@ -88,20 +113,41 @@ def positive_value(column: str) -> RowCheck:
 
 
 def audit(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """One row per check, passing or not: `check_name`, `column_name`, `failures` and `passed`.
-
-    All row checks share one scan. Each other check reads just its own column.
-    """
-    counts = [
-        check.violations(df).selectExpr(_results([(check, "count(*)")]))
-        for check in checks
-        if not isinstance(check, RowCheck)
+    """One row per check, passing or not: `check_name`, `column_name`, `failures` and `passed`."""
+    return audit_models({"": df}, {"": checks}).drop("model")
+
+
+def audit_models(
+    models: Mapping[str, DataFrame], checks: Mapping[str, Sequence[Check]]
+) -> DataFrame:
+    """The `audit` of every `model` that has checks. Each is scanned once, and all share a shuffle."""
+    numbered = list(enumerate((model, check) for model in checks for check in checks[model]))
+    suspects = union_all(
+        _suspects(models[name], {n: check for n, (model, check) in numbered if model == name})
+        for name in checks
+    )
+    counted = suspects.groupBy(*suspects.columns).agg(F.count("*").alias("row_count"))
+    parents = [
+        check.parent.selectExpr(f"{n} AS check_no", f"string({check.role.key}) AS parent_key")
+        for n, (_, check) in numbered
+        if isinstance(check, Relationship)
     ]
-    per_row = [(c, f"count_if({c.broken_when})") for c in checks if isinstance(c, RowCheck)]
-    if per_row:
-        counts.append(df.selectExpr(_results(per_row)))
-    rows = union_all(counts).selectExpr("inline(results) AS (check_name, column_name, failures)")
-    return rows.selectExpr("*", "failures = 0 AS passed")
+    if parents:
+        # Rows of other checks match no parent. Their own values spread them over the join's tasks.
+        keyed = counted.withColumn("parent_key", F.expr("nvl(parent_key, chr(0) || suspect)"))
+        counted = keyed.join(union_all(parents), ["check_no", "parent_key"], "left_anti")
+
+    kinds = defaultdict(list)
+    for n, (_, check) in numbered:
+        kinds[check.failures].append(str(n))
+    cases = [f"WHEN check_no IN ({', '.join(own)}) THEN {sql}" for sql, own in kinds.items()]
+    found = counted.selectExpr("check_no", f"bigint(CASE {' '.join(cases)} END) AS failures")
+    rows = [(n, model, check.name, check.column, 0) for n, (model, check) in numbered]
+    declared = table_of(found.sparkSession, rows, {"check_no": "int", **_LABELS, "failures": "bigint"})
+    summary = [*(F.max(name).alias(name) for name in _LABELS), F.sum("failures").alias("failures")]
+    totals = found.groupBy("check_no").agg(F.sum("failures").alias("failures"))
+    results = union_all([declared, totals]).coalesce(1).groupBy("check_no").agg(*summary)
+    return results.selectExpr(*_LABELS, "failures", "failures = 0 AS passed")
 
 
 def broken_rules(df: DataFrame, rules: Sequence[RowCheck]) -> DataFrame:
@@ -144,7 +190,13 @@ def _value_counts(df: DataFrame, column: str) -> DataFrame:
     return df.where(F.isnotnull(column)).groupBy(column).agg(F.expr("count(*) AS row_count"))
 
 
-def _results(counts: Sequence[tuple[Check, str]]) -> str:
-    """SQL for an array with the name, the column and the count of failures of each check."""
-    structs = [f"struct({text_sql(c.name)}, {text_sql(c.column)}, {count})" for c, count in counts]
-    return f"array({', '.join(structs)}) AS results"
+def _suspects(df: DataFrame, checks: Mapping[int, Check]) -> DataFrame:
+    """`check_no`, the `suspect` value as text, and the `parent_key` that would clear it."""
+
+    def entry(number: int, check: Check) -> str:
+        parent_key = check.role.fact_key if isinstance(check, Relationship) else "NULL"
+        return f"{number}, string({check.suspect}), string({parent_key})"
+
+    entries = ", ".join(entry(*numbered) for numbered in checks.items())
+    stacked = f"stack({len(checks)}, {entries}) AS (check_no, suspect, parent_key)"
+    return df.alias(FACT).selectExpr(stacked).where("suspect IS NOT NULL")

@@ -34,7 +34,7 @@ def current_view(history: DataFrame) -> DataFrame:
 
 
 def version_trail(history: DataFrame, key: Sequence[str], column: str) -> DataFrame:
-    """The versions of the keys that have several, with three more columns.
+    """Every version of every key, with three more columns.
 
     `recency` is 1 for the newest. `previous_value` is `column` of the version before. `reason` is
     'first', 'returned' after a gap, or else 'changed'.
@@ -47,14 +47,13 @@ def version_trail(history: DataFrame, key: Sequence[str], column: str) -> DataFr
         .when(F.col("valid_from") > F.lag("valid_to").over(versions), "returned")
         .otherwise("changed")
     )
-    trail = history.withColumns(
+    return history.withColumns(
         {
             "recency": (count - number + 1).cast("int"),
             "previous_value": F.lag(column).over(versions),
             "reason": reason,
         }
     )
-    return trail.where((F.col("recency") > 1) | (F.col("reason") != "first"))
 
 
 def change_log(history: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:

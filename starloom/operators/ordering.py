@@ -8,16 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import lookup
-from starloom.scratch import materialize
 
 # Values are ranked in bands 0.1% wide, of which any decimal type has fewer than 200,000.
 _BANDS_PER_LOG_UNIT = 1000
 
-# A quantile sketch is off by at most one in this many rows.
-_SKETCH_ACCURACY = 2000
-# The sketch holds values as doubles, which keep this many decimal digits.
-_DOUBLE_DIGITS = 15
-
 
 def top_per_group(
     df: DataFrame, group: Sequence[str], order_by: Sequence[Column], count: int, number: str
@@ -48,23 +42,11 @@ def quantiles(
 ) -> DataFrame:
     """Per group, the `row_count` and the named quantiles of a decimal column's non-null values.
 
-    Each is one of the group's own values. They come from a sketch, which needs no shuffle of the
-    rows, unless a value has too many digits for it: then they are worked out exactly.
+    Each is the least of the group's own values that the share of its rows does not exceed. Only
+    distinct values are shuffled, and unlike in a sketch of doubles, no digit is lost.
     """
-    df = df.where(F.isnotnull(value))
-    sketched = F.percentile_approx(value, list(shares.values()), _SKETCH_ACCURACY)
-    limit = 10.0 ** (_DOUBLE_DIGITS - df.schema[value].dataType.scale)
-    estimates = materialize(
-        df.groupBy(*group).agg(
-            F.count("*").alias("row_count"),
-            *[sketched[place].alias(name) for place, name in enumerate(shares)],
-            (F.max(F.abs(value)) >= limit).alias("_too_long"),
-        )
-    )
-    if estimates.where("_too_long").isEmpty():
-        return estimates.drop("_too_long")
-
-    standings = _standings(df.withColumn("_group", F.struct(*group)), value)
+    filled = df.where(F.isnotnull(value))
+    standings = _standings(filled.withColumn("_group", F.struct(*group)), value)
     exact = [
         F.min(F.when(F.expr(f"_total - _above >= {share} * _total"), F.col(value))).alias(name)
         for name, share in shares.items()

@@ -76,21 +76,6 @@ class Tracking:
     hard_deletes: bool = True
 
 
-def empty_snapshot(extract: DataFrame) -> DataFrame:
-    """The snapshot of such extracts before its first run."""
-    never = time_literal(None)
-    return extract.limit(0).withColumns({"valid_from": never, "valid_to": never})
-
-
-def merge_extract(
-    snapshot: DataFrame, extract: DataFrame, tracking: Tracking, run_at: datetime
-) -> DataFrame:
-    """The snapshot after one more run. Merging the same extract again changes nothing."""
-    still_open, closed = snapshot.where("valid_to IS NULL"), snapshot.where("valid_to IS NOT NULL")
-    changes = classify_changes(still_open, closed, extract, tracking, run_at)
-    return closed.unionByName(apply_changes(changes, tracking))
-
-
 def classify_changes(
     still_open: DataFrame,
     closed: DataFrame,

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.casts import TextType, strict_cast
+from starloom.functions.casts import TextType, formatted_date, strict_cast
 from starloom.functions.predicates import any_of, labels_of
 from starloom.schema import quoted
 
@@ -24,6 +24,11 @@ class Staging:
         """The same staging with one column left as raw text."""
         return replace(self, types={name: t for name, t in self.types.items() if name != column})
 
+    def with_dates_as(self, date_format: str) -> Staging:
+        """The same staging for a feed whose dates follow a pattern such as `M/d/yyyy`."""
+        dates = [name for name, text_type in self.types.items() if text_type.data_type == "date"]
+        return replace(self, types=self.types | dict.fromkeys(dates, formatted_date(date_format)))
+
 
 def is_rejected(staging: Staging) -> Column:
     """Whether a raw row has an unreadable value. Never null."""
@@ -40,17 +45,14 @@ def stage(raw: DataFrame, staging: Staging, strict: bool = False) -> DataFrame:
         typed = raw.withColumns({name: strict_cast(name, t) for name, t in staging.types.items()})
         return typed.withColumnsRenamed(dict(staging.renames))
 
-    # Through a generator each value is read once, for the filter and the result alike, and only
-    # after any cheaper filter on the other columns, which Spark then moves in front of it.
-    typed = {name: quoted(f"_typed_{name}") for name in staging.types}
-    values = [f"{t.read_sql(quoted(name))} AS {typed[name]}" for name, t in staging.types.items()]
-    readable = [f"({quoted(name)} IS NULL OR {value} IS NOT NULL)" for name, value in typed.items()]
-    columns = [
-        f"{typed.get(name, quoted(name))} AS {quoted(staging.renames.get(name, name))}"
-        for name in raw.columns
-    ]
-    both = raw.selectExpr("*", f"inline(array(struct({', '.join(values)})))")
-    return both.where(" AND ".join(readable) or "true").selectExpr(*columns)
+    values, readable, columns = _staging_sql(raw.columns, staging)
+    return raw.selectExpr("*", values).where(readable).selectExpr(*columns)
+
+
+def stage_query(raw: str, raw_columns: Sequence[str], staging: Staging) -> str:
+    """`stage` as SQL over a catalog table, since a lasting view is stored as text."""
+    values, readable, columns = _staging_sql(raw_columns, staging)
+    return f"SELECT {', '.join(columns)} FROM (SELECT *, {values} FROM {raw}) WHERE {readable}"
 
 
 def rejected_rows(raw: DataFrame, staging: Staging) -> DataFrame:
@@ -71,5 +73,21 @@ def unreadable_values(raw: DataFrame, staging: Staging) -> DataFrame:
     return rejected.select("*", F.inline(F.array_compact(F.array(*findings))))
 
 
+def _staging_sql(raw_columns: Sequence[str], staging: Staging) -> tuple[str, str, list[str]]:
+    """A generator of the typed values, the condition that all are readable, and the result.
+
+    Through a generator each value is read once, for the filter and the result alike, and only
+    after any cheaper filter on the other columns, which Spark then moves in front of it.
+    """
+    typed = {name: quoted(f"_typed_{name}") for name in staging.types}
+    values = [f"{t.read_sql(quoted(name))} AS {typed[name]}" for name, t in staging.types.items()]
+    readable = [f"({quoted(name)} IS NULL OR {value} IS NOT NULL)" for name, value in typed.items()]
+    columns = [
+        f"{typed.get(name, quoted(name))} AS {quoted(staging.renames.get(name, name))}"
+        for name in raw_columns
+    ]
+    return f"inline(array(struct({', '.join(values)})))", " AND ".join(readable) or "true", columns
+
+
 def _unreadable(staging: Staging) -> dict[str, Column]:
     return {name: text_type.is_unreadable(name) for name, text_type in staging.types.items()}

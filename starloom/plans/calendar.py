@@ -98,10 +98,13 @@ def describe_days(days: DataFrame, holidays: Sequence[HolidayRule] = MART_HOLIDA
 
 
 def dim_date(
-    spark: SparkSession, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
+    spark: SparkSession,
+    first_day: date = FIRST_DAY,
+    last_day: date = LAST_DAY,
+    holidays: Sequence[HolidayRule] = MART_HOLIDAYS,
 ) -> DataFrame:
     """The mart's calendar."""
-    return describe_days(date_spine(spark, first_day, last_day))
+    return describe_days(date_spine(spark, first_day, last_day), holidays)
 
 
 def covering_calendar(orders: DataFrame, holidays: Sequence[HolidayRule]) -> DataFrame:

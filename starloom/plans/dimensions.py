@@ -18,7 +18,7 @@ from starloom.operators.validity import VALIDITY, latest_as_of_each
 from starloom.plans import contracts
 from starloom.plans.feeds import IN_SOURCE, Feeds
 from starloom.plans.staging import ADDRESS, PRODUCT, stg_location
-from starloom.schema import Schema
+from starloom.schema import Schema, text_sql
 
 STAMP = "updated_at"
 
@@ -99,18 +99,40 @@ class Dimension:
         )
 
 
-def _from_staged_orders(
-    dimension: Dimension, feeds: Feeds, run_times: Sequence[datetime]
-) -> DataFrame:
-    rows = dimension.candidates(feeds.staged_orders, *IN_SOURCE)
-    return latest_as_of_each(rows, dimension.key, STAMP, run_times, "run_at", IN_SOURCE)
+@dataclass(frozen=True)
+class FromOrders:
+    """The source of a dimension that order rows describe: all of them, or those that staging reads."""
+
+    staged_only: bool
+
+    def __call__(
+        self, dimension: Dimension, feeds: Feeds, run_times: Sequence[datetime]
+    ) -> DataFrame:
+        orders = feeds.staged_orders if self.staged_only else feeds.source_orders
+        rows = dimension.candidates(orders, *IN_SOURCE)
+        return latest_as_of_each(rows, dimension.key, STAMP, run_times, "run_at", IN_SOURCE)
 
 
-def _from_raw_orders(
-    dimension: Dimension, feeds: Feeds, run_times: Sequence[datetime]
+def order_extracts(
+    dimensions: Sequence[Dimension], feeds: Feeds, run_times: Sequence[datetime]
 ) -> DataFrame:
-    rows = dimension.candidates(feeds.source_orders, *IN_SOURCE)
-    return latest_as_of_each(rows, dimension.key, STAMP, run_times, "run_at", IN_SOURCE)
+    """The `extracts` of several dimensions that are `FromOrders`, in one pass over the feed.
+
+    Each row names its `dimension`, and has null in the columns of the others.
+    """
+    described = dict.fromkeys(name for dim in dimensions for name in dim.columns if name != STAMP)
+
+    def description(dimension: Dimension) -> str:
+        needed = [f"{name} IS NOT NULL" for name in dimension.key]
+        needed += ["is_readable"] * dimension.source.staged_only
+        label = f"if({' AND '.join(needed)}, {text_sql(dimension.name)}, NULL) AS dimension"
+        values = [f"{name if name in dimension.columns else 'NULL'} AS {name}" for name in described]
+        return f"struct({label}, {', '.join(values)})"
+
+    descriptions = f"inline(array({', '.join(map(description, dimensions))}))"
+    rows = feeds.source_orders.selectExpr(descriptions, STAMP, *IN_SOURCE).dropna(subset="dimension")
+    key = ["dimension", *dict.fromkeys(name for dim in dimensions for name in dim.key)]
+    return latest_as_of_each(rows, key, STAMP, run_times, "run_at", IN_SOURCE)
 
 
 def _from_staff(dimension: Dimension, feeds: Feeds, run_times: Sequence[datetime]) -> DataFrame:
@@ -124,7 +146,7 @@ CUSTOMERS = Dimension(
     surrogate="cust_surr_id",
     hashed=["customer_id", "customer_name"],
     tracking=Tracking(["customer_id"], ByColumns(["customer_name"])),
-    source=_from_staged_orders,
+    source=FromOrders(staged_only=True),
 )
 
 # Product ids and names relate many to many, so only the pair identifies a product.
@@ -134,7 +156,7 @@ PRODUCTS = Dimension(
     surrogate="prod_surr_id",
     hashed=PRODUCT,
     tracking=Tracking(["product_id", "product_name"], ByColumns(["category", "sub_category"])),
-    source=_from_raw_orders,
+    source=FromOrders(staged_only=False),
 )
 
 EMPLOYEES = Dimension(

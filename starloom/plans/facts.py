@@ -12,6 +12,8 @@ from starloom.operators.dedupe import dedupe
 from starloom.plans.contracts import FACT_ORDERS
 from starloom.plans.dimensions import CUSTOMERS, PRODUCTS, location_key
 
+ORDER_YEAR = "order_year"
+
 # Rows that agree in these columns are copies of each other. An amended order is another form.
 ORDER_FORM = [
     "order_id",
@@ -42,7 +44,7 @@ def fact_key() -> Column:
 
 def order_year() -> Column:
     """A fact row's order year, by which facts are stored."""
-    return year_of_key("order_date_id").alias("order_year")
+    return year_of_key("order_date_id").alias(ORDER_YEAR)
 
 
 def fact_columns() -> list[Column | str]:

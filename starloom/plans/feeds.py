@@ -6,7 +6,7 @@ at its own time, so any past run can be repeated with the same result.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import cached_property
 from threading import Lock
@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.times import time_literal, times_from
+from starloom.operators.staging import Staging, is_rejected, stage
 from starloom.operators.validity import Span, as_of
-from starloom.plans.staging import stg_employees, stg_orders
+from starloom.plans.staging import FEED_STAGING
 from starloom.schema import table_of
 from starloom.scratch import materialize
 
@@ -25,28 +26,50 @@ IN_SOURCE: Span = ("loaded_at", "deleted_at")
 
 
 class Feeds:
-    """The raw order and staff tables, and optionally the list of orders withdrawn at the source."""
-
-    def __init__(self, orders: DataFrame, employees: DataFrame, deletions: DataFrame | None = None):
+    """The raw order and staff tables, and optionally the list of orders withdrawn at the source.
+
+    `staging` says how the text of the feeds `orders` and `employees` is read.
+    """
+
+    def __init__(
+        self,
+        orders: DataFrame,
+        employees: DataFrame,
+        deletions: DataFrame | None = None,
+        staging: Mapping[str, Staging] = FEED_STAGING,
+    ):
         self.orders = orders
         self.employees = employees
         self.deletions = deletions
+        self.staging = staging
         self._withdrawn: DataFrame | None = None
         self._lock = Lock()
 
+    def staged_by(self, staging: Mapping[str, Staging]) -> Feeds:
+        """The same tables, read by this staging."""
+        if staging == self.staging:
+            return self
+        return Feeds(self.orders, self.employees, self.deletions, staging)
+
+    def around_year(self, year: int) -> Feeds:
+        """These feeds with at least the orders of one year, and few others left to be staged."""
+        in_year = self.staging["orders"].types["order_date"].may_be_in_year("order_date", year)
+        return Feeds(self.orders.where(in_year), self.employees, self.deletions, self.staging)
+
     @cached_property
     def source_orders(self) -> DataFrame:
-        """The raw orders with `deleted_at`, which is null unless the order was withdrawn."""
-        return self._with_deleted_at(self.orders)
+        """The raw orders, whether each `is_readable`, and `deleted_at` if it was withdrawn."""
+        is_readable = ~is_rejected(self.staging["orders"])
+        return self._with_deleted_at(self.orders.withColumn("is_readable", is_readable))
 
     @cached_property
     def staged_orders(self) -> DataFrame:
         """The staged orders with `deleted_at`."""
-        return self._with_deleted_at(stg_orders(self.orders))
+        return self._with_deleted_at(stage(self.orders, self.staging["orders"]))
 
     @cached_property
     def staged_employees(self) -> DataFrame:
-        return stg_employees(self.employees)
+        return stage(self.employees, self.staging["employees"])
 
     def orders_at(self, run_at: datetime) -> DataFrame:
         """The staged orders that were loaded and not yet withdrawn at the time of a run."""

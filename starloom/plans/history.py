@@ -73,6 +73,7 @@ def customer_trail(customers: DataFrame) -> DataFrame:
     """The versions of every customer that ever changed, with the name that came before."""
     return (
         version_trail(customers, CUSTOMERS.key, "customer_name")
+        .where("recency > 1 OR reason != 'first'")
         .replace("changed", "renamed", "reason")
         .selectExpr(
             "customer_id",

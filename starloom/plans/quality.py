@@ -16,7 +16,6 @@ from starloom.operators.checks import (
     Relationship,
     RowCheck,
     Unique,
-    audit,
     broken_rules,
     not_null,
     positive_value,
@@ -24,10 +23,10 @@ from starloom.operators.checks import (
 )
 from starloom.operators.monitoring import freshness
 from starloom.operators.sets import stack
-from starloom.operators.staging import unreadable_values
+from starloom.operators.staging import Staging, stage, unreadable_values
 from starloom.plans import contracts
 from starloom.plans.dimensions import CUSTOMERS, PRODUCTS, Dimension
-from starloom.plans.staging import ADDRESS, FEED_STAGING, newest_staff, stg_location, stg_orders
+from starloom.plans.staging import ADDRESS, FEED_STAGING, newest_staff, stg_location
 from starloom.plans.star import FOREIGN_KEYS, Star
 
 # The sales regions.
@@ -112,22 +111,17 @@ def published_fact_checks(star: Star) -> list[Check]:
     return [not_null("fct_primary_key"), Unique("fct_primary_key"), *relationships]
 
 
-def staging_models(raw_orders: DataFrame, raw_employees: DataFrame) -> dict[str, DataFrame]:
+def staging_models(
+    raw_orders: DataFrame, raw_employees: DataFrame, staging: Mapping[str, Staging] = FEED_STAGING
+) -> dict[str, DataFrame]:
     """The models that `STAGING_CHECKS` test. Of the staff, only the newest extract counts."""
     return {
-        "stg_orders": stg_orders(raw_orders),
-        "stg_employees": newest_staff(raw_employees),
+        "stg_orders": stage(raw_orders, staging["orders"]),
+        "stg_employees": newest_staff(raw_employees, staging["employees"]),
         "stg_location": stg_location(raw_orders),
     }
 
 
-def audit_models(
-    models: Mapping[str, DataFrame], checks: Mapping[str, Sequence[Check]]
-) -> DataFrame:
-    """The `audit` of every model that has checks, as one query."""
-    return stack("model", {name: audit(models[name], checks[name]) for name in checks})
-
-
 def order_freshness(raw_orders: DataFrame, run_times: Sequence[datetime]) -> DataFrame:
     """For each run, a warning if the newest order stamp is older than `STALE_AFTER`."""
     return freshness(raw_orders, "updated_at", "loaded_at", run_times, STALE_AFTER)

@@ -44,9 +44,9 @@ def stg_employees(raw_employees: DataFrame, strict: bool = False) -> DataFrame:
     return stage(raw_employees, EMPLOYEES, strict)
 
 
-def newest_staff(raw_employees: DataFrame) -> DataFrame:
+def newest_staff(raw_employees: DataFrame, staging: Staging = EMPLOYEES) -> DataFrame:
     """The typed rows of the newest staff extract. Every load is a complete extract."""
-    return stg_employees(rows_at_greatest(raw_employees, "loaded_at"))
+    return stage(rows_at_greatest(raw_employees, "loaded_at"), staging)
 
 
 def stg_products(raw_orders: DataFrame) -> DataFrame:

@@ -36,15 +36,17 @@ Star = Mapping[str, DataFrame]
 class FirstBuild(Star):
     """The star that a first build would publish, computed straight from the raw feeds.
 
-    A table is only planned when it is asked for.
+    A table is only planned when it is asked for. Those `FROM_STAGED` read the orders in `staged`.
     """
 
+    FROM_STAGED = (FACT_TABLE, CUSTOMER.table)
+
     def __init__(self, raw_orders: DataFrame, raw_employees: DataFrame, staging: Staging = ORDERS):
-        staged = cache(lambda: stage(raw_orders, staging))
+        self.staged = stage(raw_orders, staging)
         models: dict[str, Callable[[], DataFrame]] = {
-            FACT_TABLE: lambda: fact_orders(staged()),
+            FACT_TABLE: lambda: fact_orders(self.staged),
             ORDER_DATE.table: lambda: dim_date(raw_orders.sparkSession),
-            CUSTOMER.table: lambda: CUSTOMERS.keyed_extract(staged()),
+            CUSTOMER.table: lambda: CUSTOMERS.keyed_extract(self.staged),
             PRODUCT.table: lambda: PRODUCTS.keyed_extract(raw_orders),
             LOCATION.table: lambda: dim_location(raw_orders),
             EMPLOYEE.table: lambda: EMPLOYEES.keyed_extract(newest_staff(raw_employees)),

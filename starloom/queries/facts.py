@@ -42,8 +42,9 @@ def weekly_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_backfill_year(spark: SparkSession, data_dir: str, year: int = 2019) -> DataFrame:
     """The incrementally loaded fact after one order year was rebuilt from the source."""
-    warehouse, source = _load_at_every_run(spark, data_dir, jobs.BY_FACT_KEY)
-    jobs.backfill_year(warehouse, source, year)
+    warehouse, _ = _load_at_every_run(spark, data_dir, jobs.BY_FACT_KEY)
+    if run_times := read_run_times(spark, data_dir):
+        jobs.backfill_year(warehouse, inputs.feeds(spark, data_dir), run_times[-1], year)
     return jobs.read_working_fact(warehouse)
 
 
@@ -78,7 +79,7 @@ def rename_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: jobs.prepare_refresh(warehouse, renamed),
     )
     states["incremental"] = jobs.read_working_fact(warehouse)
-    warehouse.commit({jobs.WORKING_FACT: refreshed})
+    warehouse.commit(refreshed)
     states["refreshed"] = jobs.read_working_fact(warehouse)
     return reconciliation.customer_totals(states, renames)
 

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators.staging import Staging
+from starloom.plans.facts import order_year
 from starloom.plans.feeds import Feeds
 from starloom.plans.staging import ORDERS, stg_orders
-from starloom.plans.star import FirstBuild
-from starloom.scratch import scratch_folder
+from starloom.plans.star import FACT_TABLE, STAR_TABLES, FirstBuild
+from starloom.scratch import materialize, scratch_folder
 from starloom.session import concurrently
 from starloom.sources.landing import write_deliveries
 from starloom.sources.raw import RAW_TABLES, read_table, table_path
@@ -52,6 +53,29 @@ def first_build(spark: SparkSession, data_dir: str, staging: Staging = ORDERS) -
     return FirstBuild(raw_orders(spark, data_dir), raw_employees(spark, data_dir), staging)
 
 
+def stored_star(
+    spark: SparkSession,
+    data_dir: str,
+    tables: Collection[str] = STAR_TABLES,
+    staging: Staging = ORDERS,
+) -> Warehouse:
+    """A scratch warehouse with these tables of `first_build`, for reports that join many of them."""
+    warehouse, star = Warehouse.scratch(spark), first_build(spark, data_dir, staging)
+
+    def store(table: str) -> None:
+        warehouse.replace(table, star[table], order_year() if table == FACT_TABLE else None)
+
+    def store_from_staged() -> None:
+        if len(from_staged) > 1:
+            star.staged = materialize(star.staged)
+        concurrently(spark, *[partial(store, table) for table in from_staged])
+
+    from_staged = [table for table in tables if table in FirstBuild.FROM_STAGED]
+    others = [partial(store, table) for table in tables if table not in from_staged]
+    concurrently(spark, store_from_staged, *others)
+    return warehouse
+
+
 def feeds(spark: SparkSession, data_dir: str) -> Feeds:
     deletions = read_table(spark, data_dir, "order_deletions")
     return Feeds(raw_orders(spark, data_dir), raw_employees(spark, data_dir), deletions)

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.functions.times import time_literal
+from starloom.jobs.publish import read_star
 from starloom.operators import star
-from starloom.operators.checks import audit
+from starloom.operators.checks import audit, audit_models
 from starloom.operators.history import current_view
 from starloom.operators.monitoring import profile_text_columns
 from starloom.operators.sets import diff_successive, stack
@@ -45,7 +46,7 @@ def employee_extract_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def staging_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failures of every declared check of the staging layer."""
     orders, employees = inputs.raw_orders(spark, data_dir), inputs.raw_employees(spark, data_dir)
-    return quality.audit_models(quality.staging_models(orders, employees), quality.STAGING_CHECKS)
+    return audit_models(quality.staging_models(orders, employees), quality.STAGING_CHECKS)
 
 
 def dimension_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,18 +57,18 @@ def dimension_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     models |= {dim.current_table: current_view(models[dim.history_table]) for dim in TRACKED}
     refreshed_at = time_literal(max(run_times, default=None))
     models["dim_date"] = calendar.dim_date(spark).withColumn("refreshed_at", refreshed_at)
-    return quality.audit_models(models, quality.DIMENSION_CHECKS)
+    return audit_models(models, quality.DIMENSION_CHECKS)
 
 
 def published_fact_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failures of the key and relationship checks of the published fact."""
-    tables = materialize_all(inputs.first_build(spark, data_dir))
+    tables = read_star(inputs.stored_star(spark, data_dir))
     return audit(tables[FACT_TABLE], quality.published_fact_checks(tables))
 
 
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact's foreign keys that have no row in their dimension."""
-    tables = inputs.first_build(spark, data_dir)
+    tables = read_star(inputs.stored_star(spark, data_dir))
     return star.orphan_keys(tables[FACT_TABLE], FOREIGN_KEYS, tables)
 
 

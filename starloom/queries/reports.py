@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.jobs.publish import (
@@ -12,14 +10,16 @@ from starloom.jobs.publish import (
     FINANCE_VIEW,
     MARTS,
     SUMMARY_TABLE,
-    publish_report,
+    read_star,
+    register_tables,
+    report_query,
 )
+from starloom.operators.star import Report
 from starloom.plans import reports
 from starloom.plans.staging import ORDERS_WITH_TEXT_POSTAL_CODE
 from starloom.plans.star import FACT_TABLE
-from starloom.queries.inputs import first_build
-from starloom.session import concurrently
-from starloom.sources.catalog import publish_tables, publish_temp_view
+from starloom.queries.inputs import first_build, stored_star
+from starloom.sources.catalog import publish_views, read_view
 from starloom.sources.warehouse import Warehouse
 
 
@@ -36,25 +36,31 @@ def summary_per_level(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_orders_row_level_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """The view of every order with its customer, location, calendar, agent and product."""
-    return publish_temp_view(reports.order_detail(first_build(spark, data_dir)), DETAIL_VIEW)
+    return _through_view(spark, data_dir, MARTS, DETAIL_VIEW, reports.detail_report())
 
 
 def detail_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detail report with the real ship date, and without losing orders to postal codes."""
-    star = first_build(spark, data_dir, ORDERS_WITH_TEXT_POSTAL_CODE)
+    star = read_star(stored_star(spark, data_dir, staging=ORDERS_WITH_TEXT_POSTAL_CODE))
     return reports.order_detail(star, true_ship_date=True)
 
 
 def vw_orders_finance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders with agent, product and dates, read through a view in the finance namespace."""
-    warehouse, star = Warehouse.scratch(spark), first_build(spark, data_dir)
-    report = reports.finance_report()
-    tables = {FACT_TABLE, *[role.table for role in report.roles]}
-    concurrently(spark, *[partial(warehouse.replace, table, star[table]) for table in tables])
-    publish_tables(warehouse, MARTS, tables)
-    return spark.table(publish_report(warehouse, FINANCE, FINANCE_VIEW, report))
+    return _through_view(spark, data_dir, FINANCE, FINANCE_VIEW, reports.finance_report())
 
 
 def report_dropouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many orders and how much money the detail report loses to each missing dimension."""
-    return reports.dropouts(first_build(spark, data_dir))
+    return reports.dropouts(read_star(stored_star(spark, data_dir)))
+
+
+def _through_view(
+    spark: SparkSession, data_dir: str, layer: str, view: str, report: Report
+) -> DataFrame:
+    """Store the tables that a report joins, publish it as a view over them, and read the view."""
+    tables = {FACT_TABLE, *[role.table for role in report.roles]}
+    warehouse = stored_star(spark, data_dir, tables)
+    query = report_query(report, register_tables(warehouse, tables))
+    publish_views(warehouse, layer, {view: query})
+    return read_view(warehouse, layer, view)

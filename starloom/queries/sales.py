@@ -4,20 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.jobs.publish import DASHBOARD_TABLE, read_star
 from starloom.operators.dedupe import extract_dimension
 from starloom.operators.linking import link_groups
 from starloom.plans import calendar, sales
 from starloom.plans.dimensions import PRODUCTS
 from starloom.plans.facts import latest_copies
 from starloom.plans.forecast import forecast_orders
-from starloom.queries.inputs import first_build, raw_orders, staged_orders
-from starloom.sources.warehouse import Warehouse
+from starloom.queries.inputs import first_build, raw_orders, staged_orders, stored_star
 
 
 def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's stored key figures by month, region and category."""
-    figures = sales.dashboard_kpis(first_build(spark, data_dir))
-    return Warehouse.scratch(spark).replace("dashboard_kpis", figures)
+    warehouse = stored_star(spark, data_dir)
+    figures = sales.dashboard_kpis(read_star(warehouse))
+    return warehouse.replace(DASHBOARD_TABLE, figures)
 
 
 def daily_sales_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +43,7 @@ def agent_sales_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best-selling products of each year, region and category."""
-    return sales.top_products(first_build(spark, data_dir), count=10)
+    return sales.top_products(read_star(stored_star(spark, data_dir)), count=10)
 
 
 def sales_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +57,7 @@ def approx_customer_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_sales_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated median and upper order values per year and category."""
+    """The median and upper order values per year and category."""
     return sales.sales_quantiles(first_build(spark, data_dir))
 
 

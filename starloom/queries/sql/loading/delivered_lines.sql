@@ -8,6 +8,7 @@ WITH lines AS (
         line_no = min(line_no) OVER (PARTITION BY feed, file_name, arrived_at) AS is_header,
         [nullif(CASE WHEN starts_with(field, '"')
                 THEN replace(regexp_extract(field, '^"((?:[^"]|"")*)', 1), '""', '"')
+                    || regexp_replace(field, '^"(?:[^"]|"")*"?', '')
                 ELSE field END, '')
             FOR field IN regexp_extract_all(',' || line_text, ',((?:"(?:[^"]|"")*"?)?[^,]*)', 1)
         ] AS fields

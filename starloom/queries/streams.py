@@ -36,8 +36,8 @@ def stream_ingest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedupe_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order once, from a stream that re-sends rows."""
     warehouse = Warehouse.scratch(spark)
-    raw = _order_columns(spark, data_dir, "order_id", "ship_mode")
-    replay(raw, partial(orders.pass_orders_once, warehouse))
+    raw = _order_columns(spark, data_dir, "order_id", "ship_mode", "loaded_at")
+    replay(raw, partial(orders.pass_orders_once, warehouse), in_order_of="loaded_at")
     return orders.read_result(warehouse, orders.DISTINCT_ORDERS)
 
 
@@ -51,8 +51,8 @@ def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily sales by ship mode, kept from the order stream with re-sent rows counted once."""
     warehouse = Warehouse.scratch(spark)
-    raw = _order_columns(spark, data_dir, "order_id", "ship_mode")
-    replay(raw, partial(orders.keep_daily_sales, warehouse))
+    raw = _order_columns(spark, data_dir, "order_id", "ship_mode", "loaded_at")
+    replay(raw, partial(orders.keep_daily_sales, warehouse), in_order_of="loaded_at")
     return orders.read_result(warehouse, orders.DAILY_SALES)
 
 

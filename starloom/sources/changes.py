@@ -9,29 +9,39 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.folders import Folder
 from starloom.operators.contracts import enforce_contract
+from starloom.operators.incremental import upsert
 from starloom.operators.joins import with_key_in, without_key_in
+from starloom.schema import Schema
 from starloom.session import concurrently
-from starloom.sources.warehouse import TableVersion, Warehouse
+from starloom.sources.warehouse import WRITTEN, TableVersion, Warehouse
+
+# A table has at most this many folders in each partition.
+MAX_FOLDERS = 16
+
+_BATCH = "_batch"
 
 
 @dataclass(frozen=True)
 class Upsert:
-    """A table's next version, with the rows it gains and the rows that they replace."""
+    """The versions to commit, with the rows that they gain and the rows that those replace."""
 
-    version: TableVersion
+    tables: Mapping[str, TableVersion]
     added: DataFrame
     replaced: DataFrame
 
 
 def prepare_append(warehouse: Warehouse, table: str, batch: DataFrame) -> TableVersion:
-    """The table with `batch` added. No stored row is read or rewritten."""
+    """The table with `batch` added. Stored rows are only touched when it is time to compact."""
     stored = warehouse.version(table, if_missing=dict(batch.dtypes))
-    return stored.plus(warehouse.write(table, enforce_contract(batch, stored.schema)))
+    written = warehouse.write(table, enforce_contract(batch, stored.schema))
+    return compacted(warehouse, table, stored.plus(written))
 
 
 def prepare_appends(
@@ -42,6 +52,22 @@ def prepare_appends(
     return dict(zip(batches, concurrently(warehouse.spark, *appends)))
 
 
+def compacted(warehouse: Warehouse, table: str, version: TableVersion) -> TableVersion:
+    """The same rows in at most `MAX_FOLDERS` folders per partition.
+
+    Small folders are merged, up to the last one that is no larger than all smaller ones together.
+    A row's folder thus about doubles whenever the row is rewritten, which is seldom.
+    """
+    for partition in version.partitions():
+        if (surplus := len(partition.folders) - MAX_FOLDERS) > 0:
+            sizes, folders = zip(*sorted(zip(_sizes(warehouse, partition), partition.folders)))
+            smaller = accumulate(sizes, initial=0)
+            small = [n for n, (size, total) in enumerate(zip(sizes, smaller)) if size <= total]
+            merged = partition.only(folders[: max([surplus, *small]) + 1])
+            version = version.minus(merged).plus(warehouse.merge_folders(table, merged))
+    return version
+
+
 def prepare_upsert(
     warehouse: Warehouse,
     table: str,
@@ -49,15 +75,17 @@ def prepare_upsert(
     key: Sequence[str],
     partition_by: Column | None = None,
     overlap: str | None = None,
+    apart: Column | None = None,
 ) -> Upsert:
     """The table without the rows whose key occurs in `batch`, and with all rows of `batch`.
 
     Only the folders that hold a replaced row are rewritten, and it takes a join to find them. A
     caller who knows a SQL condition that all rows with a shared key meet can pass it as `overlap`:
-    then a filter finds the folders, while the batch is still being written.
+    then a filter finds the folders, while the batch is still being written. Rows that the next
+    batch may replace are best kept `apart`. Where any row may be replaced, use a `KeyedTable`.
     """
     stored = warehouse.version(table, if_missing=dict(batch.dtypes))
-    write = partial(warehouse.write, table, partition_by=partition_by)
+    write = partial(warehouse.write, table, partition_by=partition_by, apart=apart)
     write_batch = partial(write, enforce_contract(batch, stored.schema))
     if overlap is None:
         written = write_batch()
@@ -71,16 +99,97 @@ def prepare_upsert(
     old_rows, version = warehouse.scan(touched), stored.minus(touched).plus(written)
     if touched.folders:
         version = version.plus(write(without_key_in(old_rows, keys, key)))
-    return Upsert(version, warehouse.scan(written), with_key_in(old_rows, keys, key))
+    tables = {table: compacted(warehouse, table, version)}
+    return Upsert(tables, warehouse.scan(written), with_key_in(old_rows, keys, key))
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """A table whose upserts write only their batch, however scattered its keys are.
+
+    Batches are appended to a second plain table, `<name>_changes`. Readers see, of each key, the
+    rows of the latest batch that has it. Once the changes are as large as the table itself, they
+    are folded into it.
+    """
+
+    warehouse: Warehouse
+    name: str
+    key: Sequence[str]
+    schema: Schema
+    partition_by: Column | None = None
+
+    def read(self) -> DataFrame:
+        settled = self.warehouse.scan(self._settled)
+        return upsert(settled, self._latest(), self.key) if self._changes.folders else settled
+
+    def versions(self) -> dict[str, TableVersion]:
+        """The current state of both plain tables."""
+        return {self.name: self._settled, self._changes_table: self._changes}
+
+    def prepare_upsert(self, batch: DataFrame) -> Upsert:
+        """The table without the rows whose key occurs in `batch`, and with all rows of `batch`."""
+        warehouse, batch = self.warehouse, enforce_contract(batch, self._settled.schema)
+        if not self._settled.folders:
+            tables = self.prepare_replace(batch)
+            added = warehouse.scan(tables[self.name])
+        else:
+            settled, changes = (sum(_sizes(warehouse, v)) for v in self.versions().values())
+            tables = self._prepare_fold() if changes >= settled else self.versions()
+            numbered = batch.withColumn(_BATCH, F.lit(warehouse.release).cast("bigint"))
+            written = warehouse.write(self._changes_table, numbered)
+            pending = tables[self._changes_table].plus(written)
+            tables[self._changes_table] = compacted(warehouse, self._changes_table, pending)
+            added = warehouse.scan(written.without_column(_BATCH))
+        return Upsert(tables, added, with_key_in(self.read(), added, self.key))
+
+    def prepare_replace(
+        self, df: DataFrame, apart: Column | None = None
+    ) -> dict[str, TableVersion]:
+        """The versions in which the table has just these rows."""
+        return self._without_changes(self.warehouse.write(self.name, df, self.partition_by, apart))
+
+    def fold(self) -> None:
+        """Make the plain table `name` hold all rows, for jobs that work on its folders."""
+        if self._changes.folders:
+            self.warehouse.commit(self._prepare_fold())
+
+    @property
+    def _changes_table(self) -> str:
+        return f"{self.name}_changes"
+
+    @property
+    def _settled(self) -> TableVersion:
+        return self.warehouse.version(self.name, if_missing=self.schema)
+
+    @property
+    def _changes(self) -> TableVersion:
+        return self.warehouse.version(self._changes_table, {**self.schema, _BATCH: "bigint"})
+
+    def _latest(self) -> DataFrame:
+        changes = self.warehouse.scan(self._changes)
+        newest = changes.groupBy(*self.key).agg(F.max(_BATCH).alias(_BATCH))
+        return with_key_in(changes, newest, newest.columns).drop(_BATCH)
+
+    def _prepare_fold(self) -> dict[str, TableVersion]:
+        folded = prepare_upsert(self.warehouse, self.name, self._latest(), self.key, self.partition_by)
+        return self._without_changes(folded.tables[self.name])
+
+    def _without_changes(self, settled: TableVersion) -> dict[str, TableVersion]:
+        nothing = TableVersion({**settled.schema, _BATCH: "bigint"})
+        return {self.name: settled, self._changes_table: nothing}
+
+
+def _sizes(warehouse: Warehouse, version: TableVersion) -> list[int]:
+    return [Folder(warehouse.spark, path).size() for path in version.folders]
 
 
 def _folders_holding(
     warehouse: Warehouse, stored: TableVersion, choose: Callable[[DataFrame], DataFrame]
 ) -> TableVersion:
-    """The folders in which the chosen rows lie, told apart by the last two levels of their path."""
+    """The folders in which the chosen rows lie, told apart by the unique ends of their paths."""
     if not stored.folders:
         return stored
-    folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -3), "/", 2)
-    chosen = choose(warehouse.scan(stored).withColumn("_folder", folder))
-    endings = tuple(f"/{name}" for (name,) in chosen.select("_folder").distinct().collect())
+    chosen = choose(warehouse.scan(stored).withColumn("_file", F.col("_metadata.file_path")))
+    ending = F.regexp_extract(F.regexp_replace("_file", "/[^/]+$", ""), f"{WRITTEN}|/[^/]+$", 0)
+    endings = tuple(name for (name,) in chosen.select(ending).distinct().collect())
     return stored.only(path for path in stored.folders if path.endswith(endings))

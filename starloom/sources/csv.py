@@ -3,7 +3,8 @@
 Fields map to columns by position, whatever the header says. Nothing is trimmed, an empty field is
 null, and only timestamps are typed: everything else stays text until staging.
 
-Lines are parsed one by one instead of by the CSV file reader so that a bad line keeps its number.
+One pattern splits every line, for loads, streams and validation alike. Spark's CSV reader would
+lose a bad line's number, drops spaces after a closing quote, and fails on very wide lines.
 """
 
 from __future__ import annotations
@@ -15,17 +16,13 @@ from pyspark.sql import functions as F
 
 from starloom.functions.casts import ISO_TIME
 from starloom.functions.predicates import any_of
-from starloom.schema import Schema, ddl
+from starloom.schema import Schema, quoted
 from starloom.sources.landing import DELIVERY
 
-_MALFORMED = "_malformed"
-_MAX_FIELDS = 20_000
-
-# Quotes inside a quoted field are doubled, and a backslash is an ordinary character.
-_DIALECT = {"escape": '"', "columnNameOfCorruptRecord": _MALFORMED, "maxColumns": str(_MAX_FIELDS)}
-
-# A comma and the field after it. A quote that is never closed runs to the end of the line.
-_FIELD = r',((?:"(?:[^"]++|"")*+"?)?[^,]*)'
+# Quotes inside a quoted part are doubled, and one that is never closed runs to the end of the line.
+# Text after the closing quote belongs to the value, and a backslash is an ordinary character.
+_COMMA_AND_FIELD = r',((?:"(?:[^"]++|"")*+"?)?[^,]*)'
+_QUOTED_AND_REST = r'(?s)\A"((?:[^"]++|"")*+)"?(.*)'
 
 
 def is_blank() -> Column:
@@ -33,29 +30,30 @@ def is_blank() -> Column:
     return F.trim("line_text") == ""
 
 
-def is_data() -> Column:
+def is_data(blank: Column) -> Column:
     """Whether a line is to be loaded: a file's first line and its blank lines are skipped."""
-    return (F.col("line_no") > 1) & ~is_blank()
+    return (F.col("line_no") > 1) & ~blank
 
 
 def parse_lines(lines: DataFrame, schema: Schema) -> DataFrame:
     """Add the schema's columns and `reason`, which says why a line is bad and is null otherwise."""
-    # Through a generator the line is parsed once; in a plain projection, again by each filter.
-    fields = lines.select("*", F.inline(F.array(_text_fields(schema))))
+    # Through generators each step runs once; in a plain projection, again for each filter.
+    split = lines.selectExpr("*", f"explode(array({_fields('line_text')})) AS _fields")
+    values = [f"{_value(f'get(_fields, {n})')} AS {quoted(name)}" for n, name in enumerate(schema)]
+    fields = split.selectExpr("*", f"inline(array(struct({', '.join(values)})))")
     times = [name for name, data_type in schema.items() if data_type == ISO_TIME.data_type]
-    field_count = F.when(F.col(_MALFORMED).isNotNull(), F.size(_values("line_text")))
     reason = (
-        F.when(field_count < len(schema), "too_few_fields")
-        .when(field_count.isNotNull(), "too_many_fields")
+        F.when(F.size("_fields") < len(schema), "too_few_fields")
+        .when(F.size("_fields") > len(schema), "too_many_fields")
         .when(any_of(map(ISO_TIME.is_unreadable, times)), "bad_timestamp")
     )
     typed = {name: ISO_TIME.read(name) for name in times}
-    return fields.withColumns({"reason": reason, **typed}).drop(_MALFORMED)
+    return fields.withColumns({"reason": reason, **typed}).drop("_fields")
 
 
 def parse_data_lines(lines: DataFrame, schema: Schema) -> DataFrame:
     """`parse_lines` for every line but the header and the blank ones."""
-    return parse_lines(lines.where(is_data()), schema)
+    return parse_lines(lines.where(is_data(is_blank())), schema)
 
 
 def good_rows(parsed: DataFrame, schema: Schema) -> DataFrame:
@@ -75,9 +73,10 @@ def bad_lines(parsed: DataFrame) -> DataFrame:
 def header_drift(lines: DataFrame, schema: Schema) -> DataFrame:
     """The header fields that differ from the schema, ignoring ASCII case and outer spaces."""
     headers = lines.groupBy(*DELIVERY).agg(F.min_by("line_text", "line_no").alias("header"))
+    values = F.expr(f"transform({_fields('header')}, field -> {_value('field')})")
     pairs = F.arrays_zip(
         F.lit(list(schema)).alias("expected_name"),
-        F.transform(_values("header"), _column_name).alias("found_name"),
+        F.transform(values, _column_name).alias("found_name"),
     )
     return (
         headers.select(*DELIVERY, F.posexplode(pairs).alias("place", "pair"))
@@ -86,38 +85,16 @@ def header_drift(lines: DataFrame, schema: Schema) -> DataFrame:
     )
 
 
-def _text_fields(schema: Schema) -> Column:
-    """`line_text` as a struct of text fields, with `_MALFORMED` set if their number is wrong.
-
-    Spark's parser is the faster one, but a few kinds of line are kept from it. It fails the job on
-    more than `_MAX_FIELDS` fields, cuts a line at U+FFFF and garbles the next, drops a leading
-    U+FEFF, and reads a lone quote at the end as text instead of as an empty field.
-    """
-    line, all_text = F.col("line_text"), ddl(dict.fromkeys([*schema, _MALFORMED], "string"))
-    is_tricky = F.expr(
-        rf"""octet_length(line_text) >= {_MAX_FIELDS} OR contains(line_text, '\uFFFF')
-        OR startswith(line_text, '\uFEFF') OR endswith(line_text, ',"')"""
-    )
-
-    def as_struct(values: Column) -> Column:
-        fields = [F.get(values, place) for place in range(len(schema))]
-        malformed = F.when(F.size(values) != len(schema), line)
-        return F.struct(*fields, malformed).cast(f"struct<{all_text}>")
-
-    by_pattern = F.transform(F.array(_values("line_text")), as_struct)[0]
-    return F.when(is_tricky, by_pattern).otherwise(F.from_csv(line, all_text, _DIALECT))
-
-
-def _values(line: str) -> Column:
-    """The values of a line's fields, however many there are."""
-    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
-    return F.transform(fields, _unquoted)
+def _fields(line: str) -> str:
+    """SQL for the fields of a line as they were sent, however many there are."""
+    return f"regexp_extract_all(',' || {line}, r'{_COMMA_AND_FIELD}', 1)"
 
 
-def _unquoted(field: Column) -> Column:
-    unwrapped = F.regexp_replace(field, r'\A"((?:[^"]++|"")*+)"?', "$1")
-    inside = F.replace(unwrapped, F.lit('""'), F.lit('"'))
-    return F.nullif(F.when(field.startswith('"'), inside).otherwise(field), F.lit(""))
+def _value(field: str) -> str:
+    """SQL for the value of one of `_fields`."""
+    inside, rest = (f"regexp_extract({field}, r'{_QUOTED_AND_REST}', {n})" for n in (1, 2))
+    unquoted = f"""replace({inside}, '""', '"') || {rest}"""
+    return f"""nullif(if(startswith({field}, '"'), {unquoted}, {field}), '')"""
 
 
 def _column_name(value: Column) -> Column:

@@ -4,15 +4,17 @@ A delivery is one arrival of one file name. It can lie in the folder in any of t
 
     orders.csv                                        arrived when it was last modified, in UTC
     arrived_at=<microseconds>/orders.csv              so that a re-sent file can lie beside the old
-    arrived_at=<microseconds>/file_name=orders.csv/chunk=<n>/<any name>
+    arrived_at=<microseconds>/file_name=named-orders.csv/chunk=<n>/<any name>
 
 The last form is a file cut into chunks of `LINES_PER_CHUNK` lines, which many tasks can write.
+The prefix `named-` keeps an empty name from being taken for a missing one.
 A delivery must appear whole: write it under a name that starts with `_`, then rename it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection
+import re
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,51 +30,55 @@ LINES = {
 }
 LINES_PER_CHUNK = 1_000_000
 
-# A line ends with a line feed, optionally after a carriage return. A lone return is ordinary text.
+# A line ends with a line feed. A carriage return is ordinary text, unless a reader is told `crlf`.
 TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_NAMED = "named-"
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file: its delivery, path, size and modification time. No content is read."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
     described = files.select(
-        F.col("_metadata.file_path").alias("path"),
+        "path",
         F.col("length").alias("size_bytes"),
         F.col("modificationTime").alias("modified_at"),
+        F.col("_metadata.file_path").alias("uri"),
     )
-    return described.select(*_delivery_of_file(), "*")
+    return described.select(*_delivery_of_file(), "*").drop("uri")
 
 
 def list_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """`list_files` with the chunks of each delivery taken together, under the first one's path."""
-    return (
-        list_files(spark, folder)
-        .groupBy(*DELIVERY)
-        .agg(
-            F.sum("size_bytes").alias("size_bytes"),
-            F.min("path").alias("path"),
-            F.max("modified_at").alias("modified_at"),
-        )
-    )
+    """`list_files` with a delivery in chunks as one row, whose `path` is the chunks' folder."""
+    whole = F.regexp_replace("path", r"(/file_name=[^/]+)/chunk=\d+/[^/]+$", "$1").alias("path")
+    totals = F.sum("size_bytes").alias("size_bytes"), F.max("modified_at").alias("modified_at")
+    deliveries = list_files(spark, folder).groupBy(*DELIVERY, whole).agg(*totals)
+    return deliveries.select(*DELIVERY, "size_bytes", "path", "modified_at")
+
+
+def read_lines(spark: SparkSession, folder: str, crlf: bool = False) -> DataFrame:
+    """The `LINES` of all files in the folder."""
+    return number_lines(materialize(read_text(spark, [folder], crlf)))
 
 
-def read_lines(spark: SparkSession, folder: str, paths: Collection[str] | None = None) -> DataFrame:
-    """The `LINES` of all files in the folder, or of those `paths` that `list_files` gave."""
-    text = spark.read.text(folder, **TEXT_OPTIONS)
-    if paths is not None:
-        text = text.where(F.col("_metadata.file_path").isin(list(paths)))
-    return number_lines(materialize(in_reading_order(with_origin(text))))
+def read_text(spark: SparkSession, paths: Iterable[str], crlf: bool = False) -> DataFrame:
+    """The lines of these files and folders, ready to be stored and given to `number_lines`."""
+    literal = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
+    return in_reading_order(with_origin(spark.read.text(literal, **TEXT_OPTIONS), crlf))
 
 
-def with_origin(text: DataFrame) -> DataFrame:
-    """The lines of a batch or streaming text source, with the file and the split they lie in."""
+def with_origin(text: DataFrame, crlf: bool = False) -> DataFrame:
+    """The lines of a batch or streaming text source, with the file and the split they lie in.
+
+    With `crlf`, as for files saved on Windows, a carriage return that ends a line is dropped.
+    """
+    without_return = r"if(endswith(value, '\r'), left(value, len(value) - 1), value)"
     return text.select(
-        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_path").alias("uri"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
         F.col("_metadata.file_block_start").alias("split_start"),
-        F.expr(r"if(endswith(value, '\r'), left(value, len(value) - 1), value) AS line_text"),
+        F.expr(without_return if crlf else "value").alias("line_text"),
     )
 
 
@@ -87,17 +93,18 @@ def number_lines(lines: DataFrame) -> DataFrame:
     Only the line counts of the splits are brought together, so no task sees a whole file.
     `lines` is read twice and must give the same positions both times.
     """
-    splits = lines.groupBy("path", "modified_at", "split_start").agg(
+    origin = ["uri", "modified_at", "split_start"]
+    splits = lines.groupBy(*origin).agg(
         F.min("position").alias("first_position"), F.count("*").alias("line_count")
     )
-    through_split = Window.partitionBy("path").orderBy("split_start")
+    through_split = Window.partitionBy("uri").orderBy("split_start")
     lines_before = F.sum("line_count").over(through_split) - F.col("line_count")
     chunk = F.coalesce(_path_value("chunk").cast("bigint"), F.lit(0))
     shift = chunk * LINES_PER_CHUNK + lines_before + 1 - F.col("first_position")
-    shifts = splits.select("path", "split_start", *_delivery_of_file(), shift.alias("shift"))
-    return lines.join(materialize(shifts), ["path", "split_start"]).select(
-        *DELIVERY, (F.col("position") + F.col("shift")).alias("line_no"), "line_text"
-    )
+    shifts = splits.select("uri", "split_start", *_delivery_of_file(), shift.alias("shift"))
+    line_no = (F.col("position") + F.col("shift")).alias("line_no")
+    numbered = lines.join(materialize(shifts), ["uri", "split_start"])
+    return numbered.select(*DELIVERY, line_no, *lines.drop(*origin, "position").columns)
 
 
 def first_line_numbers(lines: DataFrame) -> DataFrame:
@@ -110,7 +117,7 @@ def write_deliveries(lines: DataFrame, folder: str) -> None:
     layout = ["arrived_at", "file_name", "chunk"]
     chunked = lines.join(materialize(first_line_numbers(lines)), DELIVERY).selectExpr(
         f"(arrived_at - {_EPOCH}) DIV INTERVAL 1 MICROSECOND AS arrived_at",
-        "file_name",
+        f"'{_NAMED}' || file_name AS file_name",
         f"(line_no - first_line_no) DIV {LINES_PER_CHUNK} AS chunk",
         "line_no",
         "line_text",
@@ -120,9 +127,10 @@ def write_deliveries(lines: DataFrame, folder: str) -> None:
 
 
 def _delivery_of_file() -> list[Column]:
-    """`file_name` and `arrived_at`, from the columns `path` and `modified_at`."""
-    own_name = _unescape(F.substring_index("path", "/", -1))
-    file_name = F.coalesce(_unescape(_unescape(_path_value("file_name"))), own_name)
+    """`file_name` and `arrived_at`, from the columns `uri` and `modified_at`."""
+    own_name = _unescape(F.substring_index("uri", "/", -1))
+    folder_name = _unescape(_unescape(_path_value("file_name")))
+    file_name = F.coalesce(F.regexp_replace(folder_name, f"^{_NAMED}", ""), own_name)
     stated = _path_value("arrived_at").cast("bigint")
     microseconds = F.coalesce(stated, F.unix_micros("modified_at"))
     arrived_at = F.expr(_EPOCH) + microseconds * F.expr("INTERVAL 1 MICROSECOND")
@@ -130,7 +138,7 @@ def _delivery_of_file() -> list[Column]:
 
 
 def _path_value(name: str) -> Column:
-    return F.nullif(F.regexp_extract("path", f"/{name}=([^/]+)/", 1), F.lit(""))
+    return F.nullif(F.regexp_extract("uri", f"/{name}=([^/]+)/", 1), F.lit(""))
 
 
 def _unescape(text: Column) -> Column:

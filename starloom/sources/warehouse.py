@@ -5,7 +5,7 @@ So data is only ever written to new folders, and a small release file lists the
 up each table. Renaming the next release file into place switches any number of tables at once,
 together with the progress of the job that wrote them:
 
-    <root>/<table>/<unique name>/[part=<value>/]*.parquet
+    <root>/<table>/<unique name>/[apart=<true or false>/][part=<value>/]*.parquet
     <root>/_releases/0000000007.json
 
 Nothing is ever deleted. A warehouse takes one writing application at a time.
@@ -18,6 +18,7 @@ import re
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass
 from datetime import datetime
+from itertools import groupby
 from threading import Lock
 from uuid import uuid4
 
@@ -28,7 +29,8 @@ from starloom.schema import Schema, ddl, table_of
 from starloom.scratch import scratch_folder
 
 PARTITION = "part"
-_WRITTEN = re.compile(r"/[0-9a-f]{32}$")
+# The end of a written folder's path: its unique name, and the subfolders of its partition.
+WRITTEN = r"/[0-9a-f]{32}((?:/a?part=[^/]*)*)$"
 
 # How far a recurring step has come: a number, a time, or nowhere yet.
 Position = int | datetime | None
@@ -62,6 +64,16 @@ class TableVersion:
         """The rows that were written under this partition value."""
         return self.only(path for path in self.folders if path.endswith(f"/{PARTITION}={value}"))
 
+    def partitions(self) -> list[TableVersion]:
+        """The folders in groups that were written under the same partition values."""
+        groups = groupby(sorted(self.folders, key=_subfolders), _subfolders)
+        return [self.only(folders) for _, folders in groups]
+
+
+def _subfolders(folder: str) -> str:
+    written = re.search(WRITTEN, folder)
+    return written[1] if written else ""
+
 
 class Warehouse:
     """The tables under `root`, as of the newest release when it was opened plus its own commits.
@@ -110,15 +122,31 @@ class Warehouse:
         """The table's rows as they are now. Later commits do not change the result."""
         return self.scan(self.version(table, if_missing))
 
-    def write(self, table: str, df: DataFrame, partition_by: Column | None = None) -> TableVersion:
-        """Store rows for a table, where no reader sees them until they are committed."""
-        path = f"{self.root}/{table}/{uuid4().hex}"
-        if partition_by is None:
-            df.write.parquet(path)
-            return TableVersion(dict(df.dtypes), (path,))
-        df.select("*", partition_by.alias(PARTITION)).write.partitionBy(PARTITION).parquet(path)
-        parts = [name for name in Folder(self.spark, path).names() if name.startswith(PARTITION)]
-        return TableVersion(dict(df.dtypes), tuple(f"{path}/{part}" for part in parts))
+    def write(
+        self,
+        table: str,
+        df: DataFrame,
+        partition_by: Column | None = None,
+        apart: Column | None = None,
+    ) -> TableVersion:
+        """Store rows for a table, where no reader sees them until they are committed.
+
+        Within each partition, the rows for which `apart` holds get a folder of their own.
+        """
+        levels = {"apart": apart, PARTITION: partition_by}
+        levels = {name: value for name, value in levels.items() if value is not None}
+        folders = [self._new_folder(table)]
+        df.withColumns(levels).write.partitionBy(*levels).parquet(folders[0])
+        for level in levels:
+            children = ((path, name) for path in folders for name in Folder(self.spark, path).names())
+            folders = [f"{path}/{name}" for path, name in children if name.startswith(f"{level}=")]
+        return TableVersion(dict(df.dtypes), tuple(folders))
+
+    def merge_folders(self, table: str, partition: TableVersion) -> TableVersion:
+        """Store the rows of some folders of one partition again, in a single folder."""
+        folder = self._new_folder(table) + _subfolders(partition.folders[0])
+        self.scan(partition).hint("rebalance").write.parquet(folder)
+        return partition.only([folder])
 
     def replace(self, table: str, df: DataFrame, partition_by: Column | None = None) -> DataFrame:
         """Create or replace a table, and read it back. `df` may read the table it replaces."""
@@ -139,6 +167,11 @@ class Warehouse:
             self._releases.rename(draft, f"{self._number + 1:010d}.json")
             self._number, self._tables, self._progress = self._number + 1, tables, progress
 
+    @property
+    def release(self) -> int:
+        """The number of commits so far."""
+        return self._number
+
     def progress(self, step: str) -> Position:
         """The position last committed for a step."""
         return self._progress.get(step)
@@ -151,11 +184,14 @@ class Warehouse:
     def unused_folders(self) -> list[str]:
         """The written folders that no table uses. They can go once no job or reader is running."""
         listed = {path for version in self._tables.values() for path in version.folders}
-        used = listed | {path.rpartition("/")[0] for path in listed}
+        used = {path.removesuffix(_subfolders(path)) for path in listed}
         tables = [name for name in Folder(self.spark, self.root).names() if name[0] not in "_."]
         folders = [Folder(self.spark, f"{self.root}/{table}") for table in tables]
         written = [f"{folder.path}/{name}" for folder in folders for name in folder.names()]
-        return [path for path in written if _WRITTEN.search(path) and path not in used]
+        return [path for path in written if re.search(WRITTEN, path) and path not in used]
+
+    def _new_folder(self, table: str) -> str:
+        return f"{self.root}/{table}/{uuid4().hex}"
 
     def _open_newest_release(self) -> None:
         names = [name for name in self._releases.names() if name.endswith(".json")]

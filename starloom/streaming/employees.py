@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from starloom.operators.joins import with_key_in
 from starloom.operators.ordering import with_next_time
 from starloom.plans.dimensions import EMPLOYEES
 from starloom.plans.staging import stg_employees
-from starloom.sources.changes import prepare_upsert
+from starloom.sources.changes import KeyedTable
 from starloom.sources.warehouse import TableVersion, Warehouse
 from starloom.streaming.job import StreamJob
 
@@ -26,15 +28,14 @@ def keep_employee_history(warehouse: Warehouse, raw: DataFrame) -> StreamJob:
     Each batch redraws the timelines of the employees that it mentions, and no others.
     """
 
-    def merge(batch: DataFrame) -> dict[str, TableVersion]:
-        stored = warehouse.read(LIVE_EMPLOYEES, if_missing=_VERSIONS).select(*batch.columns)
+    def merge(batch: DataFrame) -> Mapping[str, TableVersion]:
+        stored = _timelines(warehouse).read().select(*batch.columns)
         rows = with_key_in(stored, batch, EMPLOYEES.key).unionByName(batch)
         ranked = rows.withColumn("earliness", F.col("updated_at") - F.col("loaded_at"))
         versions = dedupe(ranked, ["emp_id", "updated_at"], ["earliness"]).drop("earliness")
         timelines = with_next_time(versions, EMPLOYEES.key, "updated_at", "valid_to")
         redrawn = timelines.withColumn("valid_from", F.col("updated_at"))
-        upsert = prepare_upsert(warehouse, LIVE_EMPLOYEES, redrawn, EMPLOYEES.key)
-        return {LIVE_EMPLOYEES: upsert.version}
+        return _timelines(warehouse).prepare_upsert(redrawn).tables
 
     stamped = stg_employees(raw).dropna(subset=["emp_id", "updated_at"])
     stream = stamped.select(*EMPLOYEES.columns, "loaded_at")
@@ -43,4 +44,8 @@ def keep_employee_history(warehouse: Warehouse, raw: DataFrame) -> StreamJob:
 
 def read_employee_history(warehouse: Warehouse) -> DataFrame:
     """The history that `keep_employee_history` has stored so far."""
-    return EMPLOYEES.history(warehouse.read(LIVE_EMPLOYEES, if_missing=_VERSIONS).drop("loaded_at"))
+    return EMPLOYEES.history(_timelines(warehouse).read().drop("loaded_at"))
+
+
+def _timelines(warehouse: Warehouse) -> KeyedTable:
+    return KeyedTable(warehouse, LIVE_EMPLOYEES, EMPLOYEES.key, _VERSIONS)

@@ -13,11 +13,11 @@ from starloom.sources.warehouse import TableVersion, Warehouse
 from starloom.streaming.job import StreamJob
 
 
-def ingest_files(warehouse: Warehouse, feed: str, folder: str) -> StreamJob:
+def ingest_files(warehouse: Warehouse, feed: str, folder: str, crlf: bool = False) -> StreamJob:
     """Append the first delivery of each file name to `raw_<feed>`; later ones are ignored.
 
     Unlike the batch load, a bad line goes to `<feed>_bad_lines` alone and the rest of its file
-    loads. A feed is loaded by one of the two, not by both.
+    loads. A feed is loaded by one of the two, not by both. With `crlf`, lines may end as on Windows.
     """
     fields, claims_table = FEED_FIELDS[feed], f"{feed}_deliveries_read"
 
@@ -29,14 +29,17 @@ def ingest_files(warehouse: Warehouse, feed: str, folder: str) -> StreamJob:
         claims = prepare_append(warehouse, claims_table, unclaimed)
 
         wanted = lines.join(warehouse.scan(claims), DELIVERY, "left_semi")
-        parsed = csv.parse_data_lines(wanted, fields)
+        parsed = csv.parse_data_lines(wanted, fields).persist()
         rows = {
             f"raw_{feed}": csv.good_rows(parsed, fields),
             f"{feed}_bad_lines": csv.bad_lines(parsed),
         }
-        return {claims_table: claims} | prepare_appends(warehouse, rows)
+        try:
+            return {claims_table: claims} | prepare_appends(warehouse, rows)
+        finally:
+            parsed.unpersist()
 
     # Without a maximum age, a file is loaded however old its modification time is.
     reader = warehouse.spark.readStream.option("maxFileAge", "36500d")
-    stream = landing.with_origin(reader.text(folder, **landing.TEXT_OPTIONS))
+    stream = landing.with_origin(reader.text(folder, **landing.TEXT_OPTIONS), crlf)
     return StreamJob(warehouse, f"ingest_{feed}", stream, load)

@@ -25,7 +25,8 @@ _STATE_SETTINGS = {
 class StreamJob:
     """A stream, and a `step` that prepares the next versions of the tables that a batch changes.
 
-    The job's checkpoint lies in the warehouse, under its name.
+    The job's checkpoint lies in the warehouse, under its name. A stateful stream keeps one state
+    store for each of the `spark.sql.shuffle.partitions` that it is first started with.
     """
 
     warehouse: Warehouse
@@ -64,13 +65,9 @@ class StreamJob:
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Fill in the state settings for a moment. A query keeps those that it was started with."""
-    settings, context = dict(_STATE_SETTINGS), spark.sparkContext
-    if context.master.startswith("local"):
-        # Each shuffle partition gets a state store, and one machine has no use for the usual 200.
-        settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
-    missing = [name for name in settings if spark.conf.get(name, None) is None]
+    missing = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
     for name in missing:
-        spark.conf.set(name, settings[name])
+        spark.conf.set(name, _STATE_SETTINGS[name])
     try:
         yield
     finally:

@@ -5,6 +5,7 @@ None sets a watermark: a copy may come at any time, and no order is too late to
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -18,8 +19,9 @@ from starloom.operators.staging import is_rejected, rejected_rows
 from starloom.plans.contracts import FACT_ORDERS
 from starloom.plans.facts import ORDER_FORM, fact_columns, order_year
 from starloom.plans.staging import ORDERS, stg_orders
+from starloom.schema import Schema
 from starloom.session import concurrently
-from starloom.sources.changes import prepare_append, prepare_upsert
+from starloom.sources.changes import KeyedTable, prepare_append
 from starloom.sources.warehouse import TableVersion, Warehouse
 from starloom.streaming.job import StreamJob
 
@@ -61,7 +63,9 @@ SCHEMAS = {
 
 def read_result(warehouse: Warehouse, table: str) -> DataFrame:
     """One of the tables that these jobs keep. It is empty before the first batch."""
-    return warehouse.read(table, if_missing=SCHEMAS[table]).select(*SCHEMAS[table])
+    if table == LIVE_FACT:
+        return _live_fact(warehouse, FACT_ORDERS).read().select(*FACT_ORDERS)
+    return warehouse.read(table, if_missing=SCHEMAS[table])
 
 
 def pass_orders_once(warehouse: Warehouse, raw: DataFrame) -> StreamJob:
@@ -107,17 +111,18 @@ def keep_fact(warehouse: Warehouse, raw: DataFrame) -> StreamJob:
     equal stamps are broken by columns that the fact only holds as hashes.
     """
 
-    def upsert_winners(batch: DataFrame) -> TableVersion:
+    def upsert_winners(batch: DataFrame) -> Mapping[str, TableVersion]:
         staged = stg_orders(batch).where(F.isnotnull("order_id"))
         source = F.struct("updated_at", *staged.drop("order_id", "updated_at").columns)
         winners = dedupe(staged, ["order_id"], ["updated_at"]).withColumn("source", source)
+        columns = [*fact_columns(), "source"]
+        fact = _live_fact(warehouse, dict(winners.select(*columns).dtypes))
         if LIVE_FACT in warehouse:
-            rivals = with_key_in(warehouse.read(LIVE_FACT), batch, ["order_id"])
+            rivals = with_key_in(fact.read(), batch, ["order_id"])
             rivals = rivals.selectExpr("order_id AS rival_id", "source AS rival")
             is_beaten = F.expr("order_id = rival_id AND source <= rival")
             winners = winners.join(rivals, is_beaten, "left_anti")
-        rows = winners.select(*fact_columns(), "source")
-        return prepare_upsert(warehouse, LIVE_FACT, rows, ["order_id"], order_year()).version
+        return fact.prepare_upsert(winners.select(*columns)).tables
 
     def apply(batch: DataFrame) -> dict[str, TableVersion]:
         fact, rejected = concurrently(
@@ -125,7 +130,7 @@ def keep_fact(warehouse: Warehouse, raw: DataFrame) -> StreamJob:
             partial(upsert_winners, batch),
             partial(prepare_append, warehouse, LIVE_REJECTS, rejected_rows(batch, ORDERS)),
         )
-        return {LIVE_FACT: fact, LIVE_REJECTS: rejected}
+        return {**fact, LIVE_REJECTS: rejected}
 
     return StreamJob(warehouse, LIVE_FACT, raw, apply)
 
@@ -169,5 +174,9 @@ def keep_load_quality(warehouse: Warehouse, employees: DataFrame, raw: DataFrame
     return StreamJob(warehouse, LOAD_QUALITY, judged, add)
 
 
+def _live_fact(warehouse: Warehouse, schema: Schema) -> KeyedTable:
+    return KeyedTable(warehouse, LIVE_FACT, ["order_id"], schema, order_year())
+
+
 def _first_sightings(raw: DataFrame) -> DataFrame:
     return stg_orders(raw).select(*ORDER_FORM).dropDuplicates()

@@ -4,28 +4,43 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.folders import Folder
+from starloom.functions.times import time_literal
 from starloom.scratch import scratch_folder
 from starloom.streaming.job import StreamJob
 
 
-def replay(table: DataFrame, make_job: Callable[[DataFrame], StreamJob], batches: int = 3) -> None:
-    """Stream the whole table through a job in even batches, in no particular order.
+def replay(
+    table: DataFrame,
+    make_job: Callable[[DataFrame], StreamJob],
+    batches: int = 3,
+    in_order_of: str | None = None,
+) -> None:
+    """Stream the whole table through a job in batches of about equal size.
 
-    The job stops after each batch, and resumes from its checkpoint for the next.
+    They follow the time in the column `in_order_of`, or else no particular order. The job stops
+    after each batch, and resumes from its checkpoint for the next.
     """
     spark = table.sparkSession
     scratch = Folder(spark, scratch_folder(spark))
     waiting, inbox = (Folder(spark, f"{scratch.path}/{name}") for name in ("waiting", "inbox"))
-    batch = F.pmod(F.xxhash64(*table.columns), batches)
+    batch = _batch_number(table, batches, in_order_of)
     table.withColumn("batch", batch).write.partitionBy("batch").parquet(waiting.path)
     inbox.create()
     stream = spark.readStream.schema(table.schema).parquet(inbox.path, recursiveFileLookup=True)
     job = make_job(stream)
-    for name in waiting.names():
+    for name in sorted(waiting.names(), key=len):
         if name.startswith("batch="):
             scratch.rename(f"waiting/{name}", f"inbox/{name}")
             job.drain()
+
+
+def _batch_number(table: DataFrame, batches: int, time: str | None) -> Column:
+    if time is None:
+        return F.pmod(F.xxhash64(*table.columns), batches)
+    shares = [number / batches for number in range(1, batches + 1)]
+    ends = table.agg(F.percentile_approx(time, shares)).first()[0] or []
+    return sum(((F.col(time) > time_literal(end)).cast("int") for end in ends), F.lit(0))

@@ -23,6 +23,29 @@ def warehouse(spark):
     return Warehouse.scratch(spark)
 
 
+@pytest.fixture
+def written(warehouse, monkeypatch):
+    """The number of rows of every write to the warehouse."""
+    counts, write = [], warehouse.write
+
+    def counted(*args, **options):
+        version = write(*args, **options)
+        counts.append(warehouse.scan(version).count())
+        return version
+
+    monkeypatch.setattr(warehouse, "write", counted)
+    return counts
+
+
+@pytest.fixture
+def plan_of(capsys):
+    def explain(df, mode="simple"):
+        df.explain(mode)
+        return capsys.readouterr().out
+
+    return explain
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""

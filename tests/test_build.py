@@ -1,11 +1,19 @@
+from datetime import date
+
 import pytest
 
 from starloom.cli import main
+from starloom.folders import Folder
 from starloom.jobs.build import Build, build_from_files
-from starloom.jobs.build_log import AUDITS_TABLE, read_log
-from starloom.jobs.publish import MART_TABLES, read_star
+from starloom.jobs.build_log import CHECKS_TABLE, FRESHNESS_TABLE, read_log
+from starloom.jobs.facts import BY_ORDER
+from starloom.jobs.publish import MART_TABLES, SUMMARY_TABLE, read_star
+from starloom.jobs.settings import ModelSettings
+from starloom.plans.calendar import TRUE_HOLIDAYS
 from starloom.plans.feeds import Feeds
 from starloom.plans.sales import top_products
+from starloom.queries.builds import change_review_build
+from starloom.queries.reports import fact_orders_row_level_detail
 from starloom.sources.warehouse import Warehouse
 from tests.odd_tables import write_tables
 from tests.support import at, column, deliver, employee, order, raw_employees, raw_orders, rows
@@ -31,8 +39,13 @@ def test_a_rename_fails_the_audit_until_a_full_refresh(spark, warehouse):
     Build(warehouse, feeds, at(4)).run()
     assert marts_of(warehouse) == published
     assert detail_of(warehouse) == [("A", "Ada")]
-    failed = warehouse.read(AUDITS_TABLE).where("NOT passed")
-    assert rows(failed) == [(at(4), "unique", "order_id", 1, False)]
+    failed = warehouse.read(CHECKS_TABLE).where("NOT passed")
+    assert rows(failed) == [
+        (at(4), "fact_orders", "relationships", "cust_surr_id", 1, False),
+        (at(4), "stg_orders", "unique", "order_id", 1, False),
+        (at(4), "working_fact", "unique", "order_id", 1, False),
+    ]
+    assert len(Folder(spark, f"{warehouse.root}/{SUMMARY_TABLE}").names()) == 1
     assert column(warehouse.read("rejected_orders"), "order_id") == ["B"]
 
     Build(warehouse, feeds, at(6), full_refresh=True).run()
@@ -55,7 +68,7 @@ def test_a_build_that_stops_twice_halfway_still_ends_right(spark, warehouse, mon
         monkeypatch.setattr(restarted, "commit", lambda *args: permits.pop() and commit(*args))
         Build(restarted, feeds, at(4)).run()
 
-    for allowed in (3, 3):
+    for allowed in (3, 2):
         with pytest.raises(IndexError):
             run_with_commits(allowed)
         assert marts_of(warehouse.reopened()) == published
@@ -119,3 +132,102 @@ def test_the_command_line_runs_a_ready_made_query(spark, tmp_path):
     output = str(tmp_path / "result")
     assert main(["query", "stg_location", str(tmp_path), "--output", output]) == 0
     assert column(spark.read.parquet(output), "city") == ["Elm"]
+
+
+def test_a_full_refresh_without_a_new_file_publishes_the_late_order(spark, warehouse, tmp_path):
+    deliver(tmp_path / "employees" / "arrived_at=1" / "staff.csv", employee())
+    deliver(tmp_path / "orders" / "arrived_at=10" / "monday.csv", order("A", updated_at=at(5)))
+    build_from_files(warehouse, str(tmp_path))
+    deliver(tmp_path / "orders" / "arrived_at=5" / "overlooked.csv", order("LATE", city="Oak"))
+    build_from_files(warehouse, str(tmp_path))
+    assert detail_of(warehouse) == [("A", "Ada")]
+    assert column(warehouse.read("dim_location"), "city") == ["Elm", "Oak"]
+
+    last_run = column(read_log(warehouse), "run_at")[-1]
+    with pytest.raises(ValueError, match="A full refresh needs a time after"):
+        build_from_files(warehouse, str(tmp_path), full_refresh=True, run_at=last_run)
+    build_from_files(warehouse, str(tmp_path), full_refresh=True)
+    assert detail_of(warehouse) == [("A", "Ada"), ("LATE", "Ada")]
+    log = rows(read_log(warehouse), "full_refresh", "published_rows")
+    assert log == [(False, 1), (False, 1), (True, 2)]
+
+    release = warehouse.release
+    build_from_files(warehouse, str(tmp_path))
+    assert warehouse.release == release
+
+
+def test_after_every_catalog_statement_a_report_is_wholly_old_or_new(spark, warehouse, monkeypatch):
+    changed = order(customer_name="Eve", category="Yard", updated_at=at(3), loaded_at=at(4))
+    feeds = Feeds(raw_orders(spark, order(), changed), raw_employees(spark, employee()))
+    Build(warehouse, feeds, at(2)).run()
+    views = ["marts.fact_orders_row_level_detail", "finance.vw_orders_finance"]
+    both = " UNION ALL ".join(f"SELECT category FROM {warehouse.name}_{view}" for view in views)
+    seen, execute = [], spark.sql
+
+    def execute_and_look(statement):
+        result = execute(statement)
+        seen.append(tuple(column(execute(both), "category")))
+        return result
+
+    monkeypatch.setattr(spark, "sql", execute_and_look)
+    Build(warehouse, feeds, at(4), full_refresh=True).run()
+    assert list(dict.fromkeys(seen)) == [("Garden", "Garden"), ("Garden", "Yard"), ("Yard", "Yard")]
+
+
+def test_orphans_and_a_stale_source_are_recorded_but_stop_nothing(spark, warehouse):
+    orders = raw_orders(spark, order("A"), order("B", sales_agent_id="99"))
+    Build(warehouse, Feeds(orders, raw_employees(spark, employee())), at(9)).run()
+    results = warehouse.read(CHECKS_TABLE)
+    assert results.count() == 131
+    failed = rows(results.where("NOT passed"))
+    assert failed == [(at(9), "fact_orders", "relationships", "emp_id", 1, False)]
+    assert rows(warehouse.read(FRESHNESS_TABLE), "run_at", "status") == [(at(9), "warn")]
+    assert rows(read_log(warehouse), "failed_checks", "published_rows") == [(0, 2)]
+
+
+def test_a_build_follows_its_settings_and_publishes_staging_and_dashboard(warehouse, tmp_path):
+    def published(view, *columns):
+        return rows(warehouse.spark.table(f"{warehouse.name}_{view}"), *columns)
+
+    sent = order(order_date="9/3/2018", ship_date="9/10/2018", postal_code="05401")
+    settings = ModelSettings(
+        date_format="M/d/yyyy",
+        text_postal_codes=True,
+        grain=BY_ORDER,
+        true_ship_date=True,
+        per_level=True,
+        holidays=TRUE_HOLIDAYS,
+    )
+    deliver(tmp_path / "employees" / "staff.csv", employee(hire_date="5/1/2010"))
+    for day, row in [("monday", sent), ("tuesday", sent | {"sales": "30", "updated_at": at(3)})]:
+        deliver(tmp_path / "orders" / f"{day}.csv", row)
+        build_from_files(warehouse, str(tmp_path), settings=settings)
+
+    shown = ["ship_date", "postal_code", "order_placed_on_holiday", "sales"]
+    detail = published("marts.fact_orders_row_level_detail", *shown)
+    assert detail == [(date(2018, 9, 10), "05401", 1, 30)]
+    assert published("finance.vw_orders_finance", "ship_date") == [(date(2018, 9, 10),)]
+    assert published("marts.fact_agg_summary", "total_sales_by_sub_category_by_year") == [(30,)] * 5
+    assert published("marts.dashboard_kpis", "yr", "mth", "total_profit") == [(2018, 9, 15)]
+    assert published("staging.stg_orders", "order_date") == [(date(2018, 9, 3),)] * 2
+    assert published("staging.stg_employees", "hire_date") == [(date(2010, 5, 1),)]
+    assert published("staging.stg_location", "postal_code") == [("05401",)]
+    assert published("staging.stg_products", "updated_at") == [(at(1),), (at(3),)]
+
+
+def test_the_detail_view_reads_one_stored_year_and_no_raw_text(spark, tmp_path, plan_of):
+    orders = [order("A").values(), order("B", order_date="2019-03-05").values()]
+    write_tables(tmp_path, {"raw_orders": orders, "raw_employees": [employee().values()]})
+    one_year = fact_orders_row_level_detail(spark, str(tmp_path)).where("yr = 2019")
+    plan = plan_of(one_year, "formatted")
+    (pruning,) = [line for line in plan.splitlines() if line.startswith("PartitionFilters")]
+    assert "order_year" in pruning and "= 2019" in pruning and "raw_orders" not in plan
+    assert column(one_year, "order_id") == ["B"]
+
+
+def test_a_trial_audits_the_changed_fact_and_not_production(spark, tmp_path):
+    only_in_trial = order("B", postal_code="A1B", sales="0")
+    write_tables(tmp_path, {"raw_orders": [order().values(), only_in_trial.values()]})
+    assert rows(change_review_build(spark, str(tmp_path))) == [(2018, 1, 0, 1, 0)]
+    failed = spark.table("trial_audit").where("NOT passed")
+    assert rows(failed) == [("positive_value", "sales", 1, False)]

@@ -1,12 +1,15 @@
 import os
 from datetime import UTC
+from pathlib import Path
 
 import pytest
 
 from starloom.jobs.load import load_feed, read_ledger, read_loaded
+from starloom.queries.loading import csv_bad_lines, file_load_ledger
 from starloom.schema import table_of
 from starloom.sources import landing
-from tests.support import assert_same_rows, at, column, deliver, order, rows
+from tests.odd_tables import write_tables
+from tests.support import assert_same_rows, at, column, csv_header, csv_line, deliver, order, rows
 
 
 def arrives(path, moment):
@@ -26,6 +29,9 @@ def test_lines_survive_being_cut_into_chunks_and_splits(spark, tmp_path, monkeyp
     assert_same_rows(landing.read_lines(spark, str(tmp_path)).collect(), lines)
     sizes = rows(landing.list_deliveries(spark, str(tmp_path)), "arrived_at", "size_bytes")
     assert sizes == [(at(2), sum(len(line[3].encode()) + 1 for line in lines[:100])), (at(3), 11)]
+    for path, size in rows(landing.list_deliveries(spark, str(tmp_path)), "path", "size_bytes"):
+        chunks = Path(path.removeprefix("file:")).glob("chunk=*/*.txt")
+        assert sum(chunk.stat().st_size for chunk in chunks) == size
 
 
 def test_a_broken_file_is_rejected_whole_loaded_once_repaired_and_then_skipped(warehouse, tmp_path):
@@ -58,7 +64,7 @@ def test_named_files_can_be_loaded_ahead_of_the_others(warehouse, tmp_path):
 
 def test_a_file_saved_on_windows_reads_the_same(spark, tmp_path):
     (tmp_path / "orders.csv").write_text("header\n\nlast", encoding="utf-8-sig", newline="\r\n")
-    lines = rows(landing.read_lines(spark, str(tmp_path)), "line_no", "line_text")
+    lines = rows(landing.read_lines(spark, str(tmp_path), crlf=True), "line_no", "line_text")
     assert lines == [(1, "header"), (2, ""), (3, "last")]
 
 
@@ -83,3 +89,40 @@ def test_a_load_that_stops_before_its_commit_is_simply_run_again(warehouse, tmp_
     load_feed(restarted, "orders", str(tmp_path))
     assert column(read_ledger(restarted), "rows_loaded") == [1]
     assert read_loaded(restarted, "orders").count() == 1
+
+
+def test_a_field_reads_the_same_in_a_short_and_a_very_long_line(warehouse, tmp_path):
+    as_read = {'"Ada"x': "Adax", '"Ada" ': "Ada ", ' "Ada"': ' "Ada"', '"A""da"x""': 'A"dax""'}
+    lines = [
+        csv_line(order(customer_name="NAME", product_name=product)).replace("NAME", sent)
+        for sent in as_read
+        for product in ("short", "long" * 6000)
+    ]
+    deliver(tmp_path / "orders.csv", order(customer_name=None), extra_lines=lines)
+    load_feed(warehouse, "orders", str(tmp_path))
+    names = column(read_loaded(warehouse, "orders"), "customer_name")
+    assert names == [*sorted(2 * list(as_read.values())), None]
+
+
+def test_the_validator_and_the_ledger_agree_on_returns_and_an_empty_name(spark, tmp_path):
+    header, sound = csv_header(order()), csv_line(order())
+    files = {"": [header, sound], "returns.csv": [header, f"{sound}\r", "\r", sound]}
+    lines = [(name, at(2), *line) for name in files for line in enumerate(files[name], start=1)]
+    write_tables(tmp_path, {"order_file_lines": lines})
+    assert rows(csv_bad_lines(spark, str(tmp_path)), "file_name", "line_no", "reason") == [
+        ("returns.csv", 2, "bad_timestamp"),
+        ("returns.csv", 3, "too_few_fields"),
+    ]
+    ledger = rows(file_load_ledger(spark, str(tmp_path)), "file_name", "status", "bad_lines")
+    assert ledger == [("", "loaded", 0), ("returns.csv", "rejected", 2)]
+
+
+def test_more_deliveries_than_fit_a_page_all_load_in_order(warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr("starloom.jobs.load.DELIVERIES_PER_PAGE", 2)
+    for arrival, name in [(1, "[a].csv"), (1, "{b,c}*.csv"), (1, "é%20.csv"), (2, "a.csv")]:
+        deliver(tmp_path / f"arrived_at={arrival}" / name, order(name))
+    deliver(tmp_path / "arrived_at=3" / "[a].csv", order("sent again"))
+    load_feed(warehouse, "orders", str(tmp_path))
+    loaded = rows(read_loaded(warehouse, "orders"), "order_id", "file_name")
+    assert loaded == [(name, name) for name in ("[a].csv", "a.csv", "{b,c}*.csv", "é%20.csv")]
+    assert column(read_ledger(warehouse), "status") == ["loaded"] * 4 + ["skipped"]

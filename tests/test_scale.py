@@ -6,17 +6,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.functions.times import time_literal
-from starloom.operators.checks import Unique, with_failed_checks
+from starloom.operators.checks import Unique, audit, with_failed_checks
 from starloom.operators.corrections import apply_corrections
 from starloom.operators.incremental import reaches_mark
 from starloom.operators.joins import without_key_in
 from starloom.operators.star import flag_missing, star_join
 from starloom.operators.validity import join_as_of
-from starloom.plans import reports, sales
+from starloom.plans import quality, reports, sales
 from starloom.plans.facts import fact_orders
 from starloom.plans.feeds import Feeds
-from starloom.plans.star import ACCOUNT, FirstBuild
-from starloom.scratch import materialize
+from starloom.plans.star import ACCOUNT, FACT_TABLE, FirstBuild
+from starloom.scratch import materialize, materialize_all
 from tests.support import at, employee, frame, order, raw_employees, raw_orders
 
 AS_IF_HUGE = {
@@ -40,13 +40,12 @@ JOINS_ON_A_HOT_KEY = {
 }
 
 
-@pytest.fixture
-def plan_of(capsys):
-    def explain(df, mode="simple"):
-        df.explain(mode)
-        return capsys.readouterr().out
-
-    return explain
+def many_orders(spark, **varied):
+    """Sound orders, but for some columns that are given as SQL over the row's `id`."""
+    columns = {name: F.lit(value) for name, value in order().items()}
+    columns |= dict.fromkeys(["updated_at", "loaded_at"], time_literal(at(1)))
+    columns |= {name: F.expr(sql) for name, sql in varied.items()}
+    return spark.range(15_000, numPartitions=8).withColumns(columns).drop("id")
 
 
 @pytest.fixture(scope="module")
@@ -68,13 +67,9 @@ def test_a_key_with_a_third_of_all_rows_is_split_over_tasks(spark, configure, pl
 
 def test_a_much_resent_order_is_split_where_withdrawals_are_looked_up(spark, configure, plan_of):
     configure(AS_IF_HUGE)
-    numbers = spark.range(15_000, numPartitions=8)
-    varied = {"order_id": "if(id % 3 = 0, 'hot', string(id))", "city": "md5(string(id))"}
-    columns = {name: F.lit(value) for name, value in order().items()}
-    columns |= dict.fromkeys(["updated_at", "loaded_at"], time_literal(at(1)))
-    raw = numbers.withColumns(columns | {name: F.expr(sql) for name, sql in varied.items()})
+    raw = many_orders(spark, order_id="if(id % 3 = 0, 'hot', string(id))", city="md5(string(id))")
     deletions = frame(spark, "order_id string, deleted_at timestamp_ntz", ("1", at(1)))
-    fact = fact_orders(Feeds(raw.drop("id"), raw_employees(spark), deletions).orders_at(at(2)))
+    fact = fact_orders(Feeds(raw, raw_employees(spark), deletions).orders_at(at(2)))
     assert fact.toArrow().num_rows == 10_000
     assert "SortMergeJoin(skew=true)" in plan_of(fact)
 
@@ -106,3 +101,27 @@ def test_reports_force_no_broadcast_and_run_no_python(stored_feeds, configure, p
 def test_top_products_are_cut_to_ten_before_they_are_brought_together(stored_feeds, plan_of):
     plan = plan_of(sales.top_products(FirstBuild(*stored_feeds)))
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan)
+
+
+def test_the_detail_report_splits_a_hot_customer_product_address_and_agent(spark, configure, plan_of):
+    hot = dict.fromkeys(["customer_id", "product_id", "city"], "if(id % 3 = 0, 'hot', string(id))")
+    raw = many_orders(spark, order_id="sha2(string(id), 256)", **hot)
+    star = materialize_all(FirstBuild(raw, raw_employees(spark, employee())))
+    configure(AS_IF_HUGE)
+    star[FACT_TABLE] = materialize(star[FACT_TABLE].repartition(8))
+    detail = reports.order_detail(star)
+    assert detail.toArrow().num_rows == 15_000
+    split = re.findall(r"SortMergeJoin\(skew=true\) .*, \[([a-z_]+)#", plan_of(detail))
+    assert {"cust_surr_id", "prod_surr_id", "location_surr_id", "emp_id"} <= set(split)
+
+
+def test_a_backfill_drops_other_years_at_the_scan(stored_feeds, plan_of):
+    source = Feeds(*stored_feeds).around_year(2019).orders_at(at(9))
+    assert "StringContains(order_date,2019)" in plan_of(source, "formatted")
+
+
+def test_all_checks_of_the_fact_share_one_scan_of_it(stored_feeds, plan_of):
+    star = materialize_all(FirstBuild(*stored_feeds))
+    plan = plan_of(audit(star[FACT_TABLE], quality.published_fact_checks(star)), "formatted")
+    (fact_file, *_) = star[FACT_TABLE].inputFiles()
+    assert plan.count(fact_file.split("/")[-3]) == 1

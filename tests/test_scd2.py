@@ -8,8 +8,8 @@ from starloom.operators.scd2 import (
     ByColumns,
     ByTimestamp,
     Tracking,
-    empty_snapshot,
-    merge_extract,
+    apply_changes,
+    classify_changes,
     rebuild_snapshot,
 )
 from starloom.plans.dimensions import CUSTOMERS, EMPLOYEES, active_employees
@@ -75,10 +75,12 @@ def test_merging_and_rebuilding_both_follow_the_rules(spark, tracking):
     sightings = random_sightings()
     columns = "id bigint, value string, stamp timestamp_ntz, run_at timestamp_ntz"
     extracts = frame(spark, columns, *sightings)
-    snapshot = empty_snapshot(extracts.drop("run_at"))
+    snapshot = frame(spark, columns.replace("run_at", "valid_from timestamp_ntz, valid_to"))
     for run_at in [*RUN_TIMES, RUN_TIMES[-1]]:
         extract = frame(spark, columns, *[row for row in sightings if row[-1] == run_at])
-        snapshot = materialize(merge_extract(snapshot, extract.drop("run_at"), tracking, run_at))
+        still_open, closed = (snapshot.where(f"valid_to IS {is_} NULL") for is_ in ("", "NOT"))
+        changes = classify_changes(still_open, closed, extract.drop("run_at"), tracking, run_at)
+        snapshot = materialize(closed.unionByName(apply_changes(changes, tracking)))
 
     expected = versions_by_hand(sightings, tracking)
     assert_same_rows(snapshot.collect(), expected)

@@ -1,10 +1,13 @@
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from starloom.jobs.quarantine import quarantine_new_rejects, quarantine_rejects
+from starloom.jobs.intake import WORKING_LOCATIONS, take_in_loads
+from starloom.jobs.quarantine import quarantine_rejects
 from starloom.operators.staging import stage
 from starloom.plans.facts import latest_copies
-from starloom.plans.staging import ORDERS_WITH_TEXT_POSTAL_CODE, newest_staff, stg_orders
+from starloom.plans.staging import ORDERS, ORDERS_WITH_TEXT_POSTAL_CODE, newest_staff, stg_orders
+from starloom.queries.staging import stg_employees
+from tests.odd_tables import write_tables
 from tests.support import at, column, employee, order, raw_employees, raw_orders, rows
 
 
@@ -54,7 +57,29 @@ def test_the_latest_copy_wins_and_an_amended_order_stays_beside_it(spark):
 def test_each_run_quarantines_only_the_loads_since_the_last(spark, warehouse):
     raw = raw_orders(spark, *[order(str(day), sales="?", loaded_at=at(day)) for day in (2, 4, 6)])
     for day in (2, 5, 5):
-        quarantine_new_rejects(warehouse, "orders", raw, at(day))
+        take_in_loads(warehouse, "orders", raw, ORDERS, at(day))
     assert column(warehouse.read("rejected_orders"), "order_id") == ["2", "4"]
-    quarantine_new_rejects(warehouse, "orders", raw, at(6), full_refresh=True)
+    take_in_loads(warehouse, "orders", raw, ORDERS, at(6), full_refresh=True)
     assert column(warehouse.read("rejected_orders"), "order_id") == ["2", "4", "6"]
+
+
+def test_locations_come_from_new_loads_unless_an_old_load_has_grown(spark, warehouse):
+    def cities_after(day, *orders):
+        take_in_loads(warehouse, "orders", raw_orders(spark, *orders), ORDERS, at(day))
+        return column(warehouse.read(WORKING_LOCATIONS), "city")
+
+    assert cities_after(2, order()) == ["Elm"]
+    later = [order(city="Oak", loaded_at=at(4)), order(loaded_at=at(4))]
+    assert cities_after(4, order(city="never read"), *later) == ["Elm", "Oak"]
+    out_of_order = order(city="Ash", loaded_at=at(3))
+    assert cities_after(5, order(), out_of_order, *later) == ["Ash", "Elm", "Oak"]
+
+
+def test_unreadable_staff_rows_are_quarantined_or_fail_strict_staging(spark, tmp_path):
+    staff = [employee("7").values(), employee("8", age="old").values()]
+    write_tables(tmp_path, {"raw_employees": staff})
+    assert column(stg_employees(spark, str(tmp_path)), "emp_id") == [7]
+    rejected = rows(spark.table("rejected_employees"), "emp_id", "age", "unreadable_columns")
+    assert rejected == [("8", "old", "age")]
+    with pytest.raises(SparkRuntimeException, match="Cannot read age as bigint: old"):
+        stg_employees(spark, str(tmp_path), strict=True).collect()

@@ -3,11 +3,14 @@ from pyspark.errors import StreamingQueryException
 
 from starloom.jobs.load import read_loaded
 from starloom.operators.history import OPEN_END
+from starloom.queries.streams import stream_dedupe_orders
 from starloom.schema import ddl
 from starloom.sources.raw import RAW_TABLES
 from starloom.streaming import orders
 from starloom.streaming.employees import keep_employee_history, read_employee_history
 from starloom.streaming.ingest import ingest_files
+from starloom.streaming.job import StreamJob
+from tests.odd_tables import write_tables
 from tests.support import at, column, deliver, employee, order, raw_employees, raw_orders, rows
 
 
@@ -91,3 +94,29 @@ def test_a_running_ingest_sets_bad_lines_aside_and_ignores_resent_files(warehous
     assert column(read_loaded(warehouse, "orders"), "order_id") == ["A", "B"]
     bad_lines = warehouse.read("orders_bad_lines").drop("arrived_at")
     assert rows(bad_lines) == [("a.csv", 3, "too_few_fields", "cut,short")]
+
+
+def test_a_copy_that_comes_batches_later_is_suppressed(spark, tmp_path, monkeypatch):
+    loads = {2: "AB", 9: "AC", 30: "AD"}
+    sent = [order(key, updated_at=at(day), loaded_at=at(day)) for day in loads for key in loads[day]]
+    write_tables(tmp_path, {"raw_orders": [row.values() for row in sent]})
+    stored, drain = [], StreamJob.drain
+
+    def drain_and_look(job):
+        drain(job)
+        stored.append("".join(column(job.warehouse.read(orders.DISTINCT_ORDERS), "order_id")))
+
+    monkeypatch.setattr(StreamJob, "drain", drain_and_look)
+    stream_dedupe_orders(spark, str(tmp_path))
+    assert stored == ["AB", "ABC", "ABCD"]
+
+
+def test_a_small_batch_of_the_order_stream_writes_only_its_rows(spark, warehouse, written):
+    job = orders.keep_fact(warehouse, raw_orders(spark))
+    sent = [order(str(n), order_date=f"{2017 + n % 4}-03-05") for n in range(100)]
+    job.apply(raw_orders(spark, *sent), 0)
+    written.clear()
+    job.apply(raw_orders(spark, *[row | {"updated_at": at(5)} for row in sent[:4]]), 1)
+    assert sum(written) == 4
+    stamps = column(orders.read_result(warehouse, orders.LIVE_FACT), "updated_at")
+    assert stamps == [at(1)] * 96 + [at(5)] * 4

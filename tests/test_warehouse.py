@@ -7,9 +7,9 @@ from starloom.folders import Folder
 from starloom.scratch import scratch_folder
 from starloom.session import concurrently
 from starloom.sources import catalog
-from starloom.sources.changes import prepare_append
+from starloom.sources.changes import MAX_FOLDERS, KeyedTable, compacted, prepare_append
 from starloom.sources.warehouse import Warehouse
-from tests.support import at, column
+from tests.support import at, column, frame, rows
 
 
 def test_a_table_can_be_replaced_from_itself_while_it_is_being_read(spark, warehouse):
@@ -59,18 +59,58 @@ def test_only_folders_that_no_table_needs_are_unused(spark, warehouse):
     assert warehouse.unused_folders() == list(replaced.folders)
 
 
-def test_a_view_follows_its_table_through_versions(spark, tmp_path):
+def test_a_view_follows_its_table_through_versions_and_new_columns(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "the team's marts"), name="viewed")
-    warehouse.replace("numbers", spark.range(0), partition_by=F.col("id") % 2)
-    catalog.publish_tables(warehouse, "marts", ["numbers"])
-    view = catalog.publish_view(warehouse, "finance", "all_numbers", "TABLE viewed_marts.numbers")
-    assert view == "viewed_finance.all_numbers"
-    assert spark.table(view).isEmpty()
 
+    def published():
+        table = catalog.register_version(warehouse, "numbers", warehouse.version("numbers"))
+        catalog.publish_views(warehouse, "finance", {"all_numbers": table})
+        return spark.table("viewed_finance.all_numbers")
+
+    warehouse.replace("numbers", spark.range(0), partition_by=F.col("id") % 2)
+    assert published().isEmpty()
     warehouse.replace("numbers", spark.range(3), partition_by=F.col("id") % 2)
     warehouse.commit({"numbers": prepare_append(warehouse, "numbers", spark.range(7, 8))})
-    catalog.publish_tables(warehouse, "marts", ["numbers"])
-    assert column(spark.table(view), "id") == [0, 1, 2, 7]
+    assert column(published(), "id") == [0, 1, 2, 7]
+    warehouse.replace("numbers", frame(spark, "k bigint, z string", (1, "a")))
+    assert [row.asDict() for row in published().collect()] == [{"k": 1, "z": "a"}]
+
+
+def test_a_partition_value_becomes_a_column_even_if_it_is_null(spark, warehouse):
+    version = warehouse.write("numbers", spark.range(3), F.expr("nullif(id, 0)"), F.col("id") > 1)
+    table = catalog.register_version(warehouse, "numbers", version, partition="digit")
+    assert rows(spark.sql(table)) == [(0, None), (1, 1), (2, 2)]
+
+
+def test_many_appends_leave_few_folders_and_spare_the_large_one(spark, warehouse):
+    large = warehouse.write("numbers", spark.range(100, 100_000))
+    warehouse.commit({"numbers": large})
+    for number in range(MAX_FOLDERS + 4):
+        batch = spark.range(number, number + 1, numPartitions=1)
+        warehouse.commit({"numbers": prepare_append(warehouse, "numbers", batch)})
+        assert len(warehouse.version("numbers").folders) <= MAX_FOLDERS
+    assert set(large.folders) < set(warehouse.version("numbers").folders)
+    assert column(warehouse.read("numbers").where("id < 100"), "id") == [*range(MAX_FOLDERS + 4)]
+
+
+def test_compaction_keeps_partitions_apart(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("starloom.sources.changes.MAX_FOLDERS", 1)
+    first, second = (warehouse.write("numbers", spark.range(2), F.col("id")) for _ in range(2))
+    merged = compacted(warehouse, "numbers", first.plus(second))
+    assert len(merged.folders) == 2
+    assert column(warehouse.scan(merged.partition(1)), "id") == [1, 1]
+
+
+def test_the_latest_batch_of_a_key_wins_before_and_after_folding(spark, warehouse):
+    table = KeyedTable(warehouse, "pairs", ["id"], {"id": "string", "n": "bigint"})
+    batches = [[("a", 1), ("b", 1), (None, 1)], [("a", 2), ("a", 3), (None, 2)], [("a", 4), ("c", 4)]]
+    for batch in batches:
+        upsert = table.prepare_upsert(frame(spark, "id string, n bigint", *batch))
+        warehouse.commit(upsert.tables)
+    assert rows(upsert.replaced) == [("a", 2), ("a", 3)]
+    assert rows(table.read()) == [("a", 4), ("b", 1), ("c", 4), (None, 2)]
+    table.fold()
+    assert rows(warehouse.read("pairs")) == [("a", 4), ("b", 1), ("c", 4), (None, 2)]
 
 
 def test_a_cluster_without_a_shared_folder_gets_no_local_scratch():
