@@ -31,9 +31,8 @@ _SENTENCES = re.compile(r"[^.!?。！？]*[.!?。！？]*\s*")
 _PARAGRAPHS_PER_SECTION = 8
 
 _COMPARISON = "struct<likeness: double, edits: array<struct<start: long, end: long>>>"
-_COMPARISON_TYPE = pa.struct(
-    {"likeness": pa.float64(), "edits": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))}
-)
+_SPAN_TYPE = pa.struct({"start": pa.int64(), "end": pa.int64()})
+_COMPARISON_TYPE = pa.struct({"likeness": pa.float64(), "edits": pa.list_(_SPAN_TYPE)})
 
 
 def merkle_tree(text: Column | str = "text") -> Column:

@@ -79,7 +79,8 @@ def _pair_up(
 ) -> Iterator[pa.RecordBatch]:
     """Pair each row with the next of its region, and with the later rows of its leaf."""
     ids, trees, regions = (rows[name].to_numpy() for name in ("doc_id", "tree", "region"))
-    labels = np.frombuffer(concatenated(rows["label"])[0], f"<u{VALUE_BYTES}").reshape(-1, max_depth)
+    data, _ = concatenated(rows["label"])
+    labels = np.frombuffer(data, f"<u{VALUE_BYTES}").reshape(-1, max_depth)
     agreeing = (labels[1:] == labels[:-1]) & (regions[1:] == regions[:-1])[:, None]
     with_next = np.logical_and.accumulate(agreeing, axis=1).sum(axis=1)
 
@@ -90,5 +91,5 @@ def _pair_up(
     for distance in range(1, min(leaf_size, len(ids))):
         common = sliding_window_view(with_next, distance).min(axis=1)
         at = np.flatnonzero(common >= (min_depth if distance == 1 else leaf_depth[:-distance]))
-        both = ids[at], ids[at + distance]
-        yield pa.record_batch({"low": np.minimum(*both), "high": np.maximum(*both), "tree": trees[at]})
+        low, high = np.sort([ids[at], ids[at + distance]], axis=0)
+        yield pa.record_batch({"low": low, "high": high, "tree": trees[at]})

@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 
-from starloom.llm.arrays import HashIndex, run_starts
+from starloom.llm.arrays import HashIndex, run_starts, window_hashes
 from starloom.llm.batches import map_texts
 from starloom.llm.license_texts import TEMPLATES, Template
 from starloom.llm.suffix_automaton import SuffixAutomaton
@@ -94,13 +94,14 @@ class Scanner:
 
     def _long_matches(self, words: Words) -> dict[tuple[int, int], list[Span]]:
         """By text and template. Stretches in which no shortest match begins need no streaming."""
-        hashes = words.hashes()
-        hits = words.window_starts(self._shortest)[self._openings.find(words.windows(self._shortest))[0]]
+        hashes, starts = words.hashes(), words.window_starts(self._shortest)
+        hits = starts[self._openings.find(window_hashes(hashes, self._shortest)[starts])[0]]
         owners = words.owner_at(hits)
         bounds = [*np.flatnonzero(run_starts(hits - np.arange(len(hits)), owners)), len(hits)]
         matches = defaultdict(list)
         for first, stop in pairwise(bounds):
-            text, stretch = int(owners[first]), hashes[hits[first] : hits[stop - 1] + self._shortest]
+            text = int(owners[first])
+            stretch = hashes[hits[first] : hits[stop - 1] + self._shortest]
             before = int(hits[first] - words.bounds[text])
             maximal = self._automaton.maximal_matches(stretch.tolist(), self._shortest)
             for (template, place, its_place), size in maximal.items():

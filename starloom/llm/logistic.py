@@ -50,7 +50,8 @@ def fit_logistic(
     signs = np.where(labels == 1, 1.0, -1.0)
 
     def loss(weights: np.ndarray) -> float:
-        return np.logaddexp(0, -signs * inputs.times(weights))[used].sum() + penalty @ weights**2 / 2
+        losses = np.logaddexp(0, -signs * inputs.times(weights))
+        return losses[used].sum() + penalty @ weights**2 / 2
 
     weights = np.zeros(inputs.shape[1])
     for _ in range(_NEWTON_STEPS):

@@ -215,8 +215,9 @@ def _own_shingles(suspects: DataFrame, width: int) -> DataFrame:
 
     crowded = suspects.where(F.array_max("regions.members") >= _CROWDED).select("doc_id", "text")
     found = map_slices(crowded, shingles_of, "shingle long, doc_id long, holders long")
-    held = found.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.sum("holders").alias("by"))
-    return held.where(F.col("by") == 1).groupBy("doc_id").agg(F.count("*").alias("own"))
+    totals = F.min("doc_id").alias("doc_id"), F.sum("holders").alias("holders")
+    held_once = found.groupBy("shingle").agg(*totals).where("holders = 1")
+    return held_once.groupBy("doc_id").agg(F.count("*").alias("own"))
 
 
 def _still_apart(pairs: DataFrame, components: DataFrame) -> DataFrame:

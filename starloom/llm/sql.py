@@ -11,11 +11,12 @@ WITH RECURSIVE split AS (
     SELECT doc_id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words FROM ({_LOWER_CASE_TEXTS})
 ), shingles AS (
     SELECT DISTINCT doc_id,
-        unnest([array_to_string(words[n:n + 3], ' ') FOR n IN range(1, greatest(len(words) - 2, 2))])
-            AS shingle
+        unnest([array_to_string(words[n:n + 3], ' ')
+            FOR n IN range(1, greatest(len(words) - 2, 2))]) AS shingle
     FROM split WHERE len(words) > 0
 ), sizes AS (
-    SELECT doc_id, count(shingle) AS size FROM split LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+    SELECT doc_id, count(shingle) AS size
+    FROM split LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
 ), sized AS (
     FROM shingles JOIN sizes USING (doc_id)
 ), links AS (

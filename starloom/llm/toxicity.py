@@ -55,10 +55,11 @@ class ClassifierChain:
 
     def probabilities(self, text: Column | str = "text") -> Column:
         """A map from each category to its probability. A text without words has 0 in all."""
-        return F.map_from_arrays(F.lit(self.categories), map_texts(self._run, "array<double>", text))
+        in_order = map_texts(self._run, "array<double>", text)
+        return F.map_from_arrays(F.lit(self.categories), in_order)
 
     def drop(self, docs: DataFrame, category: str, threshold: float = 0.5) -> DataFrame:
-        """The rows, with all their columns, whose probability of `category` is below `threshold`."""
+        """The rows, with all columns, whose probability of `category` is below `threshold`."""
         return docs.where(self.probabilities()[category] < threshold)
 
     def _run(self, texts: pa.Array) -> list[list[float]]:
@@ -102,7 +103,8 @@ def fit_chain(inputs: SparseMatrix, targets: np.ndarray, training: Training) ->
         if number < targets.shape[1]:
             unseen = np.zeros(len(labels))
             for fold in range(training.folds):
-                weights = _fit(inputs, term_count, labels, known & (folds != fold), training.penalty)
+                others = known & (folds != fold)
+                weights = _fit(inputs, term_count, labels, others, training.penalty)
                 unseen[folds == fold] = _predict(inputs, weights)[folds == fold]
             inputs = inputs.beside(unseen[:, None])
     return chain
@@ -143,7 +145,7 @@ def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _features(texts: pa.Array, terms: HashIndex) -> SparseMatrix:
-    """Damped term counts; then a constant, the length, and the shares of new words and of letters."""
+    """Damped term counts; then a constant, the length, and the shares of new words and letters."""
     words = folded_words(texts)
     owners, hashes = _terms(words)
     places, slots = terms.find(hashes)

@@ -24,8 +24,8 @@ from starloom.llm.urls import ALLOW, BLOCK, SiteRule, longest_rule, url_host, ur
 from starloom.scratch import materialize
 
 _RULES = "array<struct<tokens: array<string>, support: double, confidence: double>>"
-_RULES_TYPE = pa.list_(
-    pa.struct({"tokens": pa.list_(pa.string()), "support": pa.float64(), "confidence": pa.float64()})
+_RULE_TYPE = pa.struct(
+    {"tokens": pa.list_(pa.string()), "support": pa.float64(), "confidence": pa.float64()}
 )
 
 
@@ -70,19 +70,15 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> list[MinedRule
 
     candidates = _frequent_combinations(baskets, needed, blocked, mining)
     fitting = F.explode(matching_rules(F.col("tokens"), candidates)["tokens"])
-    counts = _counted(baskets, fitting).where(F.col("hits") >= mining.min_confidence * F.col("fits"))
-    rules = [MinedRule(tuple(key), hits / blocked, hits / fits) for key, hits, fits in counts.collect()]
+    counts = _counted(baskets, fitting).where(f"hits >= {mining.min_confidence} * fits").collect()
+    rules = [MinedRule(tuple(tokens), hits / blocked, hits / fits) for tokens, hits, fits in counts]
     confident = {rule.tokens for rule in rules}
-    general = [
-        rule
-        for rule in rules
-        if not any(confident.intersection(combinations(rule.tokens, n)) for n in range(len(rule.tokens)))
-    ]
+    general = [rule for rule in rules if confident.isdisjoint(_parts(rule.tokens))]
     return sorted(general, key=lambda rule: (-rule.confidence, -rule.support, rule.tokens))
 
 
 def matching_rules(tokens: Column, rules: Sequence[MinedRule]) -> Column:
-    """The rules, in their order, whose tokens are all in the array. Each is indexed by its first."""
+    """The rules, in order, whose tokens are all in the array. Each is indexed by its first."""
     index = defaultdict(list)
     for number, rule in enumerate(rules):
         index[rule.tokens[0]].append(number)
@@ -92,7 +88,7 @@ def matching_rules(tokens: Column, rules: Sequence[MinedRule]) -> Column:
         return [rules[number] for number in numbers if held.issuperset(rules[number].tokens)]
 
     def match(baskets: pa.Array) -> pa.Array:
-        return pa.array([fitting(set(basket)) for basket in baskets.to_pylist()], _RULES_TYPE)
+        return pa.array([fitting(set(own)) for own in baskets.to_pylist()], pa.list_(_RULE_TYPE))
 
     return F.arrow_udf(match, _RULES)(tokens)
 
@@ -125,6 +121,10 @@ def judge_urls(
     return found.withColumns(verdicts).drop(site, best)
 
 
+def _parts(tokens: tuple[str, ...]) -> list[tuple[str, ...]]:
+    return [part for size in range(1, len(tokens)) for part in combinations(tokens, size)]
+
+
 def _counted(baskets: DataFrame, key: Column) -> DataFrame:
     """For each `key`, in how many blocked rows (`hits`) and in how many rows (`fits`) it is."""
     keyed = baskets.select(key.alias("key"), "blocked").groupBy("key")

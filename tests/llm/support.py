@@ -36,7 +36,7 @@ def ascii_words(text):
 
 
 def documents(spark, texts, clashing=False):
-    """From texts, which are numbered from 0, or from (doc_id, text) pairs; in several partitions."""
+    """In several partitions, from (doc_id, text) pairs or from texts, which count from 0."""
     pairs = [row if isinstance(row, tuple) else (number, row) for number, row in enumerate(texts)]
     extra = dict.fromkeys(CLASHING if clashing else [], "string")
     schema = {"doc_id": "bigint", "text": "string", **extra}
@@ -49,6 +49,7 @@ def run_sql(data_dir, statement):
         db.create_function("crc32", lambda text: zlib.crc32(text.encode()), ["VARCHAR"], "BIGINT")
         for path in (Path(data_dir, f"{table}.parquet") for table in ("documents", "pages")):
             if path.exists():
-                db.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
+                files = path / "*.parquet" if path.is_dir() else path
+                db.read_parquet(str(files)).create_view(path.stem)
         result = db.execute(statement)
         return [described[0] for described in result.description], result.fetchall()

@@ -23,7 +23,8 @@ def closest_by_table(pattern, text):
     for end, symbol in enumerate(text):
         before, column = column, [0]
         for row, wanted in enumerate(pattern):
-            column.append(min(before[row] + (wanted != symbol), before[row + 1] + 1, column[-1] + 1))
+            substituted = before[row] + (wanted != symbol)
+            column.append(min(substituted, before[row + 1] + 1, column[-1] + 1))
         best = min(best, (column[-1], end))
     return best
 
@@ -37,7 +38,7 @@ def test_the_bit_parallel_distance_equals_the_table(pattern, text):
 @pytest.mark.parametrize("block_bytes", [1 << 20, 400], ids=["one block", "several"])
 def test_exactly_the_occurrences_within_the_budget_are_found(spark, block_bytes):
     random = Random(3)
-    items = [prose(seed, size, vocabulary=6).split() for seed, size in enumerate([5, 9, 14, 30, 80])]
+    items = [prose(n, size, vocabulary=6).split() for n, size in enumerate([5, 9, 14, 30, 80])]
     texts = []
     for number in range(120):
         words = list(random.choice(items))

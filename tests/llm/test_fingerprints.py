@@ -26,7 +26,8 @@ def test_roots_are_equal_exactly_if_the_texts_are(one, other):
 def test_edits_are_the_sentences_that_the_other_text_lacks(before, after):
     text = "".join(after)
     _, edits = compared("".join(before), text)
-    assert "".join(text[a:b] for a, b in edits) == "".join(own for own in after if own not in before)
+    lacking = [sentence for sentence in after if sentence not in before]
+    assert "".join(text[start:end] for start, end in edits) == "".join(lacking)
 
 
 def test_an_edit_and_an_insertion_are_located_in_a_long_text():

@@ -28,7 +28,8 @@ def test_the_cosine_of_bundles_follows_that_of_trigram_sets(spark):
 
     texts = ["they walked with the children", "sie gingen durch die Stadt", "они гуляли по городу"]
     profiles = learn_languages(labelled(spark, *EXAMPLES))
-    for (_, lang, score), text, example in zip(identified(profiles, documents(spark, texts)), texts, EXAMPLES):
+    found = identified(profiles, documents(spark, texts))
+    for (_, lang, score), text, example in zip(found, texts, EXAMPLES, strict=True):
         own, known = trigrams(text), trigrams(example[1])
         assert lang == example[0]
         assert score == pytest.approx(len(own & known) / (len(own) * len(known)) ** 0.5, abs=0.05)

@@ -20,7 +20,8 @@ def patterned(seed):
     random, words = Random(seed), [0]
     for _ in range(seed % 40):
         follows = random.random() < 0.7
-        words.append((3 * words[-1] + random.randint(1, 2)) % 25 if follows else random.randrange(900))
+        word = (3 * words[-1] + random.randint(1, 2)) % 25 if follows else random.randrange(900)
+        words.append(word)
     return " ".join(f"w{word}" for word in words[1:])
 
 
@@ -64,7 +65,7 @@ def test_scores_and_weights_equal_those_of_counting_by_hand(spark):
 
     scored = rows(score_documents(docs, F.expr(TRAINING), ORDER, block_bytes=700))
     expected = [
-        sum(log10(weights[bucket] @ own) for bucket, own in estimates_by_hand(text, counts, outcomes))
+        sum(log10(weights[bucket] @ p) for bucket, p in estimates_by_hand(text, counts, outcomes))
         for text in texts
     ]
     assert [row[6] for row in scored] == pytest.approx(expected, rel=1e-5)
@@ -81,7 +82,8 @@ def test_odd_rows(spark):
     texts = [(1, None), (2, " "), (3, "A b"), (3, "A b"), (4, prose(1, 250_000)), (None, "a new")]
     scored = score_documents(documents(spark, texts, clashing=True), F.expr("doc_id > 0"))
     assert rows(scored, "doc_id", "held_out", "n_tokens", "n_known", "train_tokens") == [
-        *[(doc_id, False, n, n, 250_009) for doc_id, n in [(1, 1), (2, 1), (3, 3), (3, 3), (4, 250_001)]],
+        *[(doc_id, False, n, n, 250_009) for doc_id, n in [(1, 1), (2, 1), (3, 3), (3, 3)]],
+        (4, False, 250_001, 250_001, 250_009),
         (None, True, 3, 2, 250_009),
     ]
     assert scored.where("NOT (score < 0 AND perplexity BETWEEN 1 AND 1e9)").isEmpty()

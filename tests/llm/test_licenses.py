@@ -41,7 +41,8 @@ def test_the_automaton_agrees_with_searching_every_place(sequences, text):
 def test_an_edited_notice_in_comments_is_found_without_its_name():
     edited = NOTICE["mit"].replace("any person", "any Example Corp customer").replace("merge, ", "")
     commented = "\n".join(f" * {line}" for line in edited.upper().splitlines())
-    ((start, end, _, first, stop, matched, coverage, label),) = findings(f"int x; /* {commented} */")
+    (found,) = findings(f"int x; /* {commented} */")
+    start, end, _, first, stop, matched, coverage, label = found
     assert (label, start, first, matched) == ("mit", 2, 0, stop - 2)
     assert end - start == stop + 1 and coverage == matched / stop
 
@@ -53,7 +54,8 @@ def test_of_similar_notices_only_the_closest_is_reported():
 
 def test_scattered_or_reordered_fragments_are_no_finding():
     words = prose(1, 40).split()
-    templates, parts = [Template("made-up", " ".join(words))], [" ".join(words[n:][:20]) for n in (0, 20)]
+    templates = [Template("made-up", " ".join(words))]
+    parts = " ".join(words[:20]), " ".join(words[20:])
     assert findings(f"{parts[0]} {prose(2, 25)} {parts[1]}", templates)[0][:2] == (0, 65)
     assert not findings(f"{parts[0]} {prose(2, 26)} {parts[1]}", templates)
     assert not findings(f"{parts[1]} {parts[0]}", templates)
@@ -61,7 +63,8 @@ def test_scattered_or_reordered_fragments_are_no_finding():
 
 def test_odd_rows(spark):
     twice = (5, "MIT-License, mit\nLICENSE; mit licenses")
-    texts = [None, "", "ends in MIT", "License first", f"{prose(1, 250_000)} CC BY-NC", twice, twice]
+    long = f"{prose(1, 250_000)} CC BY-NC"
+    texts = [None, "", "ends in MIT", "License first", long, twice, twice]
 
     def scanned(docs):
         scan = docs.select("doc_id", scan_licenses().alias("scan"))

@@ -54,7 +54,7 @@ def test_a_crowded_region_gives_few_candidates_and_still_hangs_together(spark):
     signed = frame(spark, "doc_id bigint, signature binary", *signatures)
     pairs = forest.neighbours(signed.join(forest.shared_regions(signed), "doc_id"))
     assert pairs.count() < 600 * forest.trees * (forest.leaf_size - 1)
-    assert rows(connected_components(pairs.select("low", "high"))) == [(n, 0) for n in range(1, 600)]
+    assert rows(connected_components(pairs.drop("tree"))) == [(n, 0) for n in range(1, 600)]
 
 
 def test_signatures_agree_as_often_as_the_sets_overlap():

@@ -19,6 +19,7 @@ from tests.llm.support import documents, prose
 from tests.support import frame, rows
 
 AWKWARD = [*"aJs'’.,<=1é̸̌İΣ日ำ \n\xa0\x1c\x85\0😀", "'re", "word", "<|endoftext|>"]
+AWKWARD_TEXTS = st.lists(st.sampled_from(AWKWARD), max_size=12).map("".join)
 
 
 def tokenizer_file(name="word_bpe_49k.json"):
@@ -50,7 +51,7 @@ def sequences_of(packed, capacity):
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.lists(st.sampled_from(AWKWARD), max_size=12).map("".join), min_size=1, max_size=3))
+@given(st.lists(AWKWARD_TEXTS, min_size=1, max_size=3))
 def test_ids_are_those_of_the_tokenizer(name, texts):
     encoder, tokenizer = both_encoders(name)
     found = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(pa.array(texts))]
@@ -65,7 +66,9 @@ def test_the_optimum_lies_between_the_bound_and_the_packing(lengths, capacity):
     assert lower_bound(items, capacity) <= fewest_bins(lengths, capacity) <= len(set(bins))
 
 
-@pytest.mark.parametrize("lengths, needed", [([34] * 10, 5), ([51] * 4, 4), ([85] * 6 + [16] * 5, 7)])
+@pytest.mark.parametrize(
+    "lengths, needed", [([34] * 10, 5), ([51] * 4, 4), ([85] * 6 + [16] * 5, 7)]
+)
 def test_the_bound_sees_more_than_the_total_length(lengths, needed):
     assert sum(lengths) <= 100 * (needed - 1) and lower_bound(np.array(lengths), 100) == needed
 
@@ -75,7 +78,8 @@ def test_documents_can_be_read_back_from_their_sequences(spark):
     texts += [(6, "Twice."), (6, "Twice."), (None, "No id.")]
     packed = pack_pieces(cut_pieces(documents(spark, texts, True), tokenizer_file(), 64, 0), 64)
     sequences_of(packed, 64)
-    stored = {key: np.frombuffer(ids, "<u4").tolist() for key, ids, *_ in assemble_sequences(packed).collect()}
+    sequences = rows(assemble_sequences(packed), "sequence_id", "ids")
+    stored = {key: np.frombuffer(ids, "<u4").tolist() for key, ids in sequences}
     found = [
         (row.doc_id, row.piece, row.start, stored[row.sequence_id][row.offset :][: row.length])
         for row in packed.collect()
@@ -104,7 +108,8 @@ def test_exchanges_save_sequences_and_leave_certified_partitions_alone(spark):
 
 
 def test_odd_lengths_clashing_names_and_an_empty_table(spark):
-    pieces = frame(spark, "length int, offset string, _item int", (None, "x", 1), *[(5, "x", 2)] * 2)
+    odd = [(None, "x", 1), (5, "x", 2), (5, "x", 2)]
+    pieces = frame(spark, "length int, offset string, _item int", *odd)
     packed = pack_pieces(pieces, 10)
     assert rows(packed, "offset", "_item") == [*zip(accumulate([0, 5, 5]), [2, 2, 1])]
     with pytest.raises(ValueError, match="2 pieces have a length outside"):

@@ -28,9 +28,12 @@ def test_every_stage_takes_effect_and_spares_clean_and_odd_rows(spark, tmp_path)
         304: f"{prose(304, 40)} {with_edits(item, 3, 0)}",
     }
     texts = [*(clean | toxic | planted).items(), (2, clean[2]), (None, "no id")]
-    docs = documents(spark, texts, clashing=True).withColumn("n_chars", F.length("text").cast("long"))
+    docs = documents(spark, texts, clashing=True).withColumn("n_chars", F.expr("bigint(len(text))"))
     labels = [(n, None if n % 7 else 1, int(n in toxic)) for n in clean | toxic if n % 5]
-    tables = {"labels": frame(spark, LABELS, *labels), "benchmark": frame(spark, BENCHMARK, (1, item))}
+    tables = {
+        "labels": frame(spark, LABELS, *labels),
+        "benchmark": frame(spark, BENCHMARK, (1, item)),
+    }
     folder, schema, gone = write_corpus(tmp_path, **tables), docs.dtypes, {}
 
     *filters, (_, pack) = corpus_pipeline.STAGES
@@ -38,7 +41,12 @@ def test_every_stage_takes_effect_and_spares_clean_and_odd_rows(spark, tmp_path)
         before, docs = column(docs, "doc_id"), materialize(stage(spark, docs, folder))
         gone[name] = set(before) - set(column(docs, "doc_id"))
         assert docs.dtypes == schema
-    assert gone == {"toxicity": set(toxic), "near_dedup": {300}, "substring_dedup": {303}, "decontamination": {304}}
+    assert gone == {
+        "toxicity": set(toxic),
+        "near_dedup": {300},
+        "substring_dedup": {303},
+        "decontamination": {304},
+    }
 
     left = clean | {301: planted[301], 302: prose(302, 40), None: "no id"}
     lengths = {key: None if text is None else len(text) for key, text in left.items()}

@@ -37,7 +37,7 @@ def table(data_dir, name):
 @pytest.mark.parametrize("query", WITH_SQL, ids=lambda query: query.__name__)
 def test_query_matches_its_sql(spark, data_dir, query):
     columns, expected = run_sql(data_dir, WITH_SQL[query])
-    assert rows(query(spark, data_dir), *columns) == [pytest.approx(row) for row in sorted(expected)]
+    assert rows(query(spark, data_dir), *columns) == list(map(pytest.approx, sorted(expected)))
 
 
 def test_documents_that_quote_an_item_are_contaminated_and_few_others(spark, data_dir):
@@ -62,17 +62,20 @@ def test_pieces_have_the_tokenizers_checksums_and_fill_their_sequences(spark, da
 
 
 def test_languages_of_held_out_documents(spark, data_dir):
-    found = queries.document_languages(spark, data_dir).toPandas().merge(table(data_dir, "documents"))
+    found = queries.document_languages(spark, data_dir).toPandas()
+    found = found.merge(table(data_dir, "documents"))
     assert found.held_out.tolist() == [zlib.crc32(b"%d" % n) % 3 == 1 for n in found.doc_id]
     assert (found.lang_pred == found.lang)[found.held_out].mean() > 0.98
     assert found.score.between(0, 1).all()
 
 
 def test_toxicity_of_held_out_documents(spark):
-    docs, labels = (queries.read_corpus_table(spark, sample_dir("sf0.1"), t) for t in ("documents", "labels"))
+    docs = queries.read_corpus_table(spark, sample_dir("sf0.1"))
+    labels = queries.read_corpus_table(spark, sample_dir("sf0.1"), "labels")
     chain = queries.toxicity_chain(docs, labels.where("doc_id % 4 != 0"))
     unseen = docs.join(labels.where("doc_id % 4 = 0"), "doc_id")
-    found = unseen.select("toxic", (chain.probabilities()["toxic"] >= 0.5).alias("flagged")).toPandas()
+    flagged = chain.probabilities()["toxic"] >= 0.5
+    found = unseen.select("toxic", flagged.alias("flagged")).toPandas()
     assert found.flagged[found.toxic == 1].mean() > 0.85
     assert found.flagged[found.toxic == 0].mean() < 0.01
 
@@ -81,12 +84,14 @@ def test_no_passage_is_left_twice(spark, data_dir):
     cut = queries.texts_without_repeats(spark, data_dir).toPandas()
     both = cut.merge(table(data_dir, "documents"), on="doc_id", suffixes=("", "_before"))
     assert (both.text.str.len() + both.removed_chars == both.text_before.str.len()).all()
-    passages = [tuple(words[n : n + 50]) for words in cut.text.str.split() for n in range(len(words) - 49)]
+    texts = cut.text.str.split()
+    passages = [tuple(words[n : n + 50]) for words in texts for n in range(len(words) - 49)]
     assert len(passages) == len(set(passages)) and 0 < cut.has_repeats.mean() < 0.3
 
 
 def test_task_code_runs_where_the_package_is_not_installed(tmp_path):
-    task = "import pickle, sys, pyarrow; print(pickle.load(sys.stdin.buffer)(pyarrow.array(['a b'])))"
+    task = "import pickle, sys, pyarrow; scan = pickle.load(sys.stdin.buffer)\n"
+    task += "print(scan(pyarrow.array(['two words'])))"
     code = cloudpickle.dumps(Scanner(TEMPLATES, Chaining()).scan)
     output = subprocess.check_output([sys.executable, "-I", "-c", task], input=code, cwd=tmp_path)
     assert output.strip() == b"[(2, [])]"

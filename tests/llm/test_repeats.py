@@ -40,7 +40,8 @@ def test_just_the_later_occurrences_go_and_the_spans_say_where(spark, units):
 
     def part():
         words = random.choice([*stock, prose(random.random(), 4)])
-        return random.choice([str, str.upper])(words) + random.choice([" ", " ", "\t", "\n", "\n \n"])
+        words = random.choice([str, str.upper])(words)
+        return words + random.choice([" ", " ", "\t", "\n", "\n \n"])
 
     texts = ["".join(part() for _ in range(random.randint(0, 8))) for _ in range(150)]
     numbered = random.sample([*enumerate(texts)], len(texts))
@@ -70,7 +71,8 @@ def test_odd_rows(spark):
     unchanged = [(0, None), (1, ""), (2, " \n"), (3, passage), (3, passage), (None, passage)]
     changed = {(4, f"{long} {passage}"): long, (5, f"{passage} end"): "end", (5, "other"): "other"}
     result = remove_repeats(documents(spark, [*unchanged, *changed], clashing=True))
-    expected = [*unchanged[:-1], *[(key, text) for (key, _), text in changed.items()], unchanged[-1]]
+    shortened = [(key, text) for (key, _), text in changed.items()]
+    expected = [*unchanged[:-1], *shortened, unchanged[-1]]
     assert rows(result.drop("removed_spans")) == [(*row, *CLASHING) for row in expected]
     assert remove_repeats(documents(spark, [])).isEmpty()
     assert rows(remove_repeats(documents(spark, [(None, None)]))) == [(None, None, [])]

@@ -29,7 +29,10 @@ def dense(values):
 @pytest.fixture(scope="module")
 def chain(spark):
     texts, marks = zip(*map(example, range(600)))
-    labels = [(n, *(None if n % 9 == k else int(v) for k, v in enumerate(own))) for n, own in enumerate(marks)]
+    labels = [
+        (n, *(None if n % 9 == category else int(mark) for category, mark in enumerate(own)))
+        for n, own in enumerate(marks)
+    ]
     labels += [*labels[:5], (None, 1, 1, 1), (600, 0, 0, 0), (601, 0, 0, 0), (9999, 1, 1, 1)]
     docs = documents(spark, [*texts, None, "", (0, texts[0]), (None, "x")], clashing=True)
     return train_chain(docs, frame(spark, LABELS, *labels), CATEGORIES, Training(max_examples=500))
@@ -43,7 +46,7 @@ def test_unseen_documents_get_their_categories_even_by_unseen_word_forms(spark,
 
 def test_odd_rows_are_filtered_one_by_one(spark, chain):
     long = prose(1, 250_000)
-    staying = [(1, None), (2, ""), (3, long), (4, prose(2, 30)), (4, prose(2, 30)), (None, prose(3, 30))]
+    staying = [(1, None), (2, ""), (3, long), *[(4, prose(2, 30))] * 2, (None, prose(3, 30))]
     going = [(5, long + " zarplug" * 5), (None, "grobnak1 grobnak2")]
     kept = chain.drop(documents(spark, going + staying, clashing=True), "toxic")
     assert rows(kept) == [(*row, *CLASHING) for row in staying]

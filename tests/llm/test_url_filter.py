@@ -1,6 +1,5 @@
 """All sites here are made up for the tests."""
 
-import re
 from itertools import combinations
 from random import Random
 
@@ -21,20 +20,22 @@ def test_rules_equal_those_of_counting_every_combination(spark):
         words = random.sample("free prize win news shop blog cart".split(), 3)
         is_bad = {"free", "prize"} <= set(words) or {"win", "shop", "cart"} <= set(words)
         examples.append((f"http://site.test/{'/'.join(words)}", is_bad != (random.random() < 0.02)))
-    baskets = [({f"path:{word}" for word in re.findall(r"\w+", url)[3:]}, bad) for url, bad in examples]
+    baskets = [({f"path:{word}" for word in url.split("/")[3:]}, bad) for url, bad in examples]
 
     expected, blocked = {}, sum(bad for _, bad in examples)
     for size in (1, 2, 3):
         for tokens in map(frozenset, combinations(set().union(*(own for own, _ in baskets)), size)):
             labels = [bad for own, bad in baskets if tokens <= own]
-            if sum(labels) >= max(5, 0.9 * len(labels)) and not any(map(tokens.issuperset, expected)):
+            is_implied = any(map(tokens.issuperset, expected))
+            if sum(labels) >= max(5, 0.9 * len(labels)) and not is_implied:
                 expected[tokens] = (sum(labels) / blocked, sum(labels) / len(labels))
     mined = mine_rules(labelled(spark, *examples), Mining(min_count=5))
     assert {frozenset(rule.tokens): rule[1:] for rule in mined} == expected
     assert len(expected) == 2
 
-    unseen = frame(spark, "url string", ("http://new.test/Prize-4-FREE",), ("http://free.test/prize",))
-    assert rows(judge_urls(unseen, mined), "host", "verdict") == [("free.test", ALLOW), ("new.test", BLOCK)]
+    unseen = ["http://new.test/Prize-4-FREE", "http://free.test/prize"]
+    judged = judge_urls(frame(spark, "url string", *zip(unseen)), mined)
+    assert rows(judged, "host", "verdict") == [("free.test", ALLOW), ("new.test", BLOCK)]
 
 
 def test_a_long_url_in_a_third_of_the_rows_does_not_blow_up_the_mining(spark):
@@ -65,6 +66,7 @@ def test_the_longest_site_rule_decides_before_any_mined_rule(spark):
 
 
 def test_without_blocked_examples_there_are_no_rules(spark):
-    assert mine_rules(labelled(spark)) == mine_rules(labelled(spark, ("http://a.test", False))) == []
+    assert mine_rules(labelled(spark)) == []
+    assert mine_rules(labelled(spark, ("http://a.test", False))) == []
     assert mine_rules(labelled(spark, (None, True), ("", True))) == []
     assert judge_urls(labelled(spark), []).isEmpty()
