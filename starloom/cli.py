@@ -90,7 +90,7 @@ def build(spark: SparkSession, args: Namespace) -> bool:
 
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
-    """Rebuild one order year of a fact that is not built --by-order. The next build publishes it."""
+    """Rebuild one order year, unless the fact is built --by-order. The next build publishes it."""
     warehouse = _warehouse(spark, args)
     backfill_year(warehouse, _feeds(warehouse, args), args.run_at, args.year)
 

@@ -89,7 +89,7 @@ def _pages(waiting: DataFrame) -> Iterator[list[str]]:
 
 
 def _load_text(warehouse: Warehouse, feed: str, text: DataFrame) -> None:
-    """Parse whole deliveries once, and derive both their ledger entries and their rows from that."""
+    """Parse whole deliveries once, and derive their ledger entries and their rows from that."""
     fields, ledger_table, raw_table = FEED_FIELDS[feed], f"{feed}_ledger", f"raw_{feed}"
     parsed = csv.parse_lines(text, fields).withColumn("is_blank", csv.is_blank())
     lines = number_lines(materialize(parsed.drop("line_text")))

@@ -120,7 +120,7 @@ def audit(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
 def audit_models(
     models: Mapping[str, DataFrame], checks: Mapping[str, Sequence[Check]]
 ) -> DataFrame:
-    """The `audit` of every `model` that has checks. Each is scanned once, and all share a shuffle."""
+    """The `audit` of every `model` that has checks, with one scan each and a shared shuffle."""
     numbered = list(enumerate((model, check) for model in checks for check in checks[model]))
     suspects = union_all(
         _suspects(models[name], {n: check for n, (model, check) in numbered if model == name})
@@ -143,7 +143,8 @@ def audit_models(
     cases = [f"WHEN check_no IN ({', '.join(own)}) THEN {sql}" for sql, own in kinds.items()]
     found = counted.selectExpr("check_no", f"bigint(CASE {' '.join(cases)} END) AS failures")
     rows = [(n, model, check.name, check.column, 0) for n, (model, check) in numbered]
-    declared = table_of(found.sparkSession, rows, {"check_no": "int", **_LABELS, "failures": "bigint"})
+    columns = {"check_no": "int", **_LABELS, "failures": "bigint"}
+    declared = table_of(found.sparkSession, rows, columns)
     summary = [*(F.max(name).alias(name) for name in _LABELS), F.sum("failures").alias("failures")]
     totals = found.groupBy("check_no").agg(F.sum("failures").alias("failures"))
     results = union_all([declared, totals]).coalesce(1).groupBy("check_no").agg(*summary)

@@ -101,7 +101,7 @@ class Dimension:
 
 @dataclass(frozen=True)
 class FromOrders:
-    """The source of a dimension that order rows describe: all of them, or those that staging reads."""
+    """The source of a dimension that order rows describe: all, or those that staging can read."""
 
     staged_only: bool
 
@@ -126,11 +126,13 @@ def order_extracts(
         needed = [f"{name} IS NOT NULL" for name in dimension.key]
         needed += ["is_readable"] * dimension.source.staged_only
         label = f"if({' AND '.join(needed)}, {text_sql(dimension.name)}, NULL) AS dimension"
-        values = [f"{name if name in dimension.columns else 'NULL'} AS {name}" for name in described]
+        own = dimension.columns
+        values = [name if name in own else f"NULL AS {name}" for name in described]
         return f"struct({label}, {', '.join(values)})"
 
     descriptions = f"inline(array({', '.join(map(description, dimensions))}))"
-    rows = feeds.source_orders.selectExpr(descriptions, STAMP, *IN_SOURCE).dropna(subset="dimension")
+    rows = feeds.source_orders.selectExpr(descriptions, STAMP, *IN_SOURCE)
+    rows = rows.where("dimension IS NOT NULL")
     key = ["dimension", *dict.fromkeys(name for dim in dimensions for name in dim.key)]
     return latest_as_of_each(rows, key, STAMP, run_times, "run_at", IN_SOURCE)
 

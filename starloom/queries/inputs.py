@@ -59,7 +59,7 @@ def stored_star(
     tables: Collection[str] = STAR_TABLES,
     staging: Staging = ORDERS,
 ) -> Warehouse:
-    """A scratch warehouse with these tables of `first_build`, for reports that join many of them."""
+    """A scratch warehouse with these tables of `first_build`, for reports that join many."""
     warehouse, star = Warehouse.scratch(spark), first_build(spark, data_dir, staging)
 
     def store(table: str) -> None:

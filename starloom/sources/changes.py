@@ -171,7 +171,8 @@ class KeyedTable:
         return with_key_in(changes, newest, newest.columns).drop(_BATCH)
 
     def _prepare_fold(self) -> dict[str, TableVersion]:
-        folded = prepare_upsert(self.warehouse, self.name, self._latest(), self.key, self.partition_by)
+        latest = self._latest()
+        folded = prepare_upsert(self.warehouse, self.name, latest, self.key, self.partition_by)
         return self._without_changes(folded.tables[self.name])
 
     def _without_changes(self, settled: TableVersion) -> dict[str, TableVersion]:

@@ -138,7 +138,7 @@ class Warehouse:
         folders = [self._new_folder(table)]
         df.withColumns(levels).write.partitionBy(*levels).parquet(folders[0])
         for level in levels:
-            children = ((path, name) for path in folders for name in Folder(self.spark, path).names())
+            children = ((at, name) for at in folders for name in Folder(self.spark, at).names())
             folders = [f"{path}/{name}" for path, name in children if name.startswith(f"{level}=")]
         return TableVersion(dict(df.dtypes), tuple(folders))
 

@@ -17,7 +17,7 @@ def ingest_files(warehouse: Warehouse, feed: str, folder: str, crlf: bool = Fals
     """Append the first delivery of each file name to `raw_<feed>`; later ones are ignored.
 
     Unlike the batch load, a bad line goes to `<feed>_bad_lines` alone and the rest of its file
-    loads. A feed is loaded by one of the two, not by both. With `crlf`, lines may end as on Windows.
+    loads. A feed is loaded by one of the two, not by both. `crlf` allows Windows line ends.
     """
     fields, claims_table = FEED_FIELDS[feed], f"{feed}_deliveries_read"
 

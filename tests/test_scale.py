@@ -103,7 +103,7 @@ def test_top_products_are_cut_to_ten_before_they_are_brought_together(stored_fee
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan)
 
 
-def test_the_detail_report_splits_a_hot_customer_product_address_and_agent(spark, configure, plan_of):
+def test_the_detail_report_splits_the_hot_key_of_every_dimension(spark, configure, plan_of):
     hot = dict.fromkeys(["customer_id", "product_id", "city"], "if(id % 3 = 0, 'hot', string(id))")
     raw = many_orders(spark, order_id="sha2(string(id), 256)", **hot)
     star = materialize_all(FirstBuild(raw, raw_employees(spark, employee())))

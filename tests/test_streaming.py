@@ -98,7 +98,7 @@ def test_a_running_ingest_sets_bad_lines_aside_and_ignores_resent_files(warehous
 
 def test_a_copy_that_comes_batches_later_is_suppressed(spark, tmp_path, monkeypatch):
     loads = {2: "AB", 9: "AC", 30: "AD"}
-    sent = [order(key, updated_at=at(day), loaded_at=at(day)) for day in loads for key in loads[day]]
+    sent = [order(key, updated_at=at(n), loaded_at=at(n)) for n in loads for key in loads[n]]
     write_tables(tmp_path, {"raw_orders": [row.values() for row in sent]})
     stored, drain = [], StreamJob.drain
 

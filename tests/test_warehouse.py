@@ -103,7 +103,11 @@ def test_compaction_keeps_partitions_apart(spark, warehouse, monkeypatch):
 
 def test_the_latest_batch_of_a_key_wins_before_and_after_folding(spark, warehouse):
     table = KeyedTable(warehouse, "pairs", ["id"], {"id": "string", "n": "bigint"})
-    batches = [[("a", 1), ("b", 1), (None, 1)], [("a", 2), ("a", 3), (None, 2)], [("a", 4), ("c", 4)]]
+    batches = [
+        [("a", 1), ("b", 1), (None, 1)],
+        [("a", 2), ("a", 3), (None, 2)],
+        [("a", 4), ("c", 4)],
+    ]
     for batch in batches:
         upsert = table.prepare_upsert(frame(spark, "id string, n bigint", *batch))
         warehouse.commit(upsert.tables)
