@@ -38,13 +38,15 @@ SOFTWARE_LICENSE_NAMES_SQL = rf"""
 WITH split AS (
     SELECT doc_id, regexp_extract_all(text, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
     FROM ({_LOWER_CASE_TEXTS})
+), numbered AS (
+    SELECT doc_id, unnest(range(len(words))) AS start, unnest(words) AS word FROM split
 ), places AS (
-    SELECT doc_id, unnest(range(len(words))) AS start, unnest([CASE
-            WHEN words[n:n + 1] = ['mit', 'license'] THEN 'mit'
-            WHEN words[n:n + 1] = ['apache', 'license'] THEN 'apache'
-            WHEN words[n:n + 2] = ['general', 'public', 'license'] THEN 'gpl'
-        END FOR n IN range(1, len(words) + 1)]) AS label
-    FROM split
+    SELECT doc_id, start, CASE
+        WHEN word IN ('mit', 'apache') AND lead(word) OVER reading = 'license' THEN word
+        WHEN word = 'general' AND lead(word) OVER reading = 'public'
+            AND lead(word, 2) OVER reading = 'license' THEN 'gpl'
+    END AS label
+    FROM numbered WINDOW reading AS (PARTITION BY doc_id ORDER BY start)
 )
 SELECT doc_id, len(words) AS n_words, count(label) AS n_base,
     min(start) AS first_word, max(start) AS last_word,
