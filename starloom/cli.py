@@ -8,12 +8,14 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.folders import Folder
 from starloom.functions.times import time_sql
 from starloom.jobs.build import Build, loaded_feeds
 from starloom.jobs.build_log import CHECKS_TABLE, FRESHNESS_TABLE, read_log
 from starloom.jobs.checks import check_warehouse
 from starloom.jobs.facts import BY_FACT_KEY, BY_ORDER, backfill_year
 from starloom.jobs.load import load_landing, read_ledger
+from starloom.jobs.publish import register_staging
 from starloom.jobs.settings import ModelSettings
 from starloom.jobs.snapshots import SNAPSHOT_REPORT, take_snapshots
 from starloom.operators.sets import stack
@@ -78,7 +80,12 @@ def build(spark: SparkSession, args: Namespace) -> bool:
         holidays=TRUE_HOLIDAYS if args.true_holidays else MART_HOLIDAYS,
         calendar_span=args.calendar,
     )
-    Build(warehouse, _feeds(warehouse, args), args.run_at, args.full_refresh, settings).run()
+    feeds = _feeds(warehouse, args)
+    Build(warehouse, feeds, args.run_at, args.full_refresh, settings).run()
+    if args.raw:
+        folder = Folder(spark, args.raw).path
+        raw = {feed: inputs.raw_version(folder, f"raw_{feed}") for feed in FEED_FIELDS}
+        register_staging(warehouse, raw, feeds.staging)
     this_run = f"run_at = {time_sql(args.run_at)}"
     entry = read_log(warehouse).where(this_run)
     if entry.isEmpty():

@@ -76,6 +76,11 @@ def stored_star(
     return warehouse
 
 
+def raw_version(data_dir: str, table: str) -> TableVersion:
+    """A raw table of the folder, in the form in which a warehouse lists its own."""
+    return TableVersion(RAW_TABLES[table], (table_path(data_dir, table),))
+
+
 def feeds(spark: SparkSession, data_dir: str) -> Feeds:
     deletions = read_table(spark, data_dir, "order_deletions")
     return Feeds(raw_orders(spark, data_dir), raw_employees(spark, data_dir), deletions)
@@ -87,5 +92,5 @@ def warehouse_with_copy(spark: SparkSession, data_dir: str, table: str) -> Wareh
     A warehouse never changes a file, so the copy can share the original's until it is replaced.
     """
     warehouse = Warehouse.scratch(spark)
-    warehouse.commit({table: TableVersion(RAW_TABLES[table], (table_path(data_dir, table),))})
+    warehouse.commit({table: raw_version(data_dir, table)})
     return warehouse

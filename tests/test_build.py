@@ -134,6 +134,16 @@ def test_the_command_line_runs_a_ready_made_query(spark, tmp_path):
     assert column(spark.read.parquet(output), "city") == ["Elm"]
 
 
+def test_the_command_line_builds_from_raw_tables_with_its_options(spark, tmp_path):
+    sent = order(order_date="3/5/2018", ship_date="3/8/2018")
+    staff = employee(hire_date="5/1/2010")
+    write_tables(tmp_path, {"raw_orders": [sent.values()], "raw_employees": [staff.values()]})
+    options = ["--raw", str(tmp_path), "--date-format", "M/d/yyyy", "--true-ship-date"]
+    assert main(["build", str(tmp_path / "warehouse"), "--name", "us", *options]) == 0
+    for view in ("us_staging.stg_orders", "us_finance.vw_orders_finance"):
+        assert column(spark.table(view), "ship_date") == [date(2018, 3, 8)]
+
+
 def test_a_full_refresh_without_a_new_file_publishes_the_late_order(spark, warehouse, tmp_path):
     deliver(tmp_path / "employees" / "arrived_at=1" / "staff.csv", employee())
     deliver(tmp_path / "orders" / "arrived_at=10" / "monday.csv", order("A", updated_at=at(5)))
@@ -222,6 +232,7 @@ def test_the_detail_view_reads_one_stored_year_and_no_raw_text(spark, tmp_path,
     plan = plan_of(one_year, "formatted")
     (pruning,) = [line for line in plan.splitlines() if line.startswith("PartitionFilters")]
     assert "order_year" in pruning and "= 2019" in pruning and "raw_orders" not in plan
+    assert "SortMergeJoin" not in plan
     assert column(one_year, "order_id") == ["B"]
 
 

@@ -3,7 +3,7 @@ from random import Random
 import pytest
 
 from starloom.jobs.snapshots import backfill_snapshot, merge_snapshot, take_snapshots
-from starloom.operators.history import OPEN_END, history_view, integrity_report
+from starloom.operators.history import OPEN_END, history_view, integrity_report, version_trail
 from starloom.operators.scd2 import (
     ByColumns,
     ByTimestamp,
@@ -159,3 +159,9 @@ def test_the_integrity_report_finds_each_kind_of_damage(spark):
         "gap_count": 1,
         "overlap_count": 1,
     }
+
+
+def test_a_key_that_never_changed_has_a_trail_of_one_version(spark):
+    columns = "id bigint, name string, valid_from timestamp_ntz, valid_to timestamp_ntz"
+    trail = version_trail(frame(spark, columns, (1, "Ada", at(1), OPEN_END)), ["id"], "name")
+    assert rows(trail, "name", "recency", "reason") == [("Ada", 1, "first")]
