@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
-from itertools import batched, chain, pairwise
+from collections.abc import Callable, Iterator
+from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -29,8 +30,9 @@ _WORD_SPLITTERS = [
     {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
+_SLICE_BYTES = 6 << 20
 _REMEMBERED_WORDS = 700_000
-_WORDS_PER_CALL = 200
+_TEXTS_PER_CALL = 200
 
 
 def cut_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id: int) -> DataFrame:
@@ -47,7 +49,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id: in
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(definition)
-        for rows in sliced(batches):
+        for rows in sliced(batches, _SLICE_BYTES):
             pieces = []
             for doc_id, ids in zip(rows["doc_id"].to_pylist(), encoder.encode(rows["text"])):
                 ids += end
@@ -71,8 +73,8 @@ class Encoder:
         settings = json.loads(definition)
         self._tokenizer = Tokenizer.from_str(definition)
         self._by_word = _encodes_words_independently(settings)
-        self._added = [token["content"].encode() for token in settings["added_tokens"]]
-        self._known: dict[bytes, bytes] = {}
+        self._added = [token["content"] for token in settings["added_tokens"]]
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
         if self._by_word:
             vocabulary, suffix = settings["model"]["vocab"], settings["model"]["end_of_word_suffix"]
             self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
@@ -80,20 +82,28 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         data, bounds = concatenated(texts)
-        if not self._by_word or any(token in data for token in self._added):
-            return self._each(texts.to_pylist())
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        words = _split_after_letters(data, bounds)
-        self._learn([word.decode() for word in set(chain(*words)).difference(self._known)])
-        return [b"".join(map(self._known.__getitem__, own)) for own in words]
-
-    def _learn(self, words: list[str]) -> None:
-        plain = [word for word in words if word.isalpha()]
-        others = [word for word in words if not word.isalpha()]
-        for encode, group in ((self._together, plain), (self._each, others)):
-            for some in batched(group, _WORDS_PER_CALL):
-                self._known.update(zip(map(str.encode, some), encode(list(some))))
+        if not self._by_word:
+            return _in_calls(self._each, texts)
+        encoded = self._word_by_word(_split_after_letters(data, bounds))
+        for token in (token for token in self._added if token.encode() in data):
+            for row in np.flatnonzero(pc.match_substring(texts, token)):
+                (encoded[row],) = self._each([texts[row].as_py()])
+        return encoded
+
+    def _word_by_word(self, words: pa.ListArray) -> list[bytes]:
+        # The words that came first are the most frequent ones, so those are the ones to remember.
+        known = min(len(self._words), _REMEMBERED_WORDS)
+        coded = pa.concat_arrays([self._words[:known], words.flatten()]).dictionary_encode()
+        self._words = coded.dictionary
+        self._ids = pa.concat_arrays([self._ids[:known], self._learn(self._words[known:])])
+        ids = pa.ListArray.from_arrays(words.offsets, self._ids.take(coded.indices[known:]))
+        return pc.binary_join(ids, b"").to_pylist()
+
+    def _learn(self, words: pa.Array) -> pa.Array:
+        plain, ids = np.asarray(pc.utf8_is_alpha(words)), np.empty(len(words), object)
+        ids[plain] = np.array(_in_calls(self._together, words.filter(plain)), object)
+        ids[~plain] = np.array(_in_calls(self._each, words.filter(~plain)), object)
+        return pa.array(ids, pa.binary())
 
     def _each(self, texts: list[str]) -> list[bytes]:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -118,15 +128,24 @@ def _encodes_words_independently(settings: dict) -> bool:
     )
 
 
-def _split_after_letters(data: bytes, bounds: np.ndarray) -> list[list[bytes]]:
-    """Split each text at white space, and between an ASCII letter and an ASCII sign or digit."""
-    codes = np.frombuffer(data, np.uint8)
+def _split_after_letters(data: bytes, bounds: np.ndarray) -> pa.ListArray:
+    """Split each text at white space, and between an ASCII letter and an ASCII sign or digit.
+
+    A-Z become lower case already, except where a combining mark, from U+0300 on, may follow.
+    """
+    codes = np.frombuffer(data, np.uint8).copy()
     letter = (codes | 0x20) - ord("a") < 26
+    codes[:-1] |= (letter[:-1] & (codes[1:] < 0xCC)).view(np.uint8) << 5
     sign = (codes > 0x20) & (codes < 0x7F) & ~letter
     cuts = np.flatnonzero(letter[:-1] & sign[1:]) + 1
-    spaced = np.insert(codes, cuts, 0x20).tobytes()
-    moved = bounds + np.searchsorted(cuts, bounds)
-    return [spaced[start:end].split() for start, end in pairwise(moved.tolist())]
+    spaced, moved = np.insert(codes, cuts, 0x20), bounds + np.searchsorted(cuts, bounds)
+    buffers = map(pa.py_buffer, (moved.astype(np.int32), spaced))
+    return pc.ascii_split_whitespace(pa.StringArray.from_buffers(len(moved) - 1, *buffers))
+
+
+def _in_calls(encode: Callable[[list[str]], list[bytes]], texts: pa.Array) -> list[bytes]:
+    calls = batched(texts.to_pylist(), _TEXTS_PER_CALL)
+    return [ids for some in calls for ids in encode(list(some))]
 
 
 def _as_bytes(ids: list[int]) -> bytes:
