@@ -2,14 +2,18 @@
 
 Texts are cut into units, which are normalised and hashed. Of all units with one digest the
 earliest stays, and the words of the others go. Lines or paragraphs are one kind of unit. They miss
-a passage that was pasted into the middle of a line, so every run of `passage_words` words is a
-unit too. Those would be as many as the corpus has words; a first pass therefore picks an anchor in
-each run by content (Schleimer et al., "Winnowing", 2003). Equal runs have equal anchors, so
-only runs whose anchor occurs twice need a digest, and none is missed.
+a passage that was pasted into the middle of a line, so any `passage_words` words in a row are a
+unit too.
+
+There are as many passages as words, too many to shuffle. So each picks an anchor by its content
+(Schleimer et al., "Winnowing", 2003), and neighbours with one anchor travel as one stretch. Equal
+passages have equal anchors: only where an anchor occurs in stretches that differ must their
+passages be compared one by one. The result is exactly that of comparing them all.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,16 +21,16 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.arrays import bounds_of, mix, ranges, run_starts, window_hashes
 from starloom.llm.batches import free_name, id_column, map_slices, slices, text_column
 from starloom.llm.words import Words
 
-_KEY = ["doc_id", "variant"]
-_ANCHORS = "doc_id long, place int, digest long, twice boolean"
-_UNITS = "doc_id long, variant int, rank long, place int, size int, digest long, later boolean"
+_ORDER = ["rank", "doc_id", "variant"]
+_UNITS = "rank long, doc_id long, variant int, place int, size int, digest long, later boolean"
+_STRETCHES = f"{_UNITS}, anchor long, mixed boolean"
 _CUT = "struct<text: string, spans: array<struct<start: long, end: long>>>"
 _CUT_TYPE = pa.struct(
     {"text": pa.string(), "spans": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))}
@@ -72,95 +76,112 @@ def remove_repeats(
     columns = [id_column(), variant, ranking.cast("long").alias("rank"), text_column()]
     name, key = free_name(docs, "_found"), free_name(docs, "_found_id")
 
-    def with_findings(by_document: DataFrame) -> DataFrame:
-        return docs.join(by_document.toDF(key, name), F.col("doc_id") == F.col(key), "left")
+    def with_findings(found: DataFrame) -> DataFrame:
+        findings = F.collect_set(F.struct("variant", "place", "size", "later")).alias(name)
+        by_document = found.groupBy(F.col("doc_id").alias(key)).agg(findings)
+        return docs.join(by_document, F.col("doc_id") == F.col(key), "left")
 
-    texts = docs.select(*columns)
+    lines_and_stretches = partial(_lines_and_stretches, units=units)
+    found = _map_in_order(docs.select(*columns), lines_and_stretches, _STRETCHES)
+    found = _mark_later(_mark_mixed(found), "anchor", "digest").where("later OR mixed")
     if units.passage_words:
-        anchored = with_findings(_anchors_seen_twice(texts, units.passage_words))
-        texts = anchored.select(*columns, F.col(name).alias("anchors"))
-    found = map_slices(texts, partial(_units_of, units=units), _UNITS, _SLICE_BYTES)
-
-    order = _same_digest().orderBy("rank", *_KEY, "place")
-    repeated = found.withColumn("later", F.col("later") | (F.rank().over(order) > 1)).where("later")
-    cuts = repeated.groupBy("doc_id").agg(F.collect_set(F.struct("variant", "place", "size")))
+        texts = with_findings(found).select(*columns, F.col(name).alias("findings"))
+        passages = partial(_passages, width=units.passage_words)
+        found = _mark_later(_map_in_order(texts, passages, _UNITS), "digest")
 
     # Declared nondeterministic only so that a later filter on the result does not run it twice.
     cutting = F.arrow_udf(_cut, _CUT).asNondeterministic()
-    cut = with_findings(cuts).withColumn(name, cutting(text_column(), variant, name))
+    to_cut = with_findings(found.where("later"))
+    cut = to_cut.withColumn(name, cutting(text_column(), variant, name))
     changes = {"text": F.coalesce(cut[name]["text"], "text"), spans: cut[name]["spans"]}
     return cut.withColumns(changes).drop(name, key)
 
 
-def _same_digest() -> WindowSpec:
-    """A digest arrives once per slice at most, however common it is: see `_settle_locally`."""
-    return Window.partitionBy("digest")
-
+def _map_in_order(
+    texts: DataFrame, compute: Callable[[pa.RecordBatch], dict], schema: str
+) -> DataFrame:
+    """Earliest first. So a task that is run again sees the same slices, and salts the same rows."""
+    return map_slices(texts.sortWithinPartitions(*_ORDER), compute, schema, _SLICE_BYTES)
 
-def _settle_locally(digests: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which digests repeat one before them, and the digests with those salted.
 
-    Their fate is known already, so they need not meet the other rows of a hot digest.
-    """
-    later = pd.Series(digests).duplicated().to_numpy()
-    salted = mix(mix(ids) + np.arange(len(ids), dtype=np.uint64)) ^ digests
-    return later, np.where(later, salted, digests).view(np.int64)
+def _mark_mixed(stretches: DataFrame) -> DataFrame:
+    """Complete `mixed`: whether the anchor occurs in stretches that differ."""
+    same_anchor = Window.partitionBy("anchor")
+    differing = F.min("digest").over(same_anchor) != F.max("digest").over(same_anchor)
+    return stretches.withColumn("mixed", F.max("mixed").over(same_anchor) | differing)
 
 
-def _in_order(rows: pa.RecordBatch) -> tuple[pa.RecordBatch, Words]:
-    """The distinct documents of a slice, earliest first, and their normalised words."""
-    rows = rows.filter(rows["doc_id"].is_valid())
-    rows = rows.sort_by([(name, "ascending") for name in ("rank", *_KEY)])
-    rows = rows.filter(run_starts(*(rows[name].to_numpy() for name in ("rank", *_KEY))))
-    return rows, Words(pc.utf8_lower(rows["text"]))
+def _mark_later(units: DataFrame, *equal_in: str) -> DataFrame:
+    """Complete `later`: whether an equal unit comes earlier."""
+    earliest_first = Window.partitionBy(*equal_in).orderBy(*_ORDER, "place")
+    return units.withColumn("later", F.col("later") | (F.rank().over(earliest_first) > 1))
 
 
-def _anchors(words: Words, hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each run of `width` words, the place of its least short run; and all short runs' hashes."""
-    short = (width + 1) // 2
-    grams = window_hashes(hashes, short)
-    least = (mix(grams) >> 32 << 32) | np.arange(len(grams), dtype=np.uint64)
-    covered, wanted = 1, width - short + 1
-    while covered < wanted:
-        step = min(covered, wanted - covered)
-        least, covered = np.minimum(least[:-step], least[step:]), covered + step
-    return (least[words.window_starts(width)] & 0xFFFFFFFF).view(np.int64), grams
+def _lines_and_stretches(rows: pa.RecordBatch, units: Units) -> dict:
+    rows, words = _documents(rows)
+    hashes = words.hashes()
+    places, sizes, digests = _lines(words, hashes, units)
+    kinds = [(places, sizes, digests, digests)]
+    if units.passage_words:
+        kinds.append(_stretches(words, hashes, units.passage_words))
+    places, sizes, digests, anchors = map(np.concatenate, zip(*kinds))
+    found = _unit_rows(rows, words, places, sizes, digests, _repeated(digests))
+    # Only the first row of an anchor carries it, and tells the other slices if it is mixed here.
+    mixed = np.zeros(len(anchors), bool)
+    mixed[~found["later"]] = _repeated(anchors[~found["later"]], keep=False)
+    anchors = np.where(_repeated(anchors), found["digest"], anchors.view(np.int64))
+    return found | {"anchor": anchors, "mixed": mixed}
+
+
+def _passages(rows: pa.RecordBatch, width: int) -> dict:
+    """Each passage of the mixed stretches, and whatever is already known to be a repeat."""
+    rows, words = _documents(rows)
+    places, sizes, later = _own_findings(words, rows["variant"], rows["findings"])
+    starts = ranges(places[~later], sizes[~later] - width + 1)
+    digests = window_hashes(words.hashes(), width)[starts]
+    passages = starts, np.full(len(starts), width), digests, _repeated(digests)
+    known = places[later], sizes[later], np.zeros(later.sum(), np.uint64), later[later]
+    return _unit_rows(rows, words, *map(np.concatenate, zip(passages, known)))
+
+
+def _unit_rows(
+    rows: pa.RecordBatch,
+    words: Words,
+    places: np.ndarray,
+    sizes: np.ndarray,
+    digests: np.ndarray,
+    later: np.ndarray,
+) -> dict:
+    """Units that are known to be `later` need meet no other, and are salted.
+
+    So however hot a digest is, its group gets at most one row from each slice of texts.
+    """
+    owners = words.owner_at(places)
+    found = {name: rows[name].to_numpy()[owners] for name in _ORDER}
+    salt = mix(mix(found["doc_id"]) + np.arange(len(owners), dtype=np.uint64))
+    digests, places = np.where(later, salt, digests).view(np.int64), places - words.bounds[owners]
+    return found | {"place": places, "size": sizes, "digest": digests, "later": later}
 
 
-def _anchors_seen_twice(texts: DataFrame, width: int) -> DataFrame:
-    """By `doc_id`, the places of its `anchors` that also occur elsewhere."""
+def _repeated(digests: np.ndarray, keep: str | bool = "first") -> np.ndarray:
+    return pd.Series(digests).duplicated(keep).to_numpy()
 
-    def anchors_of(rows: pa.RecordBatch) -> dict:
-        rows, words = _in_order(rows)
-        places, grams = _anchors(words, words.hashes(), width)
-        places = places[run_starts(places)]
-        owners = words.owner_at(places)
-        ids = rows["doc_id"].to_numpy()[owners]
-        return {
-            "doc_id": ids,
-            "place": places - words.bounds[owners],
-            "digest": _settle_locally(grams[places], ids)[1],
-            "twice": pd.Series(grams[places]).duplicated(keep=False).to_numpy(),
-        }
 
-    anchors = map_slices(texts, anchors_of, _ANCHORS, _SLICE_BYTES)
-    twice = F.col("twice") | (F.count("*").over(_same_digest()) > 1)
-    shared = anchors.withColumn("twice", twice).where("twice")
-    return shared.groupBy("doc_id").agg(F.collect_set("place").alias("anchors"))
+def _documents(rows: pa.RecordBatch) -> tuple[pa.RecordBatch, Words]:
+    """The distinct documents of a slice, and their normalised words."""
+    rows = rows.filter(rows["doc_id"].is_valid())
+    rows = rows.filter(run_starts(*(rows[name].to_numpy() for name in _ORDER)))
+    return rows, Words(pc.utf8_lower(rows["text"]))
 
 
-def _units_of(rows: pa.RecordBatch, units: Units) -> dict:
-    rows, words = _in_order(rows)
-    hashes = words.hashes()
-    kinds = [_lines(words, hashes, units)]
-    if units.passage_words:
-        kinds.append(_passages(words, hashes, rows["anchors"], units.passage_words))
-    places, sizes, digests = map(np.concatenate, zip(*kinds))
-    owners = words.owner_at(places)
-    found = {name: rows[name].to_numpy()[owners] for name in (*_KEY, "rank")}
-    later, digests = _settle_locally(digests, found["doc_id"])
-    places = places - words.bounds[owners]
-    return found | {"place": places, "size": sizes, "digest": digests, "later": later}
+def _own_findings(words: Words, variants: pa.Array, findings: pa.Array) -> list[np.ndarray]:
+    """The places in `words`, sizes and `later` flags of the findings about these very texts."""
+    owners = pc.list_parent_indices(findings).to_numpy()
+    variant, places, sizes, later = map(np.asarray, findings.flatten().flatten())
+    places = words.bounds[owners] + places
+    own = np.flatnonzero(variant == variants.to_numpy()[owners])
+    own = own[np.argsort(places[own])]
+    return [places[own], sizes[own], later[own]]
 
 
 def _lines(words: Words, hashes: np.ndarray, units: Units) -> tuple[np.ndarray, ...]:
@@ -171,20 +192,32 @@ def _lines(words: Words, hashes: np.ndarray, units: Units) -> tuple[np.ndarray,
     begins[words.bounds] = True
     bounds = np.flatnonzero(begins)
     places, sizes = bounds[:-1], np.diff(bounds)
-    numbered = mix(hashes ^ mix(ranges(np.zeros_like(sizes), sizes)))
     long = sizes >= units.min_words
-    return places[long], sizes[long], np.add.reduceat(numbered, places)[long]
+    return places[long], sizes[long], ~_run_digests(hashes, sizes)[long]
+
+
+def _stretches(words: Words, hashes: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
+    """Likewise for each stretch, and its anchor: the least hash of half as many words in a row."""
+    short = (width + 1) // 2
+    grams = window_hashes(hashes, short)
+    least = (mix(grams) >> 32 << 32) | np.arange(len(grams), dtype=np.uint64)
+    covered, wanted = 1, width - short + 1
+    while covered < wanted:
+        step = min(covered, wanted - covered)
+        least, covered = np.minimum(least[:-step], least[step:]), covered + step
 
+    starts = words.window_starts(width)
+    anchors = (least[starts] & 0xFFFFFFFF).view(np.int64)
+    firsts = np.flatnonzero(run_starts(anchors))
+    passages = np.diff(firsts, append=len(starts))
+    digests = _run_digests(window_hashes(hashes, width)[starts], passages)
+    return starts[firsts], passages + width - 1, digests, grams[anchors[firsts]]
 
-def _passages(
-    words: Words, hashes: np.ndarray, anchors: pa.Array, width: int
-) -> tuple[np.ndarray, ...]:
-    """Likewise for each run of `width` words whose anchor is one of its document's `anchors`."""
-    owners, places = pc.list_parent_indices(anchors).to_numpy(), anchors.flatten().to_numpy()
-    shared = np.zeros(len(hashes), bool)
-    shared[(words.bounds[owners] + places)[places < words.counts[owners]]] = True
-    starts = words.window_starts(width)[shared[_anchors(words, hashes, width)[0]]]
-    return starts, np.full(len(starts), width), window_hashes(hashes, width)[starts]
+
+def _run_digests(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A digest of each of the consecutive runs of these sizes."""
+    numbered = mix(hashes ^ mix(ranges(np.zeros_like(sizes), sizes)))
+    return np.add.reduceat(numbered, bounds_of(sizes)[:-1])
 
 
 def _cut(texts: pa.Array, variants: pa.Array, cuts: pa.Array) -> pa.Array:
@@ -195,13 +228,10 @@ def _cut(texts: pa.Array, variants: pa.Array, cuts: pa.Array) -> pa.Array:
 
 def _cut_slice(texts: pa.Array, variants: pa.Array, cuts: pa.Array) -> pa.Array:
     words = Words(texts)
-    owners = pc.list_parent_indices(cuts).to_numpy()
-    variant, places, sizes = (field.to_numpy() for field in cuts.flatten().flatten())
-    own = variant == variants.to_numpy()[owners]
+    places, sizes, _ = _own_findings(words, variants, cuts)
     # One spare place after every text keeps the cuts of neighbouring texts from merging.
-    spaced = bounds_of(words.counts + 1)
-    firsts = (spaced[owners] + places)[own]
-    opened, closed = (np.bincount(at, minlength=spaced[-1]) for at in (firsts, firsts + sizes[own]))
+    spaced, firsts = bounds_of(words.counts + 1), places + words.owner_at(places)
+    opened, closed = (np.bincount(at, minlength=spaced[-1]) for at in (firsts, firsts + sizes))
     runs = np.flatnonzero(np.diff(np.cumsum(opened - closed) > 0, prepend=False)).reshape(-1, 2)
 
     results = [(None, [])] * len(texts)
