@@ -24,10 +24,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.llm.arrays import bounds_of, mix, ranges, run_starts, window_hashes
+from starloom.llm.arrays import mix, run_starts
 from starloom.llm.batches import free_name, id_column, map_slices, slices, text_column
+from starloom.llm.cutting import cut_words
+from starloom.llm.text_units import UnitArrays, lines, passages, stretches
 from starloom.llm.words import Words
+from starloom.operators.joins import lookup
 
+# The order of documents. `variant` is a hash that tells apart rows of one id.
 _ORDER = ["rank", "doc_id", "variant"]
 _UNITS = "rank long, doc_id long, variant int, place int, size int, digest long, later boolean"
 _STRETCHES = f"{_UNITS}, anchor long, mixed boolean"
@@ -68,26 +72,26 @@ def remove_repeats(
     of the same text. The column `spans` is added or replaced: the `start` and exclusive `end` of
     each cut, in code points of the original text. Of the white space around a cut, the side
     with more line breaks stays. Null and empty texts, and rows without an id, take no part and
-    come back unchanged. Rows equal in id and text are one document, and are cut alike; different
-    texts under one id are ordered by a hash. An empty table gives no rows.
+    come back unchanged. Rows equal in id, text and rank are one document, and are cut alike;
+    other rows of one id and rank are ordered by a hash. An empty table gives no rows.
     """
     ranking = F.lit(0) if rank is None else F.coalesce(rank.cast("long"), F.lit(2**63 - 1))
-    variant = F.hash("text").alias("variant")
+    variant = F.hash("text", ranking).alias("variant")
     columns = [id_column(), variant, ranking.cast("long").alias("rank"), text_column()]
     name, key = free_name(docs, "_found"), free_name(docs, "_found_id")
 
     def with_findings(found: DataFrame) -> DataFrame:
         findings = F.collect_set(F.struct("variant", "place", "size", "later")).alias(name)
         by_document = found.groupBy(F.col("doc_id").alias(key)).agg(findings)
-        return docs.join(by_document, F.col("doc_id") == F.col(key), "left")
+        return lookup(docs, by_document, F.col("doc_id") == F.col(key))
 
     lines_and_stretches = partial(_lines_and_stretches, units=units)
     found = _map_in_order(docs.select(*columns), lines_and_stretches, _STRETCHES)
     found = _mark_later(_mark_mixed(found), "anchor", "digest").where("later OR mixed")
     if units.passage_words:
         texts = with_findings(found).select(*columns, F.col(name).alias("findings"))
-        passages = partial(_passages, width=units.passage_words)
-        found = _mark_later(_map_in_order(texts, passages, _UNITS), "digest")
+        single_passages = partial(_single_passages, width=units.passage_words)
+        found = _mark_later(_map_in_order(texts, single_passages, _UNITS), "digest")
 
     # Declared nondeterministic only so that a later filter on the result does not run it twice.
     cutting = F.arrow_udf(_cut, _CUT).asNondeterministic()
@@ -120,47 +124,41 @@ def _mark_later(units: DataFrame, *equal_in: str) -> DataFrame:
 def _lines_and_stretches(rows: pa.RecordBatch, units: Units) -> dict:
     rows, words = _documents(rows)
     hashes = words.hashes()
-    places, sizes, digests = _lines(words, hashes, units)
-    kinds = [(places, sizes, digests, digests)]
+    found = lines(words, hashes, _LINE_BREAKS[units.kind], units.min_words)
     if units.passage_words:
-        kinds.append(_stretches(words, hashes, units.passage_words))
-    places, sizes, digests, anchors = map(np.concatenate, zip(*kinds))
-    found = _unit_rows(rows, words, places, sizes, digests, _repeated(digests))
+        found = found.followed_by(stretches(words, hashes, units.passage_words))
+    later, mixed = _repeated(found.digests), np.zeros(len(found.digests), bool)
+    columns = _unit_rows(rows, words, found, later)
     # Only the first row of an anchor carries it, and tells the other slices if it is mixed here.
-    mixed = np.zeros(len(anchors), bool)
-    mixed[~found["later"]] = _repeated(anchors[~found["later"]], keep=False)
-    anchors = np.where(_repeated(anchors), found["digest"], anchors.view(np.int64))
-    return found | {"anchor": anchors, "mixed": mixed}
+    mixed[~later] = _repeated(found.anchors[~later], keep=False)
+    anchors = np.where(_repeated(found.anchors), columns["digest"], found.anchors.view(np.int64))
+    return columns | {"anchor": anchors, "mixed": mixed}
 
 
-def _passages(rows: pa.RecordBatch, width: int) -> dict:
+def _single_passages(rows: pa.RecordBatch, width: int) -> dict:
     """Each passage of the mixed stretches, and whatever is already known to be a repeat."""
     rows, words = _documents(rows)
-    places, sizes, later = _own_findings(words, rows["variant"], rows["findings"])
-    starts = ranges(places[~later], sizes[~later] - width + 1)
-    digests = window_hashes(words.hashes(), width)[starts]
-    passages = starts, np.full(len(starts), width), digests, _repeated(digests)
-    known = places[later], sizes[later], np.zeros(later.sum(), np.uint64), later[later]
-    return _unit_rows(rows, words, *map(np.concatenate, zip(passages, known)))
-
-
-def _unit_rows(
-    rows: pa.RecordBatch,
-    words: Words,
-    places: np.ndarray,
-    sizes: np.ndarray,
-    digests: np.ndarray,
-    later: np.ndarray,
-) -> dict:
+    places, sizes, known = _own_findings(words, rows["variant"], rows["findings"])
+    found = passages(words.hashes(), places[~known], sizes[~known], width)
+    later = np.concatenate((_repeated(found.digests), known[known]))
+    repeats = UnitArrays(places[known], sizes[known], *np.zeros((2, known.sum()), np.uint64))
+    return _unit_rows(rows, words, found.followed_by(repeats), later)
+
+
+def _unit_rows(rows: pa.RecordBatch, words: Words, found: UnitArrays, later: np.ndarray) -> dict:
     """Units that are known to be `later` need meet no other, and are salted.
 
     So however hot a digest is, its group gets at most one row from each slice of texts.
     """
-    owners = words.owner_at(places)
-    found = {name: rows[name].to_numpy()[owners] for name in _ORDER}
-    salt = mix(mix(found["doc_id"]) + np.arange(len(owners), dtype=np.uint64))
-    digests, places = np.where(later, salt, digests).view(np.int64), places - words.bounds[owners]
-    return found | {"place": places, "size": sizes, "digest": digests, "later": later}
+    owners = words.owner_at(found.places)
+    document = {name: rows[name].to_numpy()[owners] for name in _ORDER}
+    salt = mix(mix(document["doc_id"]) + np.arange(len(owners), dtype=np.uint64))
+    return document | {
+        "place": found.places - words.bounds[owners],
+        "size": found.sizes,
+        "digest": np.where(later, salt, found.digests).view(np.int64),
+        "later": later,
+    }
 
 
 def _repeated(digests: np.ndarray, keep: str | bool = "first") -> np.ndarray:
@@ -184,79 +182,10 @@ def _own_findings(words: Words, variants: pa.Array, findings: pa.Array) -> list[
     return [places[own], sizes[own], later[own]]
 
 
-def _lines(words: Words, hashes: np.ndarray, units: Units) -> tuple[np.ndarray, ...]:
-    """The first word, number of words and digest of each line or paragraph that is long enough."""
-    line_ends = np.flatnonzero(np.frombuffer(words.original, np.uint8) == ord("\n"))
-    breaks_before = np.bincount(np.searchsorted(words.starts, line_ends), minlength=len(hashes) + 1)
-    begins = breaks_before >= _LINE_BREAKS[units.kind]
-    begins[words.bounds] = True
-    bounds = np.flatnonzero(begins)
-    places, sizes = bounds[:-1], np.diff(bounds)
-    long = sizes >= units.min_words
-    return places[long], sizes[long], ~_run_digests(hashes, sizes)[long]
-
-
-def _stretches(words: Words, hashes: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
-    """Likewise for each stretch, and its anchor: the least hash of half as many words in a row."""
-    short = (width + 1) // 2
-    grams = window_hashes(hashes, short)
-    least = (mix(grams) >> 32 << 32) | np.arange(len(grams), dtype=np.uint64)
-    covered, wanted = 1, width - short + 1
-    while covered < wanted:
-        step = min(covered, wanted - covered)
-        least, covered = np.minimum(least[:-step], least[step:]), covered + step
-
-    starts = words.window_starts(width)
-    anchors = (least[starts] & 0xFFFFFFFF).view(np.int64)
-    firsts = np.flatnonzero(run_starts(anchors))
-    passages = np.diff(firsts, append=len(starts))
-    digests = _run_digests(window_hashes(hashes, width)[starts], passages)
-    return starts[firsts], passages + width - 1, digests, grams[anchors[firsts]]
-
-
-def _run_digests(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """A digest of each of the consecutive runs of these sizes."""
-    numbered = mix(hashes ^ mix(ranges(np.zeros_like(sizes), sizes)))
-    return np.add.reduceat(numbered, bounds_of(sizes)[:-1])
-
-
-def _cut(texts: pa.Array, variants: pa.Array, cuts: pa.Array) -> pa.Array:
-    """Each text without the words of its cuts, or null if it has none; and the removed spans."""
-    parts = [_cut_slice(texts[rows], variants[rows], cuts[rows]) for rows in slices(texts)]
+def _cut(texts: pa.Array, variants: pa.Array, findings: pa.Array) -> pa.Array:
+    parts = []
+    for rows in slices(texts):
+        words = Words(texts[rows])
+        places, sizes, _ = _own_findings(words, variants[rows], findings[rows])
+        parts.append(pa.array(cut_words(words, places, sizes), _CUT_TYPE))
     return pa.concat_arrays(parts)
-
-
-def _cut_slice(texts: pa.Array, variants: pa.Array, cuts: pa.Array) -> pa.Array:
-    words = Words(texts)
-    places, sizes, _ = _own_findings(words, variants, cuts)
-    # One spare place after every text keeps the cuts of neighbouring texts from merging.
-    spaced, firsts = bounds_of(words.counts + 1), places + words.owner_at(places)
-    opened, closed = (np.bincount(at, minlength=spaced[-1]) for at in (firsts, firsts + sizes))
-    runs = np.flatnonzero(np.diff(np.cumsum(opened - closed) > 0, prepend=False)).reshape(-1, 2)
-
-    results = [(None, [])] * len(texts)
-    by_text = np.searchsorted(runs[:, 0], spaced)
-    for text in np.flatnonzero(np.diff(by_text)).tolist():
-        results[text] = _without(words, text, runs[by_text[text] : by_text[text + 1]] - text)
-    return pa.array(results, _CUT_TYPE)
-
-
-def _without(words: Words, text: int, runs: np.ndarray) -> tuple[str, list[tuple[int, int]]]:
-    """One text without these runs of words, and the spans that went, in code points."""
-    data, at, text_end = words.original, words.offsets[text], words.offsets[text + 1] - 1
-    kept, spans, chars = [], [], 0
-    for first, stop in runs.tolist():
-        opens, closes = first == words.bounds[text], stop == words.bounds[text + 1]
-        start = at if opens else words.ends[first - 1]
-        end = text_end if closes else words.starts[stop]
-        if not (opens or closes):
-            inner_start, inner_end = words.starts[first], words.ends[stop - 1]
-            if data.count(b"\n", inner_end, end) > data.count(b"\n", start, inner_start):
-                end = inner_end
-            else:
-                start = inner_start
-        kept.append(data[at:start].decode())
-        before = chars + len(kept[-1])
-        at, chars = end, before + len(data[start:end].decode())
-        spans.append((before, chars))
-    return "".join(kept) + data[at:text_end].decode(), spans

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.repeats import Units, remove_repeats
 from tests.llm.support import CLASHING, documents, prose
-from tests.support import rows
+from tests.support import frame, rows
 
 SETTINGS = {
     "lines and passages": Units("line", 3, 8),
@@ -61,9 +61,10 @@ def test_a_passage_is_cut_from_the_middle_of_a_line_and_short_repeats_stay(spark
 
 
 def test_the_lowest_rank_keeps_a_unit_and_ids_break_ties(spark):
-    docs = documents(spark, [prose(1, 60)] * 4)
-    ranked = remove_repeats(docs, rank=F.expr("element_at(array(NULL, 7, 3, 3), int(doc_id) + 1)"))
-    assert rows(ranked.where("text != ''"), "doc_id") == [(2,)]
+    ages = frame(spark, "doc_id int, age int", (0, None), (1, 7), (2, 9), (2, 3), (3, 3))
+    docs = ages.withColumn("text", F.lit(prose(1, 60)))
+    ranked = remove_repeats(docs, rank=docs.age)
+    assert rows(ranked.where("text != ''"), "doc_id", "age") == [(2, 3)]
 
 
 def test_odd_rows(spark):
