@@ -50,6 +50,24 @@ def sorted_set(values: np.ndarray) -> np.ndarray:
     return ordered[run_starts(ordered)]
 
 
+def numbered_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each hash's place among the distinct ones, and those in ascending order.
+
+    Sorting values is several times faster than sorting indices or filling a hash table, so the
+    index rides in the low bits. A stable sort of the nearly sorted result then settles those bits.
+    """
+    bits = len(hashes).bit_length()
+    tagged = np.sort(hashes >> bits << bits | np.arange(len(hashes), dtype=np.uint64))
+    order = (tagged & (1 << bits) - 1).view(np.int64)
+    ordered = hashes[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        settled = np.argsort(ordered, kind="stable")
+        order, ordered = order[settled], ordered[settled]
+    firsts, places = run_starts(ordered), np.empty(len(hashes), np.int64)
+    places[order] = np.cumsum(firsts) - 1
+    return places, ordered[firsts]
+
+
 def span_hashes(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A hash of every `data[start:end]`. Spans may have any length but zero."""
     eights = np.ndarray(len(data) + 1, "<u8", data + bytes(8), strides=(1,))

@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.llm.arrays import run_starts
 from starloom.llm.ngram_counts import Block, CountedCorpus, count_ngrams, map_blocks
 
 _SCORES = (
@@ -107,13 +108,8 @@ def _estimates(counts: list[np.ndarray], tokens: np.ndarray) -> tuple[np.ndarray
 
 def _deleted_cells(block: Block, tokens: int) -> dict:
     """The cells of the training tokens, each estimated without its own document."""
-    training = block.training[block.owners]
-    owners, predicted = block.owners[training], block.places[training] > 0
-    counts = []
-    for grams in block.grams:
-        codes = grams.codes[training]
-        in_document, _ = pd.factorize(codes * len(block.doc_ids) + owners, size_hint=len(codes))
-        counts.append(grams.counts[codes] - np.bincount(in_document)[in_document])
+    owners, predicted = block.owners, block.trains & (block.places > 0)
+    counts = [own.counts[own.codes] - _in_document(own.codes, owners) for own in block.grams]
     buckets, estimates = _estimates(counts, tokens - (np.bincount(owners) - 1)[owners])
 
     keys, estimates = buckets[predicted], [estimate[predicted] for estimate in estimates]
@@ -124,6 +120,15 @@ def _deleted_cells(block: Block, tokens: int) -> dict:
     return {"bucket": cells >> 8 * len(counts), "cell": cells, "tokens": np.bincount(codes)} | sums
 
 
+def _in_document(codes: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """How often the code at each place occurs in that place's document."""
+    tagged = np.sort(codes << 32 | np.arange(len(codes)))
+    places, counts = tagged & 0xFFFFFFFF, np.empty_like(codes)
+    runs = np.cumsum(run_starts(tagged >> 32, owners[places]))
+    counts[places] = np.bincount(runs)[runs]
+    return counts
+
+
 def _score(block: Block, weights: np.ndarray, train_tokens: int, outcomes: int) -> dict:
     counts = [grams.counts[grams.codes] for grams in block.grams]
     buckets, estimates = _estimates(counts, np.full(len(block.places), train_tokens))

@@ -11,28 +11,36 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.arrays import bounds_of, owners_of, ranges, window_hashes
+from starloom.llm.arrays import (
+    bounds_of,
+    concatenated,
+    mix,
+    numbered_hashes,
+    owners_of,
+    ranges,
+    run_starts,
+)
 from starloom.llm.batches import arrow_schema, id_column, map_slices, text_column
+from starloom.llm.varints import pack_counts, pack_hashes, unpack_counts, unpack_hashes
 from starloom.llm.words import Words
 from starloom.scratch import materialize_by
 from starloom.session import shuffle_partitions
 
-_START, _END = 1, 2
+# These stand in for the hashes of words, which they equal only by chance.
+_START, _END = 0x2020202020202001, 0x2020202020202002
 _BLOCKS = (
     "doc_ids array<long>, training array<boolean>, sizes array<long>,"
     " vocabulary binary, codes binary, tokens long, train_tokens long"
 )
-_QUESTIONS = "shard int, block long, keys binary, counts binary"
+_QUESTIONS = "shard int, block long, key_steps binary, key_bytes binary, counts binary"
 _ANSWERS = "shard int, block long, outside binary, trained long"
 _TOKENS_PER_SHARD = 2_000_000
 
@@ -65,14 +73,15 @@ class Block:
         self.number, self.doc_ids = row["block"], row["doc_ids"]
         self.training, sizes = np.array(row["training"]), np.array(row["sizes"])
         self.owners, self.places = owners_of(bounds_of(sizes)), ranges(np.zeros_like(sizes), sizes)
+        self.trains = np.repeat(self.training, sizes)
         self._vocabulary = np.frombuffer(row["vocabulary"], np.uint64)
-        self._codes = _unpacked(row["codes"])
+        self._codes = unpack_counts(row["codes"])
         self._elsewhere = np.ones(len(self.places), bool)
         self.grams: list[Grams] = []
         for answers in row["answers"]:
             grams = self.next_grams()
             outside = np.zeros(len(grams.keys), np.int64)
-            outside[grams.asked] = _unpacked(*answers or [])
+            outside[grams.asked] = unpack_counts(b"".join(answers or []))
             self._elsewhere = (outside > 0)[grams.codes]
             self.grams.append(grams._replace(counts=grams.counts + np.maximum(outside - 1, 0)))
 
@@ -82,14 +91,13 @@ class Block:
         whole = self.places >= order - 1
         codes, keys = self._codes, self._vocabulary
         if order > 1:
-            hashes = np.zeros(len(codes), np.uint64)
-            hashes[order - 1 :] = window_hashes(keys[codes], order)
-            codes, keys = pd.factorize(hashes * whole, size_hint=len(hashes))
-        counts = np.bincount(codes[whole & self.training[self.owners]], minlength=len(keys))
+            contexts = np.roll(mix(self.grams[-1].keys)[self.grams[-1].codes], 1)
+            codes, keys = numbered_hashes((contexts + keys[codes]) * whole)
+        counts = np.bincount(codes[whole & self.trains], minlength=len(keys))
         wanted = np.zeros(len(keys), bool)
         wanted[codes[whole & self._elsewhere & np.roll(self._elsewhere, 1)]] = True
         asked = np.flatnonzero(wanted)
-        return Grams(codes, keys, counts, asked[np.argsort(keys[asked])])
+        return Grams(codes, keys, counts, asked if order > 1 else asked[np.argsort(keys[asked])])
 
 
 def count_ngrams(docs: DataFrame, training: Column, order: int, block_bytes: int) -> CountedCorpus:
@@ -97,14 +105,15 @@ def count_ngrams(docs: DataFrame, training: Column, order: int, block_bytes: int
     buckets = shuffle_partitions(docs.sparkSession)
     rows = docs.select(id_column(), text_column(), training.eqNullSafe(True).alias("training"))
     blocks = map_slices(rows, _tokenized, _BLOCKS, block_bytes)
-    blocks = materialize_by(blocks.withColumn("block", F.monotonically_increasing_id()), "block", buckets)
+    blocks = blocks.withColumn("block", F.monotonically_increasing_id())
+    blocks = materialize_by(blocks, "block", buckets)
     tokens, train_tokens = blocks.agg(F.sum("tokens"), F.sum("train_tokens")).first()
-    shards = max(buckets, math.ceil((tokens or 0) / _TOKENS_PER_SHARD))
+    shards = buckets * math.ceil((tokens or 1) / _TOKENS_PER_SHARD / buckets)
 
     blocks = blocks.withColumn("answers", F.array().cast("array<array<binary>>"))
     vocabulary_size = 0
     for n in range(1, order + 1):
-        answers = materialize_by(_ask_shards(blocks, shards), "block", buckets)
+        answers = materialize_by(_ask_shards(blocks, shards, buckets), "block", buckets)
         if n == 1 and train_tokens:
             # The start mark is counted as a context, but it is no token.
             vocabulary_size = answers.agg(F.sum("trained")).first()[0] - 1
@@ -132,34 +141,37 @@ def _tokenized(rows: pa.RecordBatch) -> dict:
     tokens = np.full(bounds[-1], _END, np.uint64)
     tokens[bounds[:-1]] = _START
     tokens[ranges(bounds[:-1] + 1, words.counts)] = words.hashes()
+    # Numbered by first appearance, common words get short codes.
     codes, vocabulary = pd.factorize(tokens)
     return {
         "doc_ids": [rows["doc_id"].to_pylist()],
         "training": [training],
         "sizes": [words.counts + 2],
         "vocabulary": [vocabulary.tobytes()],
-        "codes": [_packed(codes)],
+        "codes": pack_counts(codes, bounds[[0, -1]]),
         "tokens": [(words.counts + 1).sum()],
         "train_tokens": [(words.counts + 1)[training].sum()],
     }
 
 
-def _ask_shards(blocks: DataFrame, shards: int) -> DataFrame:
+def _ask_shards(blocks: DataFrame, shards: int, tasks: int) -> DataFrame:
     """Per block, the `new` answers in the order of the shards. Each owns a range of keys."""
 
     def questions(block: Block) -> dict:
         grams = block.next_grams()
         keys, counts = grams.keys[grams.asked], grams.counts[grams.asked]
-        owners, firsts = np.unique((keys >> 32) * shards >> 32, return_index=True)
-        parts = [slice(*ends) for ends in pairwise([*firsts.tolist(), len(keys)])]
+        owners = (keys >> 32) * shards >> 32
+        bounds = np.append(np.flatnonzero(run_starts(owners)), len(keys))
+        key_steps, key_bytes = pack_hashes(keys, bounds)
         return {
-            "shard": owners,
-            "block": [block.number] * len(parts),
-            "keys": [_packed(np.diff(keys[part], prepend=np.uint64(0))) for part in parts],
-            "counts": [_packed(counts[part]) for part in parts],
+            "shard": owners[bounds[:-1]],
+            "block": np.full(len(bounds) - 1, block.number),
+            "key_steps": key_steps,
+            "key_bytes": key_bytes,
+            "counts": pack_counts(counts, bounds),
         }
 
-    asked = map_blocks(blocks, questions, _QUESTIONS).repartition(shards, "shard")
+    asked = map_blocks(blocks, questions, _QUESTIONS).repartitionById(tasks, "shard")
     answers = asked.groupBy("shard").applyInArrow(_answer, _ANSWERS)
     in_order = F.array_sort(F.collect_list(F.struct("shard", "outside")))["outside"]
     return answers.groupBy("block").agg(in_order.alias("new"), F.sum("trained").alias("trained"))
@@ -167,28 +179,12 @@ def _ask_shards(blocks: DataFrame, shards: int) -> DataFrame:
 
 def _answer(questions: pa.Table) -> pa.Table:
     """For each key: 0 if no other block has it, else 1 plus the other blocks' training count."""
-    keys = [_unpacked(gaps).cumsum() for gaps in questions["keys"].to_pylist()]
-    counts = _unpacked(*questions["counts"].to_pylist())
-    codes, _ = pd.factorize(np.concatenate(keys), size_hint=len(counts))
+    shard, block, key_steps, key_bytes, counts = (own.combine_chunks() for own in questions.columns)
+    keys, bounds = unpack_hashes(key_steps, key_bytes)
+    counts, (codes, _) = unpack_counts(concatenated(counts)[0]), numbered_hashes(keys)
     totals = np.bincount(codes, counts).astype(np.int64)
-    outside = totals[codes] - counts + (np.bincount(codes) > 1)[codes]
-    parts = np.split(outside, bounds_of([len(part) for part in keys])[1:-1])
-    trained = np.zeros(len(parts), np.int64)
-    trained[0] = np.count_nonzero(totals)
-    columns = questions["shard"], questions["block"], list(map(_packed, parts)), trained
-    return pa.table(list(columns), ["shard", "block", "outside", "trained"])
-
-
-def _packed(values: np.ndarray) -> bytes:
-    """64-bit integers, compressed by byte position, so that unused high bytes cost nothing."""
-    planes = values.view(np.uint8).reshape(-1, 8).T
-    stream = zstandard.ZstdCompressor(level=1).compressobj(values.nbytes)
-    end_block = zstandard.COMPRESSOBJ_FLUSH_BLOCK
-    blocks = [stream.compress(plane.tobytes()) + stream.flush(end_block) for plane in planes]
-    return b"".join(blocks) + stream.flush()
-
-
-def _unpacked(*packed: bytes) -> np.ndarray:
-    """The integers of any number of `_packed` values, end to end."""
-    planes = [np.frombuffer(zstandard.decompress(part), np.uint8).reshape(8, -1) for part in packed]
-    return np.hstack([np.zeros((8, 0), np.uint8), *planes]).T.ravel().view(np.int64)
+    outside = pack_counts(totals[codes] - counts + (np.bincount(codes) > 1)[codes], bounds)
+    # One answer also carries the shard's number of distinct keys in training.
+    trained = np.zeros(len(block), np.int64)
+    trained[np.argmin(block)] = np.count_nonzero(totals)
+    return pa.table({"shard": shard, "block": block, "outside": outside, "trained": trained})

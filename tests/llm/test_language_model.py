@@ -4,10 +4,14 @@ from random import Random
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from starloom.llm.arrays import bounds_of
 from starloom.llm.language_model import learn_weights, maximise_likelihood, score_documents
 from starloom.llm.ngram_counts import count_ngrams
+from starloom.llm.varints import pack_counts, pack_hashes, unpack_counts, unpack_hashes
 from tests.llm.support import ascii_words, documents, prose
 from tests.support import rows
 
@@ -72,6 +76,16 @@ def test_scores_and_weights_equal_those_of_counting_by_hand(spark):
     assert sum(row[6] for row in scored[::5]) > 0.9 * sum(row[5] for row in scored[::5])
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.lists(st.integers(0, 2**64 - 1), min_size=1).map(sorted)))
+def test_runs_of_hashes_and_of_counts_survive_packing(runs):
+    hashes, bounds = np.array(sum(runs, []), np.uint64), bounds_of([len(run) for run in runs])
+    found, found_bounds = unpack_hashes(*pack_hashes(hashes, bounds))
+    assert np.array_equal(found, hashes) and np.array_equal(found_bounds, bounds)
+    packed = pack_counts((hashes >> 1).view(np.int64), bounds).to_pylist()
+    assert [unpack_counts(run).tolist() for run in packed] == [[n >> 1 for n in r] for r in runs]
+
+
 def test_expectation_maximisation_recovers_a_known_mixture():
     components = np.array([[0.7, 0.1], [0.2, 0.2], [0.1, 0.7]])
     weights = maximise_likelihood(components, 1e6 * components @ [0.25, 0.75], np.array([0.5, 0.5]))

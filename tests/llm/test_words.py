@@ -3,7 +3,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from starloom.llm.arrays import HashIndex, mix, window_hashes
+from starloom.llm.arrays import HashIndex, mix, numbered_hashes, window_hashes
 from starloom.llm.batches import slices
 from starloom.llm.words import Words, folded_words
 from tests.llm.support import ascii_words
@@ -32,6 +32,13 @@ def test_windows_hash_alike_only_if_equal(values, width):
     assert len(set(zip(windows, hashes, strict=True))) == len(set(windows)) == len(set(hashes))
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(0, 9) | st.integers(2**64 - 9, 2**64 - 1)))
+def test_hashes_that_differ_only_in_their_low_bits_are_numbered_apart(values):
+    places, distinct = numbered_hashes(np.array(values, np.uint64))
+    assert distinct.tolist() == sorted(set(values)) and distinct[places].tolist() == values
+
+
 def test_folding_ignores_case_signs_and_unicode_form():
     words = folded_words(pa.array(["“ÉCOLE”—ﬁne,\xa0日本 it’s"]))
     assert spelled(words) == ["école", "fine", "日", "本", "it", "s"]
