@@ -49,6 +49,14 @@ def materialize_all(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     return dict(zip(tables, stored))
 
 
+def release_finished_shuffles(spark: SparkSession) -> None:
+    """Let Spark free the disk of shuffles whose results are stored, before the next large one.
+
+    It does so when their plans are collected as garbage, which it only forces every half hour.
+    """
+    spark._jvm.System.gc()
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
