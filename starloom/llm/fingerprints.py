@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starloom.llm.batches import map_texts
+from starloom.llm.batches import map_texts, text_column
 
 _ROOT, _SECTION, _PARAGRAPH, _SENTENCE = range(4)
 # A tree is its nodes in pre-order, each as digest, level and length in code points.
@@ -30,7 +30,7 @@ _SENTENCES = re.compile(r"[^.!?。！？]*[.!?。！？]*\s*")
 # Long texts then have short branches, and inserting a paragraph moves no other boundary.
 _PARAGRAPHS_PER_SECTION = 8
 
-_COMPARISON = "struct<likeness: double, edits: array<struct<start: long, end: long>>>"
+_COMPARISON = "likeness: double, edits: array<struct<start: long, end: long>>"
 _SPAN_TYPE = pa.struct({"start": pa.int64(), "end": pa.int64()})
 _COMPARISON_TYPE = pa.struct({"likeness": pa.float64(), "edits": pa.list_(_SPAN_TYPE)})
 
@@ -57,7 +57,25 @@ def compare_trees(before: Column | str, after: Column | str) -> Column:
         pairs = zip(befores.to_pylist(), afters.to_pylist())
         return pa.array([old and new and compare(old, new) for old, new in pairs], _COMPARISON_TYPE)
 
-    return F.arrow_udf(compare_all, _COMPARISON)(before, after)
+    return F.arrow_udf(compare_all, f"struct<{_COMPARISON}>")(before, after)
+
+
+def compare_versions(text: Column | str, *versions: Column | str) -> Column:
+    """An array with the hex `root`, `likeness` and `edits` of the text and then of each version.
+
+    It equals `compare_trees` of the text's tree and each other one, but no tree leaves the task.
+    """
+
+    def compare_row(*texts: pa.Scalar) -> list[tuple]:
+        trees = [build_tree(text.as_py()) for text in texts]
+        return [(tree[:_DIGEST_BYTES].hex(), *compare(trees[0], tree)) for tree in trees]
+
+    def compare_all(*columns: pa.Array) -> pa.Array:
+        described = pa.struct([("root", pa.string()), *_COMPARISON_TYPE])
+        return pa.array(list(map(compare_row, *columns)), pa.list_(described))
+
+    returns = f"array<struct<root: string, {_COMPARISON}>>"
+    return F.arrow_udf(compare_all, returns)(*map(text_column, (text, *versions)))
 
 
 def build_tree(text: str) -> bytes:

@@ -2,7 +2,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from starloom.llm.fingerprints import build_tree, compare, compare_trees, merkle_tree, root_digest
+from starloom.llm.fingerprints import (
+    build_tree,
+    compare,
+    compare_trees,
+    compare_versions,
+    merkle_tree,
+    root_digest,
+)
 from tests.llm.support import documents, prose
 from tests.support import rows
 
@@ -40,6 +47,12 @@ def test_an_edit_and_an_insertion_are_located_in_a_long_text():
     assert 0.99 < likeness < 1
 
 
+def test_versions_compare_as_their_stored_trees_do(spark):
+    texts = ["A. B. ", "A. C. ", None]
+    (found,) = spark.range(1).select(compare_versions(*map(F.lit, texts))).first()
+    assert found == [(build_tree(t or "")[:16].hex(), *compared(texts[0], t or "")) for t in texts]
+
+
 def test_odd_rows(spark):
     long = prose(1, 250_000)
     docs = documents(spark, [None, "", long, f"{long}!", (4, "A. "), (4, "A. ")], clashing=True)
