@@ -40,7 +40,9 @@ def sliced(
     batches: Iterator[pa.RecordBatch], slice_bytes: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """The batches of a task, cut by the size of their `text`."""
-    return (batch[rows] for batch in batches for rows in slices(batch["text"], slice_bytes))
+    for batch in batches:
+        release_freed_memory()
+        yield from (batch[rows] for rows in slices(batch["text"], slice_bytes))
 
 
 def map_slices(
@@ -66,11 +68,18 @@ def map_texts(
     kind = to_arrow_type(DataType.fromDDL(returns))
 
     def run(texts: pa.Array) -> pa.Array:
+        release_freed_memory()
         return pa.concat_arrays([pa.array(compute(texts[rows]), kind) for rows in slices(texts)])
 
     return F.arrow_udf(run, returns)(text_column(text))
 
 
+def release_freed_memory() -> None:
+    """A worker serves many tasks, and its two allocators would each keep their peak for good."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def arrow_schema(schema: str) -> pa.Schema:
     return pa.schema(list(to_arrow_type(DataType.fromDDL(schema))))
 

@@ -30,7 +30,7 @@ _WORD_SPLITTERS = [
     {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
-_SLICE_BYTES = 6 << 20
+_SLICE_BYTES = 4 << 20
 _REMEMBERED_WORDS = 700_000
 _TEXTS_PER_CALL = 200
 
@@ -43,12 +43,11 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id: in
     gives the end id alone. Every input row is cut, whether or not its id is null or repeated.
     `tokenizer_file` is a JSON file of the `tokenizers` library; only this process reads it.
     """
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    encoder = Encoder(Path(tokenizer_file).read_text(encoding="utf-8"))
     end, step = _as_bytes([end_id]), max_tokens * _ID.itemsize
     schema = arrow_schema(_PIECES)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(definition)
         for rows in sliced(batches, _SLICE_BYTES):
             pieces = []
             for doc_id, ids in zip(rows["doc_id"].to_pylist(), encoder.encode(rows["text"])):
