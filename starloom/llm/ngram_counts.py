@@ -31,7 +31,7 @@ from starloom.llm.arrays import (
 from starloom.llm.batches import arrow_schema, id_column, map_slices, text_column
 from starloom.llm.varints import pack_counts, pack_hashes, unpack_counts, unpack_hashes
 from starloom.llm.words import Words
-from starloom.scratch import materialize_by
+from starloom.scratch import materialize_by, release_finished_shuffles
 from starloom.session import shuffle_partitions
 
 # These stand in for the hashes of words, which they equal only by chance.
@@ -119,6 +119,7 @@ def count_ngrams(docs: DataFrame, training: Column, order: int, block_bytes: int
             vocabulary_size = answers.agg(F.sum("trained")).first()[0] - 1
         blocks = blocks.join(answers.drop("trained"), "block", "left")
         blocks = blocks.withColumn("answers", F.array_append("answers", F.col("new"))).drop("new")
+        release_finished_shuffles(docs.sparkSession)
     return CountedCorpus(blocks, train_tokens or 0, vocabulary_size)
 
 
