@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.batches import free_name, id_column, map_slices, map_texts, slices, text_column
 from starloom.llm.components import connected_components
+from starloom.llm.divided_regions import pairs_across_components
 from starloom.llm.forest import Forest
 from starloom.llm.shingles import minhash_signatures, overlap, parity_bits, shingle_sets
 from starloom.operators.joins import lookup
@@ -149,18 +150,16 @@ def _confirmed(pairs: DataFrame, suspects: DataFrame, similarity: Similarity) ->
         return pa.array([shared for part in parts for shared in part], pa.int64())
 
     described = _with_both(pairs, suspects.select("doc_id", "size", "parity"))
-    plausible = described.where(_may_link(similarity, "low", "high")).select(
-        "low", "high", (F.col("low_size") + F.col("high_size")).alias("sizes")
-    )
+    described = described.withColumn("sizes", F.col("low_size") + F.col("high_size"))
+    plausible = described.where(_may_link(similarity)).select("low", "high", "sizes")
     shared = F.arrow_udf(shared_shingles, "long")("low_text", "high_text")
     with_texts = _with_both(plausible, suspects.select("doc_id", "text"))
     return with_texts.where(similarity.reached(shared, F.col("sizes"))).select("low", "high")
 
 
-def _may_link(similarity: Similarity, one: str, other: str) -> Column:
-    """False only where the sizes or parity bits, under these two prefixes, rule a link out."""
-    sizes = F.col(f"{one}_size"), F.col(f"{other}_size")
-    bits = F.col(f"{one}_parity"), F.col(f"{other}_parity")
+def _may_link(similarity: Similarity) -> Column:
+    """False only where the sizes or the parity bits of `low` and `high` rule a link out."""
+    sizes, bits = F.col("sizes"), (F.col("low_parity"), F.col("high_parity"))
     length = F.least(*map(F.size, bits))
 
     def folded(words: Column) -> Column:
@@ -170,13 +169,12 @@ def _may_link(similarity: Similarity, one: str, other: str) -> Column:
 
     flipped = F.zip_with(*map(folded, bits), lambda a, b: F.bit_count(a.bitwiseXOR(b)))
     differing = F.aggregate(flipped, F.lit(0), lambda total, count: total + count)
-    total = sizes[0] + sizes[1]
-    by_bits = similarity.reached((total - differing) / 2, total)
-    return F.when(similarity.reached(F.least(*sizes), total), by_bits).otherwise(False)
+    by_sizes = similarity.reached(F.least("low_size", "high_size"), sizes)
+    return F.when(by_sizes, similarity.reached((sizes - differing) / 2, sizes)).otherwise(False)
 
 
 def _other_pairs(suspects: DataFrame, components: DataFrame, similarity: Similarity) -> DataFrame:
-    """Every pair of one region and two components that no bound rules out."""
+    """Every pair of one region and two components that no bound rules out, once."""
     nodes = _with_component(suspects.drop("text", "signature"), components)
     nodes = nodes.join(_own_shingles(suspects, similarity.shingle_words), "doc_id", "left")
     rows = nodes.select("*", F.inline("regions"))
@@ -184,24 +182,8 @@ def _other_pairs(suspects: DataFrame, components: DataFrame, similarity: Similar
     rows = rows.withColumn("shareable", F.col("size") - own)
     rows = rows.where(100 * F.col("shareable") >= similarity.percent * F.col("size"))
     rows = materialize(rows.select("region", "doc_id", "component_id", "size", "shareable"))
-
-    parts = rows.groupBy("region", "component_id").count()
-    largest = F.max(F.struct("count", "component_id"))["component_id"].alias("largest")
-    divided = parts.groupBy("region").agg(largest, F.count("*").alias("parts")).where("parts > 1")
-    members = lookup(rows, divided, ["region"], "inner")
-    members = members.join(suspects.select("doc_id", "parity"), "doc_id")
-
-    outsiders = _prefixed(members.where("component_id != largest"), "one")
-    apart = F.expr(
-        "one_region = other_region AND one_component_id != other_component_id"
-        " AND (other_component_id = other_largest OR one < other)"
-    )
-    at_most = F.least("one_shareable", "other_shareable")
-    enough = similarity.reached(at_most, F.col("one_size") + F.col("other_size"))
-    possible = apart & enough & _may_link(similarity, "one", "other")
-    pairs = outsiders.join(_prefixed(members, "other"), possible)
-    ends = F.least("one", "other").alias("low"), F.greatest("one", "other").alias("high")
-    return pairs.select(*ends).distinct()
+    details = suspects.select("doc_id", "parity", "regions")
+    return pairs_across_components(rows, details, similarity.reached)
 
 
 def _own_shingles(suspects: DataFrame, width: int) -> DataFrame:

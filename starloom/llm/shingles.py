@@ -11,7 +11,7 @@ from starloom.llm.arrays import bounds_of, mix, sorted_set, window_hashes
 from starloom.llm.words import Words
 
 VALUE_BYTES = 2
-_PARITY_BITS_PER_SHINGLE = 2
+_PARITY_BITS_PER_SHINGLE = 4
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:

@@ -43,6 +43,7 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, monkeypatch, with_neig
     if not with_neighbours:
         nothing = frame(spark, "low bigint, high bigint, tree int")
         monkeypatch.setattr(Forest, "neighbours", lambda *_: nothing)
+        monkeypatch.setattr("starloom.llm.divided_regions._BLOCK_SHINGLES", 15_000)
     texts = hard_corpus()
     assert rows(group_near_duplicates(documents(spark, texts))) == groups_by_all_pairs(texts, 5)
 
