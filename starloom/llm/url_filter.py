@@ -3,6 +3,10 @@
 FP-growth finds the combinations of tokens that are frequent among blocked URLs. Each is then
 counted on all labelled URLs, and those of high confidence become rules, unless a part of them
 already is one. An inverted index matches them, so that a URL meets only rules it has a token of.
+
+FP-growth lists every subset of a frequent URL, which is too many for a long one. So the long URLs
+are mined apart, one size of combination after another. Whatever is frequent overall is frequent
+among the short or among the long ones (Savasere, Omiecinski and Navathe, 1995), so no rule is lost.
 """
 
 from __future__ import annotations
@@ -11,7 +15,6 @@ import math
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import combinations
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -28,6 +31,9 @@ _RULE_TYPE = pa.struct(
     {"tokens": pa.list_(pa.string()), "support": pa.float64(), "confidence": pa.float64()}
 )
 
+_Tokens = tuple[str, ...]
+_Counts = dict[_Tokens, tuple[int, int]]
+
 
 @dataclass(frozen=True)
 class Mining:
@@ -35,9 +41,9 @@ class Mining:
 
     A rule has at most `rule_tokens` tokens. It fits `min_support` of the blocked URLs and at least
     `min_count` of them, and `min_confidence` of the labelled URLs that it fits are blocked.
-    FP-growth lists every subset of a frequent URL, so it is shown each URL's `basket_tokens` most
-    telling frequent tokens; that bounds the candidates by 2 ** basket_tokens / min_support.
-    Counting and matching use all tokens.
+    A URL is long if more than `basket_tokens` of its tokens are frequent without being rules. That
+    changes the cost, never the rules. Only frequent combinations are fetched: at most as many as an
+    average short or long URL has, divided by the support.
     """
 
     min_support: float = 0.005
@@ -68,13 +74,19 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> list[MinedRule
     if blocked < needed:
         return []
 
-    candidates = _frequent_combinations(baskets, needed, blocked, mining)
-    fitting = F.explode(matching_rules(F.col("tokens"), candidates)["tokens"])
-    counts = _counted(baskets, fitting).where(f"hits >= {mining.min_confidence} * fits").collect()
-    rules = [MinedRule(tuple(tokens), hits / blocked, hits / fits) for tokens, hits, fits in counts]
-    confident = {rule.tokens for rule in rules}
-    general = [rule for rule in rules if confident.isdisjoint(_parts(rule.tokens))]
-    return sorted(general, key=lambda rule: (-rule.confidence, -rule.support, rule.tokens))
+    singles = _frequent(baskets, F.explode(F.transform("tokens", lambda t: F.array(t))), needed)
+    rarity = {token: (fits, token) for (token,), (_, fits) in singles.items()}
+    rules, doubtful = _split_by_confidence(singles, blocked, mining)
+    candidates = _Candidates(baskets, [token for (token,) in doubtful], needed / blocked, mining)
+    for size in range(2, mining.rule_tokens + 1):
+        found = candidates.extending(doubtful, size)
+        if not found:
+            break
+        trials = [MinedRule(tuple(sorted(tokens, key=rarity.get))) for tokens in found]
+        fitting = F.explode(matching_rules(F.col("tokens"), trials)["tokens"])
+        sure, doubtful = _split_by_confidence(_frequent(baskets, fitting, needed), blocked, mining)
+        rules += sure
+    return sorted(rules, key=lambda rule: (-rule.confidence, -rule.support, rule.tokens))
 
 
 def matching_rules(tokens: Column, rules: Sequence[MinedRule]) -> Column:
@@ -121,31 +133,56 @@ def judge_urls(
     return found.withColumns(verdicts).drop(site, best)
 
 
-def _parts(tokens: tuple[str, ...]) -> list[tuple[str, ...]]:
-    return [part for size in range(1, len(tokens)) for part in combinations(tokens, size)]
-
-
-def _counted(baskets: DataFrame, key: Column) -> DataFrame:
-    """For each `key`, in how many blocked rows (`hits`) and in how many rows (`fits`) it is."""
-    keyed = baskets.select(key.alias("key"), "blocked").groupBy("key")
-    return keyed.agg(F.count_if("blocked").alias("hits"), F.count("*").alias("fits"))
-
-
-def _frequent_combinations(
-    baskets: DataFrame, needed: int, blocked: int, mining: Mining
-) -> list[MinedRule]:
-    # There are at most as many frequent tokens as an average URL has, divided by the support.
-    frequent = _counted(baskets, F.explode("tokens")).where(F.col("hits") >= needed).collect()
-    telling = {token: (-hits / fits, token) for token, hits, fits in frequent}
-    rarity = {token: (fits, token) for token, _, fits in frequent}
-    width = mining.basket_tokens
-
-    def most_telling(tokens: pa.Array) -> pa.Array:
-        kept = [sorted(telling.keys() & own, key=telling.get)[:width] for own in tokens.to_pylist()]
-        return pa.array(kept, pa.list_(pa.string()))
-
-    items = F.arrow_udf(most_telling, "array<string>")("tokens").alias("items")
-    growth = FPGrowth(minSupport=(needed - 0.5) / blocked)
-    found = growth.fit(baskets.where("blocked").select(items)).freqItemsets
-    short = found.where(F.size("items") <= mining.rule_tokens).collect()
-    return [MinedRule(tuple(sorted(row["items"], key=rarity.get))) for row in short]
+def _frequent(baskets: DataFrame, tokens: Column, needed: int) -> _Counts:
+    """The combinations in `needed` blocked rows: in how many of those, and of all, each is."""
+    grouped = baskets.select(tokens.alias("key"), "blocked").groupBy("key")
+    counts = grouped.agg(F.count_if("blocked").alias("hits"), F.count("*").alias("fits"))
+    frequent = counts.where(F.col("hits") >= needed).collect()
+    return {tuple(key): (hits, fits) for key, hits, fits in frequent}
+
+
+def _split_by_confidence(
+    counts: _Counts, blocked: int, mining: Mining
+) -> tuple[list[MinedRule], list[_Tokens]]:
+    """The rules, and the doubtful combinations that one more token might turn into rules."""
+    rules, doubtful = [], []
+    for tokens, (hits, fits) in counts.items():
+        if hits / fits >= mining.min_confidence:
+            rules.append(MinedRule(tokens, hits / blocked, hits / fits))
+        else:
+            doubtful.append(tokens)
+    return rules, doubtful
+
+
+class _Candidates:
+    """The combinations of `tokens` that a `share` of the short or the long blocked URLs hold."""
+
+    def __init__(self, baskets: DataFrame, tokens: list[str], share: float, mining: Mining):
+        items = F.filter("tokens", lambda token: token.isin(tokens)).alias("items")
+        urls = baskets.where("blocked").select(items)
+        is_long = F.size("items") > mining.basket_tokens
+        # A little less, so that rounding cannot lose a combination right at the threshold.
+        share *= 1 - 1e-9
+        self._long = urls.where(is_long).groupBy("items").agg(F.count("*").alias("copies"))
+        self._needed_in_long = share * urls.where(is_long).count()
+        grown = FPGrowth(minSupport=share).fit(urls.where(~is_long)).freqItemsets
+        small = grown.where(F.size("items").between(2, mining.rule_tokens))
+        self._in_short = {frozenset(row["items"]) for row in small.collect()}
+
+    def extending(self, doubtful: list[_Tokens], size: int) -> list[frozenset[str]]:
+        """Those of this size that are `doubtful` whichever token is left out."""
+        parts = set(map(frozenset, doubtful))
+        found = self._in_short | self._in_long(doubtful, size)
+        return [tokens for tokens in found if all(tokens - {token} in parts for token in tokens)]
+
+    def _in_long(self, doubtful: list[_Tokens], size: int) -> set[frozenset[str]]:
+        if not self._needed_in_long:
+            return set()
+        parts = matching_rules(F.col("items"), list(map(MinedRule, doubtful)))["tokens"]
+        held = self._long.withColumn("part", F.explode(parts))
+        extended = held.withColumn("token", F.explode(F.array_except("items", "part")))
+        counts = extended.groupBy(F.sort_array(F.array_append("part", F.col("token"))))
+        counts = counts.agg(F.sum("copies").alias("ways"))
+        # A URL reaches a combination once from each of its doubtful parts.
+        frequent = counts.where(F.col("ways") >= size * math.ceil(self._needed_in_long))
+        return {frozenset(tokens) for tokens, _ in frequent.collect()}

@@ -3,6 +3,7 @@
 from itertools import combinations
 from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
 from starloom.llm.url_filter import MinedRule, Mining, judge_urls, mine_rules
@@ -14,11 +15,13 @@ def labelled(spark, *examples):
     return frame(spark, "url string, blocked boolean", *examples)
 
 
-def test_rules_equal_those_of_counting_every_combination(spark):
+@pytest.mark.parametrize("basket_tokens", [30, 10, 1], ids=["short", "short and long", "long"])
+def test_rules_equal_those_of_counting_every_combination(spark, basket_tokens):
     random, examples = Random(1), []
     for _ in range(600):
         words = random.sample("free prize win news shop blog cart".split(), 3)
         is_bad = {"free", "prize"} <= set(words) or {"win", "shop", "cart"} <= set(words)
+        words += random.sample("abcdefgh", random.choice([0, 7]))
         examples.append((f"http://site.test/{'/'.join(words)}", is_bad != (random.random() < 0.02)))
     baskets = [({f"path:{word}" for word in url.split("/")[3:]}, bad) for url, bad in examples]
 
@@ -29,7 +32,7 @@ def test_rules_equal_those_of_counting_every_combination(spark):
             is_implied = any(map(tokens.issuperset, expected))
             if sum(labels) >= max(5, 0.9 * len(labels)) and not is_implied:
                 expected[tokens] = (sum(labels) / blocked, sum(labels) / len(labels))
-    mined = mine_rules(labelled(spark, *examples), Mining(min_count=5))
+    mined = mine_rules(labelled(spark, *examples), Mining(min_count=5, basket_tokens=basket_tokens))
     assert {frozenset(rule.tokens): rule[1:] for rule in mined} == expected
     assert len(expected) == 2
 
@@ -42,7 +45,16 @@ def test_a_long_url_in_a_third_of_the_rows_does_not_blow_up_the_mining(spark):
     hot = ("http://spam.test/" + "/".join(map(str, range(300))), True)
     others = [(f"http://fine.test/{n}", False) for n in range(100)] + [(None, True), (hot[0], None)]
     mined = mine_rules(labelled(spark, *[hot] * 50, *others))
-    assert 0 < len(mined) <= Mining().basket_tokens and mined[0].tokens == ("host:spam",)
+    assert mined[0].tokens == ("host:spam",)
+    assert {rule.tokens for rule in mined[1:]} == {(f"path:{n}",) for n in range(300)}
+
+
+def test_a_rule_is_found_among_many_tokens_that_each_tell_more(spark):
+    others = "/".join(map(str, range(20)))
+    examples = [(f"http://a.test/{others}/free/prize", True)] * 10
+    examples += [(f"http://a.test/{others}/{word}", False) for word in ("free", "prize")] * 3
+    examples += [("http://a.test/free", False), ("http://a.test/prize", False)] * 30
+    assert mine_rules(labelled(spark, *examples)) == [(("path:free", "path:prize"), 1.0, 1.0)]
 
 
 def test_the_longest_site_rule_decides_before_any_mined_rule(spark):
