@@ -33,7 +33,7 @@ from starloom.operators.joins import lookup
 
 # The order of documents. `variant` is a hash that tells apart rows of one id.
 _ORDER = ["rank", "doc_id", "variant"]
-_UNITS = "rank long, doc_id long, variant int, place int, size int, digest long, later boolean"
+_UNITS = "rank long, doc_id long, variant long, place int, size int, digest long, later boolean"
 _STRETCHES = f"{_UNITS}, anchor long, mixed boolean"
 _CUT = "struct<text: string, spans: array<struct<start: long, end: long>>>"
 _CUT_TYPE = pa.struct(
@@ -76,14 +76,16 @@ def remove_repeats(
     other rows of one id and rank are ordered by a hash. An empty table gives no rows.
     """
     ranking = F.lit(0) if rank is None else F.coalesce(rank.cast("long"), F.lit(2**63 - 1))
-    variant = F.hash("text", ranking).alias("variant")
-    columns = [id_column(), variant, ranking.cast("long").alias("rank"), text_column()]
-    name, key = free_name(docs, "_found"), free_name(docs, "_found_id")
+    name, variant = free_name(docs, "_found"), free_name(docs, "_variant")
+    keys = [free_name(docs, "_found_id"), free_name(docs, "_found_variant")]
+    docs = docs.withColumn(variant, F.xxhash64("text", ranking))
+    order = [ranking.cast("long").alias("rank"), id_column(), F.col(variant).alias("variant")]
+    columns = [*order, text_column()]
 
     def with_findings(found: DataFrame) -> DataFrame:
-        findings = F.collect_set(F.struct("variant", "place", "size", "later")).alias(name)
-        by_document = found.groupBy(F.col("doc_id").alias(key)).agg(findings)
-        return lookup(docs, by_document, F.col("doc_id") == F.col(key))
+        findings = F.collect_set(F.struct("place", "size", "later"))
+        by_text = found.groupBy("doc_id", "variant").agg(findings).toDF(*keys, name)
+        return lookup(docs, by_text, F.expr(f"doc_id = {keys[0]} AND {variant} = {keys[1]}"))
 
     lines_and_stretches = partial(_lines_and_stretches, units=units)
     found = _map_in_order(docs.select(*columns), lines_and_stretches, _STRETCHES)
@@ -96,9 +98,9 @@ def remove_repeats(
     # Declared nondeterministic only so that a later filter on the result does not run it twice.
     cutting = F.arrow_udf(_cut, _CUT).asNondeterministic()
     to_cut = with_findings(found.where("later"))
-    cut = to_cut.withColumn(name, cutting(text_column(), variant, name))
+    cut = to_cut.withColumn(name, cutting(text_column(), name))
     changes = {"text": F.coalesce(cut[name]["text"], "text"), spans: cut[name]["spans"]}
-    return cut.withColumns(changes).drop(name, key)
+    return cut.withColumns(changes).drop(name, variant, *keys)
 
 
 def _map_in_order(
@@ -138,7 +140,7 @@ def _lines_and_stretches(rows: pa.RecordBatch, units: Units) -> dict:
 def _single_passages(rows: pa.RecordBatch, width: int) -> dict:
     """Each passage of the mixed stretches, and whatever is already known to be a repeat."""
     rows, words = _documents(rows)
-    places, sizes, known = _own_findings(words, rows["variant"], rows["findings"])
+    places, sizes, known = _located(words, rows["findings"])
     found = passages(words.hashes(), places[~known], sizes[~known], width)
     later = np.concatenate((_repeated(found.digests), known[known]))
     repeats = UnitArrays(places[known], sizes[known], *np.zeros((2, known.sum()), np.uint64))
@@ -172,20 +174,19 @@ def _documents(rows: pa.RecordBatch) -> tuple[pa.RecordBatch, Words]:
     return rows, Words(pc.utf8_lower(rows["text"]))
 
 
-def _own_findings(words: Words, variants: pa.Array, findings: pa.Array) -> list[np.ndarray]:
-    """The places in `words`, sizes and `later` flags of the findings about these very texts."""
+def _located(words: Words, findings: pa.Array) -> list[np.ndarray]:
+    """The ascending places in `words`, the sizes and the `later` flags of its texts' findings."""
     owners = pc.list_parent_indices(findings).to_numpy()
-    variant, places, sizes, later = map(np.asarray, findings.flatten().flatten())
+    places, sizes, later = map(np.asarray, findings.flatten().flatten())
     places = words.bounds[owners] + places
-    own = np.flatnonzero(variant == variants.to_numpy()[owners])
-    own = own[np.argsort(places[own])]
-    return [places[own], sizes[own], later[own]]
+    order = np.argsort(places)
+    return [places[order], sizes[order], later[order]]
 
 
-def _cut(texts: pa.Array, variants: pa.Array, findings: pa.Array) -> pa.Array:
+def _cut(texts: pa.Array, findings: pa.Array) -> pa.Array:
     parts = []
     for rows in slices(texts):
         words = Words(texts[rows])
-        places, sizes, _ = _own_findings(words, variants[rows], findings[rows])
+        places, sizes, _ = _located(words, findings[rows])
         parts.append(pa.array(cut_words(words, places, sizes), _CUT_TYPE))
     return pa.concat_arrays(parts)

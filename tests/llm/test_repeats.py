@@ -77,3 +77,10 @@ def test_odd_rows(spark):
     assert rows(result.drop("removed_spans")) == [(*row, *CLASHING) for row in expected]
     assert remove_repeats(documents(spark, [])).isEmpty()
     assert rows(remove_repeats(documents(spark, [(None, None)]))) == [(None, None, [])]
+
+
+def test_thousands_of_texts_under_one_id_each_get_only_their_own_cuts(spark):
+    passage, own = prose("shared", 60), [f"{prose(n, n % 9)} own{n}".strip() for n in range(20_000)]
+    docs = documents(spark, [(0, passage), *((1, f"{text} {passage}") for text in own)])
+    expected = [(0, passage), *((1, text) for text in sorted(own))]
+    assert sorted(remove_repeats(docs).select("doc_id", "text").collect()) == expected
