@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.arrays import HashIndex, window_hashes
-from starloom.llm.batches import id_column, map_texts, text_column
+from starloom.llm.batches import free_name, id_column, map_texts, text_column
 from starloom.llm.words import Words, folded_words
 from starloom.scratch import materialize
 
@@ -64,14 +64,28 @@ def find_contamination(
     return reduce(DataFrame.union, found)
 
 
+def mark_contamination(
+    docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching(), matches: str = "matches"
+) -> DataFrame:
+    """Every row of `docs`, with what `find_contamination` finds in its text as an array.
+
+    The column `matches` is added or replaced. Rows are judged one by one, whatever their ids.
+    """
+    for number, block in enumerate(_blocks(benchmark, matching)):
+        found = map_texts(block.search, _MATCHES)
+        if number:
+            docs, found = materialize(docs), F.concat(matches, found)
+        docs = docs.withColumn(matches, found)
+    return docs
+
+
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
     """The rows of `docs`, with all their columns, in which `find_contamination` finds nothing."""
-    for number, block in enumerate(_blocks(benchmark, matching)):
-        rest = materialize(docs) if number else docs
-        docs = rest.where(F.size(map_texts(block.search, _MATCHES)) == 0)
-    return docs
+    matches = free_name(docs, "_matches")
+    marked = mark_contamination(docs, benchmark, matching, matches)
+    return marked.where(F.size(matches) == 0).drop(matches)
 
 
 def _blocks(benchmark: DataFrame, matching: Matching) -> Iterator[PieceIndex]:

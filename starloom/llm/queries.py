@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm.decontamination import find_contamination
+from starloom.llm.decontamination import mark_contamination
 from starloom.llm.language import learn_languages
 from starloom.llm.language_model import score_documents
 from starloom.llm.license_texts import SOFTWARE_NAMES, TEMPLATES
@@ -32,16 +32,18 @@ def read_corpus_table(spark: SparkSession, data_dir: str, table: str = "document
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every document: whether it holds benchmark items, how many, and how closely at best."""
-    docs = read_corpus_table(spark, data_dir)
-    found = find_contamination(docs, read_corpus_table(spark, data_dir, "benchmark"))
-    closeness = 1 - F.col("edits") / F.col("item_words")
-    by_document = found.groupBy("doc_id").agg(
-        F.count("*").alias("n_matches"), F.max(closeness).alias("score")
+    """For every document: whether it holds benchmark items, how many, and how closely at best.
+
+    Rows are judged one by one, also where an id is null or repeated.
+    """
+    docs = read_corpus_table(spark, data_dir).select("doc_id", "text")
+    closeness = F.transform("matches", lambda match: 1 - match.edits / match.item_words)
+    return mark_contamination(docs, read_corpus_table(spark, data_dir, "benchmark")).select(
+        "doc_id",
+        (F.size("matches") > 0).alias("contaminated"),
+        F.size("matches").cast("long").alias("n_matches"),
+        F.coalesce(F.array_max(closeness), F.lit(0.0)).alias("score"),
     )
-    report = docs.select("doc_id").join(by_document, "doc_id", "left")
-    report = report.fillna(0, ["n_matches", "score"])
-    return report.select("doc_id", F.expr("n_matches > 0 AS contaminated"), "n_matches", "score")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

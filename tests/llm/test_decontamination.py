@@ -8,8 +8,10 @@ from starloom.llm.decontamination import (
     Matching,
     drop_contaminated,
     find_contamination,
+    mark_contamination,
     myers_search,
 )
+from starloom.llm.queries import benchmark_contamination
 from tests.llm.support import CLASHING, documents, prose, with_edits
 from tests.support import frame, rows
 
@@ -57,6 +59,8 @@ def test_exactly_the_occurrences_within_the_budget_are_found(spark, block_bytes)
     sought = benchmark(spark, *enumerate(map(" ".join, items)))
     docs = documents(spark, map(" ".join, texts))
     assert rows(find_contamination(docs, sought, Matching(block_bytes=block_bytes))) == expected
+    marked = mark_contamination(docs, sought, Matching(block_bytes=block_bytes))
+    assert rows(marked.selectExpr("doc_id", "inline(matches)")) == expected
     assert 40 < len({found[0] for found in expected}) < len(texts)
 
 
@@ -77,6 +81,16 @@ def test_odd_rows_on_both_sides(spark):
     assert drop_contaminated(docs, items, Matching(block_bytes=150)).count() == len(clean)
 
 
+def test_the_report_judges_rows_with_null_or_shared_ids_one_by_one(spark, tmp_path):
+    item = prose(1, 20)
+    docs = documents(spark, [(1, item), (1, item), (1, "clean"), (2, None), (None, item)])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    benchmark(spark, (7, item)).write.parquet(str(tmp_path / "benchmark.parquet"))
+    clean, dirty = (False, 0, 0.0), (True, 1, 1.0)
+    expected = [(1, *clean), (1, *dirty), (1, *dirty), (2, *clean), (None, *dirty)]
+    assert rows(benchmark_contamination(spark, str(tmp_path))) == expected
+
+
 def test_an_empty_table_on_either_side_gives_no_finding(spark):
     docs, items = documents(spark, [prose(1, 9)]), benchmark(spark, (1, prose(1, 9)))
     assert find_contamination(documents(spark, []), items).isEmpty()
