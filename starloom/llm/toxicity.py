@@ -4,11 +4,13 @@ Each category's model sees the text and the probabilities of the categories befo
 those come from models that did not see the example, so a later model learns how far the earlier
 ones can be trusted on new text. No word list is built in: terms are words and their first
 letters, so that inflected forms count together, and Spark picks those that tell the labels apart.
+The search is repeated on the positive examples that the chain still misses, where the terms of a
+rare language or a rare kind of abuse stand out.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,7 +25,7 @@ from starloom.llm.logistic import SparseMatrix, fit_logistic, sigmoid
 from starloom.llm.words import Words, folded_words
 from starloom.scratch import materialize
 
-_PREFIX_BYTES = (4, 6)
+_PREFIX_BYTES = range(3, 9)
 # The G statistic that chance exceeds for one term in 100,000.
 _SIGNIFICANT = 19.5
 _STYLES = 4
@@ -35,12 +37,14 @@ class Training:
     """The bounds of training.
 
     The chain is fitted on at most `max_examples` labelled documents, chosen by a hash of their
-    ids, and on the `terms_per_category` most telling terms of each category. `penalty` shrinks
-    the terms' weights, and `folds` models per category make the out-of-fold probabilities.
+    ids. Each of up to `searches` searches adds the `terms_per_category` most telling terms of
+    every category. `penalty` shrinks the terms' weights, and `folds` models per category make the
+    out-of-fold probabilities.
     """
 
     max_examples: int = 20_000
     terms_per_category: int = 500
+    searches: int = 3
     folds: int = 4
     penalty: float = 1.0
 
@@ -86,10 +90,32 @@ def train_chain(
     sample = materialize(present.orderBy(F.xxhash64("doc_id")).limit(training.max_examples))
     texts = docs.select(id_column(), text_column()).join(F.broadcast(sample), "doc_id")
     examples = materialize(texts.groupBy("doc_id", "labels").agg(F.max("text").alias("text")))
+    return _train_on_sample(examples, list(categories), training)
 
-    terms = HashIndex(_telling_terms(examples, len(categories), training.terms_per_category))
-    inputs, targets = _collect_examples(examples, terms, len(categories))
-    return ClassifierChain(list(categories), terms, fit_chain(inputs, targets, training))
+
+def _train_on_sample(
+    examples: DataFrame, categories: list[str], training: Training
+) -> ClassifierChain:
+    width = len(categories)
+    counts, negatives = materialize(_term_counts(examples, width)), _labelled(examples, width, 0)
+
+    def search(counts: DataFrame, positives: DataFrame) -> np.ndarray:
+        totals = zip(_labelled(positives, width, 1), negatives)
+        return _telling_terms(counts, totals, training.terms_per_category)
+
+    def fitted(terms: HashIndex) -> ClassifierChain:
+        inputs, targets = _collect_examples(examples, terms, width)
+        return ClassifierChain(categories, terms, fit_chain(inputs, targets, training))
+
+    chain = fitted(HashIndex(search(counts, examples)))
+    for _ in range(training.searches - 1):
+        missed = materialize(_missed(examples, chain))
+        in_missed = _term_counts(missed, width).drop("no")
+        found = search(in_missed.join(counts.drop("yes"), ["term", "category"]), missed)
+        if np.isin(found, chain.terms.keys).all():
+            break
+        chain = fitted(HashIndex(np.concatenate((chain.terms.keys, found))))
+    return chain
 
 
 def fit_chain(inputs: SparseMatrix, targets: np.ndarray, training: Training) -> list[np.ndarray]:
@@ -167,8 +193,24 @@ def _label_matrix(labels: pa.Array, width: int) -> np.ndarray:
     return labels.flatten().to_numpy().reshape(-1, width)
 
 
-def _telling_terms(examples: DataFrame, width: int, per_category: int) -> np.ndarray:
-    """For each category, the terms that positive examples hold most significantly more often."""
+def _labelled(examples: DataFrame, width: int, label: int) -> Sequence[int]:
+    """For each category, how many examples have this label."""
+    return examples.agg(*(F.count_if(F.col("labels")[n] == label) for n in range(width))).first()
+
+
+def _missed(examples: DataFrame, chain: ClassifierChain) -> DataFrame:
+    """The examples with a positive label that the chain misses. Other labels become unknown."""
+
+    def if_missed(label: Column, probability: Column) -> Column:
+        return F.when((label == 1) & (probability < 0.5), label).otherwise(float("nan"))
+
+    is_positive = F.array_contains("labels", 1.0)
+    labels = F.zip_with("labels", F.map_values(chain.probabilities()), if_missed)
+    return examples.where(is_positive).withColumn("labels", labels).where(is_positive)
+
+
+def _term_counts(examples: DataFrame, width: int) -> DataFrame:
+    """By `term` and `category`, its positive (`yes`, at least 2) and negative (`no`) holders."""
 
     def holders(rows: pa.RecordBatch) -> dict:
         owners, hashes = _terms(folded_words(rows["text"]))
@@ -181,18 +223,24 @@ def _telling_terms(examples: DataFrame, width: int, per_category: int) -> np.nda
                 counts[name] = np.bincount(chosen >> 32, minlength=len(terms))
         return counts
 
-    answers = {f"{a}{n}": (n, value) for n in range(width) for a, value in (("yes", 1), ("no", 0))}
-    schema = ", ".join(f"{name} long" for name in ["term", *answers])
-    sums = (F.sum(name).alias(name) for name in answers)
+    names = [f"{answer}{n}" for n in range(width) for answer in ("yes", "no")]
+    schema = ", ".join(f"{name} long" for name in ["term", *names])
+    sums = (F.sum(name).alias(name) for name in names)
     counts = map_slices(examples, holders, schema).groupBy("term").agg(*sums)
-    counts = materialize(counts.where(" OR ".join(f"yes{n} > 1" for n in range(width))))
-    sizes = (F.count_if(F.col("labels")[n] == v).alias(name) for name, (n, v) in answers.items())
-    totals = examples.agg(*sizes).first()
-
-    chosen = []
-    for n in range(width):
-        yes, no, all_yes, all_no = F.col(f"yes{n}"), F.col(f"no{n}"), *totals[2 * n : 2 * n + 2]
-        leaning = counts.where(yes * all_no > no * all_yes)
+    each = (F.expr(f"struct({n} AS category, yes{n} AS yes, no{n} AS no)") for n in range(width))
+    return counts.select("term", F.inline(F.array(*each))).where("yes > 1")
+
+
+def _telling_terms(
+    counts: DataFrame, totals: Iterable[tuple[int, int]], per_category: int
+) -> np.ndarray:
+    """For each category, the terms that positive examples hold most significantly more often.
+
+    `totals` has each category's numbers of positive and of negative examples.
+    """
+    chosen, yes, no = [], F.col("yes"), F.col("no")
+    for category, (all_yes, all_no) in enumerate(totals):
+        leaning = counts.where((F.col("category") == category) & (yes * all_no > no * all_yes))
         scored = leaning.select("term", _g_statistic(yes, no, all_yes, all_no).alias("g"))
         best = scored.where(F.col("g") >= _SIGNIFICANT).orderBy(F.desc("g"), "term")
         chosen += [term for term, _ in best.limit(per_category).collect()]

@@ -8,7 +8,7 @@ import pytest
 from starloom.llm.logistic import SparseMatrix, fit_logistic, sigmoid
 from starloom.llm.toxicity import Training, fit_chain, train_chain
 from tests.llm.support import CLASHING, documents, prose
-from tests.support import frame, rows
+from tests.support import column, frame, rows
 
 CATEGORIES = ["insult", "threat", "toxic"]
 LABELS = "doc_id bigint, insult int, threat int, toxic int"
@@ -44,6 +44,17 @@ def test_unseen_documents_get_their_categories_even_by_unseen_word_forms(spark,
     assert [[own[name] > 0.5 for name in CATEGORIES] for _, own in found] == list(marks)
 
 
+@pytest.mark.parametrize("searches, caught", [(1, [0]), (2, [0, 1])])
+def test_a_further_search_finds_abuse_that_a_common_kind_drowns(spark, searches, caught):
+    added = ["zarplug"] * 100 + [f"vexum{n} vexum{n + 9}" for n in range(5)] + [""] * 200
+    docs = documents(spark, [f"{prose(n, 30)} {words}" for n, words in enumerate(added)])
+    labels = frame(spark, "doc_id bigint, toxic int", *enumerate(int(bool(own)) for own in added))
+    trained = train_chain(docs, labels, ["toxic"], Training(searches=searches))
+    unseen = [f"{prose(-1, 30)} {words}" for words in ("zarplug", "vexum77 vexum78", "")]
+    flagged = documents(spark, unseen).where(trained.probabilities()["toxic"] >= 0.5)
+    assert column(flagged, "doc_id") == caught
+
+
 def test_odd_rows_are_filtered_one_by_one(spark, chain):
     long = prose(1, 250_000)
     staying = [(1, None), (2, ""), (3, long), *[(4, prose(2, 30))] * 2, (None, prose(3, 30))]
