@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm.batches import free_name
+from starloom.llm.batches import free_name, release_executor_heaps
 from starloom.llm.decontamination import drop_contaminated
 from starloom.llm.near_duplicates import drop_near_duplicates
 from starloom.llm.queries import packing_plan, read_corpus_table, toxicity_chain
@@ -55,6 +55,8 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every piece of every row in a sequence. A null or empty text is one end token."""
+    # Every worker is about to load the tokenizer.
+    release_executor_heaps(spark)
     return packing_plan(docs)
 
 

@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -43,6 +43,7 @@ def sliced(
     for batch in batches:
         release_freed_memory()
         yield from (batch[rows] for rows in slices(batch["text"], slice_bytes))
+    release_freed_memory()
 
 
 def map_slices(
@@ -68,8 +69,9 @@ def map_texts(
     kind = to_arrow_type(DataType.fromDDL(returns))
 
     def run(texts: pa.Array) -> pa.Array:
+        parts = [pa.array(compute(texts[rows]), kind) for rows in slices(texts)]
         release_freed_memory()
-        return pa.concat_arrays([pa.array(compute(texts[rows]), kind) for rows in slices(texts)])
+        return pa.concat_arrays(parts)
 
     return F.arrow_udf(run, returns)(text_column(text))
 
@@ -80,6 +82,16 @@ def release_freed_memory() -> None:
     pa.system_memory_pool().release_unused()
 
 
+def release_executor_heaps(spark: SparkSession) -> None:
+    """Ask the executors to give back the heap that shuffles made them take and no longer use.
+
+    That leaves room for a following step whose memory lies in the Python workers.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    collections = spark.range(0, cores, 1, cores).selectExpr("reflect('java.lang.System', 'gc')")
+    collections.write.format("noop").mode("append").save()
+
+
 def arrow_schema(schema: str) -> pa.Schema:
     return pa.schema(list(to_arrow_type(DataType.fromDDL(schema))))
 
