@@ -3,7 +3,7 @@
 Texts are cut into units, which are normalised and hashed. Of all units with one digest the
 earliest stays, and the words of the others go. Lines or paragraphs are one kind of unit. They miss
 a passage that was pasted into the middle of a line, so any `passage_words` words in a row are a
-unit too.
+unit too. A short line can recur by chance, so its copies go only if enough documents hold it.
 
 There are as many passages as words, too many to shuffle. So each picks an anchor by its content
 (Schleimer et al., "Winnowing", 2003), and neighbours with one anchor travel as one stretch. Equal
@@ -34,7 +34,7 @@ from starloom.operators.joins import lookup
 # The order of documents. `variant` is a hash that tells apart rows of one id.
 _ORDER = ["rank", "doc_id", "variant"]
 _UNITS = "rank long, doc_id long, variant long, place int, size int, digest long, later boolean"
-_STRETCHES = f"{_UNITS}, anchor long, mixed boolean"
+_STRETCHES = f"{_UNITS}, anchor long, mixed boolean, needed int"
 _CUT = "struct<text: string, spans: array<struct<start: long, end: long>>>"
 _CUT_TYPE = pa.struct(
     {"text": pa.string(), "spans": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))}
@@ -47,8 +47,11 @@ _LINE_BREAKS = {"line": 1, "paragraph": 2}
 class Units:
     """What is compared. Words end at ASCII white space; case and spacing do not matter.
 
-    `kind` is "line", or "paragraph" for text between blank lines. Those of fewer than `min_words`
-    words, such as headings, repeat innocently and stay. `passage_words=None` compares no passages.
+    `kind` is "line", or "paragraph" for text between blank lines. From `min_words` words on, every
+    later copy of one goes. A shorter one is boilerplate, and loses its later copies too, once so
+    many further documents hold it that one copy from each adds up to `min_words` words. By default
+    that takes 3 documents in all for 10 words, 5 for 5 words and 21 for a single word; rarer
+    repeats pass for chance and stay. `passage_words=None` compares no passages.
     """
 
     kind: str = "line"
@@ -59,6 +62,10 @@ class Units:
         if self.kind not in _LINE_BREAKS:
             raise ValueError(f"kind must be one of {list(_LINE_BREAKS)}")
 
+    def documents_needed(self, sizes: np.ndarray) -> np.ndarray:
+        """How many documents must hold a line of each size for its later copies to go."""
+        return np.where(sizes >= self.min_words, 1, 1 + (self.min_words + sizes - 1) // sizes)
+
 
 def remove_repeats(
     docs: DataFrame,
@@ -89,7 +96,8 @@ def remove_repeats(
 
     lines_and_stretches = partial(_lines_and_stretches, units=units)
     found = _map_in_order(docs.select(*columns), lines_and_stretches, _STRETCHES)
-    found = _mark_later(_mark_mixed(found), "anchor", "digest").where("later OR mixed")
+    found = _mark_later(_mark_mixed(found), "anchor", "digest")
+    found = _spare_rare(found, "anchor", "digest").where("later OR mixed")
     if units.passage_words:
         texts = with_findings(found).select(*columns, F.col(name).alias("findings"))
         single_passages = partial(_single_passages, width=units.passage_words)
@@ -123,18 +131,30 @@ def _mark_later(units: DataFrame, *equal_in: str) -> DataFrame:
     return units.withColumn("later", F.col("later") | (F.rank().over(earliest_first) > 1))
 
 
+def _spare_rare(units: DataFrame, *equal_in: str) -> DataFrame:
+    """Take `later` back where fewer documents than `needed` hold an equal unit."""
+    equal = Window.partitionBy(*equal_in)
+    numbered = units.withColumn("holder", F.dense_rank().over(equal.orderBy(*_ORDER)))
+    common = F.max("holder").over(equal) >= F.min("needed").over(equal)
+    return numbered.withColumn("later", F.col("later") & common)
+
+
 def _lines_and_stretches(rows: pa.RecordBatch, units: Units) -> dict:
     rows, words = _documents(rows)
     hashes = words.hashes()
-    found = lines(words, hashes, _LINE_BREAKS[units.kind], units.min_words)
+    found = lines(words, hashes, _LINE_BREAKS[units.kind])
+    needed = units.documents_needed(found.sizes)
+    # A line that enough documents of this slice hold need not wait for the count of all slices.
+    needed[_holders(found.digests, words.owner_at(found.places)) >= needed] = 1
     if units.passage_words:
         found = found.followed_by(stretches(words, hashes, units.passage_words))
-    later, mixed = _repeated(found.digests), np.zeros(len(found.digests), bool)
-    columns = _unit_rows(rows, words, found, later)
+        needed = np.pad(needed, (0, len(found.sizes) - len(needed)), constant_values=1)
+    copies, mixed = _repeated(found.digests), np.zeros(len(found.digests), bool)
+    columns = _unit_rows(rows, words, found, copies & (needed == 1))
     # Only the first row of an anchor carries it, and tells the other slices if it is mixed here.
-    mixed[~later] = _repeated(found.anchors[~later], keep=False)
+    mixed[~copies] = _repeated(found.anchors[~copies], keep=False)
     anchors = np.where(_repeated(found.anchors), columns["digest"], found.anchors.view(np.int64))
-    return columns | {"anchor": anchors, "mixed": mixed}
+    return columns | {"anchor": anchors, "mixed": mixed, "needed": needed}
 
 
 def _single_passages(rows: pa.RecordBatch, width: int) -> dict:
@@ -150,7 +170,8 @@ def _single_passages(rows: pa.RecordBatch, width: int) -> dict:
 def _unit_rows(rows: pa.RecordBatch, words: Words, found: UnitArrays, later: np.ndarray) -> dict:
     """Units that are known to be `later` need meet no other, and are salted.
 
-    So however hot a digest is, its group gets at most one row from each slice of texts.
+    So however hot a digest is, its group gets at most one row from each slice of texts, or the
+    copies of a short line in the few documents that leave open whether it is boilerplate.
     """
     owners = words.owner_at(found.places)
     document = {name: rows[name].to_numpy()[owners] for name in _ORDER}
@@ -167,6 +188,11 @@ def _repeated(digests: np.ndarray, keep: str | bool = "first") -> np.ndarray:
     return pd.Series(digests).duplicated(keep).to_numpy()
 
 
+def _holders(digests: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """For each unit, the number of texts that hold an equal one."""
+    return pd.Series(owners).groupby(digests).transform("nunique").to_numpy()
+
+
 def _documents(rows: pa.RecordBatch) -> tuple[pa.RecordBatch, Words]:
     """The distinct documents of a slice, and their normalised words."""
     rows = rows.filter(rows["doc_id"].is_valid())

@@ -28,17 +28,16 @@ class UnitArrays(NamedTuple):
         return UnitArrays(*map(np.concatenate, zip(self, other)))
 
 
-def lines(words: Words, hashes: np.ndarray, line_breaks: int, min_words: int) -> UnitArrays:
-    """The parts of at least `min_words` words between gaps with that many line breaks."""
+def lines(words: Words, hashes: np.ndarray, line_breaks: int) -> UnitArrays:
+    """All runs of words between gaps with that many line breaks."""
     line_ends = np.flatnonzero(np.frombuffer(words.original, np.uint8) == ord("\n"))
     breaks_before = np.bincount(np.searchsorted(words.starts, line_ends), minlength=len(hashes) + 1)
     begins = breaks_before >= line_breaks
     begins[words.bounds] = True
     bounds = np.flatnonzero(begins)
     places, sizes = bounds[:-1], np.diff(bounds)
-    long = sizes >= min_words
-    digests = ~_digests_of_runs(hashes, sizes)[long]
-    return UnitArrays(places[long], sizes[long], digests, digests)
+    digests = ~_digests_of_runs(hashes, sizes)
+    return UnitArrays(places, sizes, digests, digests)
 
 
 def stretches(words: Words, hashes: np.ndarray, width: int) -> UnitArrays:

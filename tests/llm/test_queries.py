@@ -15,7 +15,9 @@ from tokenizers import Tokenizer
 from starloom.llm import queries, sql
 from starloom.llm.license_texts import TEMPLATES
 from starloom.llm.licenses import Chaining, Scanner
+from starloom.llm.repeats import Units
 from tests.llm.support import run_sql, sample_dir
+from tests.llm.test_repeats import words_left_by_hand
 from tests.support import rows
 
 WITH_SQL = {
@@ -86,7 +88,18 @@ def test_no_passage_is_left_twice(spark, data_dir):
     assert (both.text.str.len() + both.removed_chars == both.text_before.str.len()).all()
     texts = cut.text.str.split()
     passages = [tuple(words[n : n + 50]) for words in texts for n in range(len(words) - 49)]
-    assert len(passages) == len(set(passages)) and 0 < cut.has_repeats.mean() < 0.3
+    lose_long_lines = {
+        doc.doc_id
+        for doc in both.itertuples()
+        for span in doc.removed_spans
+        for line in doc.text_before[span["start"] : span["end"]].split("\n")
+        if len(line.split()) >= 20
+    }
+    assert len(passages) == len(set(passages)) and 0 < len(lose_long_lines) / len(cut) < 0.3
+
+    both = both.sort_values("doc_id")
+    assert both.text.str.split().tolist() == words_left_by_hand(both.text_before, Units())
+    assert (both.has_repeats == (both.text != both.text_before)).all()
 
 
 def test_task_code_runs_where_the_package_is_not_installed(tmp_path):

@@ -1,4 +1,5 @@
 import re
+from collections import Counter
 from random import Random
 
 import pytest
@@ -10,18 +11,26 @@ from tests.support import frame, rows
 
 SETTINGS = {
     "lines and passages": Units("line", 3, 8),
+    "short lines, shorter passages": Units("line", 20, 8),
     "odd passage length": Units("line", 1, 5),
     "paragraphs alone": Units("paragraph", 2, None),
 }
 
 
+def lines_by_hand(text, units):
+    parts = re.split(r"\n" if units.kind == "line" else r"\n\s*\n", text)
+    return [tuple(part.lower().split()) for part in parts]
+
+
 def words_left_by_hand(texts, units):
+    holders = Counter(line for text in texts for line in set(lines_by_hand(text, units)))
     seen, left = set(), []
     for text in texts:
         words, found, at = text.split(), [], 0
-        for part in re.split(r"\n" if units.kind == "line" else r"\n\s*\n", text):
-            found += [("line", at, len(part.split()))] * (len(part.split()) >= units.min_words)
-            at += len(part.split())
+        for line in lines_by_hand(text, units):
+            if len(line) * max(holders[line] - 1, 1) >= units.min_words:
+                found.append(("line", at, len(line)))
+            at += len(line)
         if width := units.passage_words:
             found += [("passage", at, width) for at in range(len(words) - width + 1)]
         gone = set()
@@ -60,6 +69,18 @@ def test_a_passage_is_cut_from_the_middle_of_a_line_and_short_repeats_stay(spark
     assert result == [(0, first), (1, f"Contents\ne f\ng {almost} h")]
 
 
+@pytest.mark.parametrize("batch_rows", [1, 3, 1000])
+def test_a_short_line_goes_once_enough_documents_hold_it(spark, configure, batch_rows):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows)})
+    footer, rare = prose("footer", 5), prose("rare", 5)
+    own = [f"own{n}" + f"\n{rare}" * 2 * (n < 4) for n in range(5)]
+    # Neither a second copy in one text nor a second row of one document counts as a holder.
+    ids = [3, 0, 1, 2, 3, 4, 0]
+    docs = documents(spark, [(n, f"{footer}\n{own[n]}\n{footer}") for n in ids]).coalesce(1)
+    expected = [(n, own[n] if n else f"{footer}\n{own[n]}") for n in sorted(ids)]
+    assert rows(remove_repeats(docs), "doc_id", "text") == expected
+
+
 def test_the_lowest_rank_keeps_a_unit_and_ids_break_ties(spark):
     ages = frame(spark, "doc_id int, age int", (0, None), (1, 7), (2, 9), (2, 3), (3, 3))
     docs = ages.withColumn("text", F.lit(prose(1, 60)))
