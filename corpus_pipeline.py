@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.batches import free_name, release_executor_heaps
-from starloom.llm.decontamination import drop_contaminated
+from starloom.llm.decontamination import drop_contaminated, mark_contamination
 from starloom.llm.near_duplicates import drop_near_duplicates
 from starloom.llm.queries import packing_plan, read_corpus_table, toxicity_chain
 from starloom.llm.repeats import remove_repeats
@@ -37,15 +37,20 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut repeated lines and passages, update `n_chars`, and drop what has nothing left.
 
-    Rows that nothing was cut from, null and empty texts among them, stay as they are.
+    Rows that nothing was cut from, null and empty texts among them, stay as they are. So do rows
+    that hold an item of `benchmark`: a cut could leave too little of it for the next stage to find.
     """
-    spans = free_name(docs, "_spans")
-    untouched = F.size(spans) == 0
-    cut = remove_repeats(docs, spans=spans).where(untouched | (F.col("text") != ""))
+    spans, quoting = free_name(docs, "_spans"), free_name(docs, "_quoting")
+    benchmark = read_corpus_table(spark, sf_dir, "benchmark")
+    marked = mark_contamination(docs, benchmark, matches=quoting)
+    marked = marked.withColumn(quoting, F.when(F.size(quoting) > 0, F.col("text")))
+    untouched = (F.size(spans) == 0) | F.col(quoting).isNotNull()
+    cut = remove_repeats(marked, spans=spans).withColumn("text", F.coalesce(quoting, "text"))
+    cut = cut.where(untouched | (F.col("text") != ""))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         cut = cut.withColumn("n_chars", F.when(untouched, F.col("n_chars")).otherwise(length))
-    return cut.drop(spans)
+    return cut.drop(spans, quoting)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

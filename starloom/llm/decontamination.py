@@ -1,8 +1,9 @@
-"""Finding benchmark items in documents, even with some words changed.
+"""Finding benchmark items in documents, even with some words changed or quoted only in part.
 
 An item of m words may differ by k word edits. Of k + 1 pieces of it, one then survives untouched,
 so exact hits of pieces find every occurrence; Myers' bit-parallel edit distance ("A fast
 bit-vector algorithm for approximate string matching", 1999) verifies the text around them.
+Every run of a fixed number of words of a longer item, a part, is sought in the same way.
 Documents are read where they lie and never shuffled.
 """
 
@@ -20,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.arrays import HashIndex, window_hashes
+from starloom.llm.arrays import HashIndex, ranges, window_hashes
 from starloom.llm.batches import free_name, id_column, map_texts, text_column
 from starloom.llm.words import Words, folded_words
 from starloom.scratch import materialize
@@ -37,15 +38,24 @@ class Matching:
     Items of fewer than `min_words` words, null ones among them, would occur by chance and are not
     sought. A benchmark is sought in blocks of about `block_bytes`, with one pass over the
     documents for each, which bounds what a task must hold.
+
+    An item also occurs where any `part_words` words in a row of it do, at the same `error_rate`.
     """
 
     error_rate: float = 0.2
     min_words: int = 5
     block_bytes: int = 8 << 20
+    part_words: int = 13
 
     def __post_init__(self):
         if not 0 <= self.error_rate < 1 or self.min_words < 1:
             raise ValueError("error_rate must be from 0 to below 1, and min_words at least 1")
+        if self.part_words < 1:
+            raise ValueError("part_words must be at least 1")
+
+    def budget(self, words: int) -> int:
+        """The edits allowed in an item or a part of that many words."""
+        return int(round(words * self.error_rate, 9))
 
 
 def find_contamination(
@@ -56,6 +66,8 @@ def find_contamination(
     Columns are `doc_id`, `item_id`, the least number of `edits`, `item_words`, and `last_word`:
     where the first such occurrence ends, counting words from 0. Null and empty texts hold no item;
     null or repeated ids are reported as they are. An empty table on either side gives no rows.
+
+    Where only parts occur, the whole item is aligned around them: missing words count as edits.
     """
     found = [
         materialize(docs.select(id_column(), F.inline(map_texts(block.search, _MATCHES))))
@@ -105,50 +117,71 @@ class PieceIndex:
         self._ids = [item_id for item_id, _ in items]
         self._hashes, self._bounds = words.hashes(), words.bounds
         self._sizes = words.counts.tolist()
-        self._budgets = [int(round(size * matching.error_rate, 9)) for size in self._sizes]
+        self._budgets = [matching.budget(size) for size in self._sizes]
 
         pieces = defaultdict(list)
         for item, (size, budget) in enumerate(zip(self._sizes, self._budgets)):
             if size >= matching.min_words:
                 for start, end in pairwise(size * n // (budget + 1) for n in range(budget + 2)):
                     pieces[end - start].append((item, start))
-        self._pieces = {}
-        for width, places in pieces.items():
-            places = np.array(places)
-            keys = window_hashes(self._hashes, width)[self._bounds[places[:, 0]] + places[:, 1]]
-            order = np.argsort(keys)
-            self._pieces[width] = HashIndex(keys), keys[order], places[order]
+        self._pieces = {width: self._indexed(width, np.array(at)) for width, at in pieces.items()}
+
+        # Pieces of parts have one width, so overlapping parts share them: one begins at each word.
+        self._part_words = matching.part_words
+        self._part_budget = matching.budget(matching.part_words)
+        width = self._part_words // (self._part_budget + 1)
+        self._part_offsets = range(0, width * (self._part_budget + 1), width)
+        long = np.flatnonzero(words.counts >= max(self._part_words + 1, matching.min_words))
+        counts = words.counts[long] - width + 1
+        places = np.column_stack((np.repeat(long, counts), ranges(np.zeros_like(counts), counts)))
+        self._part_pieces = {width: self._indexed(width, places)}
+
+    def _indexed(self, width: int, places: np.ndarray) -> tuple[HashIndex, np.ndarray, np.ndarray]:
+        """An index of the pieces at these (item, start), and their hashes and places in order."""
+        keys = window_hashes(self._hashes, width)[self._bounds[places[:, 0]] + places[:, 1]]
+        order = np.argsort(keys)
+        return HashIndex(keys), keys[order], places[order].astype(np.int32)
 
     def search(self, texts: pa.Array) -> list[list[tuple]]:
         """For each text, its matches as (item id, edits, item words, last word)."""
         words = folded_words(texts)
         hashes = words.hashes()
+        own = np.split(hashes, words.bounds[1:-1])
+        # By text and item, the words at which the item would begin, given a piece of it.
+        alignments, with_part = defaultdict(set), set()
+        for text, place, item, start in _hits(self._pieces, words, hashes):
+            alignments[text, item].add(place - start)
+        for text, place, item, start in _hits(self._part_pieces, words, hashes):
+            if (text, item) in with_part or self._has_part(own[text], place, item, start):
+                with_part.add((text, item))
+                alignments[text, item].add(place - start)
+
         matches: list[list[tuple]] = [[] for _ in range(len(texts))]
-        for (text, item), alignments in sorted(self._alignments(words, hashes).items()):
-            own = hashes[words.bounds[text] : words.bounds[text + 1]]
-            edits, last_word = self._closest(item, own, alignments)
-            if edits <= self._budgets[item]:
+        for (text, item), found in sorted(alignments.items()):
+            budget = self._sizes[item] if (text, item) in with_part else self._budgets[item]
+            edits, last_word = self._closest(item, own[text], found, budget)
+            if edits <= budget:
                 matches[text].append((self._ids[item], edits, self._sizes[item], last_word))
         return matches
 
-    def _alignments(self, words: Words, hashes: np.ndarray) -> dict[tuple[int, int], set[int]]:
-        """By text and item, the words at which the item would begin, given a piece of it."""
-        found = defaultdict(set)
-        for width, (index, keys, pieces) in self._pieces.items():
-            windows = window_hashes(hashes, width)
-            hits, _ = index.find(windows)
-            texts = words.owner_at(hits)
-            firsts, ends = (keys.searchsorted(windows[hits], side) for side in ("left", "right"))
-            rows = np.column_stack((texts, hits - words.bounds[texts], firsts, ends))
-            for text, place, first, end in rows.tolist():
-                for item, start in pieces[first:end].tolist():
-                    found[text, item].add(place - start)
-        return found
-
-    def _closest(self, item: int, text: np.ndarray, alignments: set[int]) -> tuple[int, int]:
+    def _has_part(self, text: np.ndarray, place: int, item: int, start: int) -> bool:
+        """Whether a part occurs that has the item's piece from `start` at `place` of the text."""
+        pattern = self._hashes[self._bounds[item] : self._bounds[item + 1]]
+        size, budget = self._part_words, self._part_budget
+        for offset in self._part_offsets:
+            first, alignment = start - offset, place - offset
+            if 0 <= first <= len(pattern) - size:
+                around = text[max(alignment - budget, 0) : alignment + size + budget]
+                edits, _ = myers_search(pattern[first : first + size].tolist(), around.tolist())
+                if edits <= budget:
+                    return True
+        return False
+
+    def _closest(
+        self, item: int, text: np.ndarray, alignments: set[int], budget: int
+    ) -> tuple[int, int]:
         """Verify the surroundings of the alignments, merged so that no word is read twice."""
         pattern = self._hashes[self._bounds[item] : self._bounds[item + 1]].tolist()
-        budget = self._budgets[item]
         stretches: list[list[int]] = []
         for alignment in sorted(alignments):
             start, end = max(alignment - budget, 0), alignment + len(pattern) + budget
@@ -160,6 +193,19 @@ class PieceIndex:
         return min((edits, start + last) for edits, last, start in found)
 
 
+def _hits(pieces: dict, words: Words, hashes: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+    """Every exact hit of a piece, as (text, place in the text, item, start in the item)."""
+    for width, (index, keys, places) in pieces.items():
+        windows = window_hashes(hashes, width)
+        hits, _ = index.find(windows)
+        texts = words.owner_at(hits)
+        firsts, ends = (keys.searchsorted(windows[hits], side) for side in ("left", "right"))
+        rows = np.column_stack((texts, hits - words.bounds[texts], firsts, ends))
+        for text, place, first, end in rows.tolist():
+            for item, start in places[first:end].tolist():
+                yield text, place, item, start
+
+
 def myers_search(pattern: Sequence, text: Sequence) -> tuple[int, int]:
     """The least edit distance from `pattern` to any part of `text`, and where that first ends."""
     places: dict = defaultdict(int)

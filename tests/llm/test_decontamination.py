@@ -55,6 +55,7 @@ def test_exactly_the_occurrences_within_the_budget_are_found(spark, block_bytes)
         for item_id, item in enumerate(items)
         for edits, last in [closest_by_table(item, text)]
         if edits <= len(item) // 5
+        or any(closest_by_table(item[n : n + 13], text)[0] <= 2 for n in range(len(item) - 12))
     ]
     sought = benchmark(spark, *enumerate(map(" ".join, items)))
     docs = documents(spark, map(" ".join, texts))
@@ -64,6 +65,16 @@ def test_exactly_the_occurrences_within_the_budget_are_found(spark, block_bytes)
     assert 40 < len({found[0] for found in expected}) < len(texts)
 
 
+def test_any_part_of_an_item_is_found_and_the_rest_counts_as_edits(spark):
+    item = [f"item{n}" for n in range(50)]
+    quotes = [item[n : n + 13] for n in range(38)]
+    quotes += [item[5:35], [*item[:3], "x", *item[4:7], "x", *item[8:13]]]
+    too_little = [item[20:30], [*item[:3], "x", "x", *item[5:7], "x", *item[8:13]]]
+    docs = documents(spark, [" ".join(["a", *words, "b"]) for words in quotes + too_little])
+    found = find_contamination(docs, benchmark(spark, (1, " ".join(item))))
+    assert rows(found, "doc_id", "edits") == [*enumerate([37] * 38 + [20, 39])]
+
+
 def test_odd_rows_on_both_sides(spark):
     item = prose(1, 20)
     first, second = item.split(" w", 10)[:-1], "w" + item.split(" w", 10)[-1]

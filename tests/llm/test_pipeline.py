@@ -1,5 +1,6 @@
 """The corpus here, its abusive word included, is made up for the tests."""
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -54,6 +55,15 @@ def test_every_stage_takes_effect_and_spares_clean_and_odd_rows(spark, tmp_path)
     assert column(pack(spark, docs, folder).where("piece = 0"), "doc_id") == list(left)
 
 
+@pytest.mark.parametrize("line_words", [(14, 22, 7), (5, 28, 4)], ids=["long rest", "short rest"])
+def test_every_quote_is_dropped_though_its_inner_line_is_a_repeat(spark, tmp_path, line_words):
+    item = "\n".join(prose(f"line{size}", size) for size in line_words)
+    texts = [f"{prose(n, 30)} {item} {prose(n + 10, 30)}" for n in range(2)] + [prose(2, 80)]
+    folder = write_corpus(tmp_path, benchmark=frame(spark, BENCHMARK, (1, item)))
+    cut = materialize(corpus_pipeline.without_repeats(spark, documents(spark, texts), folder))
+    assert column(corpus_pipeline.without_benchmark(spark, cut, folder), "doc_id") == [2]
+
+
 def test_empty_tables_give_no_sequences(spark, tmp_path):
     empty = {"labels": frame(spark, LABELS), "benchmark": frame(spark, BENCHMARK)}
     folder = write_corpus(tmp_path, documents=documents(spark, []), **empty)
