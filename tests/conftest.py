@@ -1,3 +1,5 @@
+from uuid import uuid4
+
 import pytest
 
 from starloom.session import build_session
@@ -46,6 +48,32 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def as_if_large(configure):
+    """Broadcasts are allowed, but no stored table is small enough for one."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1"})
+
+
+@pytest.fixture
+def shuffled(spark):
+    """Run a step, and give the bytes that it wrote to shuffles."""
+    context = spark.sparkContext
+
+    def measure(step):
+        tag, inner, tracker = uuid4().hex, context._jsc.sc(), context.statusTracker()
+        context.addJobTag(tag)
+        try:
+            step()
+        finally:
+            context.removeJobTag(tag)
+        inner.listenerBus().waitUntilEmpty()
+        jobs = inner.statusTracker().getJobIdsForTag(tag)
+        stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+        return sum(inner.statusStore().lastStageAttempt(n).shuffleWriteBytes() for n in stages)
+
+    return measure
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
