@@ -18,6 +18,7 @@ from starloom.folders import Folder
 from starloom.operators.contracts import enforce_contract
 from starloom.operators.incremental import upsert
 from starloom.operators.joins import with_key_in, without_key_in
+from starloom.operators.screens import KeyScreen, is_worth_screening, resolve_repeats
 from starloom.schema import Schema
 from starloom.session import concurrently
 from starloom.sources.warehouse import WRITTEN, TableVersion, Warehouse
@@ -87,10 +88,21 @@ def prepare_upsert(
     stored = warehouse.version(table, if_missing=dict(batch.dtypes))
     write = partial(warehouse.write, table, partition_by=partition_by, apart=apart)
     write_batch = partial(write, enforce_contract(batch, stored.schema))
+    screen = None
+
+    def suspects(rows: DataFrame) -> DataFrame:
+        return screen.suspects(rows, key) if screen else rows
+
+    def replaced(rows: DataFrame) -> DataFrame:
+        return with_key_in(suspects(rows), keys, key)
+
     if overlap is None:
         written = write_batch()
-        keys = warehouse.scan(written)
-        touched = _folders_holding(warehouse, stored, lambda rows: with_key_in(rows, keys, key))
+        both = [warehouse.scan(stored), warehouse.scan(written)]
+        if stored.folders and is_worth_screening(*both):
+            screen = KeyScreen.of_repeats(both, key).stored()
+        keys = suspects(warehouse.scan(written))
+        touched = _folders_holding(warehouse, stored, replaced)
     else:
         search = partial(_folders_holding, warehouse, stored, lambda rows: rows.where(overlap))
         written, touched = concurrently(warehouse.spark, write_batch, search)
@@ -98,9 +110,10 @@ def prepare_upsert(
 
     old_rows, version = warehouse.scan(touched), stored.minus(touched).plus(written)
     if touched.folders:
-        version = version.plus(write(without_key_in(old_rows, keys, key)))
+        kept = without_key_in(suspects(old_rows), keys, key)
+        version = version.plus(write(kept.union(screen.cleared(old_rows, key)) if screen else kept))
     tables = {table: compacted(warehouse, table, version)}
-    return Upsert(tables, warehouse.scan(written), with_key_in(old_rows, keys, key))
+    return Upsert(tables, warehouse.scan(written), replaced(old_rows))
 
 
 @dataclass(frozen=True)
@@ -119,8 +132,9 @@ class KeyedTable:
     partition_by: Column | None = None
 
     def read(self) -> DataFrame:
-        settled = self.warehouse.scan(self._settled)
-        return upsert(settled, self._latest(), self.key) if self._changes.folders else settled
+        if not self._changes.folders:
+            return self.warehouse.scan(self._settled)
+        return resolve_repeats(self._merged, self._scans(), self.key)
 
     def versions(self) -> dict[str, TableVersion]:
         """The current state of both plain tables."""
@@ -165,13 +179,20 @@ class KeyedTable:
     def _changes(self) -> TableVersion:
         return self.warehouse.version(self._changes_table, {**self.schema, _BATCH: "bigint"})
 
-    def _latest(self) -> DataFrame:
-        changes = self.warehouse.scan(self._changes)
+    def _scans(self) -> list[DataFrame]:
+        return [self.warehouse.scan(version) for version in self.versions().values()]
+
+    def _merged(self, settled: DataFrame, changes: DataFrame) -> DataFrame:
+        if not self._changes.folders:
+            return settled
+        return upsert(settled, self._latest(changes), self.key)
+
+    def _latest(self, changes: DataFrame) -> DataFrame:
         newest = changes.groupBy(*self.key).agg(F.max(_BATCH).alias(_BATCH))
         return with_key_in(changes, newest, newest.columns).drop(_BATCH)
 
     def _prepare_fold(self) -> dict[str, TableVersion]:
-        latest = self._latest()
+        latest = resolve_repeats(self._latest, [self.warehouse.scan(self._changes)], self.key)
         folded = prepare_upsert(self.warehouse, self.name, latest, self.key, self.partition_by)
         return self._without_changes(folded.tables[self.name])
 
