@@ -136,6 +136,14 @@ class KeyedTable:
             return self.warehouse.scan(self._settled)
         return resolve_repeats(self._merged, self._scans(), self.key)
 
+    def screen_for(self, batch: DataFrame) -> KeyScreen:
+        """A screen for the keys that a batch shares with this table, or holds twice."""
+        return KeyScreen.of_repeats([batch, *self._scans()], self.key)
+
+    def read_suspects(self, screen: KeyScreen) -> DataFrame:
+        """The rows of `read` that a screen suspects."""
+        return self._merged(*[screen.suspects(rows, self.key) for rows in self._scans()])
+
     def versions(self) -> dict[str, TableVersion]:
         """The current state of both plain tables."""
         return {self.name: self._settled, self._changes_table: self._changes}
@@ -154,7 +162,7 @@ class KeyedTable:
             pending = tables[self._changes_table].plus(written)
             tables[self._changes_table] = compacted(warehouse, self._changes_table, pending)
             added = warehouse.scan(written.without_column(_BATCH))
-        return Upsert(tables, added, with_key_in(self.read(), added, self.key))
+        return Upsert(tables, added, self._replaced_by(added))
 
     def prepare_replace(
         self, df: DataFrame, apart: Column | None = None
@@ -187,6 +195,13 @@ class KeyedTable:
             return settled
         return upsert(settled, self._latest(changes), self.key)
 
+    def _replaced_by(self, batch: DataFrame) -> DataFrame:
+        scans = self._scans()
+        if not is_worth_screening(*scans):
+            return with_key_in(self._merged(*scans), batch, self.key)
+        screen = self.screen_for(batch)
+        return with_key_in(self.read_suspects(screen), screen.suspects(batch, self.key), self.key)
+
     def _latest(self, changes: DataFrame) -> DataFrame:
         newest = changes.groupBy(*self.key).agg(F.max(_BATCH).alias(_BATCH))
         return with_key_in(changes, newest, newest.columns).drop(_BATCH)

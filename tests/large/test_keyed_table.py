@@ -13,3 +13,14 @@ def test_reading_and_folding_shuffle_only_replaced_rows(spark, warehouse, as_if_
         assert shuffled(step) < FEW_BYTES * len(batches)
         held = rows(table.read().groupBy("sales").count())
         assert held == [("0", ORDERS - 10), ("1", ORDERS - 10), ("2", ORDERS)]
+
+
+def test_replaced_rows_are_found_without_shuffling_others(spark, warehouse, as_if_large, shuffled):
+    first = wide_orders(spark, sales="'old'")
+    table = KeyedTable(warehouse, "orders", ["order_id"], dict(first.dtypes))
+    for batch in (first, wide_orders(spark, count=1, sales="'corrected'")):
+        warehouse.commit(table.prepare_upsert(batch).tables)
+
+    replaced = table.prepare_upsert(wide_orders(spark, count=2)).replaced
+    assert shuffled(replaced.toArrow) < FEW_BYTES
+    assert rows(replaced, "order_id", "sales") == [("0", "corrected"), ("1", "old")]
