@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starloom.functions.casts import WHOLE_NUMBER
 from starloom.functions.measures import money_total, total
 from starloom.operators.dedupe import dedupe
-from starloom.operators.joins import lookup, with_key_in
+from starloom.operators.joins import lookup
 from starloom.operators.staging import is_rejected, rejected_rows
 from starloom.plans.contracts import FACT_ORDERS
 from starloom.plans.facts import ORDER_FORM, fact_columns, order_year
@@ -114,14 +114,16 @@ def keep_fact(warehouse: Warehouse, raw: DataFrame) -> StreamJob:
     def upsert_winners(batch: DataFrame) -> Mapping[str, TableVersion]:
         staged = stg_orders(batch).where(F.isnotnull("order_id"))
         source = F.struct("updated_at", *staged.drop("order_id", "updated_at").columns)
-        winners = dedupe(staged, ["order_id"], ["updated_at"]).withColumn("source", source)
-        columns = [*fact_columns(), "source"]
-        fact = _live_fact(warehouse, dict(winners.select(*columns).dtypes))
+        columns = [*fact_columns(), source.alias("source")]
+        fact = _live_fact(warehouse, dict(staged.select(*columns).dtypes))
+        # Most orders are new and come once. They have no rival to meet in a shuffle.
+        screen = fact.screen_for(batch).stored()
+        winners = dedupe(screen.suspects(staged, fact.key), fact.key, ["updated_at"])
         if LIVE_FACT in warehouse:
-            rivals = with_key_in(fact.read(), batch, ["order_id"])
-            rivals = rivals.selectExpr("order_id AS rival_id", "source AS rival")
-            is_beaten = F.expr("order_id = rival_id AND source <= rival")
+            rivals = fact.read_suspects(screen)["order_id", "source"].toDF("rival_id", "rival")
+            is_beaten = F.expr("order_id = rival_id") & (source <= F.col("rival"))
             winners = winners.join(rivals, is_beaten, "left_anti")
+        winners = winners.union(screen.cleared(staged, fact.key))
         return fact.prepare_upsert(winners.select(*columns)).tables
 
     def apply(batch: DataFrame) -> dict[str, TableVersion]:
