@@ -39,7 +39,8 @@ def detail_report(true_ship_date: bool = False) -> Report:
     As published, `ship_date` repeats the order date; `true_ship_date` gives the real one.
     """
     return Report(
-        roles=[ORDER_DATE, SHIP_DATE, EMPLOYEE, LOCATION, CUSTOMER, PRODUCT],
+        # Joins that trade a hashed key for shorter text come before those that widen the row.
+        roles=[ORDER_DATE, SHIP_DATE, LOCATION, CUSTOMER, PRODUCT, EMPLOYEE],
         columns=[
             "fact.order_id",
             *CUSTOMER.columns("customer_id", "customer_name"),
