@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from starloom.functions.measures import money_total, total
 from starloom.functions.times import first_time_from
 from starloom.operators.dedupe import greatest_stamps
-from starloom.operators.sets import count_sides, stack, union_all
+from starloom.operators.sets import count_sides, row_digest, stack, union_all
 from starloom.operators.validity import as_of_each, holds_at, latest_as_of_each
-from starloom.plans.facts import ORDER_FORM, fact_key, order_year
+from starloom.plans.facts import ORDER_FORM, ORDER_YEAR, fact_key, order_year
 from starloom.plans.feeds import IN_SOURCE, Feeds
 from starloom.schema import table_of
 
@@ -21,9 +21,10 @@ from starloom.schema import table_of
 def change_by_year(production: DataFrame, candidate: DataFrame) -> DataFrame:
     """Per order year, the rows that two facts share or hold alone, and the change in sales."""
     old, new = F.col("old_count"), F.col("new_count")
+    compared = [order_year(), "sales", *row_digest(production.columns)]
     return (
-        count_sides(production, candidate)
-        .groupBy(order_year())
+        count_sides(production.select(*compared), candidate.select(*compared))
+        .groupBy(ORDER_YEAR)
         .agg(
             F.count_if((old > 0) & (new > 0)).alias("same_rows"),
             F.count_if(new == 0).alias("only_production"),
