@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Mapping
+from collections import Counter
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -27,6 +30,10 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
+_small_split_users: Counter[SparkSession] = Counter()
+_small_split_lock = Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -48,6 +55,28 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** "bkmgtp".index(unit or "b")
 
 
+@contextmanager
+def small_splits(spark: SparkSession) -> Iterator[None]:
+    """Meanwhile, give a task 16 MB of files, unless the session has a size of its own.
+
+    Rows grow about tenfold when they leave Parquet, which matters to a task that sorts them all.
+    """
+    with _small_split_lock:
+        applies = spark in _small_split_users or spark.conf.get(_SPLIT_BYTES, None) is None
+        if applies:
+            _small_split_users[spark] += 1
+            spark.conf.set(_SPLIT_BYTES, "16m")
+    try:
+        yield
+    finally:
+        with _small_split_lock:
+            if applies:
+                _small_split_users[spark] -= 1
+                if not _small_split_users[spark]:
+                    del _small_split_users[spark]
+                    spark.conf.unset(_SPLIT_BYTES)
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """Run independent steps at once, so that the tail of one does not idle the cluster.
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterable, Mapping
+from contextlib import nullcontext
 from dataclasses import asdict, dataclass
 from datetime import datetime
 from itertools import groupby
@@ -27,6 +28,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from starloom.folders import Folder
 from starloom.schema import Schema, ddl, table_of
 from starloom.scratch import scratch_folder
+from starloom.session import small_splits
+
+# Hashed keys are hex text, which zstd halves and Snappy leaves as it is.
+PARQUET_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 
 PARTITION = "part"
 # The end of a written folder's path: its unique name, and the subfolders of its partition.
@@ -136,7 +141,10 @@ class Warehouse:
         levels = {"apart": apart, PARTITION: partition_by}
         levels = {name: value for name, value in levels.items() if value is not None}
         folders = [self._new_folder(table)]
-        df.withColumns(levels).write.partitionBy(*levels).parquet(folders[0])
+        writer = df.withColumns(levels).write.options(**PARQUET_OPTIONS).partitionBy(*levels)
+        # Each task sorts its rows by partition.
+        with small_splits(self.spark) if levels else nullcontext():
+            writer.parquet(folders[0])
         for level in levels:
             children = ((at, name) for at in folders for name in Folder(self.spark, at).names())
             folders = [f"{path}/{name}" for path, name in children if name.startswith(f"{level}=")]
@@ -145,7 +153,7 @@ class Warehouse:
     def merge_folders(self, table: str, partition: TableVersion) -> TableVersion:
         """Store the rows of some folders of one partition again, in a single folder."""
         folder = self._new_folder(table) + _subfolders(partition.folders[0])
-        self.scan(partition).hint("rebalance").write.parquet(folder)
+        self.scan(partition).hint("rebalance").write.options(**PARQUET_OPTIONS).parquet(folder)
         return partition.only([folder])
 
     def replace(self, table: str, df: DataFrame, partition_by: Column | None = None) -> DataFrame:

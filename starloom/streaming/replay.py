@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from starloom.folders import Folder
 from starloom.functions.times import time_literal
 from starloom.scratch import scratch_folder
+from starloom.session import small_splits
+from starloom.sources.warehouse import PARQUET_OPTIONS
 from starloom.streaming.job import StreamJob
 
 
@@ -28,7 +30,9 @@ def replay(
     scratch = Folder(spark, scratch_folder(spark))
     waiting, inbox = (Folder(spark, f"{scratch.path}/{name}") for name in ("waiting", "inbox"))
     batch = _batch_number(table, batches, in_order_of)
-    table.withColumn("batch", batch).write.partitionBy("batch").parquet(waiting.path)
+    writer = table.withColumn("batch", batch).write.options(**PARQUET_OPTIONS)
+    with small_splits(spark):
+        writer.partitionBy("batch").parquet(waiting.path)
     inbox.create()
     stream = spark.readStream.schema(table.schema).parquet(inbox.path, recursiveFileLookup=True)
     job = make_job(stream)
