@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.screens import resolve_repeats
 from starloom.schema import listed, quoted
 
 
@@ -26,6 +28,14 @@ def dedupe(df: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> DataFr
     )
 
 
+def dedupe_few(df: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """`dedupe` for a feed in which few rows share the key's first column with another.
+
+    Of a large feed only those rows are sorted and shuffled, and of the rest just a hash.
+    """
+    return resolve_repeats(partial(dedupe, key=key, order_by=order_by), [df], key[:1])
+
+
 def greatest_stamps(df: DataFrame, stamp: str) -> DataFrame:
     """Of the rows that differ only in `stamp`, the one with the greatest.
 

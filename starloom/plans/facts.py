@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starloom.functions.keys import date_key, surrogate_key, year_of_key
 from starloom.functions.times import time_text
 from starloom.operators.contracts import enforce_contract
-from starloom.operators.dedupe import dedupe
+from starloom.operators.dedupe import dedupe_few
 from starloom.plans.contracts import FACT_ORDERS
 from starloom.plans.dimensions import CUSTOMERS, PRODUCTS, location_key
 
@@ -28,13 +28,13 @@ ORDER_FORM = [
 
 def latest_copies(staged: DataFrame) -> DataFrame:
     """The staged orders without re-sent rows: the latest copy of each form of an order."""
-    return dedupe(staged, ORDER_FORM, ["updated_at"])
+    return dedupe_few(staged, ORDER_FORM, ["updated_at"])
 
 
 def latest_forms(staged: DataFrame) -> DataFrame:
     """One staged row per order id: the latest copy of its latest form."""
     identified = staged.where(F.col("order_id").isNotNull())
-    return dedupe(identified, ["order_id"], ["updated_at", *ORDER_FORM[1:]])
+    return dedupe_few(identified, ["order_id"], ["updated_at", *ORDER_FORM[1:]])
 
 
 def fact_key() -> Column:
