@@ -181,20 +181,18 @@ def with_failed_checks(df: DataFrame, checks: Sequence[RowCheck | Unique]) -> Da
     """Add `failed_checks`: each row's sorted `check:column` labels, or empty text if it is sound.
 
     Repeated values are counted and joined back, since a window would put all rows of a much
-    repeated value in one task.
+    repeated value in one task. Of a large table, only the rows that may share a value are joined.
     """
-    marked, broken = df, {}
-    for check in checks:
-        label = f"{check.name}:{check.column}"
-        if isinstance(check, RowCheck):
-            broken[label] = check.is_broken()
-        else:
-            copies = f"_copies_of_{check.column}"
-            repeated = check.violations(df).withColumnRenamed("row_count", copies)
-            marked = lookup(marked, repeated, [check.column])
-            broken[label] = F.col(copies).isNotNull()
-    labels = labels_of({label: broken[label] for label in sorted(broken)})
-    return marked.select(*df.columns, labels.alias("failed_checks"))
+    keys = [[check.column] for check in checks if isinstance(check, Unique)]
+    if not keys or not is_worth_screening(df):
+        return _judged(df, checks)
+    suspects, singles = [], df
+    for key in keys:
+        screen = KeyScreen.of_repeats([df], key)
+        suspects.append(screen.suspects(singles, key))
+        singles = screen.cleared(singles, key)
+    others = [check for check in checks if not isinstance(check, Unique)]
+    return _judged(union_all(suspects), checks).union(_judged(singles, others))
 
 
 def repeated_keys(df: DataFrame, key: Sequence[str], compared: Sequence[str]) -> DataFrame:
@@ -210,6 +208,21 @@ def _value_counts(df: DataFrame, column: str) -> DataFrame:
     return df.where(F.isnotnull(column)).groupBy(column).agg(F.expr("count(*) AS row_count"))
 
 
+def _judged(df: DataFrame, checks: Sequence[RowCheck | Unique]) -> DataFrame:
+    marked, broken = df, {}
+    for check in checks:
+        label = f"{check.name}:{check.column}"
+        if isinstance(check, RowCheck):
+            broken[label] = check.is_broken()
+        else:
+            copies = f"_copies_of_{check.column}"
+            repeated = check.violations(df).withColumnRenamed("row_count", copies)
+            marked = lookup(marked, repeated, [check.column])
+            broken[label] = F.col(copies).isNotNull()
+    labels = labels_of({label: broken[label] for label in sorted(broken)})
+    return marked.select(*df.columns, labels.alias("failed_checks"))
+
+
 def _converts_key(check: Check) -> bool:
     return isinstance(check, Relationship) and check.role.read_as is not str
 
