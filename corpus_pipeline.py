@@ -37,16 +37,16 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut repeated lines and passages, update `n_chars`, and drop what has nothing left.
 
-    Rows that nothing was cut from, null and empty texts among them, stay as they are. So do rows
-    that hold an item of `benchmark`: a cut could leave too little of it for the next stage to find.
+    Rows that nothing was cut from, null and empty texts among them, stay as they are. A row that
+    has a repeat and also holds an item of `benchmark` goes whole: the cut could leave too little
+    of the item for the next stage to find.
     """
     spans, quoting = free_name(docs, "_spans"), free_name(docs, "_quoting")
     benchmark = read_corpus_table(spark, sf_dir, "benchmark")
     marked = mark_contamination(docs, benchmark, matches=quoting)
-    marked = marked.withColumn(quoting, F.when(F.size(quoting) > 0, F.col("text")))
-    untouched = (F.size(spans) == 0) | F.col(quoting).isNotNull()
-    cut = remove_repeats(marked, spans=spans).withColumn("text", F.coalesce(quoting, "text"))
-    cut = cut.where(untouched | (F.col("text") != ""))
+    cut = remove_repeats(marked.withColumn(quoting, F.size(quoting) > 0), spans=spans)
+    untouched = F.size(spans) == 0
+    cut = cut.where(untouched | ((F.col("text") != "") & ~F.col(quoting)))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         cut = cut.withColumn("n_chars", F.when(untouched, F.col("n_chars")).otherwise(length))

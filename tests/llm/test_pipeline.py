@@ -64,6 +64,14 @@ def test_every_quote_is_dropped_though_its_inner_line_is_a_repeat(spark, tmp_pat
     assert column(corpus_pipeline.without_benchmark(spark, cut, folder), "doc_id") == [2]
 
 
+def test_a_repeated_passage_is_left_once_even_if_it_is_a_benchmark_item(spark, tmp_path):
+    item = prose("item", 60)
+    texts = [f"{prose(n, 30)} {item} {prose(n + 10, 30)}" for n in range(3)] + [prose(3, 80)]
+    folder = write_corpus(tmp_path, benchmark=frame(spark, BENCHMARK, (1, item)))
+    cut = corpus_pipeline.without_repeats(spark, documents(spark, texts), folder)
+    assert rows(cut, "doc_id", "text") == [(0, texts[0]), (3, texts[3])]
+
+
 def test_empty_tables_give_no_sequences(spark, tmp_path):
     empty = {"labels": frame(spark, LABELS), "benchmark": frame(spark, BENCHMARK)}
     folder = write_corpus(tmp_path, documents=documents(spark, []), **empty)
