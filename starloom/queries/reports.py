@@ -61,6 +61,6 @@ def _through_view(
     """Store the tables that a report joins, publish it as a view over them, and read the view."""
     tables = {FACT_TABLE, *[role.table for role in report.roles]}
     warehouse = stored_star(spark, data_dir, tables)
-    query = report_query(report, register_tables(warehouse, tables))
+    query = report_query(warehouse, report, register_tables(warehouse, tables))
     publish_views(warehouse, layer, {view: query})
     return read_view(warehouse, layer, view)

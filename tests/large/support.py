@@ -3,8 +3,10 @@
 from pyspark.sql import functions as F
 
 from starloom.functions.times import time_literal
+from starloom.plans.facts import order_year
+from starloom.plans.star import FACT_TABLE, FirstBuild
 from starloom.scratch import materialize
-from tests.support import at, order
+from tests.support import at, employee, order, raw_employees
 
 ORDERS = 4_000
 # A shuffle of all orders takes over 256 bytes for each.
@@ -18,3 +20,13 @@ def wide_orders(spark, first=0, count=ORDERS, day=1, **varied):
     own = {"order_id": "string(id)", "ship_mode": "sha2(string(id), 512) || sha2('-' || id, 512)"}
     columns |= {name: F.expr(sql) for name, sql in (own | varied).items()}
     return materialize(spark.range(first, first + count, 1, 2).withColumns(columns).drop("id"))
+
+
+def store_star(warehouse, raw, crowded=()):
+    """Store the star of these orders. The `crowded` dimensions get many members without orders."""
+    spark = warehouse.spark
+    for table, df in FirstBuild(raw, raw_employees(spark, employee())).items():
+        if table in crowded:
+            unused = spark.range(ORDERS).select(F.expr("md5(string(id))").alias(df.columns[0]))
+            df = df.unionByName(unused, allowMissingColumns=True)
+        warehouse.replace(table, df.coalesce(1), order_year() if table == FACT_TABLE else None)
