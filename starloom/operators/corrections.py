@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.dedupe import dedupe
 from starloom.operators.joins import lookup
+from starloom.operators.screens import KeyScreen, is_worth_screening, key_hash
 
 
 def update_where(
@@ -36,13 +37,22 @@ def apply_corrections(
 
     `sets` maps a column of `df` to the column of `corrections` that holds its new value, which may
     be null. The latest correction is the greatest by `order_by`, whose first column is its time.
+    Where corrections are too many to broadcast, only the rows that may have one are shuffled.
     """
     latest = dedupe(corrections, key, order_by)
     packed = latest.select(*key, F.struct(order_by[0], *sets.values()).alias("_correction"))
     correction = F.col("_correction")
-    return update_where(
-        lookup(df, packed, list(key)),
-        correction.isNotNull(),
-        {column: correction[new_value] for column, new_value in sets.items()},
-        changed_at=correction[order_by[0]],
-    ).select(*df.columns)
+
+    def corrected(rows: DataFrame) -> DataFrame:
+        return update_where(
+            lookup(rows, packed, list(key)),
+            correction.isNotNull(),
+            {column: correction[new_value] for column, new_value in sets.items()},
+            changed_at=correction[order_by[0]],
+        ).select(*df.columns)
+
+    hash_alike = df.select(*key).dtypes == corrections.select(*key).dtypes
+    if not (hash_alike and is_worth_screening(corrections)):
+        return corrected(df)
+    screen = KeyScreen.of_hashes(corrections.select(key_hash(key))).stored()
+    return corrected(screen.suspects(df, key)).union(screen.cleared(df, key))

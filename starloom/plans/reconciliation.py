@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from starloom.functions.measures import money_total, total
 from starloom.functions.times import first_time_from
 from starloom.operators.dedupe import greatest_stamps
+from starloom.operators.screens import KeyScreen, is_worth_screening, key_hash
 from starloom.operators.sets import count_sides, row_digest, stack, union_all
 from starloom.operators.validity import as_of_each, holds_at, latest_as_of_each
 from starloom.plans.facts import ORDER_FORM, ORDER_YEAR, fact_key, order_year
@@ -37,6 +38,9 @@ def change_by_year(production: DataFrame, candidate: DataFrame) -> DataFrame:
 def customer_totals(states: Mapping[str, DataFrame], customers: DataFrame) -> DataFrame:
     """For each listed `customer_id`, `rows_<state>` and `sales_<state>` in each state of a fact."""
     facts = stack("state", {name: df.select("customer_id", "sales") for name, df in states.items()})
+    if is_worth_screening(facts):
+        listed = KeyScreen.of_hashes(customers.select(key_hash(["customer_id"])))
+        facts = listed.suspects(facts, ["customer_id"])
     in_state = {name: F.col("state") == name for name in states}
     rows = [F.count_if(held).alias(f"rows_{name}") for name, held in in_state.items()]
     sales = [
