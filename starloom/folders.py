fact_orders_incremental: stage each batch once

Symptom: Once the withdrawn orders outgrew a broadcast, every load scanned the order feed eight times and shuffled the withdrawals again and again.
Evidence: On 2 million orders the six loads took 234 planned scans, 112.1 million rows read, 69.7 MB of shuffle and 198 CPU seconds. On 200,000 they took 6.3 million rows, 3.3 MB and 21 seconds.
Fix: A load by fact key from a large feed stores its staged batch in a scratch table, finds the newest stamp and the re-sent orders there, and removes the table afterwards.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2425 -> 2167 s, shuffle 0.80 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 28.88 -> 14.90 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 144 -> 117 MB; at 6 GB of input CPU 8932 -> 8349 s, shuffle 5.12 -> 4.22 GB, spill 0.00 -> 0.00 GB, read 172.47 -> 89.09 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 2447 -> 2097 s, shuffle 0.80 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 28.05 -> 14.40 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 144 -> 117 MB.

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -28,6 +31,15 @@ class Folder:
         self.create()
         self._files.deleteOnExit(self._root)
 
+    @contextmanager
+    def temporary(self) -> Iterator[Folder]:
+        """Make this folder, which must be new, and remove it when the block ends."""
+        self.create_temporary()
+        try:
+            yield self
+        finally:
+            self._files.delete(self._root, True)
+
     def names(self) -> list[str]:
         """The sorted names of the folder's direct children."""
         if not self._files.exists(self._root):

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from functools import partial
 from uuid import uuid4
 
@@ -28,6 +29,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def materialized(df: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for one block: the scratch table's disk is freed when the block ends."""
+    spark = df.sparkSession
+    with Folder(spark, f"{_shared_root(spark)}/starloom-{uuid4().hex}").temporary() as folder:
+        path = f"{folder.path}/rows"
+        df.write.parquet(path)
+        yield spark.read.schema(df.schema).parquet(path)
+
+
 def materialize_by(df: DataFrame, key: str, buckets: int) -> DataFrame:
     """`materialize` in buckets of `key`, so that joins and groupings on it need no shuffle.
 
