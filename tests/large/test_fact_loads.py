@@ -7,7 +7,7 @@ from starloom.folders import Folder
 from starloom.jobs import facts as jobs
 from starloom.plans.feeds import Feeds
 from starloom.scratch import materialize, materialized
-from tests.support import at, frame, order, raw_employees, raw_orders, rows
+from tests.support import assert_same_rows, at, frame, order, raw_employees, raw_orders, rows
 
 ODD_ORDERS = [
     *[order("twice")] * 2,
@@ -83,6 +83,18 @@ def test_loads_cope_with_odd_orders_and_an_empty_batch(warehouse, feeds):
     assert stored_orders(warehouse) == LOADED
 
 
+def test_a_backfill_reads_its_source_once(warehouse, passes):
+    assert passes(lambda feeds: jobs.backfill_year(warehouse, feeds, at(2), 2018)) == 1
+
+
+def test_a_backfill_copes_with_odd_orders_and_an_empty_year(warehouse, feeds):
+    jobs.load_fact(warehouse, feeds.orders_at(at(2)))
+    for year in (2018, 2017):
+        jobs.backfill_year(warehouse, feeds, at(4), year)
+    repaired = [row for row in LOADED if row[0] != "withdrawn"] + [("late", 20180305, "7")]
+    assert_same_rows(stored_orders(warehouse), repaired)
+
+
 def test_a_scratch_table_goes_with_its_block_and_takes_no_other(spark):
     other = materialize(spark.range(1))
     with pytest.raises(InterruptedError), materialized(spark.range(2)) as stored:
