@@ -95,6 +95,22 @@ def test_a_backfill_copes_with_odd_orders_and_an_empty_year(warehouse, feeds):
     assert_same_rows(stored_orders(warehouse), repaired)
 
 
+def test_a_refresh_reads_its_source_once(warehouse, passes):
+    def refresh(feeds):
+        assert len(rows(jobs.refresh_and_compare(warehouse, feeds.orders_at(at(2))))) == 1
+
+    assert passes(refresh) == 1
+
+
+def test_a_refresh_copes_with_odd_orders_and_an_empty_source(warehouse, feeds):
+    for day in (2, 4):
+        jobs.load_fact(warehouse, feeds.orders_at(at(day)))
+    changes = jobs.refresh_and_compare(warehouse, feeds.orders_at(at(4)))
+    assert rows(changes, "change_type", "order_id") == [("added", "late"), ("removed", "withdrawn")]
+    jobs.refresh_fact(warehouse, feeds.orders_at(at(1)))
+    assert stored_orders(warehouse) == []
+
+
 def test_a_scratch_table_goes_with_its_block_and_takes_no_other(spark):
     other = materialize(spark.range(1))
     with pytest.raises(InterruptedError), materialized(spark.range(2)) as stored:
